@@ -38,7 +38,7 @@ SETTINGS_SCHEMA = "n_trees int, max_depth int, min_split int"
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """`max_depth` is None for no limit; a node needs `min_split` bagged rows to be split."""
+    """`max_depth` is None for no limit; a node needs `min_split` distinct rows to be split."""
 
     n_trees: int = 100
     max_depth: int | None = None

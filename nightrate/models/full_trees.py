@@ -1,67 +1,103 @@
-"""Growing a regression tree to its full depth, with exact splits, on the rows that one task holds."""
+"""Growing regression trees to their full depth, with exact splits, on the rows that one task holds."""
 
 import numpy as np
 
 from nightrate.models.trees import LEAF, Tree
 
+# An entry holds the rank of a row's value in its high bits, and the row's number in these low ones.
+ROW_BITS = 32
+ROW_MASK = (1 << ROW_BITS) - 1
+# Inputs are worked on in blocks of about this many entries, which stay in the processor's cache.
+BLOCK_ENTRIES = 24_000
+
 
 def grow_bagged(x: np.ndarray, y: np.ndarray, randoms: list[np.random.Generator]) -> list[Tree]:
     """One tree per generator, each on its own bootstrap sample of the rows and considering every input."""
     # Single precision keeps rounding noise in computed inputs from passing for a difference between rows.
-    columns = np.ascontiguousarray(x.T, np.float32)
-    order = np.argsort(columns, axis=1, kind="stable")
+    x = x.astype(np.float32)
+    ranks = np.array([np.unique(column, return_inverse=True)[1] for column in x.T])
+    entries = np.sort(ranks << ROW_BITS | np.arange(len(y)))
     trees = []
     for random in randoms:
         copies = np.bincount(random.integers(len(y), size=len(y)), minlength=len(y))
         # Equally good splits go to the first input, so every tree gets its own order of inputs.
-        inputs = random.permutation(len(columns))
-        bagged = np.repeat(order[inputs], copies[order[inputs]].ravel()).reshape(len(inputs), -1)
-        trees.append(_grow(columns, y, inputs, bagged))
+        inputs = random.permutation(x.shape[1])
+        bagged = np.array([entries[column].compress(copies[entries[column] & ROW_MASK]) for column in inputs])
+        trees.append(_grow(x, y, copies, inputs, bagged))
     return trees
 
 
-def _grow(columns: np.ndarray, y: np.ndarray, inputs: np.ndarray, order: np.ndarray) -> Tree:
+def _grow(x: np.ndarray, y: np.ndarray, copies: np.ndarray, inputs: np.ndarray, entries: np.ndarray) -> Tree:
     """Split all nodes of a level at once.
 
-    `order[i]` lists the rows node by node, and within a node by the value of `inputs[i]`. A running sum along
+    `entries[i]` lists the rows node by node, and within a node by the value of `inputs[i]`. A running sum along
     it therefore prices every possible split of every node.
     """
-    capacity = 2 * order.shape[1]
+    capacity = 2 * entries.shape[1]
     feature, threshold = np.full(capacity, LEAF), np.full(capacity, np.inf)
     value, cover = np.zeros(capacity), np.zeros(capacity, np.int64)
-    nodes, sizes, n_nodes = np.array([0]), np.array([order.shape[1]]), 1
-    centred, side = np.zeros(len(y)), np.zeros(len(y), np.int8)
-    column_starts = inputs[:, None] * len(y)
+    nodes, sizes, n_nodes = np.array([0]), np.array([entries.shape[1]]), 1
+    moments, side = np.zeros(len(y), np.complex64), np.zeros(len(y), np.int8)
 
     while len(nodes):
-        rows, starts = order[0], np.cumsum(sizes) - sizes
-        labels, node_of = y[rows], np.repeat(np.arange(len(nodes)), sizes)
+        rows, starts = entries[0] & ROW_MASK, np.cumsum(sizes) - sizes
+        places, node_of = np.arange(len(rows)), np.repeat(np.arange(len(nodes)), sizes)
+        labels, weights = y[rows], copies[rows]
         lowest, highest = np.minimum.reduceat(labels, starts), np.maximum.reduceat(labels, starts)
-        means = (np.add.reduceat(labels, starts) / sizes).clip(lowest, highest)
+        totals = np.add.reduceat(weights, starts)
+        means = (np.add.reduceat(weights * labels, starts) / totals).clip(lowest, highest)
         value[nodes], cover[nodes] = means, sizes
 
-        centred[rows] = labels - means[node_of]
-        gains = centred.take(order)
-        np.square(np.cumsum(gains, axis=1, out=gains), out=gains)
-        sorted_values = columns.take(order + column_starts)
-        np.copyto(gains[:, :-1], -1.0, where=sorted_values[:, 1:] == sorted_values[:, :-1])
-        n_left = np.arange(1, len(rows) + 1) - starts[node_of]
-        pairs = n_left * (sizes[node_of] - n_left)
-        best_gains = np.where(pairs > 0, gains.max(axis=0) / np.maximum(pairs, 1), -1.0)
-        cuts = np.lexsort((-best_gains, node_of))[starts]
-        is_split = (best_gains[cuts] >= 0) & (lowest < highest)
-
-        parents, cut = nodes[is_split], cuts[is_split]
-        chosen = np.zeros(len(nodes), np.intp)
-        chosen[is_split] = winner = gains[:, cut].argmax(axis=0)
+        moments[rows] = weights * (labels - means[node_of] + 1j)
+        ends = np.cumsum(totals, dtype=np.float32)
+        gains = _gains(entries, moments, (ends - totals).astype(np.float32)[node_of], ends[node_of])
+        best_gains = gains.max(axis=0)
+        best_gains[starts + sizes - 1] = 0
+        is_best = best_gains == np.maximum.reduceat(best_gains, starts)[node_of]
+        cuts = np.maximum.reduceat(places * is_best, starts)
+        winners = gains[:, cuts].argmax(axis=0)
+        is_split = (best_gains[cuts] > 0) & (lowest < highest)
+
+        parents, cut, winner = nodes[is_split], cuts[is_split], winners[is_split]
         feature[parents] = inputs[winner]
-        threshold[parents] = (sorted_values[winner, cut].astype(float) + sorted_values[winner, cut + 1]) / 2
+        threshold[parents] = x[entries[winner, [cut, cut + 1]] & ROW_MASK, inputs[winner]].mean(axis=0, dtype=float)
 
-        places = np.arange(len(rows))
-        side[order[chosen[node_of], places]] = is_split[node_of] * np.where(places <= cuts[node_of], -1, 1)
-        sides = side.take(order)
-        order = np.hstack([order.take(np.flatnonzero(sides == way)).reshape(len(order), -1) for way in (-1, 1)])
+        ways = np.where(places <= cuts[node_of], -1, 1) * is_split[node_of]
+        side[entries[winners[node_of], places] & ROW_MASK] = ways
+        n_left = cut + 1 - starts[is_split]
         left = n_nodes + 2 * parents.argsort().argsort()
-        nodes, sizes = np.concatenate([left, left + 1]), np.concatenate([n_left[cut], sizes[is_split] - n_left[cut]])
+        nodes, sizes = np.concatenate([left, left + 1]), np.concatenate([n_left, sizes[is_split] - n_left])
+        entries = _left_then_right(entries, side, n_left.sum(), sizes.sum())
         n_nodes += len(nodes)
     return Tree(feature[:n_nodes], threshold[:n_nodes], value[:n_nodes], cover[:n_nodes])
+
+
+def _gains(entries: np.ndarray, moments: np.ndarray, node_start: np.ndarray, node_end: np.ndarray) -> np.ndarray:
+    """How good a split after each entry is within its node: positive, or 0 if the next value is the same.
+
+    `moments` holds each row's weighted deviation as the real and its weight as the imaginary part, so that one
+    running sum serves both. `node_start` and `node_end` are the running weight at the ends of each entry's node.
+    """
+    gains = np.empty(entries.shape, np.float32)
+    for block in _blocks(entries):
+        sums = np.cumsum(moments.take(entries[block] & ROW_MASK, mode="wrap"), axis=1)
+        deviation, weight = np.ascontiguousarray(sums.real), np.ascontiguousarray(sums.imag)
+        gains[block] = deviation * deviation / ((weight - node_start) * (node_end - weight) + 1e-9) + 1e-30
+        flat = entries[block].ravel()
+        gains[block].ravel()[:-1] *= (flat[1:] ^ flat[:-1]) > ROW_MASK
+    return gains
+
+
+def _left_then_right(entries: np.ndarray, side: np.ndarray, n_left: int, n_kept: int) -> np.ndarray:
+    """The entries of the rows on side -1 and then of those on side 1, each in their old order."""
+    kept = np.empty((len(entries), n_kept), entries.dtype)
+    for block in _blocks(entries):
+        sides = side[entries[block] & ROW_MASK]
+        for way, target in ((-1, kept[block, :n_left]), (1, kept[block, n_left:])):
+            target[:] = entries[block].compress((sides == way).ravel()).reshape(target.shape)
+    return kept
+
+
+def _blocks(entries: np.ndarray) -> list[slice]:
+    step = max(1, BLOCK_ENTRIES // entries.shape[1])
+    return [slice(start, start + step) for start in range(0, len(entries), step)]
