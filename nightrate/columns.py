@@ -94,6 +94,9 @@ NUMERIC_FEATURES = (*CORE_NUMERICS, *SCORES, *PRODUCTS)
 
 INDICATOR_PREFIX = "amenity_"
 COMPONENT_PREFIX = "pca_amenity_"
+# On their way to a model, the indicators and their components each travel packed in one array column.
+PACKED_INDICATORS = "indicators"
+PACKED_COMPONENTS = "components"
 
 
 def is_indicator(name: str) -> bool:

@@ -1,5 +1,6 @@
 """Moving rows of numbers between Arrow list columns and NumPy matrices, inside tasks."""
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -7,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Rows are processed this many at a time, so that the arrays stay in the processor's cache.
+CHUNK_ROWS = 2_000
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with one row per list."""
@@ -29,7 +33,9 @@ def map_vectors(function: Callable[..., np.ndarray], kind: str, *vectors: Column
     """
 
     def apply(*batches: pa.Array) -> pa.Array:
-        result = function(*map(to_matrix, batches))
+        n_chunks = math.ceil(len(batches[0]) / CHUNK_ROWS)
+        chunks = (np.array_split(to_matrix(batch), n_chunks) for batch in batches)
+        result = np.concatenate(list(map(function, *chunks)))
         return pa.array(result) if result.ndim == 1 else to_lists(result)
 
     return F.arrow_udf(apply, kind)(*vectors)

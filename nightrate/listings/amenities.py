@@ -59,5 +59,10 @@ def with_common_amenities(raw: DataFrame, names: Mapping[str, str]) -> DataFrame
 
 def with_indicators(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Add one 0/1 column for each tag of `names`, from `common_amenities`."""
-    flags = (f"int(array_contains(common_amenities, {text_literal(tag)})) as {quoted(name)}" for tag, name in names.items())
-    return frame.selectExpr("*", *flags)
+    # Each row's tags are searched once per column, and hashes compare many times faster than text.
+    hashed = frame.withColumn("_hashes", F.transform("common_amenities", lambda tag: F.xxhash64(tag)))
+    flags = (
+        f"int(array_contains(_hashes, xxhash64({text_literal(tag)}))) as {quoted(name)}"
+        for tag, name in names.items()
+    )
+    return hashed.selectExpr("* except (_hashes)", *flags)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.columns import LISTING_KEY, PRODUCTS
+from nightrate.columns import LISTING_KEY, PACKED_COMPONENTS, PACKED_INDICATORS, PRODUCTS, components, indicators
 from nightrate.listings.mobility import link_scores
+from nightrate.operators.packing import pack, unpack
 from nightrate.operators.reshape import with_absent_as_null
 from nightrate.operators.sampling import SEED
 
@@ -42,6 +43,17 @@ def with_products(frame: DataFrame) -> DataFrame:
     return with_absent_as_null(frame, factors).selectExpr("*", *products)
 
 
+def pack_amenities(frame: DataFrame) -> DataFrame:
+    """`frame` with its indicator and component columns, if it has any, packed as models read them."""
+    packed = pack(frame, sorted(indicators(frame.columns)), PACKED_INDICATORS, "int")
+    return pack(packed, components(frame.columns), PACKED_COMPONENTS, "double")
+
+
+def unpack_amenities(frame: DataFrame) -> DataFrame:
+    """`frame` with a column for each indicator and component, as tables are stored."""
+    return unpack(unpack(frame, PACKED_INDICATORS), PACKED_COMPONENTS)
+
+
 def with_model_features(listings: DataFrame, cache: DataFrame) -> DataFrame:
-    """Listings with their scores, products and split: every feature that needs no fitting."""
-    return with_split(with_products(link_scores(listings, cache)))
+    """Listings with packed indicators, scores, products and split: every feature that needs no fitting."""
+    return with_split(with_products(link_scores(pack_amenities(listings), cache)))

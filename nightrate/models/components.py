@@ -4,12 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nightrate.columns import COMPONENT_PREFIX, indicators
+from nightrate.columns import COMPONENT_PREFIX, PACKED_COMPONENTS, PACKED_INDICATORS
 from nightrate.functions.arrays import map_vectors
-from nightrate.functions.expressions import quoted
+from nightrate.listings.features import pack_amenities
 from nightrate.operators.matrices import cross_products
+from nightrate.operators.packing import elements, named_array, packed_names
 from nightrate.operators.sizing import fetch_bounded
 from nightrate.sources.tables import local_table
 
@@ -29,18 +29,17 @@ class AmenityComponents:
 
     @property
     def names(self) -> list[str]:
-        """The columns that `project` adds."""
+        """The names of the components."""
         return [f"{COMPONENT_PREFIX}{number}" for number in range(self.loadings.shape[1])]
 
     def project(self, frame: DataFrame) -> DataFrame:
-        """Add each row's coordinate on every component. An absent or null indicator counts as 0."""
+        """Add the packed components to rows with packed indicators. An absent indicator counts as 0."""
         if not self.names:
             return frame
         center, weights = self.center, self.loadings / self.spread[:, None]
-        flags = _indicator_array(frame, self.indicators)
-        projected = frame.withColumn("_projected", map_vectors(lambda x: (x - center) @ weights, "array<double>", flags))
-        coordinates = (f"_projected[{place}] as {name}" for place, name in enumerate(self.names))
-        return projected.selectExpr("* except (_projected)", *coordinates)
+        flags = elements(frame, PACKED_INDICATORS, self.indicators)
+        projected = map_vectors(lambda x: (x - center) @ weights, "array<double>", flags)
+        return frame.select("*", named_array(projected, PACKED_COMPONENTS, self.names))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per component and indicator."""
@@ -69,8 +68,9 @@ class AmenitySpectrum:
 
     def __init__(self, train: DataFrame):
         self._spark = train.sparkSession
-        self._indicators = names = indicators(train.columns)
-        products = cross_products(train, _indicator_array(train, names), len(names))[0]
+        train = pack_amenities(train)
+        self._indicators = names = packed_names(train, PACKED_INDICATORS)
+        products = cross_products(train, elements(train, PACKED_INDICATORS, names), np.zeros(len(names)))[0]
         means = products / max(products[0, 0], 1)
         self._center = means[0, 1:]
         covariance = means[1:, 1:] - np.outer(self._center, self._center)
@@ -95,9 +95,3 @@ class AmenitySpectrum:
         """(component, variance_share, cumulative_share) for every component."""
         rows = list(zip(range(len(self.shares)), self.shares, np.cumsum(self.shares), strict=True))
         return local_table(self._spark, rows, "component int, variance_share double, cumulative_share double")
-
-
-def _indicator_array(frame: DataFrame, names: list[str]):
-    columns = set(frame.columns)
-    flags = (f"coalesce({quoted(name)}, 0)" if name in columns else "0" for name in names)
-    return F.expr(f"cast(array({', '.join(flags)}) as array<int>)")

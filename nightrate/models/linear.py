@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.columns import LABEL
-from nightrate.functions.expressions import double_literal
+from nightrate.functions.arrays import map_vectors
 from nightrate.models import categories
 from nightrate.models.components import AmenityComponents
 from nightrate.models.least_squares import RIDGE, IterativeSolver, NormalEquations
@@ -68,14 +68,15 @@ class LinearModel:
 
     def predict(self, prepared: DataFrame, name: str, keep: Sequence[str]) -> DataFrame:
         """See `Model.predict`."""
-        terms = {feature: term for feature, term in self.terms.items() if term.weight}
-        parts = [categories.entry(feature, "weight", 0) for feature in self.preparation.categoricals]
-        for term, value in zip(terms.values(), self.preparation.values(prepared, list(terms)), strict=True):
-            value = f"log1p({value})" if term.take_log else value
-            parts.append(f"({value} - {double_literal(term.center)}) * {double_literal(term.weight / term.spread)}")
-        # Hundreds of nested additions would compile into one method too long for the JVM to optimise.
-        total = f"aggregate(array({', '.join(parts)}), {double_literal(self.intercept)}, (total, part) -> total + part)"
-        return prepared.select(*keep, F.expr(total).alias(name))
+        preparation = self.preparation
+        take_log, center, spread, weight = np.array([self.terms[feature] for feature in preparation.linear_inputs]).T
+
+        def numeric_part(x: np.ndarray) -> np.ndarray:
+            return ((np.log1p(x, out=x.copy(), where=take_log > 0) - center) * (weight / spread)).sum(axis=1)
+
+        category_part = sum(F.expr(categories.entry(feature, "weight", 0)) for feature in preparation.categoricals)
+        total = self.intercept + category_part + map_vectors(numeric_part, "double", preparation.linear_vector(prepared))
+        return prepared.select(*keep, total.alias(name))
 
     def coefficients(self) -> DataFrame:
         """(feature, coefficient) for every input on the prepared scale; a category is `<column>_<value>`."""
@@ -119,14 +120,12 @@ class LinearTrainer:
         logged = with_skewed_logged(train)
         self._preparation = preparation = fit_preparation(logged, amenities, with_indicators=True)
         prepared = preparation.apply(logged)
-        # Measuring from the median keeps sums of squares small, and makes a constant column exactly 0.
-        values = zip(preparation.values(prepared, list(preparation.fills)), preparation.fills.values(), strict=True)
-        dense = F.expr(f"array({', '.join(f'{value} - {double_literal(median)}' for value, median in values)})")
         slots, n_slots = categories.one_hot_layout(preparation.dictionary, preparation.categoricals)
-        rows = prepared.select("fold", F.col(LABEL).alias("label"), dense.alias("dense"), slots.alias("slots"))
-        n_dense = len(preparation.fills)
-        solver = NormalEquations if n_dense + n_slots <= max_equations else IterativeSolver
-        self._solver = solver(rows, n_dense, n_slots)
+        dense = preparation.linear_vector(prepared).alias("dense")
+        rows = prepared.select("fold", F.col(LABEL).alias("label"), dense, slots.alias("slots"))
+        medians = np.array(list(preparation.fills.values()))
+        solver = NormalEquations if len(medians) + n_slots <= max_equations else IterativeSolver
+        self._solver = solver(rows, medians, n_slots)
 
     def search(self, grid: PenaltyGrid) -> DataFrame:
         """(alpha_no, ratio_no, alpha, l1_ratio, cv_mse, cv_r2, is_best), averaged over the held-out folds.
@@ -154,7 +153,7 @@ class LinearTrainer:
         for place, (name, median) in enumerate(preparation.fills.items()):
             take_log = name in SKEWED_FEATURES
             fills[name] = math.expm1(median) if take_log else median
-            terms[name] = Term(take_log, median + solver.center[place], solver.spread[place], weights[place])
+            terms[name] = Term(take_log, solver.center[place], solver.spread[place], weights[place])
 
         place = F.array_position(F.lit(list(preparation.categoricals)), F.col("feature")).alias("place")
         entries = fetch_bounded(preparation.dictionary.select("*", place), MAX_CATEGORIES, "categories")

@@ -12,14 +12,18 @@ from nightrate.columns import (
     LABEL,
     LISTING_KEY,
     NUMERIC_FEATURES,
+    PACKED_COMPONENTS,
+    PACKED_INDICATORS,
     components,
     indicators,
     is_component,
     is_indicator,
 )
 from nightrate.functions.expressions import double_literal, quoted
+from nightrate.listings.features import pack_amenities
 from nightrate.models import categories
 from nightrate.models.components import AmenityComponents
+from nightrate.operators.packing import elements, packed_names
 from nightrate.operators.profiling import column_moments
 from nightrate.operators.quantiles import column_medians
 from nightrate.operators.reshape import present, with_absent_as_null
@@ -43,37 +47,44 @@ class Preparation:
     dictionary: DataFrame
     amenities: AmenityComponents | None = None
 
+    @property
+    def measures(self) -> list[str]:
+        """The numeric inputs other than indicators and components."""
+        return [name for name in self.fills if not is_indicator(name) and not is_component(name)]
+
+    @property
+    def linear_inputs(self) -> list[str]:
+        """The numeric inputs of linear models."""
+        return [*self.measures, *indicators(self.fills), *components(self.fills)]
+
     @property
     def tree_inputs(self) -> list[str]:
         """The inputs of tree models, which see amenities through components and not one by one."""
-        return [*(name for name in self.fills if not is_indicator(name)), *self.categoricals]
+        return [*self.measures, *components(self.fills), *self.categoricals]
 
     def apply(self, frame: DataFrame) -> DataFrame:
-        """`frame` with everything that `values` reads."""
-        if self.amenities and indicators(frame.columns) and not components(frame.columns):
-            frame = self.amenities.project(frame)
-        frame = with_absent_as_null(frame, dict.fromkeys(self.categoricals, "string"))
-        return categories.with_entries(frame, self.dictionary, self.categoricals)
-
-    def values(self, prepared: DataFrame, names: Sequence[str]) -> list[str]:
-        """SQL for each named input as a double: the filled number, or the category's code.
+        """`frame` with everything that the vectors read.
 
-        A table without an indicator column lacks that amenity; one without components is average in them.
+        A table without some indicator lacks that amenity; one without any is average in every component.
         """
-        columns = set(prepared.columns)
-
-        def value(name: str) -> str:
-            if name in self.categoricals:
-                return f"double({categories.code(name)})"
-            if name in columns:
-                return f"coalesce(double({quoted(name)}), {double_literal(self.fills[name])})"
-            return double_literal(0 if is_indicator(name) or is_component(name) else self.fills[name])
+        frame = pack_amenities(frame)
+        if self.amenities and PACKED_INDICATORS in frame.columns and PACKED_COMPONENTS not in frame.columns:
+            frame = self.amenities.project(frame)
+        types = {**dict.fromkeys(self.measures, "double"), **dict.fromkeys(self.categoricals, "string")}
+        filled = (f"coalesce({quoted(name)}, {double_literal(self.fills[name])})" for name in self.measures)
+        # Gathering the measures first leaves the joins with only a few columns to copy.
+        frame = with_absent_as_null(frame, types).withColumn("_measures", F.expr(f"array({', '.join(filled)})"))
+        return categories.with_entries(frame, self.dictionary, self.categoricals)
 
-        return [value(name) for name in names]
+    def linear_vector(self, prepared: DataFrame) -> Column:
+        """The `linear_inputs` of a result of `apply`, as one array of doubles."""
+        flags = elements(prepared, PACKED_INDICATORS, indicators(self.fills))
+        return F.concat("_measures", flags, elements(prepared, PACKED_COMPONENTS, components(self.fills)))
 
     def tree_vector(self, prepared: DataFrame) -> Column:
-        """The `tree_inputs` as one array."""
-        return F.expr(f"array({', '.join(self.values(prepared, self.tree_inputs))})")
+        """The `tree_inputs` of a result of `apply`, as one array of doubles."""
+        codes = F.expr(f"array({', '.join(map(categories.code, self.categoricals))})")
+        return F.concat("_measures", elements(prepared, PACKED_COMPONENTS, components(self.fills)), codes)
 
     def examples(self, listings: DataFrame, *keep: str | Column) -> DataFrame:
         """(draw, label, inputs, `keep`...): listings as tree learners read them. `draw` is a hash of the key."""
@@ -107,13 +118,15 @@ def fit_preparation(
     train: DataFrame, amenities: AmenityComponents | None = None, with_indicators: bool = False
 ) -> Preparation:
     """Exact medians and category codes of the training rows. Indicators and components are never null."""
+    train = pack_amenities(train)
     numerics, categoricals = present(train, NUMERIC_FEATURES), present(train, CATEGORICALS)
     medians, dictionary = run_concurrently(
         train.sparkSession,
         lambda: column_medians(train, numerics),
         lambda: categories.fit_dictionary(train, categoricals),
     )
-    names = [*numerics, *(indicators(train.columns) if with_indicators else ()), *components(train.columns)]
+    flags = packed_names(train, PACKED_INDICATORS) if with_indicators else []
+    names = [*numerics, *flags, *packed_names(train, PACKED_COMPONENTS)]
     return Preparation({name: medians.get(name, 0.0) for name in names}, categoricals, dictionary, amenities)
 
 

@@ -48,22 +48,23 @@ def sum_arrays(
 def cross_products(
     frame: DataFrame,
     dense: Column,
-    n_dense: int,
+    origin: np.ndarray,
     slots: Column | None = None,
     n_slots: int = 0,
     group: Column | None = None,
     n_groups: int = 1,
 ) -> np.ndarray:
-    """Z'Z for each group, where a row of Z is a 1, the `dense` array, and `n_slots` one-hot columns.
+    """Z'Z for each group, where a row of Z is a 1, the `dense` array less `origin`, and `n_slots` one-hot columns.
 
+    An `origin` of typical values keeps the sums small, and makes a constant column exactly 0.
     `slots` lists the row's one-hot columns that are 1, equally many in every row; they are never expanded.
     `group` numbers the groups from 0.
     """
-    split = 1 + n_dense
+    split = 1 + len(origin)
 
     def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
         groups, all_hot = batch["group"].to_numpy(), to_matrix(batch["slots"])
-        all_values = np.column_stack([np.ones(len(batch)), to_matrix(batch["dense"])])
+        all_values = np.column_stack([np.ones(len(batch)), to_matrix(batch["dense"]) - origin])
         for number in np.unique(groups):
             values, hot = all_values[groups == number], all_hot[groups == number] + split
             total[number, :split, :split] += values.T @ values

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrate.columns import CATEGORICALS, LISTING_KEY, NUMERIC_FEATURES, PRODUCTS, SCORES, indicators
-from nightrate.functions.expressions import double_array
+from nightrate.columns import CATEGORICALS, LISTING_KEY, NUMERIC_FEATURES, PACKED_COMPONENTS, PRODUCTS, SCORES, indicators
 from nightrate.functions.tails import zero_below
 from nightrate.listings import profiles
 from nightrate.listings.features import training_rows, with_products, with_split
 from nightrate.models import categories
 from nightrate.models.components import AmenitySpectrum
 from nightrate.models.preparation import standardize, with_skewed_logged
+from nightrate.operators.packing import elements
 from nightrate.operators.profiling import binary_audit, category_frequencies
 from nightrate.operators.sizing import spread
 from nightrate.plans.features import build_features
@@ -25,7 +25,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = TableFolder.fresh(spark, "features")
     features = build_features(inputs.listings(spark, data_dir), inputs.score_cache(spark, data_dir), out)
-    coordinates = double_array(features.amenities.names)
+    coordinates = elements(features.rows, PACKED_COMPONENTS, features.amenities.names).cast("array<double>")
     return features.rows.select(
         *LISTING_KEY,
         "is_test",
