@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightrate.columns import CELL, COORDINATES, SCORES
 from nightrate.functions.grid import cell_centre, cell_of
-from nightrate.functions.parsing import parse_double, parse_whole_json
+from nightrate.functions.parsing import parse_whole_json
 from nightrate.operators.joins import lookup_join
 from nightrate.operators.reshape import complete_cases, with_scopes
 
@@ -90,4 +90,4 @@ def calls_per_cell(responses: DataFrame) -> DataFrame:
 
 def _json_number(value: Column, path: str) -> Column:
     """The number at `path`. Going through its JSON text keeps quoted digits and booleans from counting as one."""
-    return parse_double(F.to_json(F.try_variant_get(value, path, "variant")))
+    return F.to_json(F.try_variant_get(value, path, "variant")).try_cast("double")

@@ -14,6 +14,8 @@ from nightrate.operators.sizing import fetch_bounded
 from nightrate.sources.tables import local_table
 
 KEPT_VARIANCE = 0.8
+# Sums of multiples of this are exact, so equal amenities get equal components in whatever batch they are.
+WEIGHT_RESOLUTION = 2.0**-43
 MAX_LOADINGS = 25_000_000
 LOADINGS_SCHEMA = "component int, column_name string, center double, spread double, loading double"
 
@@ -36,9 +38,10 @@ class AmenityComponents:
         """Add the packed components to rows with packed indicators. An absent indicator counts as 0."""
         if not self.names:
             return frame
-        center, weights = self.center, self.loadings / self.spread[:, None]
+        weights = np.rint(self.loadings / self.spread[:, None] / WEIGHT_RESOLUTION) * WEIGHT_RESOLUTION
+        offsets = self.center @ weights
         flags = elements(frame, PACKED_INDICATORS, self.indicators)
-        projected = map_vectors(lambda x: (x - center) @ weights, "array<double>", flags)
+        projected = map_vectors(lambda x: x @ weights - offsets, "array<double>", flags)
         return frame.select("*", named_array(projected, PACKED_COMPONENTS, self.names))
 
     def to_table(self, spark: SparkSession) -> DataFrame:

@@ -56,12 +56,21 @@ def target_correlations(frame: DataFrame, features: Sequence[str], target: str)
     return found.where(F.col("r").isNotNull())
 
 
-def strongest_correlations(
-    frame: DataFrame, features: Sequence[str], target: str, k: int = 20, min_pairs: int = 30
-) -> DataFrame:
-    """The `k` largest `target_correlations` by magnitude, among features with enough pairs, with `r_rank`."""
-    found = target_correlations(frame, features, target).where(F.col("n_pairs") >= min_pairs)
-    return top_k(found, [F.abs("r").desc(), "feature"], k, "r_rank")
+def sparse_correlations(frame: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """`target_correlations` for whole numbers that are mostly 0, as null counts too. Only the others are summed."""
+    rows = complete_cases(frame, [target]).select(*features, target)
+    n, mean, variance = rows.agg(F.count("*"), F.avg(target), F.when(varies(target), F.var_pop(target))).first()
+    x = F.col("value")
+    x_squares = F.sum(x * x) - F.sum(x) * (F.sum(x) / n)
+    r = F.try_divide(F.sum(x * (F.col(target) - F.lit(mean))), F.sqrt(x_squares * n * F.lit(variance)))
+    nonzero = long_form(rows, features, [target]).where(x != 0)
+    found = nonzero.groupBy("feature").agg(F.lit(n).cast("bigint").alias("n_pairs"), clip(r, -1.0, 1.0).alias("r"))
+    return found.where(F.col("r").isNotNull())
+
+
+def strongest(correlations: DataFrame, k: int = 20, min_pairs: int = 30) -> DataFrame:
+    """The `k` largest correlations by magnitude, among features with enough pairs, with their `r_rank`."""
+    return top_k(correlations.where(F.col("n_pairs") >= min_pairs), [F.abs("r").desc(), "feature"], k, "r_rank")
 
 
 def correlation_matrix(frame: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -42,4 +42,5 @@ def salted_join(
     lookup = lookup.withColumns({key: F.col(key).cast(frame.schema[key].dataType.simpleString()) for key in keys})
     salted = with_salt_count(frame).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
     copied = with_salt_count(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    # Without the hint Spark may broadcast `frame`, whose size it underestimates badly after an explode.
+    return salted.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -1,10 +1,10 @@
 """Exact quantiles of groups of any size.
 
-Spark's `percentile` holds all of a group's distinct values in the memory of one task. Here the rows are first
-reduced to a count per distinct value. If that table is still large, it is narrowed: values are gathered in
-blocks that share their leading bits, and each block that holds no wanted rank collapses into one row. That
-changes no wanted order statistic. A double has 64 bits and each step settles about 21, so after two steps a
-group is down to a few million rows per quantile at worst, however many it had.
+Spark's `percentile` holds all of a group's distinct values in the memory of one task. Here a large table is
+first reduced to a count per block of values that share their leading bits, which each task does before the
+shuffle. A running total over the blocks shows which ones hold the wanted ranks. Such a block usually has a
+single value, as with prices and scores; if not, only its rows are counted again, by further bits. After three
+steps at most, all bits of a double are settled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,19 +15,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrate.operators.joins import lookup_join
-from nightrate.operators.reshape import long_form
-from nightrate.operators.sizing import is_small, materialize, measured
+from nightrate.operators.reshape import long_form, stack
+from nightrate.operators.sizing import is_small, materialize
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
-# How many of a double's 53 significant bits each narrowing step ignores.
-IGNORED_BITS = (42, 21)
+# How many of a double's 53 significant bits the first two steps ignore.
+IGNORED_BITS = (35, 17)
+# A block with up to this many rows is counted value by value straight away.
+EXACT_BLOCK_ROWS = 500_000
 
 
 def value_counts(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """(`by`..., value, n): how often each non-null number occurs in each group."""
-    valued = frame.where(F.col(value).isNotNull())
-    return valued.groupBy(*by, F.col(value).cast("double").alias("value")).agg(F.count("*").alias("n"))
+    return _single_counts(frame, value, by).groupBy(*by, "value").agg(F.count("*").alias("n"))
 
 
 def quantiles(
@@ -38,21 +39,21 @@ def quantiles(
     The quantile of share p lies at the 0-based sorted position (n - 1) * p. Between two values it is
     interpolated linearly, or with `interpolate` off it is the nearer one, the upper at a half.
     """
-    return quantiles_of_counts(value_counts(frame, value, by), by, shares, interpolate)
+    return quantiles_of_counts(_single_counts(frame, value, by), by, shares, interpolate)
 
 
 def quantiles_of_counts(
     counts: DataFrame, by: Sequence[str], shares: Mapping[str, float], interpolate: bool = True
 ) -> DataFrame:
-    """`quantiles`, starting from the result of `value_counts`."""
-    for ignored_bits in IGNORED_BITS:
-        counts = measured(counts)
-        if is_small(counts):
-            break
-        counts = _narrow(counts, by, list(shares.values()), ignored_bits)
+    """`quantiles` for rows of (`by`..., value, n), each of which stands for `n` equal values."""
+    whole_groups = counts.selectExpr("*", "0L as _before", "bigint(null) as _total")
+    if is_small(counts):
+        blocks = _ranked_blocks(whole_groups.withColumn("_block", F.col("value")), by)
+    else:
+        blocks = _wanted_blocks(whole_groups, by, list(shares.values()))
     quantile = _interpolated if interpolate else _nearest
     wanted = [quantile(share).alias(name) for name, share in shares.items()]
-    return _with_ranks(counts, by).groupBy(*by).agg(F.sum("n").alias("n_values"), *wanted)
+    return blocks.groupBy(*by).agg(F.max("_total").alias("n_values"), *wanted)
 
 
 def medians(frame: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
@@ -61,17 +62,57 @@ def medians(frame: DataFrame, value: str, by: Sequence[str], name: str) -> DataF
 
 
 def column_medians(frame: DataFrame, names: Sequence[str]) -> dict[str, float]:
-    """The exact median of each named column that has a value, from one scan."""
+    """The exact median of each named column that has a value."""
     found = medians(long_form(frame, names), "value", ["feature"], "median")
     return {row.feature: row.median for row in found.collect()}
 
 
-def _with_ranks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add `_through`, the number of values up to and including this one, and the group's `_total`."""
-    ascending = Window.partitionBy(*by).orderBy("value")
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumns({"_through": F.sum("n").over(so_far), "_total": F.sum("n").over(whole)})
+def _single_counts(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    valued = frame.where(F.col(value).isNotNull())
+    return valued.select(*by, F.col(value).cast("double").alias("value"), F.lit(1).alias("n"))
+
+
+def _ranked_blocks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each `_block` with its lowest `value`, its `_highest`, and `_through`: the group's values up to its end.
+
+    The rows may be only some stretches of their group. `_before` then counts the values below a row's stretch,
+    and `_total` those of the whole group.
+    """
+    blocks = counts.groupBy(*by, "_before", "_total", "_block").agg(
+        F.min("value").alias("value"), F.max("value").alias("_highest"), F.sum("n").alias("n")
+    )
+    stretch = Window.partitionBy(*by, "_before").orderBy("value")
+    so_far = F.sum("n").over(stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = F.sum("n").over(stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return blocks.withColumns({"_through": F.col("_before") + so_far, "_total": F.coalesce("_total", whole)})
+
+
+def _wanted_blocks(counts: DataFrame, by: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """The ranked blocks that hold the wanted ranks, split until each has a single value."""
+    before = F.col("_through") - F.col("n")
+    holds = ((before <= F.ceil(at)) & (F.col("_through") > F.floor(at)) for at in map(_position, shares))
+    is_wanted, is_mixed = reduce(or_, holds), F.col("value") < F.col("_highest")
+    # Packed in a struct, null group keys match each other in the join.
+    key = F.struct(*by, "_block").alias("_mixed")
+
+    steps, found = iter(IGNORED_BITS), []
+    ignored_bits = next(steps)
+    while True:
+        blocked = counts.withColumn("_block", _leading_bits(F.col("value"), ignored_bits))
+        wanted = materialize(_ranked_blocks(blocked, by).where(is_wanted))
+        found.append(wanted.where(~is_mixed))
+        largest_mixed = wanted.where(is_mixed).agg(F.max("n")).first()[0]
+        if largest_mixed is None:
+            return stack(found)
+        ignored_bits = next(steps, 0) if largest_mixed > EXACT_BLOCK_ROWS else 0
+        mixed = wanted.where(is_mixed).select(key, before.alias("_before"), "_total")
+        counts = lookup_join(blocked.select(*by, "value", "n", key), mixed, ["_mixed"], "inner")
+
+
+def _leading_bits(value: Column, ignored_bits: int) -> Column:
+    """`value` without its low bits, by Veltkamp's splitting, which keeps the order of values."""
+    stretched = value * float(2**ignored_bits + 1)
+    return F.nanvl(stretched - (stretched - value), value)
 
 
 def _position(share: float) -> Column:
@@ -91,20 +132,3 @@ def _interpolated(share: float) -> Column:
     lower, upper = _value_at(F.floor(position)), _value_at(F.ceil(position))
     fraction = F.max(position - F.floor(position))
     return F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
-
-
-def _narrow(counts: DataFrame, by: Sequence[str], shares: Sequence[float], ignored_bits: int) -> DataFrame:
-    """Fewer counts with the same quantiles: only blocks that hold a wanted rank keep their single values."""
-    # Veltkamp's splitting drops the low bits of a double and keeps the order of values.
-    stretched = F.col("value") * float(2**ignored_bits + 1)
-    block = F.nanvl(stretched - (stretched - F.col("value")), F.col("value"))
-    # Packed in a struct, null group keys match each other in the join.
-    blocked = counts.withColumn("_block", F.struct(*by, block.alias("_leading")))
-    blocks = blocked.groupBy(*by, "_block").agg(F.min("value").alias("value"), F.sum("n").alias("n"))
-    blocks = materialize(_with_ranks(blocks, by))
-
-    first, last = F.col("_through") - F.col("n"), F.col("_through") - 1
-    positions = map(_position, shares)
-    wanted = reduce(or_, ((first <= F.ceil(position)) & (last >= F.floor(position)) for position in positions))
-    detailed = lookup_join(blocked, blocks.where(wanted).select("_block"), ["_block"], "left_semi")
-    return detailed.select(*by, "value", "n").union(blocks.where(~wanted).select(*by, "value", "n"))

@@ -55,8 +55,10 @@ def complete_cases(frame: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def long_form(frame: DataFrame, names: Sequence[str], keep: Sequence[str] = (), to: str = "feature") -> DataFrame:
     """Melt numeric columns into rows of (`keep`..., `to`, value), so one aggregation covers them all."""
-    melted = frame.select(*keep, F.posexplode(double_array(names)).alias("_place", "value"))
-    return melted.select(*keep, text_array(names)[F.col("_place")].alias(to), "value")
+    # Gathered in a step of its own, even a wide row explodes in generated code.
+    gathered = frame.select(*keep, double_array(names).alias("_values"))
+    melted = gathered.select(*keep, F.posexplode_outer("_values").alias("_place", "value")).where(F.lit(bool(names)))
+    return melted.select(*keep, F.get(text_array(names), "_place").alias(to), "value")
 
 
 def with_scopes(frame: DataFrame, group: str) -> DataFrame:

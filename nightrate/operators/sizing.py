@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from nightrate.sources.storage import ScratchTable
 
 SMALL_TABLE_SETTING = "spark.nightrate.smallTableBytes"
-SMALL_TABLE_BYTES = 16 * 1024 * 1024
+SMALL_TABLE_BYTES = 10 * 1024 * 1024
 LOCAL_ROWS = 10_000
 
 
@@ -20,8 +20,9 @@ class TooManyRows(ValueError):
 
 def source_bytes(frame: DataFrame) -> int:
     """The size of all the files that `frame` reads. It comes from the plan, so no job runs."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(place).computeStats().sizeInBytes()) for place in range(leaves.size()))
+    found = frame._jdf.queryExecution().analyzed().collectLeaves()
+    scans = {scan.semanticHash(): scan for scan in map(found.apply, range(found.size()))}
+    return sum(int(scan.computeStats().sizeInBytes()) for scan in scans.values())
 
 
 def is_small(frame: DataFrame) -> bool:

@@ -5,16 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightrate.columns import RAW_TYPES
+from nightrate.columns import COORDINATES, LISTING_KEY, RAW_TYPES
 from nightrate.functions.expressions import schema_text
 from nightrate.listings.requests import FORM
-from nightrate.operators.sizing import source_bytes
+from nightrate.operators.sizing import is_small
 from nightrate.sources import storage
 from nightrate.sources.tables import TableFolder
 
+# The streaming jobs read none of the long texts of a raw listing.
+STREAMED_RAW_COLUMNS = ("ingest_seq", *LISTING_KEY, "host_id", *COORDINATES, "room_type", "accommodates", "price")
 FEED_SCHEMAS = {
     "snapshot_files": "file_path string, landed_at timestamp_ntz, file_bytes binary",
-    "listings_raw": schema_text({**RAW_TYPES, "scraped_at": "timestamp_ntz"}),
+    "listings_raw": schema_text({name: RAW_TYPES[name] for name in STREAMED_RAW_COLUMNS} | {"scraped_at": "timestamp_ntz"}),
     "score_responses": (
         "response_id bigint, cell_lat bigint, cell_lon bigint, fetched_at timestamp_ntz, http_status int, body string"
     ),
@@ -24,7 +26,6 @@ FEED_SCHEMAS = {
     ),
 }
 REPLAY_BATCHES = 3
-REPLAY_FILE_BYTES = 32 * 1024 * 1024
 
 
 def watch(spark: SparkSession, feed: str, folder: str, files_per_batch: int) -> DataFrame:
@@ -39,9 +40,10 @@ def replay(tables: TableFolder, feed: str, batches: int = REPLAY_BATCHES) -> Dat
     n_files = len(stored.inputFiles())
     if n_files < batches:
         folder = storage.fresh_path(spark, f"{feed}-feed")
-        n_files = batches * max(1, math.ceil(source_bytes(stored) / batches / REPLAY_FILE_BYTES))
-        stored.repartition(n_files).write.parquet(folder)
-    return watch(spark, feed, folder, n_files // batches)
+        wanted = batches * (1 if is_small(stored) else spark.sparkContext.defaultParallelism)
+        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / wanted)).parquet(folder)
+        n_files = len(spark.read.schema(stored.schema).parquet(folder).inputFiles())
+    return watch(spark, feed, folder, math.ceil(n_files / batches))
 
 
 def catch_up(stream: DataFrame, out: TableFolder, job: str, handle: Callable[[DataFrame, int], object], mode: str = "append") -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.columns import LISTING_KEY, PRICE
+from nightrate.columns import LISTING_KEY, PRICE, SNAPSHOT_TYPES
 from nightrate.functions.expressions import schema_text
 from nightrate.listings.screening import has_capacity, has_price, with_price
 from nightrate.operators.joins import lookup_join
@@ -12,7 +12,7 @@ from nightrate.operators.reshape import stack
 from nightrate.operators.sizing import spread
 from nightrate.session import session_setting
 from nightrate.sources import snapshots
-from nightrate.sources.tables import TableFolder, read_or_empty
+from nightrate.sources.tables import TableFolder, apply_types, read_or_empty
 from nightrate.streaming.feeds import catch_up
 from nightrate.streaming.sinks import KeyedTable
 
@@ -33,8 +33,9 @@ def ingest_snapshots(files: DataFrame, out: TableFolder) -> DataFrame:
         named = snapshots.snapshot_files(batch.select("file_path", "file_bytes"))
         # A record number 0 stands for the file itself, so that even an empty file can supersede another.
         landed = named.select(*file_key, F.lit(0).cast("bigint").alias("record_no"))
-        records = snapshots.read_records(spread(named), keep=["preference"]).where(F.col("record_no") > 0)
-        table.upsert(stack([records, landed]), batch_id)
+        text = snapshots.read_records(spread(named), keep=["preference"])
+        # Saying that records count from 1 lets Spark look for the files' own rows without parsing anything.
+        table.upsert(stack([apply_types(text, SNAPSHOT_TYPES).where(F.col("record_no") > 0), landed]), batch_id)
 
     table = KeyedTable(out.subfolder("combined"), schema_text({**snapshots.RECORD_TYPES, "preference": "int"}), of_best_files)
     catch_up(files, out, "ingest_snapshots", handle)

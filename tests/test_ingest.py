@@ -110,10 +110,13 @@ def test_a_cached_copy_is_used_until_its_file_changes(landing, out):
     assert rows_of(ingest(folder, out), "id") == [(1,)]
 
 
-def test_records_are_numbered_across_blocks(landing, out):
+def test_an_oversized_file_is_numbered_across_blocks_and_dealt_out(landing, out, monkeypatch):
+    monkeypatch.setattr(snapshots, "BYTES_PER_TASK", 20_000)
     long_text = "line\n" * 20_000
     folder = landing({"d/la_listings.csv.gz": as_csv([["id", "description"], *([n, long_text] for n in range(1, 401))])})
-    assert ingest(folder, out).where(f"id = record_no and length(description) = {len(long_text)}").count() == 400
+    combined = ingest(folder, out)
+    assert len(combined.inputFiles()) > 1
+    assert combined.where(f"id = record_no and length(description) = {len(long_text)}").count() == 400
 
 
 def test_files_cannot_be_laid_out_outside_their_folder(table, tmp_path):

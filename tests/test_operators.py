@@ -21,7 +21,8 @@ from tests.support import plan_of, rows_of
 SHARES = {"lowest": 0.0, "quarter": 0.25, "third": 1 / 3, "half": 0.5, "highest": 1.0}
 
 
-def test_quantiles_match_numpy_on_awkward_groups(table, both_plans):
+def test_quantiles_match_numpy_on_awkward_groups(table, both_plans, monkeypatch):
+    monkeypatch.setattr("nightrate.operators.quantiles.EXACT_BLOCK_ROWS", 10)
     random = np.random.default_rng(1)
     groups = {
         "spread": random.standard_cauchy(3000),
@@ -72,6 +73,11 @@ def test_only_a_small_lookup_is_broadcast(spark, table):
             assert "SortMergeJoin" in plan_of(lookup_join(rows, lookup, ["id"]))
 
 
+def test_an_exploded_table_is_not_broadcast_to_a_large_lookup(spark, distributed_plans):
+    exploded = spark.range(1).select(F.explode(F.sequence("id", F.col("id") + 99)).alias("id"))
+    assert "SortMergeJoin" in plan_of(lookup_join(exploded, spark.range(50), ["id"], "inner"))
+
+
 def test_running_total_crosses_range_boundaries(table, both_plans):
     weights = {name: [(7 * place) % 5 for place in range(size)] for name, size in (("hot", 900), ("rare", 3), (None, 40))}
     rows = [(name, -place, weight) for name, values in weights.items() for place, weight in enumerate(values)]

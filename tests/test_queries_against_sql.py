@@ -51,6 +51,9 @@ def odd_tables(tmp_path_factory):
     folder, random = tmp_path_factory.mktemp("odd"), np.random.default_rng(7)
     for name, nullable in NULLABLE.items():
         rows = pq.read_table(f"{data_dir('sf0.001')}/{name}.parquet")
+        if name in REDELIVERED:
+            # Copies are made afresh below, so that they stay exact copies.
+            rows = rows.take(np.unique(rows.column(0), return_index=True)[1])
         places = np.arange(len(rows))
         hot = np.where(random.random(len(rows)) < 1 / 3, 0, places)
         columns = {

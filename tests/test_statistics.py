@@ -7,12 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightrate.functions import tails
-from nightrate.operators.correlation import correlation_matrix, correlation_tests, strongest_correlations
+from nightrate.operators.correlation import (
+    correlation_matrix,
+    correlation_tests,
+    sparse_correlations,
+    strongest,
+    target_correlations,
+)
 from nightrate.operators.distributions import density_curves, histogram, scott_bandwidth, with_quantile_tiers
 from nightrate.operators.profiling import binary_audit, column_moments, describe
 from nightrate.operators.significance import GroupComparison, welch_test
 from nightrate.queries import inputs, statistics
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -63,7 +69,13 @@ def test_correlation_tests(table):
 
 def test_constant_and_sparse_features_are_not_ranked(spark):
     rows = spark.range(40).selectExpr("id as y", "-id as good", "0.3D as flat", "if(id < 29, id, null) as sparse")
-    assert rows_of(strongest_correlations(rows, ["good", "flat", "sparse"], "y"), "feature") == [("good",)]
+    assert rows_of(strongest(target_correlations(rows, ["good", "flat", "sparse"], "y")), "feature") == [("good",)]
+
+
+def test_sparse_correlations_equal_the_plain_ones(spark):
+    rows = spark.range(50).selectExpr("sqrt(id) as y", "0 as never", "1 as always", "int(id % 7 = 0) * 2 as rare")
+    arguments = rows, ["never", "always", "rare"], "y"
+    assert_same_rows(sparse_correlations(*arguments), target_correlations(*arguments))
 
 
 def test_skewness_and_summaries_of_odd_columns(table):
