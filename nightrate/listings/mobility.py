@@ -66,8 +66,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace status code and body by an `outcome` (answer, rate_limited or error) and the reply's fields."""
     fields = "struct<walkscore: variant, transit: variant, bike: variant, status: variant>"
     code, reply = F.col("http_status"), F.col("reply")
-    parsed = responses.withColumn("reply", F.when(code == HTTP_OK, parse_whole_json(F.col("body"), fields, STRICT_JSON)))
-    outcome = F.when(reply.isNotNull(), "answer").when(code == HTTP_TOO_MANY_REQUESTS, "rate_limited").otherwise("error")
+    body = parse_whole_json(F.col("body"), fields, STRICT_JSON)
+    parsed = responses.withColumn("reply", F.when(code == HTTP_OK, body))
+    failure = F.when(code == HTTP_TOO_MANY_REQUESTS, "rate_limited").otherwise("error")
+    outcome = F.when(reply.isNotNull(), "answer").otherwise(failure)
     numbers = {
         "walkscore": _json_number(reply.walkscore, "$"),
         "transit_score": _json_number(reply.transit, "$.score"),

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.columns import CITY_LABELS, ENTIRE_HOME, LABEL, LISTING_KEY, PRICE
+from nightrate.columns import CITY_LABELS, ENTIRE_HOME, LABEL, LISTING_KEY, NEIGHBOURHOOD, PRICE
 from nightrate.functions.labels import relabel
 from nightrate.operators.correlation import correlation_tests, line_fit
 from nightrate.operators.distributions import box_stats, density_curves, histogram, scott_bandwidth
 from nightrate.operators.profiling import column_moments, group_summary
-from nightrate.operators.quantiles import medians
+from nightrate.operators.quantiles import medians, quantiles
 from nightrate.operators.ranking import row_numbers
 from nightrate.operators.reshape import complete_cases, long_form, with_scopes
 from nightrate.operators.sampling import sample_rows
@@ -33,6 +33,18 @@ def city_price_summary(listings: DataFrame) -> DataFrame:
     )
 
 
+def listing_table_summary(listings: DataFrame) -> DataFrame:
+    """Per city and overall: exact numbers of listings, hosts and neighbourhoods, and the five-number price summary."""
+    scoped = with_scopes(listings, "city")
+    counts = scoped.groupBy("scope").agg(
+        F.count("city").alias("n_listings"),
+        F.count_distinct("host_id").alias("n_hosts"),
+        F.count_distinct("city", NEIGHBOURHOOD).alias("n_neighbourhoods"),
+    )
+    shares = {"min_price": 0.0, "q1_price": 0.25, "median_price": 0.5, "q3_price": 0.75, "max_price": 1.0}
+    return counts.join(quantiles(scoped, PRICE, ["scope"], shares).drop("n_values"), "scope", "left")
+
+
 def price_skewness(listings: DataFrame) -> DataFrame:
     """The skewness of prices before and after taking logs."""
     return column_moments(listings, MEASURES).selectExpr("feature as measure", "n_values as n_rows", "skew")
@@ -56,14 +68,21 @@ def room_type_price_density(listings: DataFrame) -> DataFrame:
     return density_curves(listings, LABEL, ["city", "room_type"], scott_bandwidth(LABEL))
 
 
+def city_price_density(listings: DataFrame) -> DataFrame:
+    """The density of log price in each city, with a bandwidth by Scott's rule."""
+    return density_curves(listings, LABEL, ["city"], scott_bandwidth(LABEL))
+
+
 def price_boxes(listings: DataFrame) -> DataFrame:
     """Box-plot figures of price for each city's room types, and for the city overall."""
-    return box_stats(with_scopes(listings, "room_type"), PRICE, ["city", "scope"]).withColumnRenamed("scope", "room_type")
+    boxes = box_stats(with_scopes(listings, "room_type"), PRICE, ["city", "scope"])
+    return boxes.withColumnRenamed("scope", "room_type")
 
 
 def median_price_by_bedrooms(listings: DataFrame, max_bedrooms: int = MAX_BEDROOMS) -> DataFrame:
     """Each city's median price by whole number of bedrooms. Larger homes are left out."""
-    sized = listings.where(F.col("bedrooms").between(0, max_bedrooms)).withColumn("bedrooms", F.col("bedrooms").cast("int"))
+    bedrooms = F.col("bedrooms")
+    sized = listings.where(bedrooms.between(0, max_bedrooms)).withColumn("bedrooms", bedrooms.cast("int"))
     return medians(sized, PRICE, ["city", "bedrooms"], "median_price").withColumnRenamed("n_values", "n_listings")
 
 
@@ -97,9 +116,7 @@ def superhost_review_trends(listings: DataFrame) -> DataFrame:
 def superhost_welch_test(listings: DataFrame) -> DataFrame:
     """Whether superhosts charge more, per city and overall."""
     tested = welch_test(with_scopes(listings, "city"), LABEL, "host_is_superhost", ["scope"])
-    return tested.selectExpr(
-        "scope", "n_flagged as n_super", "n_other", "mean_diff", "t_stat", "dof", "p_value", "cohens_d", "is_significant"
-    )
+    return tested.withColumnRenamed("n_flagged", "n_super")
 
 
 def city_price_anova(listings: DataFrame) -> DataFrame:

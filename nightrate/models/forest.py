@@ -1,65 +1,70 @@
 """A random forest of fully grown trees, for tables of any size.
 
-Such trees have about as many nodes as there are rows, so the forest is a table and never sits on one machine.
-A shallow trunk, grown from histograms over all rows, cuts the input space into regions of at most REGION_ROWS
-training rows. One shuffle brings each region's rows together, and tasks grow its bagged trees. All trees thus
-share their top splits, which bagging hardly varies anyway while nodes are that large. A smaller table is a
-single region, and gets an ordinary random forest.
+Such trees have about as many nodes as there are rows. Spark ML would gather them on one machine and stop at
+depth 30, so here the forest is a table. One shuffle brings the rows of each of the `Regions` together, and tasks
+grow that region's bagged trees. All trees thus share their top splits, which bagging hardly varies anyway while
+nodes are that large. A table that fits in one region gets an ordinary random forest.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from nightrate.functions.arrays import map_vectors, to_lists, to_matrix
+from nightrate.functions.expressions import text_array
 from nightrate.models.folds import Fold
 from nightrate.models.full_trees import grow_bagged
-from nightrate.models.histograms import Bins, grow, table_histograms
 from nightrate.models.preparation import Preparation
-from nightrate.models.trees import LEAF, TREE_SCHEMA, Tree, swap_errors, trees_from_arrow, trees_to_arrow
+from nightrate.models.regions import REGION_ROWS, Regions
+from nightrate.models.trees import TREE_SCHEMA, Tree, swap_errors, trees_from_arrow, trees_to_arrow
 from nightrate.operators.joins import lookup_join
+from nightrate.operators.ranking import running_total
 from nightrate.operators.sampling import SEED, random_draw
-from nightrate.operators.sizing import materialize, settle
+from nightrate.operators.sizing import deal_groups, materialize, settle
 from nightrate.session import map_concurrently
 
-REGION_ROWS = 25_000
-# The trunk's histograms double with each level. A leaf that is still too large is dealt into several regions.
-MAX_TRUNK_DEPTH = 10
 TASKS_PER_REGION = 8
+MIN_SCORED_ROWS_PER_TASK = 1_500
 SETTINGS_SCHEMA = "n_trees int, max_depth int, min_split int"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """`max_depth` is None for no limit; a node needs `min_split` distinct rows to be split."""
+    """`max_depth` is None for no limit. A node needs `min_split` distinct rows to be split."""
 
     n_trees: int = 100
     max_depth: int | None = None
     min_split: int = 2
 
+    def prune(self, tree: Tree, trunk_depth: int) -> Tree:
+        """A fully grown tree, which hangs at `trunk_depth`, stopped at these limits.
 
-def settings_grid(n_trees: Sequence[int], max_depth: Sequence[int | None], min_split: Sequence[int]) -> list[ForestSettings]:
+        A greedy split doesn't depend on what lies below it, so that equals having grown it with the limits.
+        """
+        max_depth = math.inf if self.max_depth is None else self.max_depth - trunk_depth
+        return tree.stopped_at((tree.depths >= max_depth) | (tree.cover < self.min_split))
+
+
+def settings_grid(
+    n_trees: Sequence[int], max_depth: Sequence[int | None], min_split: Sequence[int]
+) -> tuple[ForestSettings, ...]:
     """Every combination of the given values."""
-    return [ForestSettings(*values) for values in product(n_trees, max_depth, min_split)]
+    return tuple(ForestSettings(*values) for values in product(n_trees, max_depth, min_split))
 
 
 @dataclass(frozen=True, eq=False)
 class RegionalForest:
-    """`trees` has one row per region and tree. The `value` of a trunk leaf is its number of regions.
-
-    Trees are stored fully grown, and `settings` says where a prediction stops in them. Greedy splits don't
-    depend on what lies below, so that equals having grown them with those limits.
-    """
+    """`trees` has one row per region and fully grown tree; `settings` says where predictions stop in them."""
 
     preparation: Preparation
-    trunk: Tree
+    regions: Regions
     trees: DataFrame
     settings: ForestSettings
 
@@ -68,7 +73,7 @@ class RegionalForest:
         cls, preparation: Preparation, examples: DataFrame, settings: ForestSettings, region_rows: int = REGION_ROWS
     ) -> "RegionalForest":
         """Grow the forest on stored `preparation.examples` of the training rows."""
-        trunk = _grow_trunk(examples, preparation.tree_inputs, region_rows)
+        regions = Regions.fit(examples, preparation.tree_inputs, region_rows)
         parts = min(TASKS_PER_REGION, settings.n_trees)
 
         def grow_group(rows: pa.Table) -> pa.Table:
@@ -78,10 +83,11 @@ class RegionalForest:
             trees = grow_bagged(to_matrix(rows["inputs"]), rows["label"].to_numpy(), randoms)
             return trees_to_arrow(trees, numbers).append_column("region", pa.repeat(region, len(trees)))
 
-        region = _region(trunk, _trunk_leaf(trunk), F.col("draw"))
-        tasks = F.explode(F.sequence(region * parts, region * parts + parts - 1).cast("array<int>"))
-        grown = _in_groups(examples.withColumn("task", tasks), "task", int(trunk.value.sum()) * parts)
-        return cls(preparation, trunk, materialize(grown.applyInArrow(grow_group, f"{TREE_SCHEMA}, region bigint")), settings)
+        first_task = (regions.region_of(regions.leaf_of(F.col("inputs")), F.col("draw")) * parts).cast("int")
+        tasks = examples.withColumn("task", F.explode(F.sequence(first_task, first_task + parts - 1)))
+        groups = deal_groups(tasks, "task", int(regions.per_node.sum()) * parts)
+        trees = groups.applyInArrow(grow_group, f"{TREE_SCHEMA}, region bigint")
+        return cls(preparation, regions, materialize(trees), settings)
 
     def predict(self, prepared: DataFrame, name: str, keep: Sequence[str]) -> DataFrame:
         """See `Model.predict`."""
@@ -90,7 +96,7 @@ class RegionalForest:
 
     def predict_under(self, rows: DataFrame, grid: Sequence[ForestSettings]) -> DataFrame:
         """(kept, result) for rows of (kept, inputs), with one prediction for each setting in `grid`."""
-        depths = self.trunk.depths
+        depths = self.regions.trunk.depths
 
         def predictions(group: pa.Table, trees: list[Tree]) -> np.ndarray:
             x, trunk_depth = to_matrix(group["inputs"]), depths[group["leaf"][0].as_py()]
@@ -99,10 +105,10 @@ class RegionalForest:
                 leaves = tree.leaves(x)
                 for place, settings in enumerate(grid):
                     if number < settings.n_trees:
-                        sums[:, place] += _pruned(tree, settings, trunk_depth).value[leaves]
+                        sums[:, place] += settings.prune(tree, trunk_depth).value[leaves]
             return sums / [settings.n_trees for settings in grid]
 
-        return self._meet_trees(rows.withColumn("leaf", _trunk_leaf(self.trunk)), predictions)
+        return self._meet_trees(rows.withColumn("leaf", self.regions.leaf_of(F.col("inputs"))), predictions)
 
     def swap_errors(self, pairs: DataFrame) -> DataFrame:
         """(repeat, errors) for rows of (repeat, label, inputs, donor); see `trees.swap_errors`.
@@ -110,17 +116,17 @@ class RegionalForest:
         Swapping an input that the trunk reads can move a row to another region. The row therefore visits each
         region that it can reach, and there accounts for the swaps that lead to it.
         """
-        trunk, settings = self.trunk, self.settings
+        trunk, settings = self.regions.trunk, self.settings
 
         def reached(x: np.ndarray, donors: np.ndarray) -> np.ndarray:
-            own, (rows, inputs), other = trunk.detours(x, donors)
-            leaves = np.repeat(own[:, None], 1 + x.shape[1], axis=1)
-            leaves[rows, 1 + inputs] = other
+            detours = trunk.detours(x, donors)
+            leaves = np.repeat(detours.own_leaves[:, None], 1 + x.shape[1], axis=1)
+            leaves[detours.rows, 1 + detours.inputs] = detours.leaves
             return leaves.astype(np.int16)
 
         def errors(group: pa.Table, trees: list[Tree]) -> np.ndarray:
             leaf = group["leaf"][0].as_py()
-            pruned = [_pruned(tree, settings, trunk.depths[leaf]) for tree in trees[: settings.n_trees]]
+            pruned = [settings.prune(tree, trunk.depths[leaf]) for tree in trees]
             x, donors, labels = to_matrix(group["inputs"]), to_matrix(group["donor"]), group["label"].to_numpy()
             return swap_errors(pruned, 1 / len(pruned), x, donors, labels) * (to_matrix(group["reached"]) == leaf)
 
@@ -128,76 +134,57 @@ class RegionalForest:
         visits = routed.withColumn("leaf", F.explode(F.array_distinct("reached"))).withColumnRenamed("repeat", "kept")
         return self._meet_trees(visits, errors).selectExpr("kept as repeat", "result as errors")
 
+    def impurity_decreases(self) -> DataFrame:
+        """(tree, feature, decrease): the squared error that each tree's splits on each input remove."""
+        names, trunk, settings = self.preparation.tree_inputs, self.regions.trunk, self.settings
+        trunk_depths = np.repeat(trunk.depths, self.regions.per_node).astype(np.int16)
+
+        def per_input(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+                (tree,), region = trees_from_arrow(row), row["region"][0].as_py()
+                decreases = settings.prune(tree, trunk_depths[region]).impurity_decreases(len(names))
+                if region == 0:
+                    decreases = decreases + trunk.impurity_decreases(len(names))
+                yield pa.record_batch({"tree": row["tree"], "decrease": to_lists(decreases[None])})
+
+        found = self.trees.mapInArrow(per_input, "tree bigint, decrease array<double>")
+        return found.select("tree", F.inline(F.arrays_zip(text_array(names).alias("feature"), "decrease")))
+
     def _meet_trees(self, rows: DataFrame, compute: Callable[[pa.Table, list[Tree]], np.ndarray]) -> DataFrame:
         """(kept, result): `compute` applied to bounded groups of rows, each with the trees of its region.
 
-        A region with many rows to score is salted, and its trees are copied to each salt.
+        A region gets as many tasks as its rows call for, and its trees are copied to each of them.
         """
 
         def compute_group(group: pa.Table, trees: pa.Table) -> pa.Table:
             result = compute(group, trees_from_arrow(trees)) if len(group) else np.zeros((0, 0))
             return pa.table({"kept": group["kept"], "result": to_lists(result)})
 
-        rows = materialize(rows.withColumn("region", _region(self.trunk, F.col("leaf"), random_draw("inputs"))))
-        n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        group_rows = min(REGION_ROWS, max(REGION_ROWS // 10, n_rows // cores))
-        salts = settle(rows.groupBy("region").agg(F.ceil(F.count("*") / group_rows).alias("salts")))
-        salted = lookup_join(rows, salts, ["region"]).withColumn("salt", random_draw(*rows.columns) % F.col("salts"))
-        copied = self.trees.join(salts, "region").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-
-        tasks = 2 * max(1, math.ceil(n_rows / group_rows))
-        left, right = (side.toDF(*side.columns).repartition(tasks, "region", "salt").groupBy("region", "salt") for side in (salted, copied))
+        rows = materialize(rows.withColumn("region", self.regions.region_of(F.col("leaf"), random_draw("inputs"))))
+        even_share = rows.count() // rows.sparkSession.sparkContext.defaultParallelism + 1
+        task_rows = min(REGION_ROWS, max(MIN_SCORED_ROWS_PER_TASK, even_share))
+        needs = rows.groupBy("region").agg(F.ceil(F.count("*") / task_rows).alias("n_tasks"))
+        needs = settle(running_total(needs, [], ["region"], F.col("n_tasks"), "last_task"))
+        n_tasks = needs.agg(F.max("last_task")).first()[0] or 1
+
+        last, count = F.col("last_task").cast("int"), F.col("n_tasks").cast("int")
+        own_task = last - (random_draw(*rows.columns) % count).cast("int")
+        dealt = lookup_join(rows, needs, ["region"]).withColumn("task", own_task)
+        copied = lookup_join(self.trees, needs, ["region"], "inner")
+        copied = copied.withColumn("task", F.explode(F.sequence(last - count + 1, last)))
+        groups, trees = (deal_groups(side.drop(*needs.columns), "task", n_tasks) for side in (dealt, copied))
         schema = StructType([rows.schema["kept"], StructField("result", ArrayType(DoubleType()))])
-        return left.cogroup(right).applyInArrow(compute_group, schema)
+        return groups.cogroup(trees).applyInArrow(compute_group, schema)
 
 
-def cross_validate(folds: Sequence[Fold], grid: Sequence[ForestSettings], region_rows: int = REGION_ROWS) -> list[float]:
+def cross_validate(folds: Sequence[Fold], grid: Sequence[ForestSettings]) -> list[float]:
     """Each setting's mean RMSE over the folds. One forest per fold serves the whole grid."""
     largest = ForestSettings(max(settings.n_trees for settings in grid))
 
     def fold_errors(fold: Fold) -> list[float]:
-        forest = RegionalForest.fit(fold.preparation, fold.train, largest, region_rows)
+        forest = RegionalForest.fit(fold.preparation, fold.train, largest)
         predicted = forest.predict_under(fold.held_out.withColumnRenamed("label", "kept"), grid)
-        errors = ((F.col("result")[place] - F.col("kept")) ** 2 for place in range(len(grid)))
-        return list(predicted.agg(*(F.sqrt(F.avg(error)) for error in errors)).first())
+        errors = (f"sqrt(avg(pow(result[{place}] - kept, 2)))" for place in range(len(grid)))
+        return list(predicted.selectExpr(*errors).first())
 
     return np.mean(map_concurrently(folds[0].train.sparkSession, fold_errors, folds), axis=0).tolist()
-
-
-def _grow_trunk(examples: DataFrame, names: Sequence[str], region_rows: int) -> Tree:
-    n_rows = examples.count()
-    if not n_rows:
-        raise ValueError("There are no training rows.")
-    trunk = Tree.single_leaf(n_rows)
-    if n_rows > region_rows:
-        bins = Bins.fit(examples, names)
-        mean = examples.agg(F.round(F.avg("label"), 6)).first()[0]
-        binned = materialize(examples.select(bins.encode(F.col("inputs")).alias("bins"), "label"))
-        histograms = table_histograms(
-            binned, lambda batch: (to_matrix(batch["bins"]), batch["label"].to_numpy() - mean), bins.layout()
-        )
-        trunk = bins.decode(grow(histograms, bins.layout(), MAX_TRUNK_DEPTH, min_split=region_rows + 1))
-    n_regions = np.where(trunk.feature == LEAF, np.ceil(trunk.cover / region_rows), 0.0)
-    return Tree(trunk.feature, trunk.threshold, n_regions, trunk.cover)
-
-
-def _trunk_leaf(trunk: Tree) -> Column:
-    return map_vectors(trunk.leaves, "bigint", F.col("inputs")) if len(trunk.feature) > 1 else F.lit(0)
-
-
-def _region(trunk: Tree, leaf: Column, draw: Column) -> Column:
-    """The regions of the trunk's leaves are numbered in turn, and `draw` picks among those of one leaf."""
-    counts = trunk.value.astype(np.int64)
-    first, count = (F.expr(f"array({', '.join(map(str, values))})")[leaf] for values in (np.cumsum(counts) - counts, counts))
-    return first + draw % count
-
-
-def _in_groups(rows: DataFrame, number: str, n_groups: int):
-    """Group by a dense group number, dealt evenly over enough partitions to keep every core busy."""
-    partitions = min(n_groups, 64 * rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartitionById(partitions, number).groupBy(number)
-
-
-def _pruned(tree: Tree, settings: ForestSettings, trunk_depth: int) -> Tree:
-    max_depth = math.inf if settings.max_depth is None else settings.max_depth - trunk_depth
-    return tree.stopped_at((tree.depths >= max_depth) | (tree.cover < settings.min_split))

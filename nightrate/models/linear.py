@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,9 @@ MAX_NORMAL_EQUATIONS = 4_096
 MAX_CATEGORIES = 5_000_000
 ZERO_WEIGHT = 1e-8
 REPORTED_COEFFICIENTS = 15
-SCORES_SCHEMA = "alpha_no int, ratio_no int, alpha double, l1_ratio double, cv_mse double, cv_r2 double, is_best boolean"
+SCORES_SCHEMA = (
+    "alpha_no int, ratio_no int, alpha double, l1_ratio double, cv_mse double, cv_r2 double, is_best boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -71,12 +74,12 @@ class LinearModel:
         preparation = self.preparation
         take_log, center, spread, weight = np.array([self.terms[feature] for feature in preparation.linear_inputs]).T
 
-        def numeric_part(x: np.ndarray) -> np.ndarray:
+        def sum_terms(x: np.ndarray) -> np.ndarray:
             return ((np.log1p(x, out=x.copy(), where=take_log > 0) - center) * (weight / spread)).sum(axis=1)
 
         category_part = sum(F.expr(categories.entry(feature, "weight", 0)) for feature in preparation.categoricals)
-        total = self.intercept + category_part + map_vectors(numeric_part, "double", preparation.linear_vector(prepared))
-        return prepared.select(*keep, total.alias(name))
+        numeric_part = map_vectors(sum_terms, "double", preparation.linear_vector(prepared))
+        return prepared.select(*keep, (self.intercept + category_part + numeric_part).alias(name))
 
     def coefficients(self) -> DataFrame:
         """(feature, coefficient) for every input on the prepared scale; a category is `<column>_<value>`."""
@@ -133,16 +136,20 @@ class LinearTrainer:
         Ridge is judged by R², ties going to the smaller penalty; the others by MSE, ties going to the larger.
         """
         fold_mse, variances = self._solver.fold_scores(grid.alphas, grid.l1_ratios)
-        mse = fold_mse.mean(axis=0)
         # A fold whose labels are all equal has no R², and scores 0 for every penalty.
-        r2 = np.mean([1 - errors / total if total > 1e-12 else 0 * errors for errors, total in zip(fold_mse, variances, strict=True)], axis=0)
+        varying = variances > 1e-12
+        r2 = (1 - fold_mse[varying] / variances[varying, None, None]).sum(axis=0) / len(variances)
+        mse = fold_mse.mean(axis=0)
+
         cells = list(np.ndindex(mse.shape))
         if grid.l1_ratios == (RIDGE,):
             best = max(cells, key=lambda cell: (r2[cell], -cell[1]))
         else:
             best = min(cells, key=lambda cell: (mse[cell], -cell[1]))
-        alphas = grid.alphas
-        rows = [(cell[1], cell[0], alphas[cell[1]], grid.l1_ratios[cell[0]], mse[cell], r2[cell], cell == best) for cell in cells]
+        rows = [
+            (*reversed(cell), alpha, l1_ratio, mse[cell], r2[cell], cell == best)
+            for cell, (l1_ratio, alpha) in zip(cells, product(grid.l1_ratios, grid.alphas), strict=True)
+        ]
         return local_table(self._preparation.dictionary.sparkSession, rows, SCORES_SCHEMA)
 
     def fit(self, alpha: float, l1_ratio: float) -> LinearModel:

@@ -1,0 +1,61 @@
+"""Cutting the input space into regions that each hold a bounded number of training rows."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from nightrate.functions.arrays import map_vectors, to_matrix
+from nightrate.models.histograms import Bins, grow, mean_label, table_histograms
+from nightrate.models.trees import LEAF, Tree
+from nightrate.operators.sizing import materialize
+
+REGION_ROWS = 25_000
+# The trunk's histograms double in size with each level.
+MAX_TRUNK_DEPTH = 10
+
+
+@dataclass(frozen=True, eq=False)
+class Regions:
+    """A shallow regression tree, the `trunk`, whose leaves are the regions.
+
+    A leaf with more than `max_rows` training rows, because they are identical or the trunk has reached its
+    depth, is dealt at random into as many regions as it takes.
+    """
+
+    trunk: Tree
+    max_rows: int
+
+    @classmethod
+    def fit(cls, examples: DataFrame, names: Sequence[str], max_rows: int = REGION_ROWS) -> "Regions":
+        """Split nodes while they are too large, by histograms that Spark sums over all rows."""
+        mean, n_rows = mean_label(examples)
+        if n_rows <= max_rows:
+            return cls(Tree.single_leaf(n_rows), max_rows)
+
+        def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            return to_matrix(batch["bins"]), batch["label"].to_numpy() - mean
+
+        bins = Bins.fit(examples, names)
+        binned = materialize(examples.select(bins.encode(F.col("inputs")).alias("bins"), "label"))
+        layout = bins.layout()
+        trunk = grow(table_histograms(binned, read, layout), layout, MAX_TRUNK_DEPTH, min_split=max_rows + 1)
+        return cls(bins.decode(trunk), max_rows)
+
+    @property
+    def per_node(self) -> np.ndarray:
+        """The number of regions at each node of the trunk."""
+        return np.where(self.trunk.feature == LEAF, -(-self.trunk.cover // self.max_rows), 0)
+
+    def leaf_of(self, inputs: Column) -> Column:
+        """The leaf of the trunk that a row reaches."""
+        return map_vectors(self.trunk.leaves, "bigint", inputs) if len(self.trunk.feature) > 1 else F.lit(0)
+
+    def region_of(self, leaf: Column, draw: Column) -> Column:
+        """The number of a row's region. `draw` picks among the regions of its leaf."""
+        counts = self.per_node
+        first, count = (F.expr(f"array({', '.join(map(str, row))})") for row in (np.cumsum(counts) - counts, counts))
+        return first[leaf] + draw % count[leaf]

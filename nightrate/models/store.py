@@ -25,7 +25,9 @@ from nightrate.models.ensemble import TreeEnsemble
 from nightrate.models.forest import SETTINGS_SCHEMA, ForestSettings, RegionalForest
 from nightrate.models.linear import LinearModel, Term
 from nightrate.models.preparation import Preparation
+from nightrate.models.regions import Regions
 from nightrate.models.trees import LEAF, Tree
+from nightrate.operators.reshape import with_absent_as_null
 from nightrate.operators.sizing import fetch_bounded, settle
 from nightrate.session import map_concurrently, run_concurrently
 from nightrate.sources.tables import TableFolder, local_table
@@ -33,12 +35,18 @@ from nightrate.sources.tables import TableFolder, local_table
 FOREST = "forest"
 BOOSTED = "boosted"
 
+MAX_MODELS = 1_000
 MAX_INPUTS = 100_000
 # Trees that are sent to every task may have this many nodes in all, about 200 MB.
 MAX_NODES = 5_000_000
 
 MODELS_SCHEMA = "model string, intercept double, saved_rmse double"
 NUMERICS_SCHEMA = "feature string, fill_value double, take_log boolean, center double, spread double, weight double"
+INPUTS_SCHEMA = "numerics array<string>, categoricals array<string>"
+NODES_SCHEMA = (
+    "model string, tree int, node bigint, is_leaf boolean, feature string, threshold double, node_value double, "
+    "cover bigint"
+)
 NO_TERM = Term(take_log=False, center=0.0, spread=1.0, weight=0.0)
 
 
@@ -52,56 +60,56 @@ class SavedModel(NamedTuple):
 def save_model(folder: TableFolder, name: str, saved: SavedModel) -> None:
     """Replace the model in `folder`. Tree models are named FOREST or BOOSTED; any other name is linear."""
     spark, model, preparation = folder.spark, saved.model, saved.model.preparation
-    is_linear, is_regional = isinstance(model, LinearModel), isinstance(model, RegionalForest)
-    terms = model.terms if is_linear else {}
-    trees = [] if is_linear else [model.trunk] if is_regional else model.trees
+    tables, terms, trees, intercept = {}, {}, [], 0.0
+    match model:
+        case LinearModel():
+            terms, intercept = model.terms, model.intercept
+        case TreeEnsemble():
+            trees, intercept = model.trees, model.intercept
+        case RegionalForest():
+            trees, settings = [model.regions.trunk], [(model.regions.max_rows, *astuple(model.settings))]
+            tables["forest_trees"] = model.trees
+            tables["forest_settings"] = local_table(spark, settings, f"region_rows int, {SETTINGS_SCHEMA}")
+
     numerics = [(feature, fill, *terms.get(feature, NO_TERM)) for feature, fill in preparation.fills.items()]
-    inputs = [(list(preparation.fills), list(preparation.categoricals))]
-    tables = {
-        "saved_models": local_table(spark, [(name, 0.0 if is_regional else model.intercept, saved.rmse)], MODELS_SCHEMA),
-        "saved_inputs": local_table(spark, inputs, "numerics array<string>, categoricals array<string>"),
+    tables |= {
+        "saved_models": local_table(spark, [(name, intercept, saved.rmse)], MODELS_SCHEMA),
+        "saved_inputs": local_table(spark, [(list(preparation.fills), preparation.categoricals)], INPUTS_SCHEMA),
         "saved_numerics": local_table(spark, numerics, NUMERICS_SCHEMA),
-        "saved_categories": preparation.dictionary if is_linear else preparation.dictionary.withColumn("weight", F.lit(0.0)),
+        "saved_categories": with_absent_as_null(preparation.dictionary, {"weight": "double"}).fillna(0.0),
         "saved_trees": _node_table(spark, name, trees, preparation.tree_inputs),
     }
     if preparation.amenities:
         tables["amenity_components"] = preparation.amenities.to_table(spark)
-    if is_regional:
-        tables["forest_trees"] = model.trees
-        tables["forest_settings"] = local_table(spark, [astuple(model.settings)], SETTINGS_SCHEMA)
     map_concurrently(spark, lambda table: folder.write(table, tables[table]), tables)
 
 
 def load_models(folder: TableFolder, only: Sequence[str] | None = None) -> dict[str, SavedModel]:
     """The models in `folder` by name, or `only` those named. A tree model without trees counts as not saved."""
-
-    def fetch(table: str, limit: int, per_model: bool = False) -> pa.Table:
-        rows = folder.read(table)
-        return fetch_bounded(rows.where(F.col("model").isin(*only)) if per_model and only else rows, limit, f"rows in {table}")
-
+    is_wanted = F.col("model").isin(*only) if only else F.lit(True)
     models, numerics, nodes, dictionary = run_concurrently(
         folder.spark,
-        lambda: fetch("saved_models", MAX_INPUTS, per_model=True).sort_by("model").to_pylist(),
-        lambda: {row["feature"]: row for row in fetch("saved_numerics", MAX_INPUTS).to_pylist()},
-        lambda: fetch("saved_trees", MAX_NODES, per_model=True),
+        lambda: fetch_bounded(folder.read("saved_models").where(is_wanted), MAX_MODELS, "saved models"),
+        lambda: fetch_bounded(folder.read("saved_numerics"), MAX_INPUTS, "saved inputs"),
+        lambda: fetch_bounded(folder.read("saved_trees").where(is_wanted), MAX_NODES, "saved nodes"),
         lambda: settle(folder.read("saved_categories")),
     )
-    names, categoricals = folder.read("saved_inputs").first() if folder.has("saved_inputs") else (sorted(numerics), CATEGORICALS)
-    amenities = AmenityComponents.from_table(folder.read("amenity_components")) if folder.has("amenity_components") else None
-    preparation = Preparation({name: numerics[name]["fill_value"] for name in names}, categoricals, dictionary, amenities)
+    numerics = {row["feature"]: row for row in numerics.to_pylist()}
+    preparation = _preparation(folder, {name: row["fill_value"] for name, row in numerics.items()}, dictionary)
 
     loaded = {}
-    for row in models:
+    for row in models.sort_by("model").to_pylist():
         name, intercept = row["model"], row["intercept"]
         trees = _trees(nodes, name, preparation.tree_inputs)
         if name not in (FOREST, BOOSTED):
-            terms = {feature: Term(*(numerics[feature][field] for field in Term._fields)) for feature in names}
+            terms = {feature: Term(*map(saved.get, Term._fields)) for feature, saved in numerics.items()}
             model = LinearModel(preparation, intercept, terms)
         elif not trees:
             continue
         elif name == FOREST and folder.has("forest_trees"):
-            settings = ForestSettings(*folder.read("forest_settings").first())
-            model = RegionalForest(preparation, trees[0], folder.read("forest_trees"), settings)
+            region_rows, *settings = folder.read("forest_settings").first()
+            regions = Regions(trees[0], region_rows)
+            model = RegionalForest(preparation, regions, folder.read("forest_trees"), ForestSettings(*settings))
         else:
             model = TreeEnsemble(preparation, intercept, trees, 1 / len(trees) if name == FOREST else 1.0)
         loaded[name] = SavedModel(model, row["saved_rmse"])
@@ -115,6 +123,13 @@ def load_model(folder: TableFolder, name: str) -> SavedModel:
     raise FileNotFoundError(f"No model named {name} is saved in {folder.root}.")
 
 
+def _preparation(folder: TableFolder, fills: dict[str, float], dictionary: DataFrame) -> Preparation:
+    inputs, loadings = folder.read_optional("saved_inputs"), folder.read_optional("amenity_components")
+    numerics, categoricals = (sorted(fills), CATEGORICALS) if inputs is None else inputs.first()
+    amenities = None if loadings is None else AmenityComponents.from_table(loadings)
+    return Preparation({name: fills[name] for name in numerics}, categoricals, dictionary, amenities)
+
+
 def _trees(nodes: pa.Table, model: str, inputs: Sequence[str]) -> list[Tree]:
     """Sorting a tree's nodes by number puts them in level order."""
     own = nodes.filter(pc.field("model") == model).sort_by([("tree", "ascending"), ("node", "ascending")])
@@ -142,5 +157,4 @@ def _node_table(spark: SparkSession, model: str, trees: Sequence[Tree], inputs:
             rows.append((model, number, labels[place], is_leaf, *split, tree.value[place], tree.cover[place]))
             if not is_leaf:
                 labels += [2 * labels[place], 2 * labels[place] + 1]
-    schema = "model string, tree int, node bigint, is_leaf boolean, feature string, threshold double, node_value double, cover bigint"
-    return local_table(spark, rows, schema)
+    return local_table(spark, rows, NODES_SCHEMA)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,15 @@ TREE_SCHEMA = "tree bigint, feature array<bigint>, threshold array<double>, valu
 NODE_FIELDS = ("feature", "threshold", "value", "cover")
 
 
+class Detours(NamedTuple):
+    """Every row's own leaf, and the other `leaves` that the listed `rows` reach when the listed `inputs` change."""
+
+    own_leaves: np.ndarray
+    rows: np.ndarray
+    inputs: np.ndarray
+    leaves: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class Tree:
     """The nodes in level order, so the children of the k-th split are the nodes 2k + 1 and 2k + 2.
@@ -76,11 +86,16 @@ class Tree:
         """The value of the leaf that each row reaches."""
         return self.value.take(self.leaves(x))
 
-    def detours(self, x: np.ndarray, donors: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray], np.ndarray]:
+    def impurity_decreases(self, n_inputs: int) -> np.ndarray:
+        """For each input, the squared error that the splits on it remove."""
+        decreases, parents = np.zeros(n_inputs), self.parent[1:]
+        np.add.at(decreases, self.feature[parents], self.cover[1:] * (self.value[1:] - self.value[parents]) ** 2)
+        return decreases
+
+    def detours(self, x: np.ndarray, donors: np.ndarray) -> Detours:
         """What happens if a single input of a row is replaced by that of the row's donor.
 
-        Returns the rows' own leaves, the (rows, inputs) for which the leaf changes, and the new leaves. Only
-        an input that turns the row off its own path can change anything, so only those are followed.
+        Only an input that turns the row off its own path can change anything, so only those are followed.
         """
         path, width = np.array(self.paths(x)), x.shape[1]
         cells = np.arange(len(x)) * width + self.feature.take(path[:-1])
@@ -96,14 +111,14 @@ class Tree:
             value = np.where(asked == cells.take(walking), donors.take(asked), x.take(asked))
             at[walking] = node = self.left.take(node) + (value > self.threshold.take(node))
             walking = walking[self.feature.take(node) != LEAF]
-        return path[-1], (rows, inputs), at
+        return Detours(path[-1], rows, inputs, at)
 
 
 def swap_errors(trees: list[Tree], scale: float, x: np.ndarray, donors: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Squared errors of `scale` times the trees' sum: for the row as it is, then with each input from its donor."""
     residual, shift = target.astype(float), np.zeros((len(x), 1 + x.shape[1]))
     for tree in trees:
-        own, (rows, inputs), other = tree.detours(x, donors)
+        own, rows, inputs, other = tree.detours(x, donors)
         residual -= scale * tree.value[own]
         shift[rows, 1 + inputs] += scale * (tree.value[other] - tree.value[own[rows]])
     return (residual[:, None] - shift) ** 2
@@ -115,7 +130,7 @@ def trees_to_arrow(trees: Sequence[Tree], numbers: Sequence[int] | None = None)
     return pa.table({"tree": pa.array(numbers or range(len(trees)), pa.int64()), **nodes})
 
 
-def trees_from_arrow(table: pa.Table) -> list[Tree]:
+def trees_from_arrow(table: pa.Table | pa.RecordBatch) -> list[Tree]:
     """The trees in rows of TREE_SCHEMA, in the order of their numbers."""
     rows = np.argsort(table["tree"].to_numpy())
     return [Tree(*(table[field][row].values.to_numpy() for field in NODE_FIELDS)) for row in rows]

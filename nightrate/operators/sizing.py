@@ -5,13 +5,14 @@ same result otherwise. Setting `spark.nightrate.smallTableBytes` to 0 forces the
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from nightrate.sources.storage import ScratchTable
 
 SMALL_TABLE_SETTING = "spark.nightrate.smallTableBytes"
 SMALL_TABLE_BYTES = 10 * 1024 * 1024
 LOCAL_ROWS = 10_000
+GROUP_TASKS_PER_CORE = 64
 
 
 class TooManyRows(ValueError):
@@ -60,3 +61,12 @@ def fetch_bounded(frame: DataFrame, limit: int, what: str) -> pa.Table:
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a small table over all cores ahead of costly per-row work. A large one has enough splits already."""
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism) if is_small(frame) else frame
+
+
+def deal_groups(frame: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by an int column of consecutive numbers, dealing the groups evenly over tasks.
+
+    Use it where groups are small but costly: hashing would pile some up, and Spark would merge small partitions.
+    """
+    tasks = min(n_groups, GROUP_TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
+    return frame.repartitionById(tasks, number).groupBy(number)

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrate.columns import CATEGORICALS, LISTING_KEY, NUMERIC_FEATURES, PACKED_COMPONENTS, PRODUCTS, SCORES, indicators
+from nightrate.columns import (
+    CATEGORICALS,
+    LISTING_KEY,
+    NUMERIC_FEATURES,
+    PACKED_COMPONENTS,
+    PRODUCTS,
+    SCORES,
+    indicators,
+)
 from nightrate.functions.tails import zero_below
 from nightrate.listings import profiles
 from nightrate.listings.features import training_rows, with_products, with_split
@@ -77,7 +85,8 @@ def amenity_pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency of every value of each categorical column."""
-    return category_frequencies(inputs.listings(spark, data_dir), CATEGORICALS).withColumnRenamed("n_rows", "n_listings")
+    counts = category_frequencies(inputs.listings(spark, data_dir), CATEGORICALS)
+    return counts.withColumnRenamed("n_rows", "n_listings")
 
 
 def indicator_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,13 @@ HOLDOUT_SPLIT = f"""
 _SCALED_COLUMNS = ", ".join(f"coalesce(max(z) FILTER (feature = '{name}'), 0) AS {name}" for name in NUMERIC_FEATURES)
 SCALE_NUMERIC_FEATURES = f"""
     WITH logged AS (
-        SELECT * REPLACE (if(feature IN ('minimum_nights', 'number_of_reviews', 'reviews_per_month'), ln(1 + x), x) AS x)
+        SELECT * REPLACE (
+            if(feature IN ('minimum_nights', 'number_of_reviews', 'reviews_per_month'), ln(1 + x), x) AS x)
         FROM (SELECT city, id, is_test, {melt(NUMERIC_FEATURES)} FROM {MODEL_FEATURES})),
     filled AS (
         SELECT * REPLACE (coalesce(x, middle) AS x)
-        FROM logged JOIN (SELECT feature, median(x) AS middle FROM logged WHERE NOT is_test GROUP BY 1) USING (feature)),
+        FROM logged
+        JOIN (SELECT feature, median(x) AS middle FROM logged WHERE NOT is_test GROUP BY 1) USING (feature)),
     scaling AS (
         SELECT feature, avg(x) AS center, if(min(x) < max(x), stddev_pop(x), 1) AS spread
         FROM filled WHERE NOT is_test GROUP BY 1)

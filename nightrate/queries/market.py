@@ -25,6 +25,11 @@ def city_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.city_price_summary(inputs.listings(spark, data_dir))
 
 
+def listing_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the listing table and the range of its prices, per city and overall."""
+    return prices.listing_table_summary(inputs.listings(spark, data_dir))
+
+
 def price_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far taking logs removes the skew of prices."""
     return prices.price_skewness(inputs.listings(spark, data_dir))
@@ -45,6 +50,11 @@ def room_type_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.room_type_price_density(inputs.listings(spark, data_dir))
 
 
+def city_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violin shapes of log price by city."""
+    return prices.city_price_density(inputs.listings(spark, data_dir))
+
+
 def price_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of price by city, and by city and room type."""
     return prices.price_boxes(inputs.listings(spark, data_dir))
@@ -105,6 +115,11 @@ def score_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return walkability.score_boxes(inputs.linked_listings(spark, data_dir))
 
 
+def walkscore_price_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5,000 sampled listings for plotting log price against walk score, with each city's trend line."""
+    return walkability.walkscore_price_scatter(inputs.linked_listings(spark, data_dir))
+
+
 def bedroom_walkability_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median price by walkability quartile and number of bedrooms."""
     return walkability.bedroom_walkability_pivot(inputs.linked_listings(spark, data_dir))

@@ -42,6 +42,22 @@ def _densities(rows: str, groups: str) -> str:
         SELECT {groups}, point_no, bandwidth, spot AS x, if(height < 1e-12, 0, height) AS density FROM curves"""
 
 
+def _price_densities(groups: str) -> str:
+    rows = f"""
+        SELECT {groups}, log_price AS x, bandwidth
+        FROM listings JOIN (
+            SELECT {groups}, stddev_samp(log_price) * pow(count(*), -0.2) AS bandwidth
+            FROM listings GROUP BY ALL HAVING count(DISTINCT log_price) > 1) USING ({groups})"""
+    return _densities(rows, groups)
+
+
+LISTING_TABLE_SUMMARY = """
+    SELECT coalesce(city, 'Overall') AS scope, count(*) AS n_listings, count(DISTINCT host_id) AS n_hosts,
+        count(DISTINCT (city, neighbourhood_cleansed)) AS n_neighbourhoods, min(price_usd) AS min_price,
+        quantile_cont(price_usd, 0.25) AS q1_price, median(price_usd) AS median_price,
+        quantile_cont(price_usd, 0.75) AS q3_price, max(price_usd) AS max_price
+    FROM listings GROUP BY ROLLUP (city)"""
+
 CITY_PRICE_SUMMARY = """
     SELECT city,
         CASE city WHEN 'nyc' THEN 'NYC' WHEN 'la' THEN 'Los Angeles' WHEN 'chi' THEN 'Chicago' ELSE city END
@@ -70,13 +86,9 @@ CITY_PRICE_HISTOGRAM = _histogram(
     60,
 )
 
-ROOM_TYPE_PRICE_DENSITY = _densities(
-    """SELECT city, room_type, log_price AS x, bandwidth
-    FROM listings JOIN (
-        SELECT city, room_type, stddev_samp(log_price) * pow(count(*), -0.2) AS bandwidth
-        FROM listings GROUP BY ALL HAVING count(DISTINCT log_price) > 1) USING (city, room_type)""",
-    "city, room_type",
-)
+ROOM_TYPE_PRICE_DENSITY = _price_densities("city, room_type")
+
+CITY_PRICE_DENSITY = _price_densities("city")
 
 _CITY_MEASURES = f"""
     SELECT city, 'log_price' AS measure, log_price AS x, 0.08::DOUBLE AS bandwidth FROM listings

@@ -44,9 +44,16 @@ def holdout_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.residuals(_holdout(spark, data_dir), models, LISTING_KEY)
 
 
+def residuals_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved model is biased or less accurate in some city, on the holdout listings."""
+    models = {name: entry.model for name, entry in load_models(TableFolder(spark, data_dir)).items()}
+    return evaluation.residual_summary(evaluation.residuals(_holdout(spark, data_dir), models, ["city"]), ["city"])
+
+
 def forest_impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's 20 most important inputs by impurity decrease."""
-    return importance.impurity_importance(inputs.table(spark, data_dir, "saved_trees").where(F.col("model") == FOREST))
+    nodes = inputs.table(spark, data_dir, "saved_trees").where(F.col("model") == FOREST)
+    return importance.impurity_importance(importance.saved_impurity_decreases(nodes))
 
 
 def forest_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +73,11 @@ def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapley.attribution_summary(boosted_attributions(spark, data_dir))
 
 
+def attribution_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which way, and over what range, each input moves the boosted model's holdout predictions."""
+    return shapley.attribution_directions(boosted_attributions(spark, data_dir))
+
+
 def validate_quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the form's defaults applied, and the fields that break the form's limits."""
     return _validated(spark, data_dir).drop("neighbourhood")

@@ -14,7 +14,7 @@ def _with_predictions(rows: str) -> str:
             UNPIVOT (SELECT row_no, TRY_CAST(COLUMNS(* EXCLUDE (row_no)) AS DOUBLE) FROM numbered)
             ON COLUMNS(* EXCLUDE (row_no)) INTO NAME feature VALUE x),
         filled AS (
-            SELECT *, coalesce(x, if(feature IN (SELECT column_name FROM (DESCRIBE SELECT * FROM {rows})), fill_value, 0)) AS v
+            SELECT *, if(feature IN (SELECT column_name FROM (DESCRIBE FROM {rows})), coalesce(x, fill_value), 0) AS v
             FROM (SELECT row_no, unnest((SELECT list(feature) FROM saved_numerics)) AS feature FROM numbered)
             JOIN saved_numerics USING (feature) LEFT JOIN given USING (row_no, feature)),
         inputs AS MATERIALIZED (
@@ -60,6 +60,11 @@ _RESIDUALS = f"""(
 
 HOLDOUT_RESIDUALS = f"SELECT * FROM {_RESIDUALS} WHERE model <> 'ridge'"
 
+RESIDUALS_BY_CITY = f"""
+    SELECT model, city, count(*) AS n_rows, avg(residual) AS bias, stddev_samp(residual) AS spread,
+        CASE WHEN min(predicted) < max(predicted) THEN regr_slope(residual, predicted) END AS trend
+    FROM {_RESIDUALS} GROUP BY model, city"""
+
 MODEL_SCORECARD = f"""
     SELECT model, count(*) AS n_rows, sqrt(avg(residual ** 2)) AS rmse, avg(abs(residual)) AS mae,
         1 - avg(residual ** 2) / nullif(var_pop(actual), 0) AS r2,

@@ -30,13 +30,15 @@ def stream_city_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score cache, with each new cell's first answer merged in as replies arrive."""
     responses = replay(TableFolder(spark, data_dir), "score_responses")
-    return scores.merge_answers(responses, inputs.score_cache(spark, data_dir), TableFolder.fresh(spark, "stream-cache"))
+    cache = inputs.score_cache(spark, data_dir)
+    return scores.merge_answers(responses, cache, TableFolder.fresh(spark, "stream-cache"))
 
 
 def stream_pending_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of uncached grid cells, each added once as raw listings arrive."""
     raw = replay(TableFolder(spark, data_dir), "listings_raw")
-    return scores.queue_pending_cells(raw, inputs.score_cache(spark, data_dir), TableFolder.fresh(spark, "stream-queue"))
+    cache = inputs.score_cache(spark, data_dir)
+    return scores.queue_pending_cells(raw, cache, TableFolder.fresh(spark, "stream-queue"))
 
 
 def stream_fetch_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +50,6 @@ def stream_fetch_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quote from the boosted model per valid request, however late or often it is delivered."""
     tables, out = TableFolder(spark, data_dir), TableFolder.fresh(spark, "stream-quotes")
-    return quotes.answer_requests(replay(tables, "quote_requests"), tables.read("listings"), load_model(tables, BOOSTED), out)
+    return quotes.answer_requests(
+        replay(tables, "quote_requests"), tables.read("listings"), load_model(tables, BOOSTED), out
+    )

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from nightrate.columns import COORDINATES, LISTING_KEY, RAW_TYPES
 from nightrate.functions.expressions import schema_text
@@ -12,11 +13,15 @@ from nightrate.operators.sizing import is_small
 from nightrate.sources import storage
 from nightrate.sources.tables import TableFolder
 
+BatchHandler = Callable[[DataFrame, int], object]
+
 # The streaming jobs read none of the long texts of a raw listing.
 STREAMED_RAW_COLUMNS = ("ingest_seq", *LISTING_KEY, "host_id", *COORDINATES, "room_type", "accommodates", "price")
 FEED_SCHEMAS = {
     "snapshot_files": "file_path string, landed_at timestamp_ntz, file_bytes binary",
-    "listings_raw": schema_text({name: RAW_TYPES[name] for name in STREAMED_RAW_COLUMNS} | {"scraped_at": "timestamp_ntz"}),
+    "listings_raw": schema_text(
+        {name: RAW_TYPES[name] for name in STREAMED_RAW_COLUMNS} | {"scraped_at": "timestamp_ntz"}
+    ),
     "score_responses": (
         "response_id bigint, cell_lat bigint, cell_lon bigint, fetched_at timestamp_ntz, http_status int, body string"
     ),
@@ -30,7 +35,8 @@ REPLAY_BATCHES = 3
 
 def watch(spark: SparkSession, feed: str, folder: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that appear in `folder`, as a stream with the schema of the named `feed`."""
-    return spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
 def replay(tables: TableFolder, feed: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -43,14 +49,21 @@ def replay(tables: TableFolder, feed: str, batches: int = REPLAY_BATCHES) -> Dat
         wanted = batches * (1 if is_small(stored) else spark.sparkContext.defaultParallelism)
         stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / wanted)).parquet(folder)
         n_files = len(spark.read.schema(stored.schema).parquet(folder).inputFiles())
-    return watch(spark, feed, folder, math.ceil(n_files / batches))
+    return watch(spark, feed, folder, max(1, round(n_files / batches)))
 
 
-def catch_up(stream: DataFrame, out: TableFolder, job: str, handle: Callable[[DataFrame, int], object], mode: str = "append") -> None:
-    """Pass every batch that is waiting to `handle(batch, batch_id)`, from the job's checkpoint in `out` onward.
+def start(
+    stream: DataFrame, out: TableFolder, job: str, handle: BatchHandler, mode: str = "append"
+) -> StreamingQuery:
+    """Start passing each waiting batch to `handle(batch, batch_id)`, from the job's checkpoint in `out` onward.
 
     After a stop the last batch can be handled a second time under the same id.
     """
     checkpoint = storage.join_path(out.root, "_checkpoints", job)
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).foreachBatch(handle).start().awaitTermination()
+    return writer.trigger(availableNow=True).foreachBatch(handle).start()
+
+
+def catch_up(stream: DataFrame, out: TableFolder, job: str, handle: BatchHandler) -> None:
+    """`start` a job and wait until it has handled everything that has arrived."""
+    start(stream, out, job, handle).awaitTermination()

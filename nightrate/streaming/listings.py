@@ -13,7 +13,7 @@ from nightrate.operators.sizing import spread
 from nightrate.session import session_setting
 from nightrate.sources import snapshots
 from nightrate.sources.tables import TableFolder, apply_types, read_or_empty
-from nightrate.streaming.feeds import catch_up
+from nightrate.streaming.feeds import catch_up, start
 from nightrate.streaming.sinks import KeyedTable
 
 # The state of the price totals is one row per city and day, and every partition of it costs a file per batch.
@@ -37,7 +37,9 @@ def ingest_snapshots(files: DataFrame, out: TableFolder) -> DataFrame:
         # Saying that records count from 1 lets Spark look for the files' own rows without parsing anything.
         table.upsert(stack([apply_types(text, SNAPSHOT_TYPES).where(F.col("record_no") > 0), landed]), batch_id)
 
-    table = KeyedTable(out.subfolder("combined"), schema_text({**snapshots.RECORD_TYPES, "preference": "int"}), of_best_files)
+    table = KeyedTable(
+        out.subfolder("combined"), schema_text({**snapshots.RECORD_TYPES, "preference": "int"}), of_best_files
+    )
     catch_up(files, out, "ingest_snapshots", handle)
     return table.read().where(F.col("record_no") > 0).drop("preference")
 
@@ -46,7 +48,13 @@ def first_seen_listings(raw: DataFrame, out: TableFolder) -> DataFrame:
     """Keep the table `first_seen` at each listing's usable row with the lowest `ingest_seq`, and count its rows."""
     usable = with_price(raw).where(has_price() & has_capacity())
     sightings = usable.select(
-        "ingest_seq", *LISTING_KEY, "host_id", "room_type", "accommodates", PRICE, F.lit(1).cast("bigint").alias("n_seen")
+        "ingest_seq",
+        *LISTING_KEY,
+        "host_id",
+        "room_type",
+        "accommodates",
+        PRICE,
+        F.lit(1).cast("bigint").alias("n_seen"),
     )
     table = KeyedTable(
         out.subfolder("first_seen"),
@@ -69,6 +77,8 @@ def city_price_stats(raw: DataFrame, out: TableFolder) -> DataFrame:
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
     )
+    name = "city_price_stats"
     with session_setting(out.spark, "spark.sql.shuffle.partitions", str(PRICE_STATE_PARTITIONS)):
-        catch_up(totals, out, "city_price_stats", lambda batch, _: out.write("city_price_stats", batch), "complete")
-    return read_or_empty(out.spark, out.path("city_price_stats"), totals.schema)
+        query = start(totals, out, name, lambda batch, _: out.write(name, batch), "complete")
+    query.awaitTermination()
+    return read_or_empty(out.spark, out.path(name), totals.schema)

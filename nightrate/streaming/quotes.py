@@ -11,19 +11,21 @@ from nightrate.sources.tables import TableFolder
 from nightrate.streaming.feeds import catch_up
 from nightrate.streaming.sinks import BatchLog
 
-QUOTE_SCHEMA = "request_id bigint, city string, neighbourhood string, price_boosted double, range_low double, range_high double"
+QUOTE_SCHEMA = (
+    "request_id bigint, city string, neighbourhood string, price_boosted double, range_low double, range_high double"
+)
 
 
 def answer_requests(requests: DataFrame, listings: DataFrame, boosted: SavedModel, out: TableFolder) -> DataFrame:
     """Append one quote per valid request to the table `quotes`, and invalid ones to `rejected_requests`."""
     scenarios = Scenarios(listings)
-    schema = validate(requests, ("requested_at",)).schema
+    schema = validate(requests, ["requested_at"]).schema
     received = BatchLog(out.subfolder("received_requests"), schema)
     rejected = BatchLog(out.subfolder("rejected_requests"), schema)
     quotes = BatchLog(out.subfolder("quotes"), QUOTE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = received.append_unseen(validate(batch, ("requested_at",)), batch_id, ["request_id"], time="requested_at")
+        fresh = received.append_unseen(validate(batch, ["requested_at"]), batch_id, ["request_id"], time="requested_at")
         run_concurrently(
             out.spark,
             lambda: quotes.append(quote(scenarios.features(fresh), {BOOSTED: boosted}), batch_id),

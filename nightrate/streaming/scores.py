@@ -27,7 +27,9 @@ def merge_answers(responses: DataFrame, cache: DataFrame, out: TableFolder) -> D
     """Keep the table `score_cache` at a copy of `cache` plus the first answer for every other cell."""
     # Rows of the starting cache have no time, and null sorts first, so no answer ever replaces them.
     table = KeyedTable(
-        out.subfolder("score_cache"), schema_text(ANSWER_TYPES), lambda rows: first_rows(rows, CELL, mobility.ANSWER_ORDER)
+        out.subfolder("score_cache"),
+        schema_text(ANSWER_TYPES),
+        lambda rows: first_rows(rows, CELL, mobility.ANSWER_ORDER),
     )
     table.upsert(conform(mobility.with_cache_cells(cache), ANSWER_TYPES), BEFORE_FIRST_BATCH)
     answers = mobility.parse_responses(responses).where(F.col("outcome") == "answer").select(*ANSWER_TYPES)
@@ -37,7 +39,9 @@ def merge_answers(responses: DataFrame, cache: DataFrame, out: TableFolder) -> D
 
 def queue_pending_cells(raw: DataFrame, cache: DataFrame, out: TableFolder) -> DataFrame:
     """Append each cell that a listing occupies and `cache` lacks to the table `score_queue`, once."""
-    queue = BatchLog(out.subfolder("score_queue"), "cell_lat bigint, cell_lon bigint, snapped_lat double, snapped_lon double")
+    queue = BatchLog(
+        out.subfolder("score_queue"), "cell_lat bigint, cell_lon bigint, snapped_lat double, snapped_lon double"
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         queue.append_unseen(mobility.pending_cells(batch, cache).drop("n_listings"), batch_id, CELL)

@@ -13,17 +13,32 @@ MINIMAL = "ingest_seq bigint, city string, id bigint, price string, accommodates
 
 def test_fences_have_floors_and_include_their_ends(table):
     prices = {"nyc": [100, 110, 120, 130, 1000], "la": [4, 10, 12, 14, 50]}
-    screen = Screen(table("city string, price_usd double", [(city, price) for city in prices for price in prices[city]]))
+    screen = Screen(
+        table("city string, price_usd double", [(city, price) for city in prices for price in prices[city]])
+    )
     assert rows_of(screen.fences, "city", "fence_low", "fence_high") == [("la", 5, 50), ("nyc", 50, 190)]
     assert [price for (price,) in rows_of(screen.fairly_priced(), "price_usd")] == [10, 12, 14, 50, 100, 110, 120, 130]
 
 
 def test_only_a_passing_row_makes_later_ones_duplicates(table):
-    rows = [(7, "n/a", 2), (7, "$90", 0), (7, "$90", 2), (7, "$90", 2), (None, "$90", 2), (None, "$90", 2), (8, "$9,000", None)]
+    rows = [
+        (7, "n/a", 2),
+        (7, "$90", 0),
+        (7, "$90", 2),
+        (7, "$90", 2),
+        (None, "$90", 2),
+        (None, "$90", 2),
+        (8, "$9,000", None),
+    ]
     screen = Screen(table(MINIMAL, [(seq, "nyc", *row, None) for seq, row in enumerate(rows)]))
     verdicts = [verdict for _, verdict in rows_of(screen.verdicts(), "ingest_seq", "verdict")]
     assert verdicts == ["price", "capacity", "kept", "duplicate", "kept", "duplicate", "outlier"]
-    assert rows_of(screen.funnel()) == [(1, "price", 1, 6), (2, "outlier", 1, 5), (3, "capacity", 1, 4), (4, "duplicate", 2, 2)]
+    assert rows_of(screen.funnel()) == [
+        (1, "price", 1, 6),
+        (2, "outlier", 1, 5),
+        (3, "capacity", 1, 4),
+        (4, "duplicate", 2, 2),
+    ]
 
 
 def test_the_funnel_of_an_empty_table_has_four_steps(table):
@@ -31,7 +46,9 @@ def test_the_funnel_of_an_empty_table_has_four_steps(table):
 
 
 def test_room_counts_fall_back_to_the_median_of_the_unfilled_column(table):
-    rows = table("room_type string, beds double", [("A", 1), ("A", 2), ("A", None), ("B", 5), ("C", None), (None, None)])
+    rows = table(
+        "room_type string, beds double", [("A", 1), ("A", 2), ("A", None), ("B", 5), ("C", None), (None, None)]
+    )
     repair = cleaning.fit_numeric_gaps(rows)
     assert rows_of(repair(rows)) == [(None, 2), ("A", 1), ("A", 1.5), ("A", 2), ("B", 5), ("C", 2)]
 
@@ -78,7 +95,9 @@ def test_the_stored_table_has_indicators_and_reports_but_no_raw_text(tiny, out):
 
 def test_a_csv_with_few_columns_is_cleaned_in_file_order(tmp_path, out):
     path = tmp_path / "raw.csv"
-    path.write_text('id,city,price,accommodates,room_type,latitude\n1,la,"$1,000",2.0,Tent,\n1,la,$999,3,,\n2,la,$998,two,,\n')
+    path.write_text(
+        'id,city,price,accommodates,room_type,latitude\n1,la,"$1,000",2.0,Tent,\n1,la,$999,3,,\n2,la,$998,two,,\n'
+    )
     (listing,) = clean(str(path), out).collect()
     assert (listing.id, listing.price_usd, listing.accommodates, listing.room_type) == (1, 1000, 2, "Other")
     assert (listing.bathrooms, listing.bathroom_shared, listing.amenity_count) == (1, 0, 0)

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from nightrate.functions.grid import cell_of
 from nightrate.listings import amenities
 from nightrate.listings.features import with_products
 from nightrate.listings.screening import with_price
+from nightrate.listings.walkability import walkscore_price_scatter
 from nightrate.operators.sketches import approx_frequent_items
 from nightrate.queries import cleaning, features, ingest, inputs, market
 
@@ -53,7 +55,8 @@ def test_neighbourhood_centres(spark, small):
 
 
 def test_distinct_counts(spark, small):
-    counts = F.count("*"), F.count_distinct("id", "market"), F.count_distinct("host_id"), F.count_distinct("cell_lat", "cell_lon")
+    keys = ("id", "market"), ("host_id",), ("cell_lat", "cell_lon")
+    counts = [F.count("*"), *(F.count_distinct(*key) for key in keys)]
     raw = small.read("listings_raw").withColumns({**cell_of(), "market": F.col("city")})
     exact = {row.city or "Overall": row[1:] for row in raw.rollup("city").agg(*counts).collect()}
     estimates = {row.scope: row[1:] for row in ingest.approx_distinct_counts(spark, small.root).collect()}
@@ -82,3 +85,12 @@ def test_listing_samples_resemble_the_table(spark, small):
 
     sizes = market.map_sample_per_city(spark, small.root).toPandas().dropna().groupby("city").size()
     assert sizes.equals(listings.dropna().groupby("city").size().clip(upper=2000))
+
+
+def test_the_scatter_sample_carries_the_line_of_its_whole_city(spark, small):
+    linked = inputs.linked_listings(spark, small.root)
+    sample = walkscore_price_scatter(linked, size=200).toPandas()
+    assert len(sample.dropna()) == 200
+    for city, rows in linked.select("city", "walkscore", "log_price").dropna().toPandas().groupby("city"):
+        own = sample[sample.city == city]
+        np.testing.assert_allclose(own.fitted, np.polyval(np.polyfit(rows.walkscore, rows.log_price, 1), own.walkscore))

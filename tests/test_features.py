@@ -60,19 +60,26 @@ def test_a_cache_that_repeats_a_cell_is_caught(tiny, out):
         build_features(tiny.read("listings"), cache.union(cache), out)
 
 
-@pytest.mark.parametrize(("schema", "rows"), [("amenity_a int", [(1,), (1,)]), ("amenity_a int", []), ("id int", [(1,)])])
+@pytest.mark.parametrize(
+    ("schema", "rows"), [("amenity_a int", [(1,), (1,)]), ("amenity_a int", []), ("id int", [(1,)])]
+)
 def test_without_variation_there_are_no_components(table, schema, rows):
     assert AmenitySpectrum(table(schema, rows)).leading().names == []
 
 
 def test_standardising_learns_from_training_rows_only(table):
-    rows = table("id int, x double, flat double, unseen double", [(1, 1, 0.1, None), (2, 3, 0.1, None), (3, None, 5.1, 9)])
+    rows = table(
+        "id int, x double, flat double, unseen double", [(1, 1, 0.1, None), (2, 3, 0.1, None), (3, None, 5.1, 9)]
+    )
     scaled = standardize(rows, rows.where("id < 3"), ["x", "flat", "unseen"], ["id"])
     assert rows_of(scaled) == [(1, -1, 0, 0), (2, 1, 0, 0), (3, 0, 5, 0)]
 
 
 def test_preparation_fills_nulls_and_marks_unseen_categories(table, both_plans):
-    rows = table("id int, beds double, room_type string", [(1, 1, "b"), (2, 4, None), (3, None, "a"), (4, None, "new"), (5, 9, "Unknown")])
+    rows = table(
+        "id int, beds double, room_type string",
+        [(1, 1, "b"), (2, 4, None), (3, None, "a"), (4, None, "new"), (5, 9, "Unknown")],
+    )
     preparation = fit_preparation(rows.where(F.col("id") <= 3))
     prepared = preparation.apply(rows)
     vectors = [vector for _, vector in rows_of(prepared.select("id", preparation.tree_vector(prepared)))]

@@ -17,7 +17,23 @@ from nightrate.sources import snapshots, storage
 from nightrate.sources.tables import export_csv, read_or_empty, read_table
 from tests.support import rows_of
 
-ODD_TEXTS = ['say "hi", twice', "a\nb", "a\r\nb", "a\rb", "ends in \\", '\\"', "  padded\t", "NaN", "null", "#1", "🏠", '"', " ", '""', "\n"]
+ODD_TEXTS = [
+    'say "hi", twice',
+    "a\nb",
+    "a\r\nb",
+    "a\rb",
+    "ends in \\",
+    '\\"',
+    "  padded\t",
+    "NaN",
+    "null",
+    "#1",
+    "🏠",
+    '"',
+    " ",
+    '""',
+    "\n",
+]
 
 
 def as_csv(rows, ending="\n", **dialect) -> bytes:
@@ -113,7 +129,9 @@ def test_a_cached_copy_is_used_until_its_file_changes(landing, out):
 def test_an_oversized_file_is_numbered_across_blocks_and_dealt_out(landing, out, monkeypatch):
     monkeypatch.setattr(snapshots, "BYTES_PER_TASK", 20_000)
     long_text = "line\n" * 20_000
-    folder = landing({"d/la_listings.csv.gz": as_csv([["id", "description"], *([n, long_text] for n in range(1, 401))])})
+    folder = landing(
+        {"d/la_listings.csv.gz": as_csv([["id", "description"], *([n, long_text] for n in range(1, 401))])}
+    )
     combined = ingest(folder, out)
     assert len(combined.inputFiles()) > 1
     assert combined.where(f"id = record_no and length(description) = {len(long_text)}").count() == 400
@@ -121,7 +139,9 @@ def test_an_oversized_file_is_numbered_across_blocks_and_dealt_out(landing, out,
 
 def test_files_cannot_be_laid_out_outside_their_folder(table, tmp_path):
     with pytest.raises(PythonException, match="leads out of the landing folder"):
-        snapshots.lay_out(table("file_path string, file_bytes binary", [("../escaped.csv", b"id")]), str(tmp_path / "in"))
+        snapshots.lay_out(
+            table("file_path string, file_bytes binary", [("../escaped.csv", b"id")]), str(tmp_path / "in")
+        )
     assert not (tmp_path / "escaped.csv").exists()
 
 
@@ -129,8 +149,13 @@ def test_export_is_lossless_standard_csv_and_replaces_the_earlier_one(table, out
     schema = "id bigint, city string, name string, latitude double"
     export_csv(table(schema, [(0, "gone", "old", 0.0)]), "city", out, "csv")
     rows = [(2**53 + place, CITIES[place % 2], text, 0.1 + place / 3) for place, text in enumerate([*ODD_TEXTS, None])]
-    assert rows_of(export_csv(table(schema, [*rows, (-1, "la", "", None)]), "city", out, "csv")) == [(-1, "la", None, None), *rows]
-    names = [record["name"] for path in Path(out.root).glob("csv/*/*.csv") for record in parse(path.name, path.read_bytes())]
+    assert rows_of(export_csv(table(schema, [*rows, (-1, "la", "", None)]), "city", out, "csv")) == [
+        (-1, "la", None, None),
+        *rows,
+    ]
+    names = [
+        record["name"] for path in Path(out.root).glob("csv/*/*.csv") for record in parse(path.name, path.read_bytes())
+    ]
     assert sorted(names) == sorted([*ODD_TEXTS, "", ""])
 
 
@@ -142,7 +167,9 @@ def test_missing_tables(spark, out):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert storage.fresh_path(cluster({"spark.checkpoint.dir": "hdfs://shared/"}), "x").startswith("hdfs://shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

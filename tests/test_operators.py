@@ -79,10 +79,13 @@ def test_an_exploded_table_is_not_broadcast_to_a_large_lookup(spark, distributed
 
 
 def test_running_total_crosses_range_boundaries(table, both_plans):
-    weights = {name: [(7 * place) % 5 for place in range(size)] for name, size in (("hot", 900), ("rare", 3), (None, 40))}
+    weights = {
+        name: [(7 * place) % 5 for place in range(size)] for name, size in (("hot", 900), ("rare", 3), (None, 40))
+    }
     rows = [(name, -place, weight) for name, values in weights.items() for place, weight in enumerate(values)]
     frame = table("name string, place int, weight int", rows).repartition(5)
-    found = running_total(frame, ["name"], [F.desc("place")], F.col("weight"), "total").orderBy(F.desc("place")).collect()
+    totals = running_total(frame, ["name"], [F.desc("place")], F.col("weight"), "total")
+    found = totals.orderBy(F.desc("place")).collect()
     for name, values in weights.items():
         assert [row.total for row in found if row.name == name] == list(accumulate(values))
 
@@ -94,8 +97,16 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark):
 
 
 def test_first_rows_are_whole_rows_and_null_keys_are_equal(table):
-    rows = [(3, "nyc", 7, "late"), (1, "nyc", 7, None), (2, "la", 7, "other"), (5, "la", None, "b"), (4, "la", None, "a")]
-    firsts = first_rows(table("seq int, city string, id int, note string", rows), ["city", "id"], ["seq"], n=F.count("*"))
+    rows = [
+        (3, "nyc", 7, "late"),
+        (1, "nyc", 7, None),
+        (2, "la", 7, "other"),
+        (5, "la", None, "b"),
+        (4, "la", None, "a"),
+    ]
+    firsts = first_rows(
+        table("seq int, city string, id int, note string", rows), ["city", "id"], ["seq"], n=F.count("*")
+    )
     assert rows_of(firsts) == [(1, "nyc", 7, None, 2), (2, "la", 7, "other", 1), (4, "la", None, "a", 2)]
 
 
@@ -129,7 +140,9 @@ def test_cross_products_match_the_expanded_matrix(table):
     rows = table("dense array<double>, slots array<int>, part int", zip(dense, slots.tolist(), groups, strict=True))
     found = cross_products(rows, F.col("dense"), np.ones(3), F.col("slots"), 200, F.col("part"), 3)
     expanded = np.column_stack([np.ones(300), dense - 1, np.eye(200)[slots].sum(axis=1)])
-    np.testing.assert_allclose(found, [expanded[groups == part].T @ expanded[groups == part] for part in range(3)], atol=1e-10)
+    np.testing.assert_allclose(
+        found, [expanded[groups == part].T @ expanded[groups == part] for part in range(3)], atol=1e-10
+    )
 
 
 def test_packed_columns_are_found_by_name(table):

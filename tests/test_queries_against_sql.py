@@ -38,7 +38,8 @@ def stated_queries() -> dict:
         if module.name.endswith("_sql"):
             code = vars(importlib.import_module(module.name.removesuffix("_sql")))
             statements = vars(importlib.import_module(module.name))
-            found |= {name: (code[name], statements[name.upper()]) for name in code if name.islower() and name[0] != "_" and name.upper() in statements}
+            names = (name for name in code if name.islower() and name[0] != "_" and name.upper() in statements)
+            found |= {name: (code[name], statements[name.upper()]) for name in names}
     return found
 
 
@@ -47,7 +48,7 @@ STATED = stated_queries()
 
 @pytest.fixture(scope="module")
 def odd_tables(tmp_path_factory):
-    """The smallest tables, shuffled, with many more nulls, more redeliveries and a key that holds a third of the rows."""
+    """The smallest tables, shuffled, with more nulls, more redeliveries and a key that holds a third of the rows."""
     folder, random = tmp_path_factory.mktemp("odd"), np.random.default_rng(7)
     for name, nullable in NULLABLE.items():
         rows = pq.read_table(f"{data_dir('sf0.001')}/{name}.parquet")
@@ -56,19 +57,19 @@ def odd_tables(tmp_path_factory):
             rows = rows.take(np.unique(rows.column(0), return_index=True)[1])
         places = np.arange(len(rows))
         hot = np.where(random.random(len(rows)) < 1 / 3, 0, places)
-        columns = {
-            column: rows[column].take(
-                pa.array(hot if column in HOT_KEYS.get(name, ()) else places, mask=(random.random(len(rows)) < 0.06) & (column in nullable))
+        columns = {}
+        for column in rows.column_names:
+            nulled = (random.random(len(rows)) < 0.06) & (column in nullable)
+            columns[column] = rows[column].take(
+                pa.array(hot if column in HOT_KEYS.get(name, ()) else places, mask=nulled)
             )
-            for column in rows.column_names
-        }
         order = np.concatenate([places, hot]) if name in REDELIVERED else places
         pq.write_table(pa.table(columns).take(random.permutation(order)), folder / f"{name}.parquet")
     return str(folder)
 
 
 def test_the_statements_are_found():
-    assert len(STATED) >= 67
+    assert len(STATED) >= 70
 
 
 @pytest.mark.parametrize("name", STATED)

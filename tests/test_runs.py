@@ -21,7 +21,8 @@ def stop(*_):
 def test_the_analysis_stores_every_section_and_replaces_an_earlier_one(tiny, out, caplog):
     without_scores = dict(reports.market_analysis(tiny.read("listings").where("city = 'la'"), None, out).collect())
     assert "score cache" in caplog.text
-    assert (len(without_scores), without_scores["city_price_tukey"], without_scores["city_density_curves"]) == (21, 0, 101)
+    assert len(without_scores) == 21
+    assert (without_scores["city_price_tukey"], without_scores["city_density_curves"]) == (0, 101)
 
     sizes = dict(reports.market_analysis(tiny.read("listings"), tiny.read("score_cache"), out).collect())
     assert len(sizes) == 31

@@ -20,7 +20,9 @@ def response(response_id, cell, minute, body="{}", code=200):
 @pytest.fixture
 def listings(table):
     """Listings in the cells 0 to 6, and one without a location."""
-    return table("latitude double, longitude double", [(cell / 1000, 0.0) for cell in [*range(7), 3, 3]] + [(None, 0.0)])
+    return table(
+        "latitude double, longitude double", [(cell / 1000, 0.0) for cell in [*range(7), 3, 3]] + [(None, 0.0)]
+    )
 
 
 @pytest.fixture
@@ -44,12 +46,23 @@ def cached(cache):
 def test_replies_are_classified_and_flattened(table):
     nothing = (None, None, None, None)
     cases = [
-        (200, '{"status": 1, "walkscore": 70, "transit": {"score": 5.5}, "bike": {"score": 7}}', ("answer", 70, 5.5, 7, 1)),
-        (200, '{"walkscore": "70", "transit": 5, "bike": {"score": true}, "status": 2}', ("answer", None, None, None, 2)),
+        (
+            200,
+            '{"status": 1, "walkscore": 70, "transit": {"score": 5.5}, "bike": {"score": 7}}',
+            ("answer", 70, 5.5, 7, 1),
+        ),
+        (
+            200,
+            '{"walkscore": "70", "transit": 5, "bike": {"score": true}, "status": 2}',
+            ("answer", None, None, None, 2),
+        ),
         (200, ' {"Walkscore": 1, "other": {"walkscore": 2}}\n', ("answer", *nothing)),
         (429, '{"status": 41}', ("rate_limited", *nothing)),
         (None, '{"status": 1}', ("error", *nothing)),
-        *((200, body, ("error", *nothing)) for body in (None, "", "[]", "[{}]", "null", "{} x", "{}}", '{"a": 1', "{'a': 1}")),
+        *(
+            (200, body, ("error", *nothing))
+            for body in (None, "", "[]", "[{}]", "null", "{} x", "{}}", '{"a": 1', "{'a': 1}")
+        ),
     ]
     rows = table(RESPONSES, [response(place, 0, 0, body, code) for place, (code, body, _) in enumerate(cases)])
     parsed = rows_of(mobility.parse_responses(rows), "response_id", "outcome", *mobility.REPLY_TYPES)

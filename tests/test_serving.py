@@ -28,7 +28,7 @@ def toy(table):
     random = np.random.default_rng(4)
     x = np.column_stack([random.integers(0, 6, (60, 4)), np.zeros(60)])
     y = x[:, 0] * x[:, 1] + x[:, 2] + random.normal(size=60)
-    schema = "id bigint, log_price double, latitude double, longitude double, accommodates double, bedrooms double, city string"
+    schema = "id bigint, log_price double, latitude double, longitude double, bedrooms double, beds double, city string"
     listings = table(schema, [(place, y[place], *x[place, :4], "nyc") for place in range(60)])
     trees = [*grow_bagged(x, y, [np.random.default_rng(seed) for seed in range(2)]), Tree.single_leaf(60)]
     return listings, x, TreeEnsemble(fit_preparation(listings), 1.5, trees, 0.5)
@@ -51,7 +51,9 @@ def test_attributions_are_the_shapley_values(toy, copies):
     for place in range(4):
         expected = np.zeros(5)
         for order in permutations(range(5)):
-            worths = [model.scale * sum(worth(tree, x[place], order[:size]) for tree in model.trees) for size in range(6)]
+            worths = [
+                model.scale * sum(worth(tree, x[place], order[:size]) for tree in model.trees) for size in range(6)
+            ]
             expected[list(order)] += np.diff(worths) / math.factorial(5)
         np.testing.assert_allclose(found.loc[place, model.preparation.tree_inputs], expected, atol=1e-10)
 
@@ -59,13 +61,21 @@ def test_attributions_are_the_shapley_values(toy, copies):
 def test_saved_attributions_add_up_to_the_predictions(spark, tiny):
     explained = serving.boosted_attributions(spark, tiny.root)
     totals = explained.groupBy(*LISTING_KEY).agg((F.sum("attribution") + F.max("base_value")).alias("predicted"))
-    assert_same_rows(totals, serving.holdout_residuals(spark, tiny.root).where("model = 'boosted'").select(totals.columns))
+    assert_same_rows(
+        totals, serving.holdout_residuals(spark, tiny.root).where("model = 'boosted'").select(totals.columns)
+    )
     rows = explained.toPandas()
     means = rows.attribution.abs().groupby(rows.feature).mean()
     summary = serving.attribution_summary(spark, tiny.root).orderBy("importance_rank").toPandas()
     assert len(means) == 42
     assert list(summary.feature) == list(means.nlargest(20).index)
 
+    guests = rows[rows.feature == "accommodates"]
+    effect = guests.attribution
+    expected = ("accommodates", effect.min(), effect.max(), (effect > 0).mean(), effect.corr(guests.feature_value))
+    directions = serving.attribution_directions(spark, tiny.root)
+    assert rows_of(directions.where("feature = 'accommodates'")) == [pytest.approx(expected)]
+
 
 def test_permutation_importance_is_near_its_expectation_over_all_donors(spark, tiny):
     model = load_model(tiny, FOREST).model
@@ -82,12 +92,15 @@ def test_permutation_importance_is_near_its_expectation_over_all_donors(spark, t
         swapped = np.repeat(x, len(x), axis=0)
         swapped[:, place] = np.tile(x[:, place], len(x))
         assert found[name].base_rmse == pytest.approx(rmse(x, y))
-        assert found[name].importance == pytest.approx(rmse(swapped, y.repeat(len(x))) - rmse(x, y), abs=0.2 / math.sqrt(len(x)))
+        assert found[name].importance == pytest.approx(
+            rmse(swapped, y.repeat(len(x))) - rmse(x, y), abs=0.2 / math.sqrt(len(x))
+        )
 
 
 def test_a_constant_input_has_no_importance(toy):
     listings, _, model = toy
-    assert rows_of(permutation_importance(model, listings).where("feature = 'city'"), "importance", "importance_std") == [(0, 0)]
+    constant = permutation_importance(model, listings).where("feature = 'city'")
+    assert rows_of(constant, "importance", "importance_std") == [(0, 0)]
 
 
 def test_comparables_are_a_fair_sample_of_the_price_band(spark, small):
@@ -98,7 +111,9 @@ def test_comparables_are_a_fair_sample_of_the_price_band(spark, small):
     samples = pairs.groupby("request_id")
     assert samples.ngroups == len(quotes)
     for quote in quotes:
-        band = listings.price_usd[(listings.city == quote.city) & ((listings.price_usd - quote.price_boosted).abs() <= 75)]
+        band = listings.price_usd[
+            (listings.city == quote.city) & ((listings.price_usd - quote.price_boosted).abs() <= 75)
+        ]
         sample = samples.get_group(quote.request_id)
         assert len(sample) == sample.id.nunique() == min(500, len(band))
         assert sample.price_usd.between(band.min(), band.max()).all()
@@ -107,10 +122,24 @@ def test_comparables_are_a_fair_sample_of_the_price_band(spark, small):
 
 def test_requests_are_placed_by_their_neighbourhood_or_city(table, tiny):
     places = [("nyc", "B", 1.0), ("nyc", "B", 3.0), ("nyc", "A", 10.0), ("nyc", "A", 20.0), ("nyc", "Unmapped", None)]
-    listings = table("city string, neighbourhood_cleansed string, latitude double", places).withColumn("longitude", F.lit(0.0))
-    asked = [(1, None, None), (2, "nyc", ""), (3, "nyc", "B"), (4, "nyc", "b"), (5, "nyc", "Unmapped"), (6, "la", "A"), (7, "NYC", "A")]
-    requests = conform(table("request_id bigint, city string, neighbourhood string", asked), dict(tiny.read("quote_requests").dtypes))
-    placed = rows_of(Scenarios(listings).features(validate(requests)), "request_id", "neighbourhood_cleansed", "latitude")
+    listings = table("city string, neighbourhood_cleansed string, latitude double", places).withColumn(
+        "longitude", F.lit(0.0)
+    )
+    asked = [
+        (1, None, None),
+        (2, "nyc", ""),
+        (3, "nyc", "B"),
+        (4, "nyc", "b"),
+        (5, "nyc", "Unmapped"),
+        (6, "la", "A"),
+        (7, "NYC", "A"),
+    ]
+    requests = conform(
+        table("request_id bigint, city string, neighbourhood string", asked), dict(tiny.read("quote_requests").dtypes)
+    )
+    placed = rows_of(
+        Scenarios(listings).features(validate(requests)), "request_id", "neighbourhood_cleansed", "latitude"
+    )
     assert placed == [(1, "A", 15), (2, "A", 15), (3, "B", 2), (4, "b", 6.5), (5, "Unmapped", None)]
 
 

@@ -24,14 +24,21 @@ from tests.support import assert_same_rows, rows_of
 @pytest.fixture
 def grouped(table):
     """Builds (name, x) rows from lists of values."""
-    return lambda **groups: table("name string, x double", [(name, x) for name, values in groups.items() for x in values])
+    return lambda **groups: table(
+        "name string, x double", [(name, x) for name, values in groups.items() for x in values]
+    )
 
 
 def test_welch_test(table):
     sides = {"plain": ([4, 5, 6], [1, 2, 3]), "flat": ([2, 2], [1, 1]), "lone": ([5], [1, 2]), "none": ([], [1, 2])}
-    rows = [(name, flag, x) for name, pair in sides.items() for flag, values in zip((1, 0), pair, strict=True) for x in values]
+    rows = [
+        (name, flag, x)
+        for name, pair in sides.items()
+        for flag, values in zip((1, 0), pair, strict=True)
+        for x in values
+    ]
     tested = welch_test(table("name string, flag int, x double", rows), "x", "flag", ["name"])
-    flat, lone, none, plain = tested.orderBy("name").select("mean_diff", "t_stat", "dof", "p_value", "cohens_d", "is_significant").collect()
+    flat, lone, none, plain = (row[3:] for row in rows_of(tested))
     assert tuple(plain) == pytest.approx((3, 3.674235, 4, 0.010656, 3, True), abs=1e-6)
     assert [flat, lone, none] == [(difference, None, None, None, 0, False) for difference in (1, 3.5, None)]
 
@@ -58,8 +65,12 @@ def test_tukey_can_wait_for_a_significant_anova(grouped):
 
 
 def test_correlation_tests(table):
-    rows = table("exact int, noisy int, flat double, y double", [(1, 1, 0.1, 2), (2, 3, 0.1, 4), (3, 2, 0.1, 6), (4, 4, 0.1, 8)])
-    exact, flat, noisy = rows_of(correlation_tests(rows, ["exact", "noisy", "flat"], "y"), "feature", "r", "p_value", "slope", "intercept")
+    rows = table(
+        "exact int, noisy int, flat double, y double", [(1, 1, 0.1, 2), (2, 3, 0.1, 4), (3, 2, 0.1, 6), (4, 4, 0.1, 8)]
+    )
+    exact, flat, noisy = rows_of(
+        correlation_tests(rows, ["exact", "noisy", "flat"], "y"), "feature", "r", "p_value", "slope", "intercept"
+    )
     assert exact[1:] == pytest.approx((1, 0, 2, 0))
     assert flat[1:] == (None, None, None, None)
     assert noisy[1:] == pytest.approx((0.8, 0.2, 1.6, 1))
@@ -124,7 +135,7 @@ def test_walkability_tiers_match_pandas(spark, small):
 
 
 def test_price_tests_match_pandas(spark, small):
-    rows = small.read("listings").select("city", "room_type", "host_is_superhost", "amenity_count", "log_price").toPandas()
+    rows = small.read("listings").toPandas()
     flagged, other = (rows.log_price[rows.host_is_superhost == flag] for flag in (1, 0))
     t = (flagged.mean() - other.mean()) / math.hypot(flagged.sem(), other.sem())
     overall = statistics.superhost_welch_test(spark, small.root).where("scope = 'Overall'").first()
@@ -133,9 +144,14 @@ def test_price_tests_match_pandas(spark, small):
 
     amenities = statistics.price_correlation_tests(spark, small.root).where("feature = 'amenity_count'").first()
     line = np.polyfit(rows.amenity_count, rows.log_price, 1)
-    assert (amenities.r, amenities.slope, amenities.intercept) == pytest.approx((rows.amenity_count.corr(rows.log_price), *line))
+    assert (amenities.r, amenities.slope, amenities.intercept) == pytest.approx(
+        (rows.amenity_count.corr(rows.log_price), *line)
+    )
 
     means = rows[rows.room_type == "Entire home/apt"].groupby("city").log_price.mean()
-    assert dict(rows_of(statistics.city_price_anova(spark, small.root), "city", "mean_value")) == pytest.approx(dict(means))
+    anova = statistics.city_price_anova(spark, small.root)
+    assert dict(rows_of(anova, "city", "mean_value")) == pytest.approx(dict(means))
     differences = rows_of(statistics.city_price_tukey(spark, small.root), "group_a", "group_b", "mean_diff")
-    assert differences == [(a, b, pytest.approx(means[b] - means[a])) for a, b in (("chi", "la"), ("chi", "nyc"), ("la", "nyc"))]
+    assert differences == [
+        (a, b, pytest.approx(means[b] - means[a])) for a, b in (("chi", "la"), ("chi", "nyc"), ("la", "nyc"))
+    ]

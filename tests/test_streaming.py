@@ -1,7 +1,9 @@
 """Streaming jobs give the same tables whatever the batching and arrival order, and after any stop."""
 
+from collections.abc import Callable
 from itertools import count
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,15 +15,37 @@ from nightrate.streaming import feeds, listings, quotes, scores
 from nightrate.streaming.sinks import BatchLog, KeyedTable
 from tests.support import assert_same_rows, rows_of, sql_result
 
-# For each job: its feed, the column that gives the usual arrival order, how to run it, and its result in SQL.
-JOBS = {
-    "first_seen": ("listings_raw", "ingest_seq", lambda rows, _, out: listings.first_seen_listings(rows, out), streams_sql.STREAM_FIRST_SEEN_LISTINGS),
-    "price_stats": ("listings_raw", "ingest_seq", lambda rows, _, out: listings.city_price_stats(rows, out), streams_sql.STREAM_CITY_PRICE_STATS),
-    "pending_cells": ("listings_raw", "ingest_seq", lambda rows, tables, out: scores.queue_pending_cells(rows, tables.read("score_cache"), out), streams_sql.STREAM_PENDING_CELLS),
-    "score_cache": ("score_responses", "fetched_at", lambda rows, tables, out: scores.merge_answers(rows, tables.read("score_cache"), out), streams_sql.STREAM_SCORE_CACHE),
-    "usage": ("score_responses", "fetched_at", lambda rows, _, out: scores.fetch_usage(rows, out), streams_sql.STREAM_FETCH_USAGE),
-    "quotes": ("quote_requests", "requested_at", lambda rows, tables, out: quotes.answer_requests(rows, tables.read("listings"), load_model(tables, BOOSTED), out), streams_sql.STREAM_PRICE_QUOTES),
-}
+
+class Job(NamedTuple):
+    """A streaming job, the column that gives its feed's usual order, its result in SQL, and its other inputs."""
+
+    function: Callable
+    feed: str
+    order: str
+    sql: str
+    inputs: Callable = lambda tables: ()
+
+    def run(self, stream, tables, out):
+        return self.function(stream, *self.inputs(tables), out)
+
+
+def the_cache(tables):
+    return [tables.read("score_cache")]
+
+
+def the_model(tables):
+    return [tables.read("listings"), load_model(tables, BOOSTED)]
+
+
+QUOTING = Job(quotes.answer_requests, "quote_requests", "requested_at", streams_sql.STREAM_PRICE_QUOTES, the_model)
+JOBS = [
+    Job(listings.first_seen_listings, "listings_raw", "ingest_seq", streams_sql.STREAM_FIRST_SEEN_LISTINGS),
+    Job(listings.city_price_stats, "listings_raw", "ingest_seq", streams_sql.STREAM_CITY_PRICE_STATS),
+    Job(scores.queue_pending_cells, "listings_raw", "ingest_seq", streams_sql.STREAM_PENDING_CELLS, the_cache),
+    Job(scores.merge_answers, "score_responses", "fetched_at", streams_sql.STREAM_SCORE_CACHE, the_cache),
+    Job(scores.fetch_usage, "score_responses", "fetched_at", streams_sql.STREAM_FETCH_USAGE),
+    QUOTING,
+]
 
 
 @pytest.fixture
@@ -46,21 +70,23 @@ def forget_last_commit(out):
         path.unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_reversed_arrival_redelivery_and_a_stop_change_nothing(tiny, out, deliver, name):
-    feed, order, run, sql = JOBS[name]
-    rows = pq.read_table(tiny.path(feed)).sort_by([(order, "descending")])
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.function.__name__)
+def test_reversed_arrival_redelivery_and_a_stop_change_nothing(tiny, out, deliver, job):
+    rows = pq.read_table(tiny.path(job.feed)).sort_by([(job.order, "descending")])
     third = len(rows) // 3
-    redelivered = third // 2 if feed != "listings_raw" else 0
-    run(deliver(feed, rows[:third], rows[third : 2 * third]), tiny, out)
+    redelivered = third // 2 if job.feed != "listings_raw" else 0
+    job.run(deliver(job.feed, rows[:third], rows[third : 2 * third]), tiny, out)
     forget_last_commit(out)
-    assert_same_rows(run(deliver(feed, rows[2 * third - redelivered :]), tiny, out), sql_result(tiny.root, sql))
+    final = job.run(deliver(job.feed, rows[2 * third - redelivered :]), tiny, out)
+    assert_same_rows(final, sql_result(tiny.root, job.sql))
 
 
 def test_invalid_requests_are_set_aside_once(spark, tiny, out, deliver):
     request = tiny.read("quote_requests").limit(1).withColumns({"city": F.lit("NYC"), "bedrooms": F.lit(7.0)}).toArrow()
-    assert JOBS["quotes"][2](deliver("quote_requests", request, request), tiny, out).count() == 0
-    assert rows_of(spark.read.parquet(out.subfolder("rejected_requests").root), "bad_fields") == [(["city", "bedrooms"],)]
+    assert QUOTING.run(deliver("quote_requests", request, request), tiny, out).count() == 0
+    assert rows_of(spark.read.parquet(out.subfolder("rejected_requests").root), "bad_fields") == [
+        (["city", "bedrooms"],)
+    ]
 
 
 def test_streamed_ingest_equals_the_batch_ingest(spark, small):

@@ -15,7 +15,9 @@ from nightrate.models.trees import LEAF, swap_errors
 def rows():
     """Inputs with ties, a constant column and identical rows that differ in their label."""
     random = np.random.default_rng(3)
-    x = np.column_stack([random.integers(0, 30, 150), random.integers(0, 3, 150), np.ones(150), random.integers(0, 9, 150)])
+    x = np.column_stack(
+        [random.integers(0, 30, 150), random.integers(0, 3, 150), np.ones(150), random.integers(0, 9, 150)]
+    )
     x[:10] = x[0]
     return x, np.sin(x[:, 0] / 4) + x[:, 1] * (x[:, 3] > 4) + random.normal(size=150) / 5
 
@@ -39,7 +41,9 @@ def test_a_full_tree_takes_the_best_split_until_none_is_left(rows):
 
     bagged = [inside & (copies > 0) for inside in members(tree, x)]
     for node, inside in enumerate(bagged):
-        assert (tree.cover[node], tree.value[node]) == pytest.approx((inside.sum(), np.average(y[inside], weights=copies[inside])))
+        assert (tree.cover[node], tree.value[node]) == pytest.approx(
+            (inside.sum(), np.average(y[inside], weights=copies[inside]))
+        )
         options = [error(left, inside & ~left) for left in all_splits(x, inside)]
         assert (tree.feature[node] == LEAF) == (not options)
         if options:

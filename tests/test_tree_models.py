@@ -21,7 +21,9 @@ from tests.support import assert_same_rows
 @pytest.fixture(scope="module")
 def fold(features):
     """The training and holdout examples, on a few inputs."""
-    rows = features.rows.select(*LISTING_KEY, "is_test", "log_price", "accommodates", "latitude", "walkscore", "room_type")
+    rows = features.rows.select(
+        *LISTING_KEY, "is_test", "log_price", "accommodates", "latitude", "walkscore", "room_type"
+    )
     train, holdout = rows.where("not is_test"), rows.where("is_test")
     preparation = fit_preparation(train)
     return Fold(preparation, materialize(preparation.examples(train)), materialize(preparation.examples(holdout)))
@@ -52,10 +54,10 @@ def test_untuned_models_beat_the_mean_on_the_holdout(spark, tiny, query):
 
 
 def test_regions_bound_the_rows_of_a_task_and_lose_none(table, fold, regional):
-    leaves = regional.trunk.value > 0
+    leaves = regional.regions.per_node > 0
     assert leaves.sum() > 2
-    assert regional.trunk.cover[leaves].max() <= 150
-    assert regional.trunk.cover[leaves].sum() == fold.train.count()
+    assert regional.regions.trunk.cover[leaves].max() <= 150
+    assert regional.regions.trunk.cover[leaves].sum() == fold.train.count()
     assert regional.trees.count() == 10 * leaves.sum()
     held_out = fold.held_out.toPandas()
     assert rmse(held_out.label, predictions(regional, table, held_out.inputs)) < 0.85 * held_out.label.std()
@@ -79,6 +81,13 @@ def test_swaps_that_change_the_region_are_followed(table, fold, regional):
     np.testing.assert_allclose(np.stack(found.toPandas().errors).sum(axis=0), expected.sum(axis=1))
 
 
+def test_impurity_decreases_add_up_to_the_variance_of_the_labels(fold):
+    model = forest.RegionalForest.fit(fold.preparation, fold.train, forest.ForestSettings(20))
+    total = fold.train.agg(F.var_pop("label") * F.count("*")).first()[0]
+    # A bootstrap sample holds 63% of the rows.
+    assert model.impurity_decreases().agg(F.sum("decrease")).first()[0] / 20 == pytest.approx(0.632 * total, rel=0.15)
+
+
 def test_one_forest_scores_a_smaller_setting_like_its_own_fit(table, fold):
     small = forest.ForestSettings(5, 3, 10)
     held_out = fold.held_out.toPandas()
@@ -92,7 +101,9 @@ def test_boosting_across_partitions_gives_the_same_trees_as_in_one_task(fold, mo
     settings = boosting.BoostSettings(0.3, 3, 5, row_share=0.7, column_share=0.8, leaf_l1=0.1, leaf_l2=2)
     in_task, across = (boosting.fit(fold.preparation, fold.train, settings, task_rows) for task_rows in (10_000, 0))
     for one, other in zip(in_task.trees, across.trees, strict=True):
-        np.testing.assert_array_equal([one.feature, one.threshold, one.cover], [other.feature, other.threshold, other.cover])
+        np.testing.assert_array_equal(
+            [one.feature, one.threshold, one.cover], [other.feature, other.threshold, other.cover]
+        )
         np.testing.assert_allclose(one.value, other.value, atol=1e-6)
     assert np.mean([tree.cover[0] for tree in across.trees]) == pytest.approx(0.7 * fold.train.count(), rel=0.06)
 
@@ -103,7 +114,9 @@ def test_boosting_across_partitions_gives_the_same_trees_as_in_one_task(fold, mo
 
 
 def test_each_fold_is_prepared_without_its_own_rows(table):
-    rows = table("city string, id bigint, log_price double, fold int, beds double", [("a", 1, 1, 0, 2), ("b", 2, 1, 3, 8)])
+    rows = table(
+        "city string, id bigint, log_price double, fold int, beds double", [("a", 1, 1, 0, 2), ("b", 2, 1, 3, 8)]
+    )
     first, second = prepare_folds(rows)
     assert (first.preparation.fills, second.preparation.fills) == ({"beds": 8}, {"beds": 2})
     assert first.held_out.first().inputs == [2, -1]
@@ -124,6 +137,7 @@ def test_forest_training(features, out):
     assert_saved_and_accurate(FOREST, tuned, features, out)
     importances = out.read("permutation_importance").toPandas().set_index("feature")
     assert "room_type" in importances.importance.nlargest(5)
+    assert "room_type" in out.read("impurity_importance").where("importance_rank <= 5").toPandas().feature.values
     assert importances.base_rmse.to_numpy() == pytest.approx(out.read("metrics").first().test_rmse)
 
 
