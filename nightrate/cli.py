@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Literal, get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.listings.mobility import BUDGET
 from nightrate.models.store import BOOSTED, SavedModel, load_model, load_models
@@ -87,14 +87,14 @@ def features(spark: SparkSession, data: str, out: str) -> None:
 
 def analyse(spark: SparkSession, data: str, out: str) -> None:
     """Store the tables of the market analysis."""
-    tables = TableFolder(spark, data)
-    reports.market_analysis(tables.read("listings"), tables.read_optional("score_cache"), TableFolder(spark, out))
+    cache = TableFolder(spark, data).read_optional("score_cache")
+    reports.market_analysis(inputs.listings(spark, data), cache, TableFolder(spark, out))
 
 
 def explorer(spark: SparkSession, data: str, out: str) -> None:
     """Store the tables of the market explorer."""
-    tables = TableFolder(spark, data)
-    reports.explorer_tables(tables.read("listings"), tables.read_optional("score_cache"), TableFolder(spark, out))
+    cache = TableFolder(spark, data).read_optional("score_cache")
+    reports.explorer_tables(inputs.listings(spark, data), cache, TableFolder(spark, out))
 
 
 def train(spark: SparkSession, family: Literal["linear", "forest", "boosted"], features: str, out: str) -> None:
@@ -144,9 +144,9 @@ def stream(
     files_per_batch: int = 1_000,
 ) -> None:
     """Run a streaming job on the files that have arrived since its last run."""
-    tables, folder = TableFolder(spark, data), TableFolder(spark, out)
+    folder = TableFolder(spark, out)
 
-    def watch(name: str):
+    def watch(name: str) -> DataFrame:
         return feeds.watch(spark, name, feed, files_per_batch)
 
     match job:
@@ -163,8 +163,8 @@ def stream(
         case "usage":
             score_streams.fetch_usage(watch("score_responses"), folder)
         case "quotes":
-            boosted = load_model(tables, BOOSTED)
-            quote_streams.answer_requests(watch("quote_requests"), tables.read("listings"), boosted, folder)
+            boosted = load_model(TableFolder(spark, data), BOOSTED)
+            quote_streams.answer_requests(watch("quote_requests"), inputs.listings(spark, data), boosted, folder)
 
 
 COMMANDS = (

@@ -112,6 +112,12 @@ def clean(raw: DataFrame, min_amenity_share: float = amenities.MIN_SHARE) -> Cle
     return Cleaned(amenities.with_common_amenities(listings, names), names, screen)
 
 
+def with_left_out_columns(listings: DataFrame) -> DataFrame:
+    """Stored listings with nulls for the attributes that were left out for having no value."""
+    bookkeeping = ("ingest_seq", "common_amenities")
+    return with_absent_as_null(listings, {name: kind for name, kind in CLEAN_TYPES.items() if name not in bookkeeping})
+
+
 def fit_numeric_gaps(rows: DataFrame) -> Repair:
     """Fill room counts with the room type's median, else the overall one; zero missing reviews; cap nights."""
     counts = present(rows, ROOM_COUNTS)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightrate.listings.cleaning import with_left_out_columns
 from nightrate.listings.mobility import link_scores
 from nightrate.sources.score_cache import ScoreCache
 from nightrate.sources.tables import TableFolder
@@ -19,7 +20,7 @@ def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned listings."""
-    return table(spark, data_dir, "listings")
+    return with_left_out_columns(table(spark, data_dir, "listings"))
 
 
 def score_cache(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,14 @@ from nightrate.sources.tables import TableFolder
 
 def market_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every table of the market analysis, and return the number of rows in each."""
-    tables, out = TableFolder(spark, data_dir), TableFolder.fresh(spark, "analysis")
-    return reports.market_analysis(tables.read("listings"), tables.read_optional("score_cache"), out)
+    cache = TableFolder(spark, data_dir).read_optional("score_cache")
+    return reports.market_analysis(inputs.listings(spark, data_dir), cache, TableFolder.fresh(spark, "analysis"))
 
 
 def refresh_explorer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the explorer's tables, and return each city's number of rows in each."""
-    tables, out = TableFolder(spark, data_dir), TableFolder.fresh(spark, "explorer")
-    return reports.explorer_tables(tables.read("listings"), tables.read_optional("score_cache"), out)
+    cache = TableFolder(spark, data_dir).read_optional("score_cache")
+    return reports.explorer_tables(inputs.listings(spark, data_dir), cache, TableFolder.fresh(spark, "explorer"))
 
 
 def city_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,8 @@ def quote_scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each valid request's price under every model, its range and its number of comparables."""
     tables, out = TableFolder(spark, data_dir), TableFolder.fresh(spark, "quotes")
-    quoted = serving.answer_requests(tables.read("quote_requests"), tables.read("listings"), load_models(tables), out)
+    listings = inputs.listings(spark, data_dir)
+    quoted = serving.answer_requests(tables.read("quote_requests"), listings, load_models(tables), out)
     prices = {f"price_{name}": "double" for name in SERVED_MODELS}
     return with_absent_as_null(quoted, prices).select(
         "request_id", "city", "neighbourhood", *prices, "range_low", "range_high", "n_comparables"

@@ -51,5 +51,5 @@ def stream_price_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quote from the boosted model per valid request, however late or often it is delivered."""
     tables, out = TableFolder(spark, data_dir), TableFolder.fresh(spark, "stream-quotes")
     return quotes.answer_requests(
-        replay(tables, "quote_requests"), tables.read("listings"), load_model(tables, BOOSTED), out
+        replay(tables, "quote_requests"), inputs.listings(spark, data_dir), load_model(tables, BOOSTED), out
     )
