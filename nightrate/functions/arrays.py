@@ -25,6 +25,23 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_blobs(matrix: np.ndarray) -> pa.BinaryArray:
+    """A matrix of bytes as a binary column, which Spark moves in one piece where it would copy a list by element."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.Array.from_buffers(
+        pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    )
+
+
+def from_blobs(blobs: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The inverse of `to_blobs`, for a non-empty column."""
+    if isinstance(blobs, pa.ChunkedArray):
+        blobs = blobs.combine_chunks()
+    width = len(blobs[0].as_py())
+    packed = blobs.cast(pa.binary(width))
+    return np.frombuffer(packed.buffers()[1], np.uint8, len(blobs) * width, packed.offset * width).reshape(-1, width)
+
+
 def map_vectors(function: Callable[..., np.ndarray], kind: str, *vectors: Column) -> Column:
     """Apply `function` to array columns a batch at a time.
 

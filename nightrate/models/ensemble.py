@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.functions.arrays import map_vectors
@@ -23,7 +23,8 @@ class TreeEnsemble:
 
     def predict(self, prepared: DataFrame, name: str, keep: Sequence[str]) -> DataFrame:
         """See `Model.predict`."""
-        total = tree_sum(self.trees, self.preparation.tree_vector(prepared))
+        trees, inputs = self.trees, self.preparation.tree_vector(prepared)
+        total = map_vectors(lambda x: sum(tree.predict(x) for tree in trees), "double", inputs)
         return prepared.select(*keep, (self.intercept + self.scale * total).alias(name))
 
     def swap_errors(self, pairs: DataFrame) -> DataFrame:
@@ -35,8 +36,3 @@ class TreeEnsemble:
 
         vectors = F.col("inputs"), F.col("donor"), F.array("label")
         return pairs.select("repeat", map_vectors(errors, "array<double>", *vectors).alias("errors"))
-
-
-def tree_sum(trees: Sequence[Tree], inputs: Column) -> Column:
-    """The sum of the leaves that an array of inputs reaches."""
-    return map_vectors(lambda x: sum((tree.predict(x) for tree in trees), np.zeros(len(x))), "double", inputs)

@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.functions.arrays import map_vectors, to_matrix
-from nightrate.models.histograms import Bins, grow, mean_label, table_histograms
+from nightrate.functions.arrays import from_blobs, map_vectors
+from nightrate.models.histograms import BinnedRows, Bins, Frontier, GrowingTree, mean_label
 from nightrate.models.trees import LEAF, Tree
+from nightrate.operators.matrices import sum_arrays
 from nightrate.operators.sizing import materialize
 
 REGION_ROWS = 25_000
@@ -35,15 +36,13 @@ class Regions:
         mean, n_rows = mean_label(examples)
         if n_rows <= max_rows:
             return cls(Tree.single_leaf(n_rows), max_rows)
-
-        def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            return to_matrix(batch["bins"]), batch["label"].to_numpy() - mean
-
         bins = Bins.fit(examples, names)
-        binned = materialize(examples.select(bins.encode(F.col("inputs")).alias("bins"), "label"))
-        layout = bins.layout()
-        trunk = grow(table_histograms(binned, read, layout), layout, MAX_TRUNK_DEPTH, min_split=max_rows + 1)
-        return cls(bins.decode(trunk), max_rows)
+        residual = (F.col("label") - mean).alias("residual")
+        binned = materialize(examples.select(bins.encode(F.col("inputs")).alias("bins"), residual))
+        trunk = GrowingTree(bins.layout(), MAX_TRUNK_DEPTH, min_split=max_rows + 1)
+        while trunk.frontier:
+            trunk.extend(_histograms(binned, trunk.frontier))
+        return cls(bins.decode(trunk.tree), max_rows)
 
     @property
     def per_node(self) -> np.ndarray:
@@ -59,3 +58,11 @@ class Regions:
         counts = self.per_node
         first, count = (F.expr(f"array({', '.join(map(str, row))})") for row in (np.cumsum(counts) - counts, counts))
         return first[leaf] + draw % count[leaf]
+
+
+def _histograms(binned: DataFrame, frontier: Frontier) -> np.ndarray:
+    def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        rows = BinnedRows(from_blobs(batch["bins"]), batch["residual"].to_numpy(), frontier.layout)
+        total += rows.histograms(frontier)
+
+    return sum_arrays(binned, frontier.shape, add_batch)

@@ -60,6 +60,11 @@ class Tree:
             level_ends.append(self.parent.searchsorted(level_ends[-1]))
         return np.repeat(np.arange(len(level_ends)), np.diff(level_ends, prepend=0))
 
+    def with_last_replaced(self, n_nodes: int, nodes: "Tree") -> "Tree":
+        """The tree with its last `n_nodes` replaced by `nodes`."""
+        fields = ((getattr(self, field)[:-n_nodes], getattr(nodes, field)) for field in NODE_FIELDS)
+        return Tree(*map(np.concatenate, fields))
+
     def stopped_at(self, stops: np.ndarray) -> "Tree":
         """The tree in which every node below one of `stops` has the value of the highest such node.
 

@@ -12,6 +12,7 @@ from nightrate.functions.arrays import to_lists, to_matrix
 
 SLICE_LENGTH = 32_768
 TASKS_PER_CORE = 4
+MAX_FETCHED_BYTES = 64 * 1024 * 1024
 
 
 def sum_arrays(
@@ -19,8 +20,8 @@ def sum_arrays(
 ) -> np.ndarray:
     """An array of `shape` to which `add_batch(total, batch)` has added every batch of rows.
 
-    Each task keeps one running total. The totals are cut into slices that are summed across the cluster, so
-    only one array of `shape` is fetched, however many tasks there are.
+    Each task keeps one running total. If those are too large to fetch together, they are cut into slices that
+    are summed across the cluster, so that only one array of `shape` is fetched however many tasks there are.
     """
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,10 +39,12 @@ def sum_arrays(
 
     schema = "start bigint, piece array<double>"
     tasks = TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism
-    slices = frame.coalesce(tasks).mapInArrow(task_total, schema).groupBy("start").applyInArrow(slice_total, schema)
     result = np.zeros(math.prod(shape))
+    slices = frame.coalesce(tasks).mapInArrow(task_total, schema)
+    if tasks * result.nbytes > MAX_FETCHED_BYTES:
+        slices = slices.groupBy("start").applyInArrow(slice_total, schema)
     for start, piece in zip(*slices.toArrow().columns, strict=True):
-        result[start.as_py() : start.as_py() + len(piece)] = piece.values.to_numpy()
+        result[start.as_py() : start.as_py() + len(piece)] += piece.values.to_numpy()
     return result.reshape(shape)
 
 

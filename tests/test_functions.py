@@ -2,11 +2,14 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from nightrate.columns import CITY_LABELS
 from nightrate.functions import parsing, tails
+from nightrate.functions.arrays import from_blobs, to_blobs
 from nightrate.functions.expressions import text_array
 from nightrate.functions.grid import cell_of
 from nightrate.functions.labels import feature_label, relabel
@@ -90,6 +93,13 @@ def test_cells_round_halves_to_even_and_need_both_coordinates(table):
     assert list(map(tuple, cells)) == [(40713, -74006), (2, 4), (None, None)]
 
 
+def test_byte_rows_survive_slicing_and_chunking():
+    matrix = np.arange(24, dtype=np.uint8).reshape(3, 8).T
+    blobs = to_blobs(matrix)
+    np.testing.assert_array_equal(from_blobs(blobs[2:5]), matrix[2:5])
+    np.testing.assert_array_equal(from_blobs(pa.chunked_array([blobs[1:3], blobs[3:]])), matrix[1:])
+
+
 def test_any_text_survives_as_a_literal(spark):
     texts = ["it's", "back\\slash\\", "${spark.app.name}", "line\nbreak", "\\u0041", "50%_", "🏠", ""]
     assert spark.range(1).select(text_array(texts)).first()[0] == texts

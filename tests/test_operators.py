@@ -133,7 +133,9 @@ def test_bands_include_both_ends(table, both_plans):
     assert all(band == 4 and price >= 136 for band, _, price in sample[5:])
 
 
-def test_cross_products_match_the_expanded_matrix(table):
+@pytest.mark.parametrize("fetched_bytes", [0, 2**40])
+def test_cross_products_match_the_expanded_matrix(table, monkeypatch, fetched_bytes):
+    monkeypatch.setattr("nightrate.operators.matrices.MAX_FETCHED_BYTES", fetched_bytes)
     random = np.random.default_rng(2)
     dense, groups = random.normal(size=(300, 3)), random.integers(0, 2, 300)
     slots = np.column_stack([random.integers(0, 2, 300), random.integers(2, 200, 300)])

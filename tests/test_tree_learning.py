@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from nightrate.models.full_trees import grow_bagged
-from nightrate.models.histograms import Bins, array_histograms, grow
+from nightrate.models.histograms import BinnedRows, Bins, GrowingTree
 from nightrate.models.search import Range, bayesian_search
 from nightrate.models.trees import LEAF, swap_errors
 
@@ -63,7 +63,10 @@ def test_a_histogram_tree_takes_the_best_penalised_split(rows, l1, l2):
     x, y = rows
     bins = Bins([np.arange(int(column.max())) + 0.5 for column in x.T])
     layout = bins.layout(np.array([3, 0, 2, 1]))
-    tree = bins.decode(grow(array_histograms(x.astype(np.int8), y, layout), layout, max_depth=4, l1=l1, l2=l2))
+    binned, growing = BinnedRows(x.astype(np.uint8), y, layout), GrowingTree(layout, max_depth=4, l1=l1, l2=l2)
+    while growing.frontier:
+        growing.extend(binned.histograms(growing.frontier))
+    tree = bins.decode(growing.tree)
 
     def score(*parts):
         return sum(max(abs(y[part].sum()) - l1, 0) ** 2 / (part.sum() + l2) for part in parts)

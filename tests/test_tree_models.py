@@ -97,17 +97,17 @@ def test_one_forest_scores_a_smaller_setting_like_its_own_fit(table, fold):
 
 
 def test_boosting_across_partitions_gives_the_same_trees_as_in_one_task(fold, monkeypatch):
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
     settings = boosting.BoostSettings(0.3, 3, 5, row_share=0.7, column_share=0.8, leaf_l1=0.1, leaf_l2=2)
     in_task, across = (boosting.fit(fold.preparation, fold.train, settings, task_rows) for task_rows in (10_000, 0))
     for one, other in zip(in_task.trees, across.trees, strict=True):
         np.testing.assert_array_equal(
             [one.feature, one.threshold, one.cover], [other.feature, other.threshold, other.cover]
         )
-        np.testing.assert_allclose(one.value, other.value, atol=1e-6)
+        np.testing.assert_array_equal(one.value, other.value)
     assert np.mean([tree.cover[0] for tree in across.trees]) == pytest.approx(0.7 * fold.train.count(), rel=0.06)
 
-    trials = [replace(settings, n_trees=1), replace(settings, n_trees=3)]
+    trials = [replace(settings, n_trees=2, max_depth=1), replace(settings, n_trees=3)]
     in_tasks, across = (boosting.CrossValidation([fold], task_rows).rmse(trials) for task_rows in (10_000, 0))
     assert across == pytest.approx(in_tasks)
     assert in_tasks[1] < in_tasks[0]
