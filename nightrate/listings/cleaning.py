@@ -28,13 +28,14 @@ from nightrate.operators.filling import commonest, fill_from_groups, group_media
 from nightrate.operators.quantiles import column_medians
 from nightrate.operators.ranking import first_rows
 from nightrate.operators.reshape import present, with_absent_as_null
-from nightrate.operators.sizing import settle, spread
+from nightrate.operators.sizing import measured, settle, spread
 from nightrate.session import run_concurrently
 
 Repair = Callable[[DataFrame], DataFrame]
 
 REQUIRED_COLUMNS = ("city", "accommodates", "room_type")
 ROOM_COUNTS = ("bedrooms", "beds")
+FITTED_COLUMNS = ("room_type", "property_type", *ROOM_COUNTS, "bathrooms_text", "host_since", NEIGHBOURHOOD, *FLAGS)
 ZERO_WHEN_MISSING = ("number_of_reviews", *REVIEW_SCORES, "reviews_per_month", "availability_365")
 MAX_MINIMUM_NIGHTS = 365
 KEPT_PROPERTY_TYPES = 15
@@ -95,13 +96,15 @@ def clean(raw: DataFrame, min_amenity_share: float = amenities.MIN_SHARE) -> Cle
         raise ValueError(f"The raw listings lack the required columns {sorted(missing)}.")
     screen = Screen(with_absent_as_null(raw, {"amenities": "string"}))
     survivors = screen.survivors().drop("name", "description", "price")
+    # Several statistics read these few columns, which a large table screens only once.
+    fitted_on = measured(survivors.select(present(survivors, FITTED_COLUMNS)))
     names, *repairs = run_concurrently(
         raw.sparkSession,
         lambda: amenities.indicator_names(amenities.vocabulary(survivors, min_amenity_share)),
-        lambda: fit_numeric_gaps(survivors),
-        lambda: fit_bathrooms(survivors),
-        lambda: fit_categories(survivors),
-        lambda: fit_tenure(survivors),
+        lambda: fit_numeric_gaps(fitted_on),
+        lambda: fit_bathrooms(fitted_on),
+        lambda: fit_categories(fitted_on),
+        lambda: fit_tenure(fitted_on),
     )
     listings = spread(first_rows(survivors, LISTING_KEY, ["ingest_seq"])) if "id" in raw.columns else survivors
     listings = listings.withColumn(LABEL, F.log1p(PRICE))

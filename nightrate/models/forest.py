@@ -137,12 +137,14 @@ class RegionalForest:
     def impurity_decreases(self) -> DataFrame:
         """(tree, feature, decrease): the squared error that each tree's splits on each input remove."""
         names, trunk, settings = self.preparation.tree_inputs, self.regions.trunk, self.settings
-        trunk_depths = np.repeat(trunk.depths, self.regions.per_node).astype(np.int16)
+        region_ends = np.cumsum(self.regions.per_node)
 
         def per_input(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
                 (tree,), region = trees_from_arrow(row), row["region"][0].as_py()
-                decreases = settings.prune(tree, trunk_depths[region]).impurity_decreases(len(names))
+                leaf = region_ends.searchsorted(region, side="right")
+                decreases = settings.prune(tree, trunk.depths[leaf]).impurity_decreases(len(names))
+                # The trunk is part of every tree, and is counted with the tree's first region.
                 if region == 0:
                     decreases = decreases + trunk.impurity_decreases(len(names))
                 yield pa.record_batch({"tree": row["tree"], "decrease": to_lists(decreases[None])})

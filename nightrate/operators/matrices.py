@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.functions.arrays import to_lists, to_matrix
+from nightrate.operators.sizing import MAX_TASKS, source_bytes
 
 SLICE_LENGTH = 32_768
 TASKS_PER_CORE = 4
+BYTES_PER_TASK = 2 * 1024**3
 MAX_FETCHED_BYTES = 64 * 1024 * 1024
 
 
@@ -38,7 +40,9 @@ def sum_arrays(
         yield pa.record_batch({"start": [key[0].as_py()], "piece": to_lists(piece)})
 
     schema = "start bigint, piece array<double>"
-    tasks = TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism
+    # Every task sends a whole total, so each should have read far more than that.
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(TASKS_PER_CORE * cores, source_bytes(frame) // BYTES_PER_TASK), MAX_TASKS)
     result = np.zeros(math.prod(shape))
     slices = frame.coalesce(tasks).mapInArrow(task_total, schema)
     if tasks * result.nbytes > MAX_FETCHED_BYTES:

@@ -12,7 +12,7 @@ from nightrate.sources.storage import ScratchTable
 SMALL_TABLE_SETTING = "spark.nightrate.smallTableBytes"
 SMALL_TABLE_BYTES = 10 * 1024 * 1024
 LOCAL_ROWS = 10_000
-GROUP_TASKS_PER_CORE = 64
+MAX_TASKS = 100_000
 
 
 class TooManyRows(ValueError):
@@ -68,5 +68,4 @@ def deal_groups(frame: DataFrame, number: str, n_groups: int) -> GroupedData:
 
     Use it where groups are small but costly: hashing would pile some up, and Spark would merge small partitions.
     """
-    tasks = min(n_groups, GROUP_TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
-    return frame.repartitionById(tasks, number).groupBy(number)
+    return frame.repartitionById(min(n_groups, MAX_TASKS), number).groupBy(number)
