@@ -1,5 +1,6 @@
 """Principal components that compress the amenity indicators."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +40,7 @@ class AmenityComponents:
         if not self.names:
             return frame
         weights = np.rint(self.loadings / self.spread[:, None] / WEIGHT_RESOLUTION) * WEIGHT_RESOLUTION
-        offsets = self.center @ weights
+        offsets = np.array([math.fsum(self.center * column) for column in weights.T])
         flags = elements(frame, PACKED_INDICATORS, self.indicators)
         projected = map_vectors(lambda x: x @ weights - offsets, "array<double>", flags)
         return frame.select("*", named_array(projected, PACKED_COMPONENTS, self.names))

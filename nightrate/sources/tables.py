@@ -54,13 +54,10 @@ class TableFolder:
         """The table `name`, or None if it is not stored."""
         return self.read(name) if self.has(name) else None
 
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace the table `name` and return the stored rows, so that later steps don't compute them again."""
-        frame.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.path(name), partitionBy=list(partition_by)
-        )
-        stored = self.spark.read.schema(frame.schema).parquet(self.path(name))
-        return stored.select(frame.columns) if partition_by else stored
+        (frame.coalesce(1) if frame.isLocal() else frame).write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
 
 def read_table(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:

@@ -51,7 +51,7 @@ def test_the_stored_table_is_wide_and_its_fit_can_be_reused(tiny, features, feat
     assert {*tiny.read("listings").columns, *SCORES, *PRODUCTS, *features.amenities.names} <= set(stored.columns)
     loaded = FeatureTable.load(feature_folder)
     again = loaded.amenities.project(loaded.rows.withColumnRenamed("components", "stored")).toPandas()
-    np.testing.assert_allclose(np.stack(again.components), np.stack(again.stored), atol=1e-10)
+    np.testing.assert_array_equal(np.stack(again.components), np.stack(again.stored))
 
 
 def test_a_cache_that_repeats_a_cell_is_caught(tiny, out):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nightrate.columns import LISTING_KEY
 from nightrate.models import boosting, forest
 from nightrate.models.folds import Fold, prepare_folds
+from nightrate.models.histograms import Bins
 from nightrate.models.preparation import fit_preparation, with_predictions
 from nightrate.models.search import Range
 from nightrate.models.store import BOOSTED, FOREST, load_model
@@ -113,6 +114,13 @@ def test_boosting_across_partitions_gives_the_same_trees_as_in_one_task(fold, mo
     assert in_tasks[1] < in_tasks[0]
 
 
+def test_no_threshold_lies_on_a_value_even_if_many_rows_share_it(table):
+    values = [0.5] * 100 + [*range(40)] + [99.0] * 100
+    examples = table("draw bigint, inputs array<double>", [(draw, [value, 1.0]) for draw, value in enumerate(values)])
+    tied, constant = Bins.fit(examples, ["pca_amenity_0", "beds"]).edges
+    assert (list(tied), list(constant)) == ([0.75, 19.5, 69], [])
+
+
 def test_each_fold_is_prepared_without_its_own_rows(table):
     rows = table(
         "city string, id bigint, log_price double, fold int, beds double", [("a", 1, 1, 0, 2), ("b", 2, 1, 3, 8)]
