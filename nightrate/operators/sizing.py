@@ -12,6 +12,7 @@ from nightrate.sources.storage import ScratchTable
 SMALL_TABLE_SETTING = "spark.nightrate.smallTableBytes"
 SMALL_TABLE_BYTES = 10 * 1024 * 1024
 LOCAL_ROWS = 10_000
+SPREAD_BYTES_PER_TASK = 100 * 1024
 MAX_TASKS = 100_000
 
 
@@ -59,8 +60,9 @@ def fetch_bounded(frame: DataFrame, limit: int, what: str) -> pa.Table:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small table over all cores ahead of costly per-row work. A large one has enough splits already."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism) if is_small(frame) else frame
+    """Deal a small table over the cores ahead of costly per-row work. A large one has enough splits already."""
+    tasks = min(source_bytes(frame) // SPREAD_BYTES_PER_TASK, frame.sparkSession.sparkContext.defaultParallelism)
+    return frame.repartition(tasks) if tasks > 1 and is_small(frame) else frame
 
 
 def deal_groups(frame: DataFrame, number: str, n_groups: int) -> GroupedData:

@@ -1,10 +1,11 @@
 """What jobs share: skipping finished stages on a restart, and storing and logging reports."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from nightrate.session import map_concurrently
 from nightrate.sources import storage
 from nightrate.sources.tables import TableFolder
 
@@ -24,6 +25,11 @@ def run_once(out: TableFolder, name: str, stage: Callable[[], object]) -> None:
     storage.touch(out.spark, marker)
 
 
+def run_each_once(out: TableFolder, stages: Mapping[str, Callable[[], object]]) -> None:
+    """`run_once` for stages that don't depend on each other, side by side."""
+    map_concurrently(out.spark, lambda name: run_once(out, name, stages[name]), stages)
+
+
 def report(out: TableFolder, name: str, frame: DataFrame) -> DataFrame:
     """Store a report table, log its first rows and return it."""
     stored = out.write(name, frame)
