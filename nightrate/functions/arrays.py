@@ -1,7 +1,7 @@
-"""Moving rows of numbers between Arrow list columns and NumPy matrices, inside tasks."""
+"""Moving rows between Arrow columns and NumPy matrices, inside tasks."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,11 @@ def from_blobs(blobs: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(packed.buffers()[1], np.uint8, len(blobs) * width, packed.offset * width).reshape(-1, width)
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row as a batch of its own, for tables in which a row is something large, such as a file or a tree."""
+    return (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
+
+
 def map_vectors(function: Callable[..., np.ndarray], kind: str, *vectors: Column) -> Column:
     """Apply `function` to array columns a batch at a time.
 

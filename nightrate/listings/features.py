@@ -57,3 +57,8 @@ def unpack_amenities(frame: DataFrame) -> DataFrame:
 def with_model_features(listings: DataFrame, cache: DataFrame) -> DataFrame:
     """Listings with packed indicators, scores, products and split: every feature that needs no fitting."""
     return with_split(with_products(link_scores(pack_amenities(listings), cache)))
+
+
+def holdout_features(listings: DataFrame, cache: DataFrame) -> DataFrame:
+    """`with_model_features` for the holdout listings, which are picked out before any join."""
+    return with_model_features(holdout_rows(with_split(listings)), cache)

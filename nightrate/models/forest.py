@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from nightrate.functions.arrays import map_vectors, to_lists, to_matrix
+from nightrate.functions.arrays import map_vectors, single_rows, to_lists, to_matrix
 from nightrate.functions.expressions import text_array
 from nightrate.models.folds import Fold
 from nightrate.models.full_trees import grow_bagged
@@ -140,7 +140,7 @@ class RegionalForest:
         region_ends = np.cumsum(self.regions.per_node)
 
         def per_input(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+            for row in single_rows(batches):
                 (tree,), region = trees_from_arrow(row), row["region"][0].as_py()
                 leaf = region_ends.searchsorted(region, side="right")
                 decreases = settings.prune(tree, trunk.depths[leaf]).impurity_decreases(len(names))

@@ -12,7 +12,7 @@ from nightrate.sources.storage import ScratchTable
 SMALL_TABLE_SETTING = "spark.nightrate.smallTableBytes"
 SMALL_TABLE_BYTES = 10 * 1024 * 1024
 LOCAL_ROWS = 10_000
-SPREAD_BYTES_PER_TASK = 100 * 1024
+MIN_BYTES_PER_CORE = 100 * 1024
 MAX_TASKS = 100_000
 
 
@@ -59,9 +59,15 @@ def fetch_bounded(frame: DataFrame, limit: int, what: str) -> pa.Table:
     return rows
 
 
+def useful_cores(frame: DataFrame) -> int:
+    """How many of the cluster's cores there is enough data to keep busy."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(source_bytes(frame) // MIN_BYTES_PER_CORE, cores))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a small table over the cores ahead of costly per-row work. A large one has enough splits already."""
-    tasks = min(source_bytes(frame) // SPREAD_BYTES_PER_TASK, frame.sparkSession.sparkContext.defaultParallelism)
+    tasks = useful_cores(frame)
     return frame.repartition(tasks) if tasks > 1 and is_small(frame) else frame
 
 

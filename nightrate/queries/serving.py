@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightrate.columns import LISTING_KEY
 from nightrate.listings import requests
-from nightrate.listings.features import holdout_rows, with_model_features
+from nightrate.listings.features import holdout_features
 from nightrate.models import evaluation, importance, quotes, shapley
 from nightrate.models.store import BOOSTED, FOREST, load_model, load_models
 from nightrate.operators.reshape import with_absent_as_null
@@ -106,7 +106,7 @@ def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_rows(with_model_features(inputs.listings(spark, data_dir), inputs.score_cache(spark, data_dir)))
+    return holdout_features(inputs.listings(spark, data_dir), inputs.score_cache(spark, data_dir))
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:

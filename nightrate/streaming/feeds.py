@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nightrate.columns import COORDINATES, LISTING_KEY, RAW_TYPES
 from nightrate.functions.expressions import schema_text
 from nightrate.listings.requests import FORM
-from nightrate.operators.sizing import is_small
+from nightrate.operators.sizing import useful_cores
 from nightrate.sources import storage
 from nightrate.sources.tables import TableFolder
 
@@ -46,10 +46,10 @@ def replay(tables: TableFolder, feed: str, batches: int = REPLAY_BATCHES) -> Dat
     n_files = len(stored.inputFiles())
     if n_files < batches:
         folder = storage.fresh_path(spark, f"{feed}-feed")
-        wanted = batches * (1 if is_small(stored) else spark.sparkContext.defaultParallelism)
+        wanted = batches * useful_cores(stored)
         stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / wanted)).parquet(folder)
         n_files = len(spark.read.schema(stored.schema).parquet(folder).inputFiles())
-    return watch(spark, feed, folder, max(1, round(n_files / batches)))
+    return watch(spark, feed, folder, math.ceil(n_files / batches))
 
 
 def start(

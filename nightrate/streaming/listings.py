@@ -34,6 +34,8 @@ def ingest_snapshots(files: DataFrame, out: TableFolder) -> DataFrame:
         # A record number 0 stands for the file itself, so that even an empty file can supersede another.
         landed = named.select(*file_key, F.lit(0).cast("bigint").alias("record_no"))
         text = snapshots.read_records(spread(named), keep=["preference"])
+        # One file can hold most of a batch, so its records are dealt out before they are typed and written.
+        text = text.repartition(*snapshots.RECORD_KEY)
         # Saying that records count from 1 lets Spark look for the files' own rows without parsing anything.
         table.upsert(stack([apply_types(text, SNAPSHOT_TYPES).where(F.col("record_no") > 0), landed]), batch_id)
 

@@ -9,7 +9,7 @@ from nightrate.models.store import BOOSTED, SavedModel
 from nightrate.session import run_concurrently
 from nightrate.sources.tables import TableFolder
 from nightrate.streaming.feeds import catch_up
-from nightrate.streaming.sinks import BatchLog
+from nightrate.streaming.sinks import BatchLog, no_older_than
 
 QUOTE_SCHEMA = (
     "request_id bigint, city string, neighbourhood string, price_boosted double, range_low double, range_high double"
@@ -25,7 +25,8 @@ def answer_requests(requests: DataFrame, listings: DataFrame, boosted: SavedMode
     quotes = BatchLog(out.subfolder("quotes"), QUOTE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = received.append_unseen(validate(batch, ["requested_at"]), batch_id, ["request_id"], time="requested_at")
+        validated = validate(batch, ["requested_at"])
+        fresh = received.append_unseen(validated, batch_id, ["request_id"], no_older_than(batch, "requested_at"))
         run_concurrently(
             out.spark,
             lambda: quotes.append(quote(scenarios.features(fresh), {BOOSTED: boosted}), batch_id),

@@ -10,7 +10,7 @@ from nightrate.operators.ranking import first_rows
 from nightrate.operators.reshape import conform
 from nightrate.sources.tables import TableFolder
 from nightrate.streaming.feeds import catch_up
-from nightrate.streaming.sinks import BatchLog, KeyedTable
+from nightrate.streaming.sinks import BatchLog, KeyedTable, no_older_than
 
 ANSWER_TYPES = {
     "cell_lat": "bigint",
@@ -52,8 +52,9 @@ def queue_pending_cells(raw: DataFrame, cache: DataFrame, out: TableFolder) -> D
 
 def fetch_usage(responses: DataFrame, out: TableFolder, budget: int = mobility.BUDGET) -> DataFrame:
     """Keep the table `fetch_usage` at each day's answers, rate limits and errors; adds the budget that is left."""
-    outcomes = mobility.parse_responses(responses).select("response_id", "fetched_at", "outcome")
-    counted = BatchLog(out.subfolder("counted_responses"), outcomes.schema)
+    counted = BatchLog(
+        out.subfolder("counted_responses"), "response_id bigint, fetched_at timestamp_ntz, outcome string"
+    )
     usage = KeyedTable(
         out.subfolder("fetch_usage"),
         schema_text({"fetch_day": "date", **dict.fromkeys(OUTCOME_COUNTS.values(), "bigint")}),
@@ -61,9 +62,10 @@ def fetch_usage(responses: DataFrame, out: TableFolder, budget: int = mobility.B
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = counted.append_unseen(batch.distinct(), batch_id, ["response_id"], time="fetched_at")
+        outcomes = mobility.parse_responses(batch).select("response_id", "fetched_at", "outcome").distinct()
+        fresh = counted.append_unseen(outcomes, batch_id, ["response_id"], no_older_than(batch, "fetched_at"))
         ones = ((F.col("outcome") == outcome).cast("bigint").alias(name) for outcome, name in OUTCOME_COUNTS.items())
         usage.upsert(fresh.select(F.to_date("fetched_at").alias("fetch_day"), *ones), batch_id)
 
-    catch_up(outcomes, out, "fetch_usage", handle)
+    catch_up(responses, out, "fetch_usage", handle)
     return usage.read().withColumn("budget_left", F.greatest(budget - F.col("n_answers"), F.lit(0)))

@@ -7,7 +7,7 @@ would grow without end. The stored tables are the state instead.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,11 @@ from nightrate.sources.tables import TableFolder, local_table
 MAX_UNMERGED_BATCHES = 32
 
 
+def no_older_than(batch: DataFrame, time: str) -> Column:
+    """Copies of a row share its `time`, so stored rows that are older than the whole batch can't be copies."""
+    return F.col(time) >= batch.agg(F.min(time)).scalar()
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """An append-only table with a subfolder per batch. A subfolder counts only once its write has committed."""
@@ -43,14 +48,14 @@ class BatchLog:
             storage.touch(self.folder.spark, storage.join_path(self._path(batch_id), "_SUCCESS"))
         return self.read([batch_id])
 
-    def append_unseen(self, rows: DataFrame, batch_id: int, keys: Sequence[str], time: str | None = None) -> DataFrame:
+    def append_unseen(
+        self, rows: DataFrame, batch_id: int, keys: Sequence[str], among: Column | None = None
+    ) -> DataFrame:
         """`append` the rows whose key no earlier batch had. `rows` has each key once.
 
-        If copies of a row share the timestamp `time`, stored rows older than the whole batch are not searched.
+        `among` narrows the stored rows that are searched.
         """
-        seen = self.read()
-        if time:
-            seen = seen.where(F.col(time) >= rows.agg(F.min(time)).scalar())
+        seen = self.read() if among is None else self.read().where(among)
         return self.append(rows.join(seen, list(keys), "left_anti"), batch_id)
 
     def _path(self, batch_id: int) -> str:

@@ -127,7 +127,7 @@ def test_a_cached_copy_is_used_until_its_file_changes(landing, out):
 
 
 def test_an_oversized_file_is_numbered_across_blocks_and_dealt_out(landing, out, monkeypatch):
-    monkeypatch.setattr(snapshots, "BYTES_PER_TASK", 20_000)
+    monkeypatch.setattr(snapshots, "MIN_OVERSIZED_BYTES", 20_000)
     long_text = "line\n" * 20_000
     folder = landing(
         {"d/la_listings.csv.gz": as_csv([["id", "description"], *([n, long_text] for n in range(1, 401))])}
@@ -159,7 +159,9 @@ def test_export_is_lossless_standard_csv_and_replaces_the_earlier_one(table, out
     assert sorted(names) == sorted([*ODD_TEXTS, "", ""])
 
 
-def test_missing_tables(spark, out):
+def test_missing_inputs(spark, out):
+    with pytest.raises(FileNotFoundError, match="landing folder"):
+        ingest(out.subfolder("mistyped").root, out)
     with pytest.raises(FileNotFoundError, match="listings.parquet"):
         read_table(spark, out.path("listings"))
     assert read_or_empty(spark, out.path("listings"), "id bigint").dtypes == [("id", "bigint")]

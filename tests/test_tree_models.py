@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightrate.columns import LISTING_KEY
+from nightrate.listings.features import with_split
 from nightrate.models import boosting, forest
 from nightrate.models.folds import Fold, prepare_folds
 from nightrate.models.histograms import Bins
@@ -54,6 +55,16 @@ def test_untuned_models_beat_the_mean_on_the_holdout(spark, tiny, query):
     assert rmse(train.log_price, train.predicted) < rmse(test.log_price, test.predicted) < 0.8 * baseline
 
 
+def test_neither_holdout_rows_nor_row_order_influence_the_forest(spark, tiny, out):
+    altered = {"log_price": 9.0, "amenity_pool": 1, "minimum_nights": 99, "neighbourhood_cleansed": "A new one"}
+    listings = with_split(tiny.read("listings")).withColumns(
+        {name: F.when(F.col("is_test"), value).otherwise(F.col(name)) for name, value in altered.items()}
+    )
+    out.write("listings", listings.drop("is_test", "fold").repartition(3, "id"))
+    out.write("score_cache", tiny.read("score_cache"))
+    assert_same_rows(*(queries.forest_baseline(spark, folder.root).where("not is_test") for folder in (tiny, out)))
+
+
 def test_regions_bound_the_rows_of_a_task_and_lose_none(table, fold, regional):
     leaves = regional.regions.per_node > 0
     assert leaves.sum() > 2
