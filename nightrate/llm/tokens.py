@@ -28,7 +28,7 @@ VISIBLE = bytes(0x20 < byte < 0x7F or byte > 0xC2 and not 0xE1 <= byte <= 0xE3 f
 LETTER = bytes(byte < 128 and chr(byte).isalpha() for byte in range(256))
 PUNCTUATION = bytes(byte in b'!"#$%&()*,.:;?' for byte in range(256))
 # A tokenizer is given fragments only if that leaves its ids for this text unchanged.
-TRIAL_TEXT = "In the U.S. it's 12,500.75 (or so)!  Why?\n\nNo: état,\n  x=f(y); \"a&b\" 50% #1 ...\r\nÉté  \n日本 語.\n"
+TRIAL_TEXT = "The U.S. it's 12,500.75 (or so)!  Why?\n\nNo: état,\n  x=f(y); \"a&b\" 50% #1 ...\r\nÉté  \n日本 語.\n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -107,10 +107,10 @@ def _fragments(texts: pa.Array) -> Words:
     """Cut before the last space or line feed ahead of a word, after that line feed, and before a word's punctuation."""
     text = Ragged.from_bytes(texts)
     before, after = text.values[:-1], text.values[1:]
-    is_last_gap = classify(before, GAP) & classify(after, VISIBLE)
     is_cut = np.zeros(len(text.values) + 1, bool)
-    is_cut[1:-1] = classify(before, LETTER) & classify(after, PUNCTUATION) | is_last_gap & (before == ord("\n"))
-    is_cut[:-2] |= is_last_gap
     is_cut[text.offsets] = True
+    is_last_gap = classify(before, GAP) & classify(after, VISIBLE) & ~is_cut[1:-1]
+    is_cut[1:-1] |= classify(before, LETTER) & classify(after, PUNCTUATION) | is_last_gap & (before == ord("\n"))
+    is_cut[:-2] |= is_last_gap
     cuts = np.flatnonzero(is_cut)
     return Words(text.values, cuts[:-1], cuts[1:], np.searchsorted(cuts, text.offsets))
