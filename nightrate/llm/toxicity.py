@@ -24,8 +24,10 @@ from nightrate.llm.words import span_hashes, split_terms
 VERDICT = "struct<score: double, evidence: array<struct<example_id: long, similarity: double, toxic_share: double>>>"
 # The stems of a word are its first so many bytes. They let rare forms of a word count as one.
 STEM_BYTES = range(4, 9)
-NO_TERM = 0
-# The likelihood-ratio statistic that an unrelated term reaches with a probability of about 1e-5.
+NO_TERM, ANY_WORD = 0, 1
+# A term must be this many times as common in toxic examples, and reach this likelihood-ratio statistic, which an
+# unrelated term does with a probability of about 1e-5.
+MIN_RATIO = 10
 MIN_EVIDENCE = 19.5
 # A neighbour's vote weighs 1 / (cosine distance + this)².
 DISTANCE_FLOOR = 0.01
@@ -146,28 +148,36 @@ def _vectors(terms: pd.Index, idf: np.ndarray, texts: pa.Array) -> SparseRows:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
-    """The terms that make up a significantly larger share of toxic examples than of the others, the clearest first."""
+    """The terms that are far more common in toxic examples than in the others, the clearest first.
+
+    An example counts each of its distinct words once. A stem thus gains from coming in many forms, but no term gains
+    from mere repetition.
+    """
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         words, table = _word_terms(chunk["text"])
+        table = np.column_stack([table, np.full(len(table), ANY_WORD)])
         codes, terms = pd.factorize(table.ravel())
-        cells = codes.reshape(table.shape)[words.values] * len(words) + words.rows()[:, None]
-        columns, rows = np.divmod(tally(cells[(table != NO_TERM)[words.values]])[0], len(words))
-        n_toxic = np.bincount(columns[chunk["toxic"].to_numpy()[rows] == 1], minlength=len(terms))
-        n_clean = np.bincount(columns, minlength=len(terms)) - n_toxic
-        return pa.record_batch({"term": terms, "toxic": n_toxic, "clean": n_clean})
-
-    def log_likelihood(hits: Column, trials: int) -> Column:
+        forms, rows = np.divmod(tally(words.values * len(words) + words.rows())[0], len(words))
+        cells = codes.reshape(table.shape)[forms] * len(words) + rows[:, None]
+        cells, n_forms = tally(cells[(table != NO_TERM)[forms]])
+        columns, is_toxic = cells // len(words), chunk["toxic"].to_numpy()[cells % len(words)]
+        counted = {"toxic": n_forms * is_toxic, "clean": n_forms * (1 - is_toxic), "toxic_texts": is_toxic}
+        sums = {name: np.bincount(columns, values, len(terms)).astype(float) for name, values in counted.items()}
+        return pa.record_batch({"term": terms, **sums})
+
+    def log_likelihood(hits: Column, trials: float) -> Column:
         return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in (hits, trials - hits))
 
-    n_toxic, n_clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    counts = map_chunks(examples, count, "term long, toxic long, clean long").groupBy("term")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = map_chunks(examples, count, "term long, toxic double, clean double, toxic_texts double")
+    counts = stored(counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:])))
     toxic, clean = F.col("toxic"), F.col("clean")
+    n_toxic, n_clean = counts.where(F.col("term") == ANY_WORD).select(toxic, clean).first() or (0.0, 0.0)
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     evidence = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
-    telling = counts.where((toxic * n_clean > clean * n_toxic) & (evidence >= MIN_EVIDENCE))
-    return pd.Index(telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy())
+    telling = counts.where("toxic_texts > 1").where(toxic * n_clean > MIN_RATIO * clean * n_toxic)
+    telling = telling.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(max_terms)
+    return pd.Index(telling.toArrow()["term"].to_numpy())
 
 
 def _distinct_vectors(examples: DataFrame, terms: pd.Index, idf: np.ndarray) -> pa.Table:
