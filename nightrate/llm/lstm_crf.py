@@ -4,7 +4,8 @@ It has to read every character of a corpus, so the cell is the cheapest that wor
 coupled (Greff et al., 2017), and its activations are piecewise linear. Arrays have time as their first axis and the
 windows of a batch as their last, and both directions advance in the same step.
 
-Tag 0 is outside any span. Tags 2k + 1 and 2k + 2 begin and continue a span of kind k.
+Tag 0 is outside any span. Tags 2k + 1 and 2k + 2 begin and continue a span of kind k. Staying outside always
+scores 0.
 """
 
 import string
@@ -14,9 +15,9 @@ import numpy as np
 
 # The symbols are the ASCII characters, one for all others, and padding.
 NON_ASCII, PADDING = 128, 129
-EMBEDDING_SIZE = 8
-HIDDEN_SIZE = 12
-OUTSIDE = 0
+EMBEDDING_SIZE = 5
+HIDDEN_SIZE = 8
+OUTSIDE, BEGIN, CONTINUE = 0, slice(1, None, 2), slice(2, None, 2)
 FORBIDDEN = -1e4
 # Rows of a step's input: the embedding, a 1 that carries the bias, and the previous output.
 EMBEDDED, PREVIOUS = slice(0, EMBEDDING_SIZE + 1), slice(EMBEDDING_SIZE + 1, None)
@@ -62,29 +63,36 @@ class Network:
         """The score of going from the row's tag to the column's. A span can be continued only once it has begun."""
         before, after = np.indices(self.transitions.shape)
         is_allowed = (after == OUTSIDE) | (after % 2 == 1) | (before == after) | (before == after - 1)
-        return np.where(is_allowed, self.transitions, FORBIDDEN)
+        return np.where(is_allowed, self.transitions - self.transitions[OUTSIDE, OUTSIDE], FORBIDDEN)
 
     def emissions(self, symbols: np.ndarray) -> np.ndarray:
         """The score of each tag at each place, for a matrix of symbols with one column per window."""
         return self._read_out(self._recur(symbols))
 
-    def decode(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best tags of each window, and for each place how much more they score than being outside.
-
-        In most windows no tag could beat being outside anywhere, even after its best transitions. Only the others
-        need the Viterbi search.
-        """
-        emissions, transitions = self.emissions(symbols), self.transition_scores()
-        emissions -= emissions[:, [OUTSIDE]]
-        transitions = transitions - transitions[OUTSIDE, OUTSIDE]
-        head_start = np.maximum(transitions.max(axis=0), 0) + np.maximum(transitions[:, OUTSIDE], 0)
-        contested = np.flatnonzero((emissions.max(axis=0) + head_start[:, None])[OUTSIDE + 1 :].max(0, initial=0) > 0)
-        tags, gains = np.zeros(symbols.shape, np.int8), np.zeros(symbols.shape, np.float32)
-        if len(contested):
-            best = _viterbi(emissions[:, :, contested], transitions, symbols[:, contested] == PADDING)
-            tags[:, contested] = best
-            gains[:, contested] = np.take_along_axis(emissions[:, :, contested], best[:, None], 1)[:, 0]
-            gains[1:, contested] += transitions[best[:-1], best[1:]]
+    def best_gains(self, emissions: np.ndarray) -> np.ndarray:
+        """For each window, a bound on the gain of any span in it. That is far cheaper to find than the best tags."""
+        transitions = self.transition_scores()
+        begun = emissions[:, BEGIN].copy()
+        begun[1:] += transitions[:, BEGIN].max(axis=0)[:, None]
+        first_step, further_step = (transitions[tags, CONTINUE].diagonal()[:, None] for tags in (BEGIN, CONTINUE))
+        continued = emissions[:, CONTINUE].copy()
+        for opened, before, now in zip(begun + first_step, continued, continued[1:]):
+            now += np.maximum(opened, before + further_step)
+        return np.maximum(begun.max(axis=0), continued.max(axis=0)).max(axis=0)
+
+    def decode(self, emissions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best tags of each window, and each place's gain: how much more it scores than being outside."""
+        transitions, is_padding = self.transition_scores(), np.arange(len(emissions))[:, None] >= lengths
+        scores = emissions.copy()
+        for before, now in zip(scores, scores[1:]):
+            now += (before[:, None] + transitions[:, :, None]).max(axis=0)
+        tags, onward = np.zeros(is_padding.shape, np.intp), 0
+        for time in reversed(range(len(tags))):
+            tags[time] = (scores[time] + onward).argmax(axis=0)
+            onward = transitions[:, tags[time]] * ~is_padding[time]
+        tags[is_padding] = OUTSIDE
+        gains = np.take_along_axis(emissions, tags[:, None], axis=1)[:, 0]
+        gains[1:] += transitions[tags[:-1], tags[1:]]
         return tags, gains
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> "Network":
@@ -134,10 +142,9 @@ class Network:
         return inputs
 
     def _read_out(self, inputs: np.ndarray) -> np.ndarray:
-        emissions = self.readout[0] @ inputs[1:, 0, PREVIOUS]
-        emissions += self.readout[1] @ inputs[:0:-1, 1, PREVIOUS]
-        emissions += self.tag_bias
-        return emissions
+        forward, backward = inputs[1:, 0, PREVIOUS], inputs[:0:-1, 1, PREVIOUS]
+        weights = np.hstack([*self.readout, self.tag_bias])
+        return (weights - weights[OUTSIDE]) @ np.concatenate([forward, backward, np.ones_like(forward[:, :1])], axis=1)
 
 
 def train(symbols: np.ndarray, tags: np.ndarray, n_kinds: int, steps: int, seed: int, batch: int = 32) -> Network:
@@ -158,18 +165,6 @@ def train(symbols: np.ndarray, tags: np.ndarray, n_kinds: int, steps: int, seed:
     return network
 
 
-def _viterbi(emissions: np.ndarray, transitions: np.ndarray, is_padding: np.ndarray) -> np.ndarray:
-    """The best path through each window, which ends where its padding starts."""
-    scores = emissions.copy()
-    for before, now in zip(scores, scores[1:]):
-        now += (before[:, None] + transitions[:, :, None]).max(axis=0)
-    tags, onward = np.zeros(is_padding.shape, np.intp), 0
-    for time in reversed(range(len(tags))):
-        tags[time] = (scores[time] + onward).argmax(axis=0)
-        onward = transitions[:, tags[time]] * ~is_padding[time]
-    return np.where(is_padding, OUTSIDE, tags)
-
-
 def _crf_gradients(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expected less observed counts of tags and of transitions, by the scaled forward-backward algorithm."""
     potentials = np.exp(emissions - emissions.max(axis=1, keepdims=True), dtype=np.float64)

@@ -13,6 +13,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,7 @@ class PiiTagger:
     network: Network
 
     @classmethod
-    def fit(cls, labelled: DataFrame, windows_per_kind: int = 1000, steps: int = 400, seed: int = 0) -> "PiiTagger":
+    def fit(cls, labelled: DataFrame, windows_per_kind: int = 1000, steps: int = 600, seed: int = 0) -> "PiiTagger":
         """Learn from `text` and its `spans` (kind, start, end), on at most `windows_per_kind` windows of each kind.
 
         As many windows without a span join them. Null texts and null lists of spans count as empty.
@@ -130,7 +131,21 @@ class PiiTagger:
         return found
 
     def _window_spans(self, texts: list[str]) -> Iterator[tuple[int, Span, float]]:
-        """(text, span, gain) for each span in each window. Windows of similar length are decoded together."""
+        """(text, span, gain) for each span in the best tags of each window."""
+        promising = self._promising_windows(texts)
+        while batch := list(islice(promising, WINDOWS_PER_BATCH)):
+            rows, origins, emissions = zip(*batch)
+            padded = np.stack([np.pad(scores, [(0, WINDOW - len(scores)), (0, 0)]) for scores in emissions], axis=2)
+            tags, gains = self.network.decode(padded, np.array([len(scores) for scores in emissions]))
+            for row, origin, path, gained in zip(rows, origins, tags.T, gains.T):
+                continues = np.concatenate([[False], (path[1:] != OUTSIDE) & (path[1:] % 2 == 0), [False]])
+                starts, lasts = (np.flatnonzero((path != OUTSIDE) & ~side) for side in (continues[:-1], continues[1:]))
+                for start, end in zip(starts.tolist(), (lasts + 1).tolist()):
+                    span = Span(self.kinds[(path[start] - 1) // 2], origin + start, origin + end)
+                    yield row, span, float(gained[start:end].sum())
+
+    def _promising_windows(self, texts: list[str]) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Read every window, those of similar length together. Yields (text, start, emissions) where a span can be."""
         symbols = Ragged(symbols_of("".join(texts) + " " * WINDOW), offsets_of([len(text) for text in texts]))
         n_windows = np.maximum(-((OVERLAP - symbols.lengths()) // (WINDOW - OVERLAP)), symbols.lengths() > 0)
         rows, origins = np.repeat(np.arange(len(texts)), n_windows), ranges(0, n_windows) * (WINDOW - OVERLAP)
@@ -140,15 +155,10 @@ class PiiTagger:
             batch = by_length[first : first + WINDOWS_PER_BATCH]
             places = np.arange(lengths[batch[0]])[:, None]
             windows = symbols.values[symbols.offsets[rows[batch]] + origins[batch] + places]
-            tags, gains = self.network.decode(np.where(places < lengths[batch], windows, np.uint8(PADDING)))
-            for column in np.flatnonzero(tags.any(axis=0)):
-                row, origin, path = int(rows[batch[column]]), int(origins[batch[column]]), tags[:, column]
-                continues = np.append((path != OUTSIDE) & (path % 2 == 0), False)
-                continues[0] = False
-                starts, lasts = (np.flatnonzero((path != OUTSIDE) & ~side) for side in (continues[:-1], continues[1:]))
-                for start, end in zip(starts.tolist(), (lasts + 1).tolist()):
-                    span = Span(self.kinds[(path[start] - 1) // 2], origin + start, origin + end)
-                    yield row, span, float(gains[start:end, column].sum())
+            emissions = self.network.emissions(np.where(places < lengths[batch], windows, np.uint8(PADDING)))
+            for column in np.flatnonzero(self.network.best_gains(emissions) >= MIN_GAIN):
+                window = batch[column]
+                yield int(rows[window]), int(origins[window]), emissions[: lengths[window], :, column].copy()
 
 
 def reconcile(candidates: list[tuple[Span, float]]) -> list[Span]:
