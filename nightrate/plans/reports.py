@@ -11,6 +11,7 @@ from nightrate.operators.reshape import stack, with_absent_as_null
 from nightrate.operators.sizing import materialize
 from nightrate.plans.stages import log
 from nightrate.session import map_concurrently
+from nightrate.sources.storage import scratch_scope
 from nightrate.sources.tables import TableFolder, local_table
 
 # A section is stored as a table under the name of its function.
@@ -64,6 +65,7 @@ EXPLORER_SECTIONS = (
 )
 
 
+@scratch_scope()
 def market_analysis(listings: DataFrame, cache: DataFrame | None, out: TableFolder) -> DataFrame:
     """Replace every table of the analysis, and return its table of `contents`: (section, n_rows).
 
@@ -79,6 +81,7 @@ def market_analysis(listings: DataFrame, cache: DataFrame | None, out: TableFold
     return out.write("contents", local_table(out.spark, sizes, "section string, n_rows bigint"))
 
 
+@scratch_scope()
 def explorer_tables(listings: DataFrame, cache: DataFrame | None, out: TableFolder) -> DataFrame:
     """Replace the per-city tables of the explorer and the quote form; return (section, city, n_rows)."""
     tables = _store_sections(EXPLORER_SECTIONS, listings, cache, out)

@@ -3,12 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A property of the running thread, which the threads that it starts inherit.
+SCRATCH_FOLDER_PROPERTY = "nightrate.scratchFolder"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -69,15 +73,31 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), "nightrate", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made within a block or a decorated job, whose results must be stored elsewhere."""
+    spark = SparkSession.active()
+    context, folder = spark.sparkContext, fresh_path(spark, "scratch")
+    enclosing = context.getLocalProperty(SCRATCH_FOLDER_PROPERTY)
+    context.setLocalProperty(SCRATCH_FOLDER_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCRATCH_FOLDER_PROPERTY, enclosing)
+        filesystem, location = _hadoop_path(spark, folder)
+        filesystem.delete(location, True)
+
+
 class ScratchTable:
     """An intermediate result written to the shared folder, where it survives the loss of any executor.
 
-    It is removed by `drop`, or else when the application ends.
+    It is removed by `drop`, at the end of its `scratch_scope`, or else when the application ends.
     """
 
     def __init__(self, frame: DataFrame):
         spark = frame.sparkSession
-        path = fresh_path(spark, "scratch")
+        scope = spark.sparkContext.getLocalProperty(SCRATCH_FOLDER_PROPERTY)
+        path = join_path(scope, uuid.uuid4().hex) if scope else fresh_path(spark, "scratch")
         frame.write.parquet(path)
         self._filesystem, self._location = _hadoop_path(spark, path)
         self._filesystem.deleteOnExit(self._location)

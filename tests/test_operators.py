@@ -15,7 +15,8 @@ from nightrate.operators.quantiles import quantiles
 from nightrate.operators.ranking import first_rows, running_total, top_k_per_group
 from nightrate.operators.reshape import conform, stack
 from nightrate.operators.sampling import sample_rows
-from nightrate.session import session_setting
+from nightrate.session import run_concurrently, session_setting
+from nightrate.sources import storage
 from tests.support import plan_of, rows_of
 
 SHARES = {"lowest": 0.0, "quarter": 0.25, "third": 1 / 3, "half": 0.5, "highest": 1.0}
@@ -163,3 +164,14 @@ def test_large_results_are_kept_whole_or_refused(spark):
     assert sizing.settle(many).count() == sizing.LOCAL_ROWS + 5
     with pytest.raises(sizing.TooManyRows):
         sizing.fetch_bounded(many, 10, "rows")
+
+
+def test_a_scope_frees_its_own_scratch_tables_also_those_of_its_threads(spark):
+    def is_stored(frame):
+        return storage.exists(spark, frame.inputFiles()[0])
+
+    outer = sizing.materialize(spark.range(1))
+    with storage.scratch_scope():
+        inner = [sizing.materialize(outer), *run_concurrently(spark, lambda: sizing.materialize(outer))]
+        assert all(map(is_stored, inner))
+    assert [is_stored(frame) for frame in (outer, *inner)] == [True, False, False]
