@@ -1,5 +1,6 @@
 """Numbers, dates, flags and JSON read from the free text of a snapshot. Unreadable text gives null."""
 
+import math
 from collections.abc import Mapping
 from datetime import date
 
@@ -16,7 +17,7 @@ WHITE_SPACE_CODES = (
 WHITE_SPACE = "".join(map(chr, WHITE_SPACE_CODES))
 
 # Shapes checked before a cast, which by itself would also accept '12d', 'NaN' or a bare year.
-DECIMAL_SHAPE = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE](?:-\d+|\+?\d\d?))?\z"
+DECIMAL_SHAPE = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 INTEGER_SHAPE = r"\A[+-]?\d+(?=(?:\.0*)?\z)"
 DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
@@ -30,8 +31,9 @@ def strip_space(text: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """A decimal number."""
-    return F.regexp_substr(strip_space(text), F.lit(DECIMAL_SHAPE)).try_cast("double")
+    """A decimal number, unless it is too large for a double."""
+    number = F.regexp_substr(strip_space(text), F.lit(DECIMAL_SHAPE)).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_integer(text: Column) -> Column:
@@ -81,8 +83,12 @@ def clip(value: Column, low: float | None = None, high: float | None = None) ->
 def parse_whole_json(text: Column, kind: str, options: Mapping[str, str] | None = None) -> Column:
     """`text` as a JSON value of type `kind`, or null unless all of it is one such value.
 
-    `from_json` stops after the first value and ignores what follows. Inside an enclosing object, anything
-    that follows is a syntax error.
+    `from_json` stops after the first value and ignores what follows. The text is therefore enclosed in an object,
+    whose next key must be the hash of the text. A text can't hold its own hash, so it can neither add a key nor
+    close the object unnoticed.
     """
-    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.get(F.from_json(enclosed, f"array<struct<value: {kind}>>", dict(options or {})), 0)["value"]
+    seal = F.xxhash64(text).cast("string")
+    enclosed = F.concat(F.lit('[{"value":'), text, F.lit(',"'), seal, F.lit('":null}]'))
+    objects = F.from_json(enclosed, f"array<map<string, {kind}>>", dict(options or {}))
+    sealed = F.filter(objects, lambda entries, place: (place == 0) & (F.get(F.map_keys(entries), 1) == seal))
+    return F.get(sealed, 0)["value"]

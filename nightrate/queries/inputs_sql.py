@@ -46,9 +46,9 @@ INDICATOR_VALUES = """(
 
 SPACE = r"[\t-\r\x{85}\p{Z}]"
 PRICED = rf"""(
-    SELECT *, TRY_CAST(regexp_extract(
+    SELECT *, nullif(nullif(TRY_CAST(regexp_extract(
         regexp_replace(price, '[$,]', '', 'g'), '^{SPACE}*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?){SPACE}*$', 1
-    ) AS DOUBLE) AS price_usd
+    ) AS DOUBLE), 'inf'), '-inf') AS price_usd
     FROM listings_raw)"""
 
 

@@ -33,6 +33,19 @@ def test_price(check):
     check(parsing.parse_price, readable | dict.fromkeys(junk))
 
 
+def test_exponents_of_any_length(check):
+    cases = {"1.5E+002": 150, "25e-001": 2.5, "1e308": 1e308, "1e309": None, "-1e309": None, "9" * 400: None}
+    check(parsing.parse_double, cases)
+
+
+def test_nothing_may_follow_a_json_value(check):
+    endings = [',"b":1', ',"value":[2]', "}]", '},{"value":[2]', ',"0":null}]', "]", " x", ",[2]"]
+    cases = {" [1]\n": [1]} | {f"[1]{ending}": None for ending in endings}
+    check(lambda text: parsing.parse_whole_json(text, "array<int>"), cases)
+    cases = {'{"status":1,"x":2}': (1,), '{"status":1},"x":1': None, "[]": None, "1": None, "": None}
+    check(lambda text: parsing.parse_whole_json(text, "struct<status: int>"), cases)
+
+
 def test_integers_keep_every_digit(check):
     readable = {"2.0": 2, "-7": -7, "9007199254740993": 2**53 + 1, "9007199254740993.00": 2**53 + 1}
     check(parsing.parse_integer, readable | dict.fromkeys(["2.5", "20.50", "two", "3+", "9" * 20, "", None]))
