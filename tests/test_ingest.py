@@ -176,3 +176,8 @@ def test_a_cluster_must_name_its_shared_folder():
     assert storage.fresh_path(cluster({"spark.checkpoint.dir": "hdfs://shared/"}), "x").startswith("hdfs://shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(cluster({}))
+
+
+def test_deliveries_with_hidden_names_are_read(landing, out):
+    folder = landing({"_late/nyc_listings.csv": b"id\n1\n", ".old/a=b/la_raw.csv": b"id\n2\n", "stray.txt": b""})
+    assert rows_of(ingest(folder, out), "delivery", "city", "id") == [(".old/a=b", "la", 2), ("_late", "nyc", 1)]
