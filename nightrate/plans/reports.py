@@ -69,11 +69,13 @@ EXPLORER_SECTIONS = (
 def market_analysis(listings: DataFrame, cache: DataFrame | None, out: TableFolder) -> DataFrame:
     """Replace every table of the analysis, and return its table of `contents`: (section, n_rows).
 
-    Without a score cache, the sections about scores are skipped and left out of the contents.
+    Without a score cache, the sections about scores are left out of the contents, and emptied if they are stored.
     """
     sections = LISTING_SECTIONS + MIXED_SECTIONS
     if cache is None:
         log.warning("No score cache is stored, so the sections about mobility scores are skipped.")
+        for name in filter(out.has, (section.__name__ for section in SCORE_SECTIONS)):
+            out.write(name, local_table(out.spark, [], out.read(name).schema))
     else:
         sections += SCORE_SECTIONS
     tables = _store_sections(sections, listings, cache, out)

@@ -19,17 +19,18 @@ def stop(*_):
 
 
 def test_the_analysis_stores_every_section_and_replaces_an_earlier_one(tiny, out, caplog):
-    without_scores = dict(reports.market_analysis(tiny.read("listings").where("city = 'la'"), None, out).collect())
-    assert "score cache" in caplog.text
-    assert len(without_scores) == 21
-    assert (without_scores["city_price_tukey"], without_scores["city_density_curves"]) == (0, 101)
-
     sizes = dict(reports.market_analysis(tiny.read("listings"), tiny.read("score_cache"), out).collect())
     assert len(sizes) == 31
     assert sizes == {name: out.read(name).count() for name in sizes}
     assert_same_rows(out.read("price_boxes"), sql_result(tiny.root, market_sql.PRICE_BOXES))
     assert_same_rows(out.read("score_boxes"), sql_result(tiny.root, market_sql.SCORE_BOXES))
 
+    without_scores = dict(reports.market_analysis(tiny.read("listings").where("city = 'la'"), None, out).collect())
+    assert "score cache" in caplog.text
+    assert len(without_scores) == 21
+    assert (without_scores["city_price_tukey"], without_scores["city_density_curves"]) == (0, 101)
+    assert all(out.read(name).isEmpty() for name in sizes.keys() - without_scores.keys())
+
 
 def test_explorer_tables_cover_every_city(spark, tiny):
     sizes = {(section, city): n for section, city, n in market.refresh_explorer_tables(spark, tiny.root).collect()}
