@@ -34,7 +34,8 @@ def score_new_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the saved models' holdout errors side by side."""
     saved, out = load_models(TableFolder(spark, data_dir)), TableFolder.fresh(spark, "scorecard")
-    return serving.compare_models(inputs.listings(spark, data_dir), inputs.score_cache(spark, data_dir), saved, out)
+    stored = serving.compare_models(inputs.listings(spark, data_dir), inputs.score_cache(spark, data_dir), saved, out)
+    return stored.drop("rmse_gain", "r2_gain")
 
 
 def holdout_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

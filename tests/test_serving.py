@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from nightrate.columns import LISTING_KEY
 from nightrate.listings.features import holdout_rows, with_model_features
 from nightrate.listings.requests import Scenarios, validate
-from nightrate.models import shapley
+from nightrate.models import evaluation, shapley
 from nightrate.models.ensemble import TreeEnsemble
 from nightrate.models.full_trees import grow_bagged
-from nightrate.models.importance import permutation_importance
+from nightrate.models.importance import impurity_importance, permutation_importance, saved_impurity_decreases
 from nightrate.models.preparation import fit_preparation
-from nightrate.models.store import FOREST, load_model
+from nightrate.models.quotes import quote
+from nightrate.models.store import BOOSTED, FOREST, SavedModel, load_model
 from nightrate.models.trees import LEAF, Tree
 from nightrate.operators.reshape import conform
 from nightrate.queries import serving
@@ -110,11 +111,11 @@ def test_comparables_are_a_fair_sample_of_the_price_band(spark, small):
     quotes = serving.price_quotes(spark, small.root).where("n_comparables > 0").collect()
     samples = pairs.groupby("request_id")
     assert samples.ngroups == len(quotes)
-    for quote in quotes:
+    for asked in quotes:
         band = listings.price_usd[
-            (listings.city == quote.city) & ((listings.price_usd - quote.price_boosted).abs() <= 75)
+            (listings.city == asked.city) & ((listings.price_usd - asked.price_boosted).abs() <= 75)
         ]
-        sample = samples.get_group(quote.request_id)
+        sample = samples.get_group(asked.request_id)
         assert len(sample) == sample.id.nunique() == min(500, len(band))
         assert sample.price_usd.between(band.min(), band.max()).all()
         assert abs(sample.price_usd.mean() - band.mean()) <= 5 * band.std() / math.sqrt(len(sample))
@@ -155,3 +156,33 @@ def test_serving_does_without_the_forest(spark, tiny, out):
     assert rows_of(serving.model_scorecard(spark, out.root), "model") == [("boosted",), ("ridge",)]
     assert rows_of(serving.holdout_residuals(spark, out.root).select("model").distinct()) == [("boosted",)]
     assert serving.forest_impurity_importance(spark, out.root).count() == 0
+
+    out.write("saved_models", tiny.read("saved_models").where("model = 'ridge'"))
+    only_ridge = serving.holdout_residuals(spark, out.root)
+    assert (only_ridge.collect(), only_ridge.dtypes) == ([], serving.holdout_residuals(spark, tiny.root).dtypes)
+
+
+def test_errors_and_gains_by_hand(table):
+    prices = [("ridge", 100, 200), ("ridge", 400, 100), ("forest", 100, 100), ("forest", 400, 200)]
+    logged = [(model, *np.log([actual, predicted, actual / predicted])) for model, actual, predicted in prices]
+    scored = table("model string, actual double, predicted double, residual double", logged)
+    forest, ridge = rows_of(evaluation.with_gains(evaluation.regression_metrics(scored, ["model"]), "ridge"))
+    ln2 = math.log(2)
+    assert ridge == pytest.approx(("ridge", 2, ln2 * 2.5**0.5, 1.5 * ln2, -1.5, 50_000**0.5, 200, 0, 0))
+    assert forest[-2:] == pytest.approx((ln2 * (2.5**0.5 - 0.5**0.5), 2))
+
+
+def test_impurity_importance_by_hand(table):
+    first = [(1, "beds", 10, 4.0), (2, "city", 6, 2.0), (3, "", 4, 1.0), (4, "", 3, 1.0), (5, "", 3, 1.0)]
+    second = [(1, "city", 10, 4.0), (2, "", 5, 1.0), (3, "", 5, 0.0)]
+    rows = [(tree, not node[1], *node) for tree, nodes in enumerate([first, second]) for node in nodes]
+    nodes = table("tree int, is_leaf boolean, node bigint, feature string, cover bigint, impurity double", rows)
+    found = rows_of(impurity_importance(saved_impurity_decreases(nodes)), "feature", "importance")
+    assert found == [("beds", pytest.approx(24 / 30 / 2)), ("city", pytest.approx((6 / 30 + 1) / 2))]
+
+
+def test_a_quote_spans_the_saved_error_on_either_side(toy):
+    listings, _, model = toy
+    constant = SavedModel(TreeEnsemble(model.preparation, math.log(120), [Tree.single_leaf(1)]), rmse=math.log(1.5))
+    scenario = listings.limit(1).withColumns({"request_id": F.lit(1), "neighbourhood_cleansed": F.lit("A")})
+    assert rows_of(quote(scenario, {BOOSTED: constant})) == [pytest.approx((1, "nyc", "A", 120, 80, 180))]
