@@ -24,7 +24,6 @@ from nightrate.listings.features import pack_amenities
 from nightrate.models import categories
 from nightrate.models.components import AmenityComponents
 from nightrate.operators.packing import elements, packed_names
-from nightrate.operators.profiling import column_moments
 from nightrate.operators.quantiles import column_medians
 from nightrate.operators.reshape import present, with_absent_as_null
 from nightrate.operators.sampling import random_draw
@@ -133,18 +132,3 @@ def fit_preparation(
 def with_skewed_logged(frame: DataFrame) -> DataFrame:
     """Replace the skewed counts by ln(1 + x)."""
     return frame.withColumns({name: F.log1p(name) for name in present(frame, SKEWED_FEATURES)})
-
-
-def standardize(frame: DataFrame, train: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """`keep` and the named columns, filled with the training median and scaled to training mean 0, deviation 1.
-
-    A constant column is only centred, and one without any training value is 0.
-    """
-    medians = column_medians(train, names)
-    filled = {name: f"coalesce({quoted(name)}, {double_literal(median)})" for name, median in medians.items()}
-    filled_train = train.selectExpr(*(f"{value} as {quoted(name)}" for name, value in filled.items()))
-    scaled = {
-        row.feature: f"({filled[row.feature]} - {double_literal(row.mean)}) / {double_literal(row.std_population or 1)}"
-        for row in column_moments(filled_train, list(filled)).select("feature", "mean", "std_population").collect()
-    }
-    return frame.selectExpr(*keep, *(f"{scaled.get(name, '0D')} as {quoted(name)}" for name in names))

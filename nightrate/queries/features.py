@@ -17,9 +17,10 @@ from nightrate.listings import profiles
 from nightrate.listings.features import training_rows, with_products, with_split
 from nightrate.models import categories
 from nightrate.models.components import AmenitySpectrum
-from nightrate.models.preparation import standardize, with_skewed_logged
+from nightrate.models.preparation import with_skewed_logged
 from nightrate.operators.packing import elements
 from nightrate.operators.profiling import binary_audit, category_frequencies
+from nightrate.operators.scaling import standardize
 from nightrate.operators.sizing import spread
 from nightrate.plans.features import build_features
 from nightrate.queries import inputs

@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightrate.columns import PRODUCTS, SCORES, indicators
+from nightrate.listings import profiles
 from nightrate.listings.features import with_split
 from nightrate.models.components import AmenitySpectrum
-from nightrate.models.preparation import fit_preparation, standardize
+from nightrate.models.preparation import fit_preparation
+from nightrate.operators.scaling import standardize
 from nightrate.plans.features import FeatureTable, build_features
 from nightrate.queries import features as queries
 from tests.support import rows_of
@@ -84,3 +86,10 @@ def test_preparation_fills_nulls_and_marks_unseen_categories(table, both_plans):
     prepared = preparation.apply(rows)
     vectors = [vector for _, vector in rows_of(prepared.select("id", preparation.tree_vector(prepared)))]
     assert vectors == [[1, 2], [4, 0], [2.5, 1], [2.5, -1], [9, 0]]
+
+
+def test_the_scale_report_measures_what_the_scaler_did(table, monkeypatch):
+    rows = table("bedrooms double, bathrooms double", [(1, 0.1), (5, 0.1)])
+    assert rows_of(profiles.feature_scale_report(rows), "feature", "scaled_std") == [("bathrooms", 0), ("bedrooms", 1)]
+    monkeypatch.setattr(profiles, "scale", lambda frame, *_: frame)
+    assert rows_of(profiles.feature_scale_report(rows), "feature", "scaled_std") == [("bathrooms", 0), ("bedrooms", 2)]
