@@ -13,25 +13,28 @@ Order = Sequence[str | Column]
 def running_total(frame: DataFrame, by: Sequence[str], order: Order, weight: Column, name: str) -> DataFrame:
     """Add the sum of `weight` over the group's rows up to and including each row.
 
-    A window would sort each group in one task. A large table is instead cut into ranges of the sort order.
-    Each range is summed on its own and shifted by the total of the group's earlier ranges.
+    A window sorts each group in one task, so it is used only once the table has been measured and found small.
     """
-
-    def so_far(*keys: str) -> Column:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
     frame = measured(frame)
     if is_small(frame):
-        return frame.withColumn(name, so_far(*by))
+        return frame.withColumn(name, _sum_so_far(weight, by, order))
+    return running_total_by_ranges(frame, by, order, weight, name)
+
+
+def running_total_by_ranges(frame: DataFrame, by: Sequence[str], order: Order, weight: Column, name: str) -> DataFrame:
+    """`running_total` for groups of any size. `frame` is read twice and copied once.
 
+    The table is cut into ranges of the sort order. Each range is summed on its own and shifted by the total of the
+    group's earlier ranges.
+    """
     # Range bounds come from a sample, so the cut is written down before two branches depend on it.
     own_range = F.struct(*by, F.spark_partition_id().alias("_number"))
     ranged = materialize(frame.repartitionByRange(*by, *order).withColumn("_range", own_range))
     totals = ranged.groupBy(*by, "_range").agg(F.sum(weight).alias("_total"))
     through = F.sum("_total").over(Window.partitionBy(*by).orderBy("_range._number"))
     offsets = totals.select("_range", (through - F.col("_total")).alias("_offset"))
-    return ranged.join(offsets, "_range").select(*frame.columns, (F.col("_offset") + so_far("_range")).alias(name))
+    total = F.col("_offset") + _sum_so_far(weight, ["_range"], order)
+    return ranged.join(offsets, "_range").select(*frame.columns, total.alias(name))
 
 
 def row_numbers(frame: DataFrame, by: Sequence[str], order: Order, name: str, kind: str = "int") -> DataFrame:
@@ -63,3 +66,8 @@ def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **to
     aggregates = [total.alias(name) for name, total in totals.items()]
     firsts = frame.groupBy(*keys).agg(F.min_by(row, F.struct(*order)).alias("_row"), *aggregates)
     return firsts.select(*keys, "_row.*", *totals).select(*columns, *totals)
+
+
+def _sum_so_far(weight: Column, by: Sequence[str], order: Order) -> Column:
+    window = Window.partitionBy(*by).orderBy(*order)
+    return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))

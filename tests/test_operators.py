@@ -134,6 +134,18 @@ def test_bands_include_both_ends(table, both_plans):
     assert all(band == 4 and price >= 136 for band, _, price in sample[5:])
 
 
+@pytest.mark.parametrize("n_items", [5, 8])
+def test_every_pair_of_items_is_as_likely_a_sample_and_no_python_draws_it(spark, n_items):
+    items = spark.range(n_items).selectExpr("id", "double(id) as price")
+    bands = spark.range(100 * n_items * (n_items - 1)).selectExpr("id as band", "0D as low", "9D as high")
+    sample = sample_in_bands(bands, "band", items, "price", [], "id", size=2)
+    pairs = sample.groupBy("band").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one < other")
+    counts = [row["count"] for row in pairs.groupBy("one", "other").count().collect()]
+    assert sum(counts) == bands.count()
+    assert 145 < min(counts) <= max(counts) < 255
+    assert "Python" not in plan_of(sample)
+
+
 @pytest.mark.parametrize("fetched_bytes", [0, 2**40])
 def test_cross_products_match_the_expanded_matrix(table, monkeypatch, fetched_bytes):
     monkeypatch.setattr("nightrate.operators.matrices.MAX_FETCHED_BYTES", fetched_bytes)
