@@ -4,10 +4,11 @@ import math
 from collections.abc import Mapping
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from nightrate.columns import NUMERIC_FEATURES
+from nightrate.columns import NUMERIC_FEATURES, indicators
 from nightrate.functions.expressions import quoted, text_literal
 from nightrate.functions.tags import parse_tags, tag_column_name
 from nightrate.operators.sizing import fetch_bounded, spread
@@ -19,11 +20,21 @@ APPROXIMATE_ERROR = 0.001
 MAX_INDICATORS = 20_000
 
 
+def with_tags(raw: DataFrame) -> DataFrame:
+    """`raw` with its `amenities` as a list of tags. A table in which they are parsed already stays as it is."""
+    is_parsed = isinstance(raw.schema["amenities"].dataType, ArrayType)
+    return raw if is_parsed else spread(raw).withColumn("amenities", parse_tags(F.col("amenities")))
+
+
+def tag_counts(raw: DataFrame) -> DataFrame:
+    """(tag, n_occurrences) for every tag."""
+    tags = with_tags(raw.select("amenities")).select(F.explode_outer("amenities").alias("tag"))
+    return tags.groupBy("tag").agg(F.count("tag").alias("n_occurrences")).where(F.col("n_occurrences") > 0)
+
+
 def vocabulary(raw: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """(tag, n_occurrences, column_name) for the tags that occur at least floor(`min_share` * rows) times."""
-    tags = spread(raw.select("amenities")).select(F.explode(parse_tags(F.col("amenities"))).alias("tag"))
-    counts = tags.groupBy("tag").agg(F.count("*").alias("n_occurrences"))
-    common = counts.where(F.col("n_occurrences") >= math.floor(min_share * raw.count()))
+    common = tag_counts(raw).where(F.col("n_occurrences") >= math.floor(min_share * raw.count()))
     return common.withColumn("column_name", tag_column_name(F.col("tag")))
 
 
@@ -54,15 +65,39 @@ def with_common_amenities(raw: DataFrame, names: Mapping[str, str]) -> DataFrame
         "amenity_count": F.size("amenities"),
         "common_amenities": F.sort_array(F.array_distinct(F.expr(f"filter(amenities, tag -> {is_common})"))),
     }
-    return raw.withColumn("amenities", parse_tags(F.col("amenities"))).withColumns(encoded).drop("amenities")
+    return with_tags(raw).withColumns(encoded).drop("amenities")
 
 
 def with_indicators(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Add one 0/1 column for each tag of `names`, from `common_amenities`."""
-    # Each row's tags are searched once per column, and hashes compare many times faster than text.
-    hashed = frame.withColumn("_hashes", F.transform("common_amenities", lambda tag: F.xxhash64(tag)))
+    """Add one 0/1 column for each tag of `names`, from `common_amenities`. Each names its tag in its metadata."""
+    tags = {name: tag for tag, name in names.items()}
+    flagged = _with_flags(frame, F.col("common_amenities"), tags)
+    described = [StructField(name, IntegerType(), metadata={"tag": tag}) for name, tag in tags.items()]
+    return flagged.to(StructType([*frame.schema, *described]))
+
+
+def indicator_tags(listings: DataFrame) -> dict[str, str | None]:
+    """The tag behind each indicator column, or None where the table doesn't say."""
+    return {name: listings.schema[name].metadata.get("tag") for name in indicators(listings.columns)}
+
+
+def with_given_indicators(raw: DataFrame, tags: Mapping[str, str | None]) -> DataFrame:
+    """Replace `amenities` by `amenity_count` and the columns of `indicator_tags`, however rare their tags are here.
+
+    A column whose tag is unknown stands for every tag that would get its name.
+    """
+    encoded = with_tags(raw).withColumn("amenity_count", F.size("amenities"))
+    encoded = _with_flags(encoded, F.col("amenities"), {name: tag for name, tag in tags.items() if tag is not None})
+    by_name = {name: name for name, tag in tags.items() if tag is None}
+    return _with_flags(encoded, F.transform("amenities", tag_column_name), by_name).drop("amenities")
+
+
+def _with_flags(frame: DataFrame, items: Column, wanted: Mapping[str, str]) -> DataFrame:
+    """Add for each column name whether the list `items` holds its text."""
+    # Each row's list is searched once per column, and hashes compare many times faster than text.
+    hashed = frame.withColumn("_hashes", F.transform(items, lambda item: F.xxhash64(item)))
     flags = (
-        f"int(array_contains(_hashes, xxhash64({text_literal(tag)}))) as {quoted(name)}"
-        for tag, name in names.items()
+        f"int(array_contains(_hashes, xxhash64({text_literal(text)}))) as {quoted(name)}"
+        for name, text in wanted.items()
     )
     return hashed.selectExpr("* except (_hashes)", *flags)

@@ -28,14 +28,13 @@ from nightrate.operators.filling import commonest, fill_from_groups, group_media
 from nightrate.operators.quantiles import column_medians
 from nightrate.operators.ranking import first_rows
 from nightrate.operators.reshape import present, with_absent_as_null
-from nightrate.operators.sizing import measured, settle, spread
+from nightrate.operators.sizing import materialize, settle, spread
 from nightrate.session import run_concurrently
 
 Repair = Callable[[DataFrame], DataFrame]
 
 REQUIRED_COLUMNS = ("city", "accommodates", "room_type")
 ROOM_COUNTS = ("bedrooms", "beds")
-FITTED_COLUMNS = ("room_type", "property_type", *ROOM_COUNTS, "bathrooms_text", "host_since", NEIGHBOURHOOD, *FLAGS)
 ZERO_WHEN_MISSING = ("number_of_reviews", *REVIEW_SCORES, "reviews_per_month", "availability_365")
 MAX_MINIMUM_NIGHTS = 365
 KEPT_PROPERTY_TYPES = 15
@@ -72,16 +71,27 @@ CLEAN_TYPES = {
     "amenity_count": "int",
     "common_amenities": "array<string>",
 }
+ATTRIBUTE_TYPES = {name: kind for name, kind in CLEAN_TYPES.items() if name not in ("ingest_seq", "common_amenities")}
 
 
 @dataclass(frozen=True)
 class Cleaned:
-    """Cleaned listings with what was learned on the way."""
+    """Cleaned listings with what was learned on the way.
 
-    listings: DataFrame
+    `survivors` are the repaired rows that pass screening, repeats included, and `firsts` is the first of each listing.
+    Both list all their tags in `amenities`.
+    """
+
+    survivors: DataFrame
+    firsts: DataFrame
     indicator_names: dict[str, str]
     screen: Screen
 
+    @property
+    def listings(self) -> DataFrame:
+        """One row per listing, with the number of its amenities and the list of the common ones."""
+        return amenities.with_common_amenities(self.firsts, self.indicator_names)
+
     def with_indicators(self) -> DataFrame:
         """The listings with one 0/1 column per common amenity."""
         return amenities.with_indicators(self.listings, self.indicator_names)
@@ -95,30 +105,31 @@ def clean(raw: DataFrame, min_amenity_share: float = amenities.MIN_SHARE) -> Cle
     if missing := set(REQUIRED_COLUMNS) - set(raw.columns):
         raise ValueError(f"The raw listings lack the required columns {sorted(missing)}.")
     screen = Screen(with_absent_as_null(raw, {"amenities": "string"}))
-    survivors = screen.survivors().drop("name", "description", "price")
-    # Several statistics read these few columns, which a large table screens only once.
-    fitted_on = measured(survivors.select(present(survivors, FITTED_COLUMNS)))
+    # Screening and parsing are the costly steps, and everything below reads their result.
+    survivors = materialize(amenities.with_tags(screen.survivors().drop("name", "description", "price")))
     names, *repairs = run_concurrently(
         raw.sparkSession,
         lambda: amenities.indicator_names(amenities.vocabulary(survivors, min_amenity_share)),
-        lambda: fit_numeric_gaps(fitted_on),
-        lambda: fit_bathrooms(fitted_on),
-        lambda: fit_categories(fitted_on),
-        lambda: fit_tenure(fitted_on),
+        lambda: fit_numeric_gaps(survivors),
+        lambda: fit_bathrooms(survivors),
+        lambda: fit_categories(survivors),
+        lambda: fit_tenure(survivors),
     )
-    listings = spread(first_rows(survivors, LISTING_KEY, ["ingest_seq"])) if "id" in raw.columns else survivors
-    listings = listings.withColumn(LABEL, F.log1p(PRICE))
-    # Room counts are filled by the raw room type, so their repair comes before that of the categories.
-    for repair in repairs:
-        listings = repair(listings)
-    listings = listings.drop("bathrooms_text", "host_since", "was_filled")
-    return Cleaned(amenities.with_common_amenities(listings, names), names, screen)
+
+    def repaired(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(LABEL, F.log1p(PRICE))
+        # Room counts are filled by the raw room type, so their repair comes before that of the categories.
+        for repair in repairs:
+            rows = repair(rows)
+        return rows.drop("bathrooms_text", "host_since", "was_filled")
+
+    firsts = spread(first_rows(survivors, LISTING_KEY, ["ingest_seq"])) if "id" in raw.columns else survivors
+    return Cleaned(repaired(survivors), repaired(firsts), names, screen)
 
 
 def with_left_out_columns(listings: DataFrame) -> DataFrame:
     """Stored listings with nulls for the attributes that were left out for having no value."""
-    bookkeeping = ("ingest_seq", "common_amenities")
-    return with_absent_as_null(listings, {name: kind for name, kind in CLEAN_TYPES.items() if name not in bookkeeping})
+    return with_absent_as_null(listings, ATTRIBUTE_TYPES)
 
 
 def fit_numeric_gaps(rows: DataFrame) -> Repair:

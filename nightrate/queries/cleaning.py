@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from nightrate.columns import FLAGS, LISTING_KEY, NEIGHBOURHOOD, PRICE, RAW_TYPES
 from nightrate.listings import amenities, cleaning
 from nightrate.listings.screening import Screen
-from nightrate.operators.profiling import group_summary
+from nightrate.listings.summary import summarize
+from nightrate.operators.profiling import group_summary, null_profile
 from nightrate.operators.ranking import first_rows
 from nightrate.operators.reshape import conform
-from nightrate.operators.sizing import spread
+from nightrate.operators.sizing import materialize, settle
 from nightrate.plans.clean import clean
 from nightrate.plans.ingest import land
 from nightrate.plans.rebuild import snapshots_to_listings
@@ -43,6 +44,13 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(stored, cleaning.CLEAN_TYPES)
 
 
+def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a cleaning run leaves: table size, cities, room types, amenities, value ranges and remaining nulls."""
+    cleaned = cleaning.clean(inputs.raw_listings(spark, data_dir))
+    listings = materialize(cleaned.listings.drop("common_amenities"))
+    return summarize(cleaned, listings, settle(null_profile(listings)))
+
+
 def snapshots_to_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest and clean the snapshot files in one run, and return each listing with the record it came from."""
     out = TableFolder.fresh(spark, "snapshots-to-listings")
@@ -120,7 +128,7 @@ def amenity_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a 0/1 column per common amenity for every raw row, and return its amenity count and list."""
     raw = inputs.raw_listings(spark, data_dir).select("ingest_seq", "amenities")
     names = amenities.indicator_names(amenities.vocabulary(raw))
-    encoded = amenities.with_indicators(amenities.with_common_amenities(spread(raw), names), names)
+    encoded = amenities.with_indicators(amenities.with_common_amenities(raw, names), names)
     stored = TableFolder.fresh(spark, "amenities").write("amenity_indicators", encoded)
     return stored.select("ingest_seq", "amenity_count", "common_amenities")
 

@@ -132,3 +132,25 @@ CLEAN_LISTINGS = f"""
     JOIN ({_TENURE}) t USING (ingest_seq)
     JOIN ({_AMENITIES}) a USING (ingest_seq)
     WHERE verdict = 'kept'"""
+
+CLEANING_SUMMARY = f"""
+    WITH input AS MATERIALIZED (SELECT * FROM {_JUDGED} WHERE failure IS NULL),
+    kept AS MATERIALIZED ({CLEAN_LISTINGS}),
+    filled AS (
+        SELECT name, (SELECT count(*) FROM kept) - n AS n_null
+        FROM (UNPIVOT (SELECT count(COLUMNS(* EXCLUDE (ingest_seq, common_amenities))) FROM kept)
+            ON COLUMNS(*) INTO NAME name VALUE n)
+        WHERE n > 0),
+    common AS (SELECT count(*) AS n_common FROM ({_VOCABULARY}))
+    SELECT 'room_type' AS measure, room_type AS item, count(*)::DOUBLE AS figure FROM ({_CATEGORIES}) GROUP BY 2
+    UNION ALL SELECT 'bathrooms', unnest(['min', 'max']), unnest([min(bathrooms), max(bathrooms)]) FROM ({_BATHROOMS})
+    UNION ALL SELECT 'years_as_host', unnest(['mean', 'max']), unnest([avg(years_as_host), max(years_as_host)])
+        FROM ({_TENURE})
+    UNION ALL SELECT 'amenities', 'distinct', count(DISTINCT tag) FROM (SELECT unnest(tags) AS tag FROM {_TAGGED})
+    UNION ALL SELECT 'amenities', 'kept', n_common FROM common
+    UNION ALL SELECT 'city', city, count(*) FROM kept GROUP BY city
+    UNION ALL SELECT 'price_usd', unnest(['mean', 'std', 'min', 'q1', 'median', 'q3', 'max']),
+        unnest([avg(price_usd), stddev_samp(price_usd)] || quantile_cont(price_usd, [0, 0.25, 0.5, 0.75, 1])) FROM kept
+    UNION ALL SELECT 'table', 'rows', count(*) FROM kept
+    UNION ALL SELECT 'table', 'columns', n_common + (SELECT count(*) FROM filled) FROM common
+    UNION ALL SELECT 'nulls', name, n_null FROM filled WHERE n_null > 0"""

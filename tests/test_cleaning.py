@@ -2,10 +2,10 @@
 
 import pytest
 
-from nightrate.columns import indicators
+from nightrate.columns import CITIES, indicators
 from nightrate.listings import amenities, cleaning
 from nightrate.listings.screening import Screen
-from nightrate.plans.clean import clean
+from nightrate.plans.clean import clean, read_raw
 from tests.support import rows_of
 
 MINIMAL = "ingest_seq bigint, city string, id bigint, price string, accommodates bigint, room_type string"
@@ -88,9 +88,20 @@ def test_the_stored_table_has_indicators_and_reports_but_no_raw_text(tiny, out):
         assert sorted(tag for tag, name in names.items() if row[name]) == row.common_amenities
 
     assert rows_of(out.read("cleaning_funnel")) == rows_of(Screen(tiny.read("listings_raw")).funnel())
-    assert sum(n for _, n in out.read("listings_per_city").collect()) == len(listings)
-    assert out.read("price_statistics").first().max_value == max(row.price_usd for row in listings)
-    assert out.read("most_null_columns").count() == 10
+    figures = {(measure, item): figure for measure, item, figure in out.read("cleaning_summary").collect()}
+    assert sum(figures["city", city] for city in CITIES) == figures["table", "rows"] == len(listings)
+    assert figures["price_usd", "max"] == max(row.price_usd for row in listings)
+    assert figures["nulls", "latitude"] == sum(row.latitude is None for row in listings)
+    assert figures["table", "columns"] == len(stored.drop("ingest_seq", "common_amenities").columns)
+    assert amenities.indicator_tags(out.read("listings")) == {name: tag for tag, name in names.items()}
+
+
+def test_files_are_numbered_by_name_and_not_by_size(spark, tmp_path, both_plans):
+    folder = tmp_path / "raw.csv"
+    folder.mkdir()
+    for number, ids in enumerate([range(2), range(2, 500), range(500, 520)]):
+        (folder / f"part-{number}.csv").write_text("\n".join(["id", *map(str, ids)]))
+    assert rows_of(read_raw(spark, str(folder))) == [(place, place + 1) for place in range(520)]
 
 
 def test_a_csv_with_few_columns_is_cleaned_in_file_order(tmp_path, out):
