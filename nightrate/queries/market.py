@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightrate.listings import places, prices, walkability
+from nightrate.listings import places, prices, scatter, walkability
 from nightrate.plans import reports
 from nightrate.queries import inputs
 from nightrate.sources.tables import TableFolder
@@ -120,6 +120,11 @@ def walkscore_price_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     return walkability.walkscore_price_scatter(inputs.linked_listings(spark, data_dir))
 
 
+def price_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted points of all listings, for plotting log price against rating and against each mobility score."""
+    return scatter.price_scatter_points(inputs.linked_listings(spark, data_dir))
+
+
 def bedroom_walkability_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median price by walkability quartile and number of bedrooms."""
     return walkability.bedroom_walkability_pivot(inputs.linked_listings(spark, data_dir))

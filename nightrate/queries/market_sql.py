@@ -154,3 +154,14 @@ BEDROOM_WALKABILITY_PIVOT = f"""
         SELECT *, quantile_cont(walkscore::DOUBLE, [0.25, 0.5, 0.75]) OVER () AS cuts
         FROM {LINKED} WHERE walkscore IS NOT NULL AND bedrooms BETWEEN 1 AND 4)
     GROUP BY 1"""
+
+PRICE_SCATTER_POINTS = f"""
+    SELECT chart, series, x, log_price, count(*) AS n_listings
+    FROM (
+        SELECT 'rating_by_room_type' AS chart, review_scores_rating AS x, room_type AS series, log_price
+        FROM listings WHERE room_type IN ('Entire home/apt', 'Private room', 'Shared room', 'Hotel room')
+        UNION ALL SELECT 'rating_by_superhost', review_scores_rating,
+            if(host_is_superhost = 1, 'Superhost', 'Non-superhost'), log_price FROM listings
+        UNION ALL SELECT {melt(SCORES)}, city, log_price
+            FROM (SELECT * FROM {FULLY_SCORED} QUALIFY count(*) OVER (PARTITION BY city) >= 10))
+    GROUP BY ALL"""
