@@ -32,6 +32,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below `path`."""
+    filesystem, location = _hadoop_path(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it is there already."""
     filesystem, location = _hadoop_path(spark, path)
@@ -73,19 +79,32 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), "nightrate", f"{purpose}-{uuid.uuid4().hex}")
 
 
+class NewFolder:
+    """A path that is about to be written. It can be removed later, but only if nothing was there before."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._filesystem, self._location = _hadoop_path(spark, path)
+        self._was_free = not self._filesystem.exists(self._location)
+
+    def remove(self) -> None:
+        """Free the space."""
+        if self._was_free:
+            self._filesystem.delete(self._location, True)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made within a block or a decorated job, whose results must be stored elsewhere."""
     spark = SparkSession.active()
-    context, folder = spark.sparkContext, fresh_path(spark, "scratch")
+    context, folder = spark.sparkContext, NewFolder(spark, fresh_path(spark, "scratch"))
     enclosing = context.getLocalProperty(SCRATCH_FOLDER_PROPERTY)
-    context.setLocalProperty(SCRATCH_FOLDER_PROPERTY, folder)
+    context.setLocalProperty(SCRATCH_FOLDER_PROPERTY, folder.path)
     try:
         yield
     finally:
         context.setLocalProperty(SCRATCH_FOLDER_PROPERTY, enclosing)
-        filesystem, location = _hadoop_path(spark, folder)
-        filesystem.delete(location, True)
+        folder.remove()
 
 
 class ScratchTable:

@@ -3,7 +3,8 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightrate.columns import COORDINATES, LISTING_KEY, RAW_TYPES
@@ -52,6 +53,11 @@ def replay(tables: TableFolder, feed: str, batches: int = REPLAY_BATCHES) -> Dat
     return watch(spark, feed, folder, math.ceil(n_files / batches))
 
 
+def hour_of(time: str) -> Column:
+    """The hour of an event, which its redeliveries share, whatever the session's time zone."""
+    return F.struct(F.to_date(time), F.hour(time))
+
+
 def start(
     stream: DataFrame, out: TableFolder, job: str, handle: BatchHandler, mode: str = "append"
 ) -> StreamingQuery:
@@ -61,7 +67,7 @@ def start(
     """
     checkpoint = storage.join_path(out.root, "_checkpoints", job)
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return writer.trigger(availableNow=True).foreachBatch(handle).start()
+    return writer.trigger(availableNow=True).foreachBatch(storage.scratch_scope()(handle)).start()
 
 
 def catch_up(stream: DataFrame, out: TableFolder, job: str, handle: BatchHandler) -> None:

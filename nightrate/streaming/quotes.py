@@ -8,8 +8,8 @@ from nightrate.models.quotes import quote
 from nightrate.models.store import BOOSTED, SavedModel
 from nightrate.session import run_concurrently
 from nightrate.sources.tables import TableFolder
-from nightrate.streaming.feeds import catch_up
-from nightrate.streaming.sinks import BatchLog, no_older_than
+from nightrate.streaming.feeds import catch_up, hour_of
+from nightrate.streaming.sinks import BatchLog, UniqueLog
 
 QUOTE_SCHEMA = (
     "request_id bigint, city string, neighbourhood string, price_boosted double, range_low double, range_high double"
@@ -20,13 +20,12 @@ def answer_requests(requests: DataFrame, listings: DataFrame, boosted: SavedMode
     """Append one quote per valid request to the table `quotes`, and invalid ones to `rejected_requests`."""
     scenarios = Scenarios(listings)
     schema = validate(requests, ["requested_at"]).schema
-    received = BatchLog(out.subfolder("received_requests"), schema)
+    received = UniqueLog(out.subfolder("received_requests"), schema, ["request_id"], hour_of("requested_at"))
     rejected = BatchLog(out.subfolder("rejected_requests"), schema)
     quotes = BatchLog(out.subfolder("quotes"), QUOTE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        validated = validate(batch, ["requested_at"])
-        fresh = received.append_unseen(validated, batch_id, ["request_id"], no_older_than(batch, "requested_at"))
+        fresh = received.append(validate(batch, ["requested_at"]), batch_id)
         run_concurrently(
             out.spark,
             lambda: quotes.append(quote(scenarios.features(fresh), {BOOSTED: boosted}), batch_id),

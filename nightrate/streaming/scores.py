@@ -8,9 +8,10 @@ from nightrate.functions.expressions import schema_text
 from nightrate.listings import mobility
 from nightrate.operators.ranking import first_rows
 from nightrate.operators.reshape import conform
+from nightrate.operators.sizing import measured
 from nightrate.sources.tables import TableFolder
-from nightrate.streaming.feeds import catch_up
-from nightrate.streaming.sinks import BatchLog, KeyedTable, no_older_than
+from nightrate.streaming.feeds import catch_up, hour_of
+from nightrate.streaming.sinks import KeyedTable, UniqueLog
 
 ANSWER_TYPES = {
     "cell_lat": "bigint",
@@ -20,6 +21,8 @@ ANSWER_TYPES = {
     **mobility.REPLY_TYPES,
 }
 BEFORE_FIRST_BATCH = -1
+# Queued cells are remembered by district: a square with this many cells to a side.
+DISTRICT_CELLS = 100
 OUTCOME_COUNTS = {"answer": "n_answers", "rate_limited": "n_rate_limited", "error": "n_errors"}
 
 
@@ -39,12 +42,12 @@ def merge_answers(responses: DataFrame, cache: DataFrame, out: TableFolder) -> D
 
 def queue_pending_cells(raw: DataFrame, cache: DataFrame, out: TableFolder) -> DataFrame:
     """Append each cell that a listing occupies and `cache` lacks to the table `score_queue`, once."""
-    queue = BatchLog(
-        out.subfolder("score_queue"), "cell_lat bigint, cell_lon bigint, snapped_lat double, snapped_lon double"
-    )
+    schema = "cell_lat bigint, cell_lon bigint, snapped_lat double, snapped_lon double"
+    district = F.array(*(F.floor(F.col(name) / DISTRICT_CELLS) for name in CELL))
+    queue = UniqueLog(out.subfolder("score_queue"), schema, CELL, district)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        queue.append_unseen(mobility.pending_cells(batch, cache).drop("n_listings"), batch_id, CELL)
+        queue.append(measured(mobility.pending_cells(batch, cache).drop("n_listings")), batch_id)
 
     catch_up(raw.select("latitude", "longitude"), out, "queue_pending_cells", handle)
     return queue.read()
@@ -52,9 +55,8 @@ def queue_pending_cells(raw: DataFrame, cache: DataFrame, out: TableFolder) -> D
 
 def fetch_usage(responses: DataFrame, out: TableFolder, budget: int = mobility.BUDGET) -> DataFrame:
     """Keep the table `fetch_usage` at each day's answers, rate limits and errors; adds the budget that is left."""
-    counted = BatchLog(
-        out.subfolder("counted_responses"), "response_id bigint, fetched_at timestamp_ntz, outcome string"
-    )
+    schema = "response_id bigint, fetched_at timestamp_ntz, outcome string"
+    counted = UniqueLog(out.subfolder("counted_responses"), schema, ["response_id"], hour_of("fetched_at"))
     usage = KeyedTable(
         out.subfolder("fetch_usage"),
         schema_text({"fetch_day": "date", **dict.fromkeys(OUTCOME_COUNTS.values(), "bigint")}),
@@ -63,7 +65,7 @@ def fetch_usage(responses: DataFrame, out: TableFolder, budget: int = mobility.B
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         outcomes = mobility.parse_responses(batch).select("response_id", "fetched_at", "outcome").distinct()
-        fresh = counted.append_unseen(outcomes, batch_id, ["response_id"], no_older_than(batch, "fetched_at"))
+        fresh = counted.append(outcomes, batch_id)
         ones = ((F.col("outcome") == outcome).cast("bigint").alias(name) for outcome, name in OUTCOME_COUNTS.items())
         usage.upsert(fresh.select(F.to_date("fetched_at").alias("fetch_day"), *ones), batch_id)
 

@@ -6,21 +6,18 @@ would grow without end. The stored tables are the state instead.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightrate.operators.sizing import source_bytes
 from nightrate.sources import storage
 from nightrate.sources.tables import TableFolder, local_table
 
-MAX_UNMERGED_BATCHES = 32
-
-
-def no_older_than(batch: DataFrame, time: str) -> Column:
-    """Copies of a row share its `time`, so stored rows that are older than the whole batch can't be copies."""
-    return F.col(time) >= batch.agg(F.min(time)).scalar()
+# A segment is rewritten once the segments after it weigh this many times as much.
+MERGE_RATIO = 2
+N_BUCKETS = 4_096
 
 
 @dataclass(frozen=True)
@@ -30,68 +27,115 @@ class BatchLog:
     folder: TableFolder
     schema: str | StructType
 
-    def batch_ids(self) -> list[int]:
-        """The committed batches, ascending."""
-        markers = storage.matching(self.folder.spark, storage.join_path(self.folder.root, "batch=*", "_SUCCESS"))
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+    def names(self) -> list[str]:
+        """The names of the committed batches."""
+        markers = storage.matching(self.folder.spark, storage.join_path(self.path("*"), "_SUCCESS"))
+        return [marker.split("/")[-2].removeprefix("batch=") for marker in markers]
 
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+    def read(self, names: Sequence[int | str] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
-        spark = self.folder.spark
-        paths = [self._path(batch_id) for batch_id in (self.batch_ids() if batch_ids is None else batch_ids)]
+        spark, paths = self.folder.spark, list(map(self.path, self.names() if names is None else names))
         return spark.read.schema(self.schema).parquet(*paths) if paths else local_table(spark, [], self.schema)
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def append(self, rows: DataFrame, name: int | str) -> DataFrame:
         """Store a batch unless it is stored already, and return its stored rows."""
-        if not storage.exists(self.folder.spark, storage.join_path(self._path(batch_id), "_SUCCESS")):
-            rows.write.mode("overwrite").parquet(self._path(batch_id))
-            storage.touch(self.folder.spark, storage.join_path(self._path(batch_id), "_SUCCESS"))
-        return self.read([batch_id])
+        marker = storage.join_path(self.path(name), "_SUCCESS")
+        if not storage.exists(self.folder.spark, marker):
+            rows.write.mode("overwrite").parquet(self.path(name))
+            storage.touch(self.folder.spark, marker)
+        return self.read([name])
+
+    def path(self, name: int | str) -> str:
+        """Where a batch is kept."""
+        return storage.join_path(self.folder.root, f"batch={name}")
+
 
-    def append_unseen(
-        self, rows: DataFrame, batch_id: int, keys: Sequence[str], among: Column | None = None
-    ) -> DataFrame:
-        """`append` the rows whose key no earlier batch had. `rows` has each key once.
+class Segment(NamedTuple):
+    """The merged rows of the batches from `first` to `last`."""
 
-        `among` narrows the stored rows that are searched.
-        """
-        seen = self.read() if among is None else self.read().where(among)
-        return self.append(rows.join(seen, list(keys), "left_anti"), batch_id)
+    first: int
+    last: int
 
-    def _path(self, batch_id: int) -> str:
-        return storage.join_path(self.folder.root, f"batch={batch_id}")
+    @property
+    def name(self) -> str:
+        """Its name in a BatchLog."""
+        return f"{self.first}_{self.last}"
 
 
 class KeyedTable:
     """A table that batches are upserted into. `merge` reduces competing rows to the current ones, in any grouping.
 
-    Rewriting the table for every batch would cost ever more. A batch is stored as changes, which readers merge
-    in, until the changes weigh half as much as the table; only then is a new version of the table written.
+    Rewriting the table for every batch would cost ever more. A batch becomes a segment of its own, and takes in older
+    segments only once they have been outgrown. The number of segments, and of the times that a row is rewritten,
+    therefore grows only with the logarithm of the table's size.
+
+    A segment that was taken in is removed, provided that this object wrote it.
     """
 
     def __init__(self, folder: TableFolder, schema: str | StructType, merge: Callable[[DataFrame], DataFrame]):
-        self._versions = BatchLog(folder.subfolder("versions"), schema)
-        self._changes = BatchLog(folder.subfolder("changes"), schema)
-        self._merge = merge
+        self._log, self._merge = BatchLog(folder, schema), merge
+        self._written: dict[Segment, storage.NewFolder] = {}
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table, unless that has been done."""
-        version, changed = self._current()
-        if any(stored >= batch_id for stored in version + changed):
+        spark, segments = rows.sparkSession, self._segments()
+        if segments and segments[-1].last >= batch_id:
             return
-        table, changes = self._versions.read(version), self._changes.read(changed)
-        if 2 * source_bytes(changes) >= source_bytes(table) or len(changed) >= MAX_UNMERGED_BATCHES:
-            self._versions.append(self._merge(table.union(changes).unionByName(rows)), batch_id)
-        else:
-            self._changes.append(self._merge(rows), batch_id)
+        sizes = [storage.size_of(spark, self._log.path(segment.name)) for segment in segments]
+        while sizes and sum(sizes[1:]) < MERGE_RATIO * sizes[0]:
+            del sizes[0], segments[0]
+        merged = Segment(segments[0].first if segments else batch_id, batch_id)
+        self._written[merged] = storage.NewFolder(spark, self._log.path(merged.name))
+        self._log.append(self._merge(self._log.read([old.name for old in segments]).unionByName(rows)), merged.name)
+        for replaced in self._written.keys() & set(segments):
+            self._written.pop(replaced).remove()
 
     def read(self) -> DataFrame:
         """The current rows."""
-        version, changed = self._current()
-        table = self._versions.read(version)
-        return self._merge(table.union(self._changes.read(changed))).select(table.columns) if changed else table
-
-    def _current(self) -> tuple[list[int], list[int]]:
-        """The latest version, if there is one, and the batches of changes since."""
-        version = self._versions.batch_ids()[-1:]
-        return version, [batch_id for batch_id in self._changes.batch_ids() if [batch_id] > version]
+        rows = self.unmerged()
+        return self._merge(rows).select(rows.columns)
+
+    def unmerged(self) -> DataFrame:
+        """The rows of all current segments, among which several may still compete."""
+        return self._log.read([segment.name for segment in self._segments()])
+
+    def _segments(self) -> list[Segment]:
+        """The segments that no other has taken in, the oldest first."""
+        stored, current = (Segment(*map(int, name.split("_"))) for name in self._log.names()), []
+        for segment in sorted(stored, key=lambda segment: (segment.first, -segment.last)):
+            if not current or segment.first > current[-1].last:
+                current.append(segment)
+        return current
+
+
+class UniqueLog:
+    """A BatchLog that takes each key only once.
+
+    The keys seen so far are kept beside it, sorted into buckets by `locality`: a value that all copies of a row share,
+    and of which a batch has few, such as the hour of an event. A batch reads only the row groups of its own buckets.
+    """
+
+    def __init__(self, folder: TableFolder, schema: str | StructType, keys: Sequence[str], locality: Column):
+        self._log, self._keys = BatchLog(folder, schema), list(keys)
+        self._bucket = F.pmod(F.hash(locality), F.lit(N_BUCKETS)).alias("bucket")
+        seen_schema = self._log.read([]).select(self._bucket, *keys).schema
+        self._seen = KeyedTable(folder.subfolder("_seen"), seen_schema, _sorted_by_bucket)
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows whose key no earlier batch had, and return them. `rows` has each key once."""
+        seen = self._seen.unmerged()
+        if seen.inputFiles():
+            buckets = [row.bucket for row in rows.select(self._bucket).distinct().collect()]
+            seen = seen.where(f"bucket in ({', '.join(map(str, buckets)) or 'null'})")
+            rows = rows.join(seen, self._keys, "left_anti")
+        fresh = self._log.append(rows, batch_id)
+        self._seen.upsert(fresh.select(self._bucket, *self._keys), batch_id)
+        return fresh
+
+    def read(self) -> DataFrame:
+        """All rows stored so far."""
+        return self._log.read()
+
+
+def _sorted_by_bucket(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "bucket").sortWithinPartitions("bucket")

@@ -1,5 +1,6 @@
 """Streaming jobs give the same tables whatever the batching and arrival order, and after any stop."""
 
+import re
 from collections.abc import Callable
 from itertools import count
 from pathlib import Path
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from nightrate.models.store import BOOSTED, load_model
 from nightrate.queries import ingest, streams, streams_sql
 from nightrate.streaming import feeds, listings, quotes, scores
-from nightrate.streaming.sinks import BatchLog, KeyedTable
-from tests.support import assert_same_rows, rows_of, sql_result
+from nightrate.streaming.sinks import BatchLog, KeyedTable, UniqueLog
+from tests.support import assert_same_rows, plan_of, rows_of, sql_result
 
 
 class Job(NamedTuple):
@@ -112,7 +113,36 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, table, out):
     for batch_id in (1, 2, 2, 3):
         totals.upsert(table(schema, [(5, 100)]), batch_id)
     assert rows_of(totals.read().where("id in (5, 6)")) == [(5, 305), (6, 6)]
-    assert BatchLog(out.subfolder("versions"), schema).batch_ids() == [0]
+    assert "0_0" in BatchLog(out, schema).names()
+
+
+def test_a_hundred_batches_leave_few_files_and_are_rewritten_few_times(spark, table, out, monkeypatch):
+    append, written = BatchLog.append, []
+    monkeypatch.setattr(BatchLog, "append", lambda log, rows, name: written.append(name) or append(log, rows, name))
+    numbers = KeyedTable(out, "id bigint", lambda rows: rows.coalesce(1))
+    for batch_id in range(100):
+        numbers.upsert(spark.range(1000 * batch_id, 1000 * (batch_id + 1)), batch_id)
+        assert len(list(Path(out.root).glob("*/*.parquet"))) == len(numbers.unmerged().inputFiles()) <= 12
+    assert sum(int(last) - int(first) + 1 for first, last in (name.split("_") for name in written)) <= 500
+    assert numbers.read().distinct().count() == numbers.read().count() == 100_000
+
+
+def test_segments_of_an_earlier_run_are_left_on_disk_but_not_read_twice(spark, out):
+    for batch_id in range(6):
+        numbers = KeyedTable(out, "id bigint", lambda rows: rows.coalesce(1))
+        numbers.upsert(spark.range(batch_id, batch_id + 1), batch_id)
+    assert len(numbers.unmerged().inputFiles()) < len(BatchLog(out, "id bigint").names()) == 6
+    assert rows_of(numbers.read()) == [(number,) for number in range(6)]
+
+
+def test_a_batch_searches_only_its_own_buckets_for_copies(table, out, monkeypatch):
+    schema, append, plans = "id bigint, hour int", BatchLog.append, []
+    log = UniqueLog(out, schema, ["id"], F.col("hour"))
+    log.append(table(schema, [(hour, hour) for hour in range(50)]), 0)
+    monkeypatch.setattr(BatchLog, "append", lambda *given: plans.append(plan_of(given[1])) or append(*given))
+    assert rows_of(log.append(table(schema, [(0, 0), (77, 49)]), 1)) == [(77, 49)]
+    assert re.search(r"PushedFilters: \[In\(bucket, \[\d+,\d+\]\)", plans[0])
+    assert log.append(table(schema, []), 2).isEmpty()
 
 
 def test_a_half_written_batch_is_invisible_and_written_again(table, out):
