@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nightrate.functions.arrays import map_vectors
 from nightrate.models.preparation import Preparation
-from nightrate.models.trees import Tree, swap_errors
+from nightrate.models.trees import Tree, swapped_sums
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,11 +28,11 @@ class TreeEnsemble:
         return prepared.select(*keep, (self.intercept + self.scale * total).alias(name))
 
     def swap_errors(self, pairs: DataFrame) -> DataFrame:
-        """(repeat, errors) for rows of (repeat, label, inputs, donor); see `trees.swap_errors`."""
+        """(repeat, errors) for rows of (repeat, label, inputs, donor): the squared errors of `trees.swapped_sums`."""
         intercept, trees, scale = self.intercept, self.trees, self.scale
 
         def errors(x: np.ndarray, donors: np.ndarray, labels: np.ndarray) -> np.ndarray:
-            return swap_errors(trees, scale, x, donors, labels[:, 0] - intercept)
+            return (labels - intercept - scale * swapped_sums(trees, x, donors)) ** 2
 
         vectors = F.col("inputs"), F.col("donor"), F.array("label")
         return pairs.select("repeat", map_vectors(errors, "array<double>", *vectors).alias("errors"))

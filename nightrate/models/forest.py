@@ -1,55 +1,58 @@
 """A random forest of fully grown trees, for tables of any size.
 
 Such trees have about as many nodes as there are rows. Spark ML would gather them on one machine and stop at
-depth 30, so here the forest is a table. One shuffle brings the rows of each of the `Regions` together, and tasks
-grow that region's bagged trees. All trees thus share their top splits, which bagging hardly varies anyway while
-nodes are that large. A table that fits in one region gets an ordinary random forest.
+depth 30, so here the forest is a table of parts (see `bagging`). A row is scored by visiting the packs of parts that
+it reaches, and adding up what they give it.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from nightrate.functions.arrays import map_vectors, single_rows, to_lists, to_matrix
+from nightrate.functions.arrays import single_rows, to_lists, to_matrix
 from nightrate.functions.expressions import text_array
+from nightrate.models.bagging import TaskSizes, grow_bagged
+from nightrate.models.bins import BinLimits, Bins
 from nightrate.models.folds import Fold
-from nightrate.models.full_trees import grow_bagged
 from nightrate.models.preparation import Preparation
-from nightrate.models.regions import REGION_ROWS, Regions
-from nightrate.models.trees import TREE_SCHEMA, Tree, swap_errors, trees_from_arrow, trees_to_arrow
+from nightrate.models.trees import LEAF, Tree, swapped_sums, trees_from_arrow
 from nightrate.operators.joins import lookup_join
 from nightrate.operators.ranking import running_total
-from nightrate.operators.sampling import SEED, random_draw
+from nightrate.operators.reshape import stack
+from nightrate.operators.sampling import random_draw
 from nightrate.operators.sizing import deal_groups, materialize, settle
 from nightrate.session import map_concurrently
+from nightrate.sources.storage import scratch_scope
 
-TASKS_PER_REGION = 8
 MIN_SCORED_ROWS_PER_TASK = 1_500
+MAX_SCORED_ROWS_PER_TASK = 25_000
+MAX_NUMBERED_DEPTH = 62
 SETTINGS_SCHEMA = "n_trees int, max_depth int, min_split int"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """`max_depth` is None for no limit. A node needs `min_split` distinct rows to be split."""
+    """`max_depth` is None for no limit. A node needs `min_split` rows of its tree's sample to be split."""
 
     n_trees: int = 100
     max_depth: int | None = None
     min_split: int = 2
 
-    def prune(self, tree: Tree, trunk_depth: int) -> Tree:
-        """A fully grown tree, which hangs at `trunk_depth`, stopped at these limits.
+    def stops(self, part: Tree) -> np.ndarray:
+        """The nodes of a fully grown part at or below which these limits would have stopped its growth."""
+        max_depth = math.inf if self.max_depth is None else self.max_depth
+        return (part.depths >= max_depth) | (part.cover < self.min_split)
 
-        A greedy split doesn't depend on what lies below it, so that equals having grown it with the limits.
-        """
-        max_depth = math.inf if self.max_depth is None else self.max_depth - trunk_depth
-        return tree.stopped_at((tree.depths >= max_depth) | (tree.cover < self.min_split))
+    def prune(self, part: Tree) -> Tree:
+        """The part as if grown with these limits; a greedy split doesn't depend on what lies below it."""
+        return replace(part, value=part.stopped_at(self.stops(part)).value * (part.cover > 0))
 
 
 def settings_grid(
@@ -60,34 +63,26 @@ def settings_grid(
 
 
 @dataclass(frozen=True, eq=False)
-class RegionalForest:
-    """`trees` has one row per region and fully grown tree; `settings` says where predictions stop in them."""
+class Forest:
+    """The two tables of `grow_bagged`. Its trees are fully grown; `settings` says where predictions stop."""
 
     preparation: Preparation
-    regions: Regions
-    trees: DataFrame
+    tops: DataFrame
+    parts: DataFrame
     settings: ForestSettings
 
     @classmethod
     def fit(
-        cls, preparation: Preparation, examples: DataFrame, settings: ForestSettings, region_rows: int = REGION_ROWS
-    ) -> "RegionalForest":
+        cls,
+        preparation: Preparation,
+        examples: DataFrame,
+        settings: ForestSettings,
+        limits: BinLimits = BinLimits(),
+        sizes: TaskSizes = TaskSizes(),
+    ) -> "Forest":
         """Grow the forest on stored `preparation.examples` of the training rows."""
-        regions = Regions.fit(examples, preparation.tree_inputs, region_rows)
-        parts = min(TASKS_PER_REGION, settings.n_trees)
-
-        def grow_group(rows: pa.Table) -> pa.Table:
-            region, part = divmod(rows["task"][0].as_py(), parts)
-            rows, numbers = rows.sort_by("draw"), range(part, settings.n_trees, parts)
-            randoms = [np.random.default_rng([SEED, region, number]) for number in numbers]
-            trees = grow_bagged(to_matrix(rows["inputs"]), rows["label"].to_numpy(), randoms)
-            return trees_to_arrow(trees, numbers).append_column("region", pa.repeat(region, len(trees)))
-
-        first_task = (regions.region_of(regions.leaf_of(F.col("inputs")), F.col("draw")) * parts).cast("int")
-        tasks = examples.withColumn("task", F.explode(F.sequence(first_task, first_task + parts - 1)))
-        groups = deal_groups(tasks, "task", int(regions.per_node.sum()) * parts)
-        trees = groups.applyInArrow(grow_group, f"{TREE_SCHEMA}, region bigint")
-        return cls(preparation, regions, materialize(trees), settings)
+        bins = Bins.fit(examples, preparation.tree_inputs, limits)
+        return cls(preparation, *grow_bagged(examples, bins, settings.n_trees, sizes), settings)
 
     def predict(self, prepared: DataFrame, name: str, keep: Sequence[str]) -> DataFrame:
         """See `Model.predict`."""
@@ -96,96 +91,144 @@ class RegionalForest:
 
     def predict_under(self, rows: DataFrame, grid: Sequence[ForestSettings]) -> DataFrame:
         """(kept, result) for rows of (kept, inputs), with one prediction for each setting in `grid`."""
-        depths = self.regions.trunk.depths
 
-        def predictions(group: pa.Table, trees: list[Tree]) -> np.ndarray:
-            x, trunk_depth = to_matrix(group["inputs"]), depths[group["leaf"][0].as_py()]
+        def shares(parts: pa.Table, x: np.ndarray) -> np.ndarray:
             sums = np.zeros((len(x), len(grid)))
-            for number, tree in enumerate(trees):
-                leaves = tree.leaves(x)
+            for number, part in zip(sorted(parts["tree"].to_pylist()), trees_from_arrow(parts), strict=True):
+                leaves = part.leaves(x)
                 for place, settings in enumerate(grid):
                     if number < settings.n_trees:
-                        sums[:, place] += settings.prune(tree, trunk_depth).value[leaves]
+                        sums[:, place] += settings.prune(part).value[leaves]
             return sums / [settings.n_trees for settings in grid]
 
-        return self._meet_trees(rows.withColumn("leaf", self.regions.leaf_of(F.col("inputs"))), predictions)
+        return self._sum_over_packs(rows, ["inputs"], shares)
 
     def swap_errors(self, pairs: DataFrame) -> DataFrame:
-        """(repeat, errors) for rows of (repeat, label, inputs, donor); see `trees.swap_errors`.
+        """(repeat, errors) for rows of (repeat, label, inputs, donor): the squared errors of `trees.swapped_sums`."""
+        settings = self.settings
 
-        Swapping an input that the trunk reads can move a row to another region. The row therefore visits each
-        region that it can reach, and there accounts for the swaps that lead to it.
-        """
-        trunk, settings = self.regions.trunk, self.settings
+        def shares(parts: pa.Table, x: np.ndarray, donors: np.ndarray) -> np.ndarray:
+            return swapped_sums(list(map(settings.prune, trees_from_arrow(parts))), x, donors) / settings.n_trees
 
-        def reached(x: np.ndarray, donors: np.ndarray) -> np.ndarray:
-            detours = trunk.detours(x, donors)
-            leaves = np.repeat(detours.own_leaves[:, None], 1 + x.shape[1], axis=1)
-            leaves[detours.rows, 1 + detours.inputs] = detours.leaves
-            return leaves.astype(np.int16)
+        rows = pairs.select(F.struct("repeat", "label").alias("kept"), "inputs", "donor")
+        errors = F.transform("result", lambda predicted: (F.col("kept.label") - predicted) ** 2)
+        return self._sum_over_packs(rows, ["inputs", "donor"], shares).select("kept.repeat", errors.alias("errors"))
 
-        def errors(group: pa.Table, trees: list[Tree]) -> np.ndarray:
-            leaf = group["leaf"][0].as_py()
-            pruned = [settings.prune(tree, trunk.depths[leaf]) for tree in trees]
-            x, donors, labels = to_matrix(group["inputs"]), to_matrix(group["donor"]), group["label"].to_numpy()
-            return swap_errors(pruned, 1 / len(pruned), x, donors, labels) * (to_matrix(group["reached"]) == leaf)
+    def nodes(self) -> DataFrame:
+        """Every node within the settings' limits, once, with the columns of `saved_trees` but `model`.
 
-        routed = pairs.withColumn("reached", map_vectors(reached, "array<smallint>", F.col("inputs"), F.col("donor")))
-        visits = routed.withColumn("leaf", F.explode(F.array_distinct("reached"))).withColumnRenamed("repeat", "kept")
-        return self._meet_trees(visits, errors).selectExpr("kept as repeat", "result as errors")
+        A node deeper than MAX_NUMBERED_DEPTH has no number, since that wouldn't fit 64 bits.
+        """
+        names, settings = ["", *self.preparation.tree_inputs], self.settings
+
+        def describe(part: Tree, own: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+            is_leaf = (settings.stops(part) | (part.feature == LEAF))[own]
+            return {
+                "node": pa.array(part.numbers()[own], mask=part.depths[own] > MAX_NUMBERED_DEPTH),
+                "is_leaf": is_leaf,
+                "feature": pa.array(names).take(np.where(is_leaf, 0, part.feature[own] + 1)),
+                "threshold": np.where(is_leaf, 0.0, part.threshold[own]),
+                "node_value": part.value[own],
+                "cover": part.cover[own],
+                "impurity": part.impurity[own],
+            }
+
+        schema = "node bigint, is_leaf boolean, feature string, threshold double, node_value double, cover bigint"
+        return self._map_nodes(describe, f"{schema}, impurity double")
 
     def impurity_decreases(self) -> DataFrame:
-        """(tree, feature, decrease): the squared error that each tree's splits on each input remove."""
-        names, trunk, settings = self.preparation.tree_inputs, self.regions.trunk, self.settings
-        region_ends = np.cumsum(self.regions.per_node)
+        """(tree, feature, decrease): the squared error that the splits on an input remove, in several rows per tree."""
+        names = self.preparation.tree_inputs
 
-        def per_input(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in single_rows(batches):
-                (tree,), region = trees_from_arrow(row), row["region"][0].as_py()
-                leaf = region_ends.searchsorted(region, side="right")
-                decreases = settings.prune(tree, trunk.depths[leaf]).impurity_decreases(len(names))
-                # The trunk is part of every tree, and is counted with the tree's first region.
-                if region == 0:
-                    decreases = decreases + trunk.impurity_decreases(len(names))
-                yield pa.record_batch({"tree": row["tree"], "decrease": to_lists(decreases[None])})
-
-        found = self.trees.mapInArrow(per_input, "tree bigint, decrease array<double>")
+        def per_input(part: Tree, own: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+            children = own[own > 0]
+            parents = part.parent[children]
+            removed = part.cover[children] * (part.value[children] - part.value[parents]) ** 2
+            return {"decrease": to_lists(np.bincount(part.feature[parents], removed, len(names))[None].astype(float))}
+
+        found = self._map_nodes(per_input, "decrease array<double>")
         return found.select("tree", F.inline(F.arrays_zip(text_array(names).alias("feature"), "decrease")))
 
-    def _meet_trees(self, rows: DataFrame, compute: Callable[[pa.Table, list[Tree]], np.ndarray]) -> DataFrame:
-        """(kept, result): `compute` applied to bounded groups of rows, each with the trees of its region.
+    def _map_nodes(self, function: Callable[[Tree, np.ndarray], dict], schema: str) -> DataFrame:
+        """`tree`, and the columns that `function` makes of each part and its own nodes within the settings' limits.
+
+        A node of a top lies in all the parts below it, and belongs to the leftmost: the one whose way turns left there
+        and ever after. Left children have odd places.
+        """
+        settings = self.settings
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in single_rows(batches):
+                (part,) = trees_from_arrow(row)
+                places = np.arange(len(part.cover))
+                last_right_turn = places[(part.cover == 0) & (places % 2 == 1)].max(initial=-1)
+                is_reached = (part.cover > 0) & (~settings.stops(part)[part.parent] | (places == 0))
+                columns = pa.record_batch(function(part, places[is_reached & (places > last_right_turn)]))
+                yield columns.add_column(0, "tree", pa.repeat(row["tree"][0].cast(pa.int32()), len(columns)))
+
+        return self.parts.mapInArrow(apply, f"tree int, {schema}")
+
+    def _sum_over_packs(self, rows: DataFrame, vectors: Sequence[str], share: Callable[..., np.ndarray]) -> DataFrame:
+        """(kept, result): for each row, the sum of `share(parts, *vectors)` over the packs that it reaches.
 
-        A region gets as many tasks as its rows call for, and its trees are copied to each of them.
+        A pack gets as many tasks as its visitors call for, and its parts are copied to each of them.
         """
 
-        def compute_group(group: pa.Table, trees: pa.Table) -> pa.Table:
-            result = compute(group, trees_from_arrow(trees)) if len(group) else np.zeros((0, 0))
-            return pa.table({"kept": group["kept"], "result": to_lists(result)})
+        def compute(group: pa.Table, parts: pa.Table) -> pa.Table:
+            result = share(parts, *(to_matrix(group[name]) for name in vectors)) if len(group) else np.zeros((0, 0))
+            return pa.table({"row": group["row"], "kept": group["kept"], "result": to_lists(result)})
 
-        rows = materialize(rows.withColumn("region", self.regions.region_of(F.col("leaf"), random_draw("inputs"))))
+        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+        waves = (self.tops.where(F.col("wave") == wave) for (wave,) in self.tops.select("wave").distinct().collect())
+        visits = stack(rows.withColumn("pack", F.explode(_packs_reached(tops, vectors))) for tops in waves)
         even_share = rows.count() // rows.sparkSession.sparkContext.defaultParallelism + 1
-        task_rows = min(REGION_ROWS, max(MIN_SCORED_ROWS_PER_TASK, even_share))
-        needs = rows.groupBy("region").agg(F.ceil(F.count("*") / task_rows).alias("n_tasks"))
-        needs = settle(running_total(needs, [], ["region"], F.col("n_tasks"), "last_task"))
+        task_rows = min(MAX_SCORED_ROWS_PER_TASK, max(MIN_SCORED_ROWS_PER_TASK, even_share))
+        needs = materialize(visits.groupBy("pack").agg(F.ceil(F.count("*") / task_rows).alias("n_tasks")))
+        needs = settle(running_total(needs, [], ["pack"], F.col("n_tasks"), "last_task"))
         n_tasks = needs.agg(F.max("last_task")).first()[0] or 1
 
         last, count = F.col("last_task").cast("int"), F.col("n_tasks").cast("int")
-        own_task = last - (random_draw(*rows.columns) % count).cast("int")
-        dealt = lookup_join(rows, needs, ["region"]).withColumn("task", own_task)
-        copied = lookup_join(self.trees, needs, ["region"], "inner")
+        dealt = lookup_join(visits, needs, ["pack"]).withColumn("task", last - (random_draw("row") % count).cast("int"))
+        copied = lookup_join(self.parts.drop("impurity"), needs, ["pack"], "inner")
         copied = copied.withColumn("task", F.explode(F.sequence(last - count + 1, last)))
-        groups, trees = (deal_groups(side.drop(*needs.columns), "task", n_tasks) for side in (dealt, copied))
-        schema = StructType([rows.schema["kept"], StructField("result", ArrayType(DoubleType()))])
-        return groups.cogroup(trees).applyInArrow(compute_group, schema)
+        groups, parts = (deal_groups(side.drop(*needs.columns), "task", n_tasks) for side in (dealt, copied))
+        schema = StructType([rows.schema["row"], rows.schema["kept"], StructField("result", ArrayType(DoubleType()))])
+        shares = groups.cogroup(parts).applyInArrow(compute, schema).groupBy("row")
+        # Sorting the shares makes their sum the same in whatever order they arrive.
+        total = F.aggregate(
+            F.sort_array(F.collect_list("result")),
+            F.array().cast("array<double>"),
+            lambda sums, more: F.zip_with(sums, more, lambda so_far, value: F.coalesce(so_far + value, value)),
+        )
+        return shares.agg(F.first("kept").alias("kept"), total.alias("result")).drop("row")
+
+
+def _packs_reached(tops: DataFrame, vectors: Sequence[str]) -> Column:
+    """The packs that some tops lead a row to; with a second vector, also once any one input is taken from that."""
+    trees = trees_from_arrow(tops.toArrow())
+    n_packs = int(max(tree.value.max() for tree in trees)) + 1
+
+    def reached(*columns: pa.Array) -> pa.Array:
+        x, *donors = map(to_matrix, columns)
+        origins = np.arange(len(x) + 1) * n_packs
+        visits = [origins[:-1] + tree.predict(x) for tree in trees]
+        for tree, donor in product(trees, donors):
+            detours = tree.detours(x, donor)
+            visits.append(origins[detours.rows] + tree.value[detours.leaves])
+        visits = np.unique(np.concatenate(visits)).astype(np.int64)
+        return pa.ListArray.from_arrays(visits.searchsorted(origins).astype(np.int32), visits % n_packs)
+
+    return F.arrow_udf(reached, "array<bigint>")(*vectors)
 
 
 def cross_validate(folds: Sequence[Fold], grid: Sequence[ForestSettings]) -> list[float]:
     """Each setting's mean RMSE over the folds. One forest per fold serves the whole grid."""
     largest = ForestSettings(max(settings.n_trees for settings in grid))
 
+    @scratch_scope()
     def fold_errors(fold: Fold) -> list[float]:
-        forest = RegionalForest.fit(fold.preparation, fold.train, largest)
-        predicted = forest.predict_under(fold.held_out.withColumnRenamed("label", "kept"), grid)
+        forest = Forest.fit(fold.preparation, fold.train, largest)
+        predicted = forest.predict_under(fold.held_out.selectExpr("label as kept", "inputs"), grid)
         errors = (f"sqrt(avg(pow(result[{place}] - kept, 2)))" for place in range(len(grid)))
         return list(predicted.selectExpr(*errors).first())
 

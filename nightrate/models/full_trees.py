@@ -1,66 +1,63 @@
-"""Growing regression trees to their full depth, with exact splits, on the rows that one task holds."""
+"""The split rule of the forest's trees, applied to a node's histogram or to all the rows of a small node.
+
+Weights are whole numbers and labels are multiples of a power of two, so all sums are exact. A node therefore gets the
+same split from its histogram as from its rows, and in whatever order they come.
+"""
 
 import numpy as np
 
+from nightrate.models.bins import Layout
 from nightrate.models.trees import LEAF, Tree
 
-# An entry holds the rank of a row's value in its high bits, and the row's number in these low ones.
+# An entry holds a bin in its high bits, and the number of a row in these low ones.
 ROW_BITS = 32
 ROW_MASK = (1 << ROW_BITS) - 1
 # Inputs are worked on in blocks of about this many entries, which stay in the processor's cache.
-BLOCK_ENTRIES = 24_000
-
-
-def grow_bagged(x: np.ndarray, y: np.ndarray, randoms: list[np.random.Generator]) -> list[Tree]:
-    """One tree per generator, each on its own bootstrap sample of the rows and considering every input."""
-    # Single precision keeps rounding noise in computed inputs from passing for a difference between rows.
-    x = x.astype(np.float32)
-    ranks = np.array([np.unique(column, return_inverse=True)[1] for column in x.T])
-    entries = np.sort(ranks << ROW_BITS | np.arange(len(y)))
-    trees = []
-    for random in randoms:
-        copies = np.bincount(random.integers(len(y), size=len(y)), minlength=len(y))
-        # Equally good splits go to the first input, so every tree gets its own order of inputs.
-        inputs = random.permutation(x.shape[1])
-        bagged = np.array([entries[column].compress(copies[entries[column] & ROW_MASK]) for column in inputs])
-        trees.append(_grow(x, y, copies, inputs, bagged))
-    return trees
-
-
-def _grow(x: np.ndarray, y: np.ndarray, copies: np.ndarray, inputs: np.ndarray, entries: np.ndarray) -> Tree:
-    """Split all nodes of a level at once.
-
-    `entries[i]` lists the rows node by node, and within a node by the value of `inputs[i]`. A running sum along
-    it therefore prices every possible split of every node.
-    """
-    capacity = 2 * entries.shape[1]
-    feature, threshold = np.full(capacity, LEAF), np.full(capacity, np.inf)
-    value, cover = np.zeros(capacity), np.zeros(capacity, np.int64)
-    nodes, sizes, n_nodes = np.array([0]), np.array([entries.shape[1]]), 1
-    moments, side = np.zeros(len(y), np.complex64), np.zeros(len(y), np.int8)
-
+BLOCK_ENTRIES = 12_000
+
+
+def histogram(bins: np.ndarray, labels: np.ndarray, weights: np.ndarray, layout: Layout) -> np.ndarray:
+    """For each bin of each input, the weighted sums of 1, of the label and of its square."""
+    cells, terms = (bins[:, layout.columns] + layout.starts).ravel(), (weights, weights * labels, weights * labels**2)
+    return np.array([np.bincount(cells, term.repeat(len(layout.columns)), layout.size) for term in terms])
+
+
+def split_once(sums: np.ndarray, layout: Layout) -> Tree:
+    """A node with the `histogram` given, and its two children if it gains from a split. Each used bin acts as a row."""
+    own_cells = np.split(np.arange(layout.size), layout.starts[1:])
+    entries = np.empty((len(own_cells), max(map(len, own_cells))), np.int64)
+    for listed, cells, start in zip(entries, own_cells, layout.starts, strict=True):
+        used = cells[sums[0, cells] > 0]
+        listed[:] = used[-1] - start << ROW_BITS | layout.size
+        listed[: len(used)] = used - start << ROW_BITS | used
+    (is_split,), (winner,), (cut,) = _best_cuts(entries, np.append(sums[1] + 1j * sums[0], 0), np.array([0]))
+
+    threshold, per_bin = _threshold(entries, winner, cut), sums[:, own_cells[winner]]
+    nodes = [per_bin, *np.split(per_bin, [threshold + 1], axis=1)] if is_split else [per_bin]
+    weight, total, squares = np.array([node.sum(axis=1) for node in nodes]).T
+    tree = _leaves(total / weight, weight, np.maximum(squares / weight - (total / weight) ** 2, 0))
+    if is_split:
+        tree.feature[0], tree.threshold[0] = layout.columns[winner], threshold
+    return tree
+
+
+def grow(bins: np.ndarray, labels: np.ndarray, weights: np.ndarray, inputs: np.ndarray) -> Tree:
+    """Split some rows until no node gains from it, all nodes of a level at once. Ties go to the first of `inputs`."""
+    entries = np.sort(bins.T[inputs].astype(np.int64) << ROW_BITS | np.arange(len(labels)))
+    moments, side = weights * (labels + 1j), np.zeros(len(labels), np.int8)
+    tree = _leaves(*np.zeros((3, 2 * len(labels))))
+    nodes, sizes, n_nodes = np.array([0]), np.array([len(labels)]), 1
     while len(nodes):
         rows, starts = entries[0] & ROW_MASK, np.cumsum(sizes) - sizes
         places, node_of = np.arange(len(rows)), np.repeat(np.arange(len(nodes)), sizes)
-        labels, weights = y[rows], copies[rows]
-        lowest, highest = np.minimum.reduceat(labels, starts), np.maximum.reduceat(labels, starts)
-        totals = np.add.reduceat(weights, starts)
-        means = (np.add.reduceat(weights * labels, starts) / totals).clip(lowest, highest)
-        value[nodes], cover[nodes] = means, sizes
-
-        moments[rows] = weights * (labels - means[node_of] + 1j)
-        ends = np.cumsum(totals, dtype=np.float32)
-        gains = _gains(entries, moments, (ends - totals).astype(np.float32)[node_of], ends[node_of])
-        best_gains = gains.max(axis=0)
-        best_gains[starts + sizes - 1] = 0
-        is_best = best_gains == np.maximum.reduceat(best_gains, starts)[node_of]
-        cuts = np.maximum.reduceat(places * is_best, starts)
-        winners = gains[:, cuts].argmax(axis=0)
-        is_split = (best_gains[cuts] > 0) & (lowest < highest)
+        totals = np.add.reduceat(moments[rows], starts)
+        tree.value[nodes], tree.cover[nodes] = totals.real / totals.imag, totals.imag
+        squares = weights[rows] * (labels[rows] - tree.value[nodes][node_of]) ** 2
+        tree.impurity[nodes] = np.add.reduceat(squares, starts) / totals.imag
 
+        is_split, winners, cuts = _best_cuts(entries, moments, starts)
         parents, cut, winner = nodes[is_split], cuts[is_split], winners[is_split]
-        feature[parents] = inputs[winner]
-        threshold[parents] = x[entries[winner, [cut, cut + 1]] & ROW_MASK, inputs[winner]].mean(axis=0, dtype=float)
+        tree.feature[parents], tree.threshold[parents] = inputs[winner], _threshold(entries, winner, cut)
 
         ways = np.where(places <= cuts[node_of], -1, 1) * is_split[node_of]
         side[entries[winners[node_of], places] & ROW_MASK] = ways
@@ -69,23 +66,42 @@ def _grow(x: np.ndarray, y: np.ndarray, copies: np.ndarray, inputs: np.ndarray,
         nodes, sizes = np.concatenate([left, left + 1]), np.concatenate([n_left, sizes[is_split] - n_left])
         entries = _left_then_right(entries, side, n_left.sum(), sizes.sum())
         n_nodes += len(nodes)
-    return Tree(feature[:n_nodes], threshold[:n_nodes], value[:n_nodes], cover[:n_nodes])
+    return Tree(*(array[:n_nodes] for array in tree.arrays()))
+
 
+def _leaves(value: np.ndarray, cover: np.ndarray, impurity: np.ndarray) -> Tree:
+    return Tree(np.full(len(value), LEAF), np.full(len(value), np.inf), value, cover.astype(np.int64), impurity)
 
-def _gains(entries: np.ndarray, moments: np.ndarray, node_start: np.ndarray, node_end: np.ndarray) -> np.ndarray:
-    """How good a split after each entry is within its node: positive, or 0 if the next value is the same.
 
-    `moments` holds each row's weighted deviation as the real and its weight as the imaginary part, so that one
-    running sum serves both. `node_start` and `node_end` are the running weight at the ends of each entry's node.
+def _best_cuts(entries: np.ndarray, moments: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per node: whether a split lowers its squared error, and the input and the entry after which it is lowest.
+
+    `entries[i]` lists the rows node by node from `starts` on, and within a node by their bin of input i. `moments`
+    holds each row's weighted label as the real and its weight as the imaginary part, so one running sum along the
+    entries prices every split. Among equals, the first input wins, and then the first entry.
     """
-    gains = np.empty(entries.shape, np.float32)
+    n_entries = entries.shape[1]
+    sizes, totals = np.diff(starts, append=n_entries), np.add.reduceat(moments[entries[0] & ROW_MASK], starts)
+    before, weight = (totals.cumsum() - totals).repeat(sizes), totals.imag.repeat(sizes)
+    mean, gains = (totals.real / totals.imag).repeat(sizes), np.empty(entries.shape, np.float32)
     for block in _blocks(entries):
         sums = np.cumsum(moments.take(entries[block] & ROW_MASK, mode="wrap"), axis=1)
-        deviation, weight = np.ascontiguousarray(sums.real), np.ascontiguousarray(sums.imag)
-        gains[block] = deviation * deviation / ((weight - node_start) * (node_end - weight) + 1e-9) + 1e-30
+        left_weight = sums.imag - before.imag
+        deviation = sums.real - before.real - left_weight * mean
+        gains[block] = deviation * deviation / (left_weight * (weight - left_weight) + 1e-9)
         flat = entries[block].ravel()
         gains[block].ravel()[:-1] *= (flat[1:] ^ flat[:-1]) > ROW_MASK
-    return gains
+    best = gains.max(axis=0)
+    best[starts + sizes - 1] = 0
+    tied = np.flatnonzero(best == np.maximum.reduceat(best, starts).repeat(sizes))
+    choices = gains[:, tied].argmax(axis=0) * n_entries + tied
+    winners, cuts = np.divmod(np.minimum.reduceat(choices, tied.searchsorted(starts)), n_entries)
+    return best[cuts] > 0, winners, cuts
+
+
+def _threshold(entries: np.ndarray, winner: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """The last bin that goes left: midway through the unused bins between the two sides."""
+    return ((entries[winner, cut] >> ROW_BITS) + (entries[winner, cut + 1] >> ROW_BITS) - 1) // 2
 
 
 def _left_then_right(entries: np.ndarray, side: np.ndarray, n_left: int, n_kept: int) -> np.ndarray:

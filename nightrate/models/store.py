@@ -5,13 +5,13 @@
 `saved_categories`  feature, category, tree_code, and the linear weight
 `saved_trees`       one row per node; the root is 1 and the children of n are 2n and 2n + 1
 
-A model trained here adds `saved_inputs` (the order of its inputs) and `amenity_components`. A fully grown
-forest keeps its trunk in `saved_trees`, and adds `forest_trees` and `forest_settings`.
+A model trained here adds `saved_parameters` and `saved_metrics` (model, name, value), `saved_inputs` (the order of its
+inputs) and `amenity_components`. A fully grown forest may be too large to load from `saved_trees`, so it also keeps
+the two tables that it predicts from, `forest_tops` and `forest_parts`.
 """
 
-from collections.abc import Sequence
-from dataclasses import astuple
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, fields
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from nightrate.columns import CATEGORICALS
 from nightrate.models.components import AmenityComponents
 from nightrate.models.ensemble import TreeEnsemble
-from nightrate.models.forest import SETTINGS_SCHEMA, ForestSettings, RegionalForest
+from nightrate.models.forest import Forest, ForestSettings
 from nightrate.models.linear import LinearModel, Term
 from nightrate.models.preparation import Preparation
-from nightrate.models.regions import Regions
 from nightrate.models.trees import LEAF, Tree
 from nightrate.operators.reshape import with_absent_as_null
 from nightrate.operators.sizing import fetch_bounded, settle
@@ -41,35 +40,39 @@ MAX_INPUTS = 100_000
 MAX_NODES = 5_000_000
 
 MODELS_SCHEMA = "model string, intercept double, saved_rmse double"
+FIGURES_SCHEMA = "model string, name string, value double"
 NUMERICS_SCHEMA = "feature string, fill_value double, take_log boolean, center double, spread double, weight double"
 INPUTS_SCHEMA = "numerics array<string>, categoricals array<string>"
 NODES_SCHEMA = (
-    "model string, tree int, node bigint, is_leaf boolean, feature string, threshold double, node_value double, "
-    "cover bigint"
+    "tree int, node bigint, is_leaf boolean, feature string, threshold double, node_value double, cover bigint, "
+    "impurity double"
 )
 NO_TERM = Term(take_log=False, center=0.0, spread=1.0, weight=0.0)
 
 
-class SavedModel(NamedTuple):
-    """A model with its test error in log price at the time it was trained."""
+@dataclass(frozen=True)
+class SavedModel:
+    """A model with its test error in log price, its parameters and its metrics at the time it was trained."""
 
-    model: LinearModel | TreeEnsemble | RegionalForest
+    model: LinearModel | TreeEnsemble | Forest
     rmse: float
+    parameters: Mapping[str, float | None] = field(default_factory=dict)
+    metrics: Mapping[str, float | None] = field(default_factory=dict)
 
 
 def save_model(folder: TableFolder, name: str, saved: SavedModel) -> None:
     """Replace the model in `folder`. Tree models are named FOREST or BOOSTED; any other name is linear."""
     spark, model, preparation = folder.spark, saved.model, saved.model.preparation
-    tables, terms, trees, intercept = {}, {}, [], 0.0
+    tables, terms, nodes, intercept = {}, {}, local_table(spark, [], NODES_SCHEMA), 0.0
+    figures = {"saved_parameters": dict(saved.parameters), "saved_metrics": saved.metrics}
     match model:
         case LinearModel():
             terms, intercept = model.terms, model.intercept
         case TreeEnsemble():
-            trees, intercept = model.trees, model.intercept
-        case RegionalForest():
-            trees, settings = [model.regions.trunk], [(model.regions.max_rows, *astuple(model.settings))]
-            tables["forest_trees"] = model.trees
-            tables["forest_settings"] = local_table(spark, settings, f"region_rows int, {SETTINGS_SCHEMA}")
+            nodes, intercept = _node_table(spark, model.trees, preparation.tree_inputs), model.intercept
+        case Forest():
+            nodes, tables = model.nodes(), {"forest_tops": model.tops, "forest_parts": model.parts}
+            figures["saved_parameters"] |= asdict(model.settings)
 
     numerics = [(feature, fill, *terms.get(feature, NO_TERM)) for feature, fill in preparation.fills.items()]
     tables |= {
@@ -77,8 +80,10 @@ def save_model(folder: TableFolder, name: str, saved: SavedModel) -> None:
         "saved_inputs": local_table(spark, [(list(preparation.fills), preparation.categoricals)], INPUTS_SCHEMA),
         "saved_numerics": local_table(spark, numerics, NUMERICS_SCHEMA),
         "saved_categories": with_absent_as_null(preparation.dictionary, {"weight": "double"}).fillna(0.0),
-        "saved_trees": _node_table(spark, name, trees, preparation.tree_inputs),
+        "saved_trees": nodes.select(F.lit(name).alias("model"), "*"),
     }
+    for table, values in figures.items():
+        tables[table] = local_table(spark, [(name, *figure) for figure in values.items()], FIGURES_SCHEMA)
     if preparation.amenities:
         tables["amenity_components"] = preparation.amenities.to_table(spark)
     map_concurrently(spark, lambda table: folder.write(table, tables[table]), tables)
@@ -86,13 +91,16 @@ def save_model(folder: TableFolder, name: str, saved: SavedModel) -> None:
 
 def load_models(folder: TableFolder, only: Sequence[str] | None = None) -> dict[str, SavedModel]:
     """The models in `folder` by name, or `only` those named. A tree model without trees counts as not saved."""
-    is_wanted = F.col("model").isin(*only) if only else F.lit(True)
-    models, numerics, nodes, dictionary = run_concurrently(
+    is_wanted, has_parts = F.col("model").isin(*only) if only else F.lit(True), folder.has("forest_parts")
+    is_fetched = is_wanted & (F.col("model") != FOREST) if has_parts else is_wanted
+    models, numerics, nodes, dictionary, parameters, metrics = run_concurrently(
         folder.spark,
         lambda: fetch_bounded(folder.read("saved_models").where(is_wanted), MAX_MODELS, "saved models"),
         lambda: fetch_bounded(folder.read("saved_numerics"), MAX_INPUTS, "saved inputs"),
-        lambda: fetch_bounded(folder.read("saved_trees").where(is_wanted), MAX_NODES, "saved nodes"),
+        lambda: fetch_bounded(folder.read("saved_trees").where(is_fetched), MAX_NODES, "saved nodes"),
         lambda: settle(folder.read("saved_categories")),
+        lambda: _figures(folder, "saved_parameters"),
+        lambda: _figures(folder, "saved_metrics"),
     )
     numerics = {row["feature"]: row for row in numerics.to_pylist()}
     preparation = _preparation(folder, {name: row["fill_value"] for name, row in numerics.items()}, dictionary)
@@ -100,19 +108,18 @@ def load_models(folder: TableFolder, only: Sequence[str] | None = None) -> dict[
     loaded = {}
     for row in models.sort_by("model").to_pylist():
         name, intercept = row["model"], row["intercept"]
-        trees = _trees(nodes, name, preparation.tree_inputs)
         if name not in (FOREST, BOOSTED):
             terms = {feature: Term(*map(saved.get, Term._fields)) for feature, saved in numerics.items()}
             model = LinearModel(preparation, intercept, terms)
-        elif not trees:
-            continue
-        elif name == FOREST and folder.has("forest_trees"):
-            region_rows, *settings = folder.read("forest_settings").first()
-            regions = Regions(trees[0], region_rows)
-            model = RegionalForest(preparation, regions, folder.read("forest_trees"), ForestSettings(*settings))
-        else:
+        elif name == FOREST and has_parts:
+            values = (parameters[name][setting.name] for setting in fields(ForestSettings))
+            settings = ForestSettings(*(None if value is None else int(value) for value in values))
+            model = Forest(preparation, folder.read("forest_tops"), folder.read("forest_parts"), settings)
+        elif trees := _trees(nodes, name, preparation.tree_inputs):
             model = TreeEnsemble(preparation, intercept, trees, 1 / len(trees) if name == FOREST else 1.0)
-        loaded[name] = SavedModel(model, row["saved_rmse"])
+        else:
+            continue
+        loaded[name] = SavedModel(model, row["saved_rmse"], parameters.get(name, {}), metrics.get(name, {}))
     return loaded
 
 
@@ -123,6 +130,14 @@ def load_model(folder: TableFolder, name: str) -> SavedModel:
     raise FileNotFoundError(f"No model named {name} is saved in {folder.root}.")
 
 
+def _figures(folder: TableFolder, table: str) -> dict[str, dict[str, float | None]]:
+    """The values of a table of FIGURES_SCHEMA by model and name; none if it is not stored."""
+    figures = {}
+    for row in fetch_bounded(folder.read(table), MAX_INPUTS, "saved figures").to_pylist() if folder.has(table) else ():
+        figures.setdefault(row["model"], {})[row["name"]] = row["value"]
+    return figures
+
+
 def _preparation(folder: TableFolder, fills: dict[str, float], dictionary: DataFrame) -> Preparation:
     inputs, loadings = folder.read_optional("saved_inputs"), folder.read_optional("amenity_components")
     numerics, categoricals = (sorted(fills), CATEGORICALS) if inputs is None else inputs.first()
@@ -137,24 +152,20 @@ def _trees(nodes: pa.Table, model: str, inputs: Sequence[str]) -> list[Tree]:
     places = pc.index_in(own["feature"], pa.array(inputs)).fill_null(LEAF).to_numpy()
     if (places[~is_leaf] == LEAF).any():
         raise ValueError(f"The trees of {model} split on a feature that is not among the saved inputs.")
-    fields = (
+    arrays = (
         np.where(is_leaf, LEAF, places).astype(np.intp),
         np.where(is_leaf, np.inf, own["threshold"].to_numpy()),
         own["node_value"].to_numpy(),
         own["cover"].to_numpy(),
     )
     roots = np.flatnonzero(own["node"].to_numpy() == 1)
-    return [Tree(*parts) for parts in zip(*(np.split(field, roots)[1:] for field in fields), strict=True)]
+    return [Tree(*parts) for parts in zip(*(np.split(array, roots)[1:] for array in arrays), strict=True)]
 
 
-def _node_table(spark: SparkSession, model: str, trees: Sequence[Tree], inputs: Sequence[str]) -> DataFrame:
+def _node_table(spark: SparkSession, trees: Sequence[Tree], inputs: Sequence[str]) -> DataFrame:
     rows = []
     for number, tree in enumerate(trees):
-        labels = [1]
-        for place, (feature, threshold) in enumerate(zip(tree.feature, tree.threshold, strict=True)):
-            is_leaf = bool(feature == LEAF)
-            split = ("", 0.0) if is_leaf else (inputs[feature], threshold)
-            rows.append((model, number, labels[place], is_leaf, *split, tree.value[place], tree.cover[place]))
-            if not is_leaf:
-                labels += [2 * labels[place], 2 * labels[place] + 1]
+        for node, feature, threshold, value, cover, *known in zip(tree.numbers(), *tree.arrays(), strict=True):
+            split = (True, "", 0.0) if feature == LEAF else (False, inputs[feature], threshold)
+            rows.append((number, node, *split, value, cover, known[0] if known else None))
     return local_table(spark, rows, NODES_SCHEMA)

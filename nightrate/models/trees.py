@@ -11,7 +11,7 @@ import pyarrow as pa
 LEAF = -1
 # One row per tree.
 TREE_SCHEMA = "tree bigint, feature array<bigint>, threshold array<double>, value array<double>, cover array<bigint>"
-NODE_FIELDS = ("feature", "threshold", "value", "cover")
+NODE_FIELDS = ("feature", "threshold", "value", "cover", "impurity")
 
 
 class Detours(NamedTuple):
@@ -29,12 +29,14 @@ class Tree:
 
     A row goes left if its input number `feature` is at most `threshold`. A leaf has the feature LEAF and an
     infinite threshold. `value` is a node's output and `cover` the number of training rows that reached it.
+    `impurity`, where it is known, is the variance of their labels.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
     value: np.ndarray
     cover: np.ndarray
+    impurity: np.ndarray | None = None
 
     @classmethod
     def single_leaf(cls, cover: int = 0) -> "Tree":
@@ -60,10 +62,21 @@ class Tree:
             level_ends.append(self.parent.searchsorted(level_ends[-1]))
         return np.repeat(np.arange(len(level_ends)), np.diff(level_ends, prepend=0))
 
+    def arrays(self) -> list[np.ndarray]:
+        """The fields that are known, in the order of NODE_FIELDS."""
+        return [array for field in NODE_FIELDS if (array := getattr(self, field)) is not None]
+
     def with_last_replaced(self, n_nodes: int, nodes: "Tree") -> "Tree":
         """The tree with its last `n_nodes` replaced by `nodes`."""
-        fields = ((getattr(self, field)[:-n_nodes], getattr(nodes, field)) for field in NODE_FIELDS)
-        return Tree(*map(np.concatenate, fields))
+        pairs = zip(self.arrays(), nodes.arrays(), strict=True)
+        return Tree(*(np.concatenate([old[:-n_nodes], new]) for old, new in pairs))
+
+    def numbers(self) -> np.ndarray:
+        """Each node's number if the root is 1 and the children of n are 2n and 2n + 1; valid to a depth of 62."""
+        numbers = np.ones(len(self.feature), np.int64)
+        for level in np.split(np.arange(len(numbers)), np.flatnonzero(np.diff(self.depths)) + 1)[1:]:
+            numbers[level] = 2 * numbers[self.parent[level]] + (level % 2 == 0)
+        return numbers
 
     def stopped_at(self, stops: np.ndarray) -> "Tree":
         """The tree in which every node below one of `stops` has the value of the highest such node.
@@ -91,12 +104,6 @@ class Tree:
         """The value of the leaf that each row reaches."""
         return self.value.take(self.leaves(x))
 
-    def impurity_decreases(self, n_inputs: int) -> np.ndarray:
-        """For each input, the squared error that the splits on it remove."""
-        decreases, parents = np.zeros(n_inputs), self.parent[1:]
-        np.add.at(decreases, self.feature[parents], self.cover[1:] * (self.value[1:] - self.value[parents]) ** 2)
-        return decreases
-
     def detours(self, x: np.ndarray, donors: np.ndarray) -> Detours:
         """What happens if a single input of a row is replaced by that of the row's donor.
 
@@ -119,23 +126,24 @@ class Tree:
         return Detours(path[-1], rows, inputs, at)
 
 
-def swap_errors(trees: list[Tree], scale: float, x: np.ndarray, donors: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Squared errors of `scale` times the trees' sum: for the row as it is, then with each input from its donor."""
-    residual, shift = target.astype(float), np.zeros((len(x), 1 + x.shape[1]))
+def swapped_sums(trees: Sequence[Tree], x: np.ndarray, donors: np.ndarray) -> np.ndarray:
+    """The sum of the trees' predictions for each row as it is, and then with each single input from its donor."""
+    unchanged, shift = np.zeros(len(x)), np.zeros((len(x), 1 + x.shape[1]))
     for tree in trees:
         own, rows, inputs, other = tree.detours(x, donors)
-        residual -= scale * tree.value[own]
-        shift[rows, 1 + inputs] += scale * (tree.value[other] - tree.value[own[rows]])
-    return (residual[:, None] - shift) ** 2
+        unchanged += tree.value[own]
+        shift[rows, 1 + inputs] += tree.value[other] - tree.value[own[rows]]
+    return unchanged[:, None] + shift
 
 
 def trees_to_arrow(trees: Sequence[Tree], numbers: Sequence[int] | None = None) -> pa.Table:
-    """Trees as rows of TREE_SCHEMA, numbered from 0 unless `numbers` says otherwise."""
-    nodes = {field: pa.array([getattr(tree, field) for tree in trees]) for field in NODE_FIELDS}
+    """Trees as rows of TREE_SCHEMA, plus `impurity` if they have it, numbered from 0 unless `numbers` are given."""
+    nodes = dict(zip(NODE_FIELDS, map(pa.array, zip(*(tree.arrays() for tree in trees), strict=True)), strict=False))
     return pa.table({"tree": pa.array(numbers or range(len(trees)), pa.int64()), **nodes})
 
 
 def trees_from_arrow(table: pa.Table | pa.RecordBatch) -> list[Tree]:
-    """The trees in rows of TREE_SCHEMA, in the order of their numbers."""
-    rows = np.argsort(table["tree"].to_numpy())
-    return [Tree(*(table[field][row].values.to_numpy() for field in NODE_FIELDS)) for row in rows]
+    """The inverse of `trees_to_arrow`, in the order of the trees' numbers."""
+    fields = [table[field] for field in NODE_FIELDS if field in table.column_names]
+    rows = np.argsort(table["tree"].to_numpy(), kind="stable")
+    return [Tree(*(field[row].values.to_numpy() for field in fields)) for row in rows]

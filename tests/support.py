@@ -11,12 +11,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from nightrate.models.bagging import bootstrap_copies
+from nightrate.models.full_trees import grow
+from nightrate.models.trees import Tree
+
 
 def data_dir(scale: str) -> str:
     """The folder of the test tables at one scale, such as `sf0.001`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the test tables, one subfolder per scale.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def bagged_tree(x: np.ndarray, y: np.ndarray, number: int) -> Tree:
+    """A fully grown tree on a bootstrap sample of rows whose inputs are small whole numbers."""
+    copies = bootstrap_copies(np.arange(len(y)), number)
+    return grow(x[copies > 0], y[copies > 0], copies[copies > 0], np.arange(x.shape[1]))
+
+
 def sql_result(folder: str | Path, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in `folder`."""
     with duckdb.connect() as database:

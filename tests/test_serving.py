@@ -12,7 +12,6 @@ from nightrate.listings.features import holdout_rows, with_model_features
 from nightrate.listings.requests import Scenarios, validate
 from nightrate.models import evaluation, shapley
 from nightrate.models.ensemble import TreeEnsemble
-from nightrate.models.full_trees import grow_bagged
 from nightrate.models.importance import impurity_importance, permutation_importance, saved_impurity_decreases
 from nightrate.models.preparation import fit_preparation
 from nightrate.models.quotes import quote
@@ -20,7 +19,7 @@ from nightrate.models.store import BOOSTED, FOREST, SavedModel, load_model
 from nightrate.models.trees import LEAF, Tree
 from nightrate.operators.reshape import conform
 from nightrate.queries import serving
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, bagged_tree, rows_of
 
 
 @pytest.fixture
@@ -31,7 +30,7 @@ def toy(table):
     y = x[:, 0] * x[:, 1] + x[:, 2] + random.normal(size=60)
     schema = "id bigint, log_price double, latitude double, longitude double, bedrooms double, beds double, city string"
     listings = table(schema, [(place, y[place], *x[place, :4], "nyc") for place in range(60)])
-    trees = [*grow_bagged(x, y, [np.random.default_rng(seed) for seed in range(2)]), Tree.single_leaf(60)]
+    trees = [bagged_tree(x, y, 0), bagged_tree(x, y, 1), Tree.single_leaf(60)]
     return listings, x, TreeEnsemble(fit_preparation(listings), 1.5, trees, 0.5)
 
 

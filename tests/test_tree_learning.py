@@ -5,10 +5,13 @@ from itertools import product
 import numpy as np
 import pytest
 
-from nightrate.models.full_trees import grow_bagged
-from nightrate.models.histograms import BinnedRows, Bins, GrowingTree
+from nightrate.models.bagging import bootstrap_copies
+from nightrate.models.bins import Bins
+from nightrate.models.full_trees import grow, histogram, split_once
+from nightrate.models.histograms import BinnedRows, GrowingTree
 from nightrate.models.search import Range, bayesian_search
-from nightrate.models.trees import LEAF, swap_errors
+from nightrate.models.trees import LEAF, swapped_sums
+from tests.support import bagged_tree
 
 
 @pytest.fixture(scope="module")
@@ -33,16 +36,15 @@ def all_splits(x, inside):
 
 def test_a_full_tree_takes_the_best_split_until_none_is_left(rows):
     x, y = rows
-    (tree,) = grow_bagged(x, y, [np.random.default_rng(5)])
-    copies = np.bincount(np.random.default_rng(5).integers(len(y), size=len(y)), minlength=len(y))
+    tree, copies = bagged_tree(x, y, 5), bootstrap_copies(np.arange(len(y)), 5)
 
     def error(*parts):
         return sum(copies[part] @ (y[part] - np.average(y[part], weights=copies[part])) ** 2 for part in parts)
 
     bagged = [inside & (copies > 0) for inside in members(tree, x)]
     for node, inside in enumerate(bagged):
-        assert (tree.cover[node], tree.value[node]) == pytest.approx(
-            (inside.sum(), np.average(y[inside], weights=copies[inside]))
+        assert (tree.cover[node], tree.value[node], tree.cover[node] * tree.impurity[node]) == pytest.approx(
+            (copies[inside].sum(), np.average(y[inside], weights=copies[inside]), error(inside))
         )
         options = [error(left, inside & ~left) for left in all_splits(x, inside)]
         assert (tree.feature[node] == LEAF) == (not options)
@@ -50,9 +52,27 @@ def test_a_full_tree_takes_the_best_split_until_none_is_left(rows):
             assert error(*bagged[tree.left[node] : tree.left[node] + 2]) == pytest.approx(min(options), abs=1e-4)
 
 
+def test_a_histogram_gives_the_same_split_as_the_rows_even_among_ties(rows):
+    (x, y), random = rows, np.random.default_rng(6)
+    bins = Bins([np.arange(int(column.max())) + 0.5 for column in x.T])
+    for size in [*range(1, 12)] * 20 + [150]:
+        chosen, layout = random.permutation(150)[:size], bins.layout(random.permutation(4))
+        node = x[chosen].astype(np.uint8), np.rint(y[chosen]), random.integers(1, 3, size)
+        summed, grown = split_once(histogram(*node, layout), layout), grow(*node, layout.columns)
+        assert (summed.feature[0], summed.threshold[0]) == (grown.feature[0], grown.threshold[0])
+        np.testing.assert_array_equal([summed.value, summed.cover], [grown.value[:3], grown.cover[:3]])
+        np.testing.assert_allclose(summed.impurity, grown.impurity[:3], atol=1e-12)
+
+
+def test_each_tree_has_its_own_bootstrap_sample():
+    one, other = (bootstrap_copies(np.arange(100_000), tree) for tree in (0, 1))
+    assert (one.mean(), one.var(), (one > 0).mean()) == pytest.approx((1, 1, 0.632), abs=0.02)
+    assert abs(np.corrcoef(one, other)[0, 1]) < 0.02
+
+
 def test_a_tree_can_be_stopped_at_any_depth(rows):
     x, y = rows
-    (tree,) = grow_bagged(x, y, [np.random.default_rng(5)])
+    tree = bagged_tree(x, y, 5)
     for depth, nodes in enumerate(tree.paths(x)):
         assert tree.depths[nodes].max() == depth
         np.testing.assert_array_equal(tree.stopped_at(tree.depths >= depth).predict(x), tree.value[nodes])
@@ -84,11 +104,11 @@ def test_a_histogram_tree_takes_the_best_penalised_split(rows, l1, l2):
 
 def test_swap_errors_equal_predicting_each_swap(rows):
     x, y = rows
-    trees = grow_bagged(x, y, [np.random.default_rng(seed) for seed in range(3)])
+    trees = [bagged_tree(x, y, number) for number in range(3)]
     donors = np.roll(x, 17, axis=0)
     variants = [x, *(np.where(np.arange(4) == swapped, donors, x) for swapped in range(4))]
     expected = [(y - np.mean([tree.predict(variant) for tree in trees], axis=0)) ** 2 for variant in variants]
-    np.testing.assert_allclose(swap_errors(trees, 1 / 3, x, donors, y).T, expected, atol=1e-12)
+    np.testing.assert_allclose((y - swapped_sums(trees, x, donors).T / 3) ** 2, expected, atol=1e-12)
 
 
 def test_the_search_stays_in_bounds_and_learns_from_earlier_trials():

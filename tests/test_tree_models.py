@@ -1,6 +1,6 @@
 """Forests and boosted trees on Spark: held-out accuracy, their large-table plans, and saving them."""
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 from nightrate.columns import LISTING_KEY
 from nightrate.listings.features import with_split
 from nightrate.models import boosting, forest
+from nightrate.models.bagging import TaskSizes
+from nightrate.models.bins import BinLimits, Bins
 from nightrate.models.folds import Fold, prepare_folds
-from nightrate.models.histograms import Bins
+from nightrate.models.importance import impurity_importance, saved_impurity_decreases
 from nightrate.models.preparation import fit_preparation, with_predictions
 from nightrate.models.search import Range
-from nightrate.models.store import BOOSTED, FOREST, load_model
+from nightrate.models.store import BOOSTED, FOREST, SavedModel, load_model, save_model
+from nightrate.models.trees import LEAF, trees_from_arrow
 from nightrate.operators.sizing import materialize
 from nightrate.plans import training
+from nightrate.queries import serving
 from nightrate.queries import training as queries
+from nightrate.session import map_concurrently
 from tests.support import assert_same_rows
 
 
@@ -32,9 +37,10 @@ def fold(features):
 
 
 @pytest.fixture(scope="module")
-def regional(fold):
-    """A forest whose regions are so small that it needs a trunk."""
-    return forest.RegionalForest.fit(fold.preparation, fold.train, forest.ForestSettings(10, 8, 4), region_rows=150)
+def finely_cut(fold):
+    """A forest whose tasks are so small that it has deep tops, many packs and two waves."""
+    sizes = TaskSizes(node_rows=120, pack_rows=300, top_nodes=100)
+    return forest.Forest.fit(fold.preparation, fold.train, forest.ForestSettings(6, 8, 4), sizes=sizes)
 
 
 def predictions(model, table, x):
@@ -46,13 +52,25 @@ def rmse(actual, predicted):
     return np.sqrt(np.mean((actual - predicted) ** 2))
 
 
-@pytest.mark.parametrize("query", [queries.forest_baseline, queries.fit_boosted_trees])
-def test_untuned_models_beat_the_mean_on_the_holdout(spark, tiny, query):
-    rows = query(spark, tiny.root).toPandas()
+@pytest.mark.parametrize(("query", "ratio"), [(queries.forest_baseline, 0.7), (queries.fit_boosted_trees, 0.65)])
+def test_untuned_models_beat_the_mean_on_the_holdout(spark, small, query, ratio):
+    rows = query(spark, small.root).toPandas()
     train, test = rows[~rows.is_test], rows[rows.is_test]
-    assert rows.predicted.count() == len(rows.groupby(list(LISTING_KEY))) == tiny.read("listings").count()
+    assert rows.predicted.count() == len(rows.groupby(list(LISTING_KEY))) == small.read("listings").count()
     baseline = rmse(test.log_price, train.log_price.mean())
-    assert rmse(train.log_price, train.predicted) < rmse(test.log_price, test.predicted) < 0.8 * baseline
+    assert rmse(train.log_price, train.predicted) < rmse(test.log_price, test.predicted) < ratio * baseline
+
+
+def test_the_full_searches_beat_the_mean_on_the_holdout(spark, small):
+    listings = with_split(small.read("listings")).select("is_test", "log_price").toPandas()
+    test = listings.log_price[listings.is_test]
+    baseline = rmse(test, listings.log_price[~listings.is_test].mean())
+    searches = (queries.train_forest_model, queries.train_boosted_model, queries.train_linear_models)
+    bagged, boosted, linear = map_concurrently(spark, lambda query: query(spark, small.root).toPandas(), searches)
+    assert len(bagged) == len(boosted) == len(test)
+    assert rmse(bagged.log_price, bagged.predicted) < 0.7 * baseline
+    assert rmse(boosted.log_price, boosted.predicted) < 0.65 * baseline
+    assert (linear.test_rmse < 0.7 * baseline).all()
 
 
 def test_neither_holdout_rows_nor_row_order_influence_the_forest(spark, tiny, out):
@@ -65,45 +83,61 @@ def test_neither_holdout_rows_nor_row_order_influence_the_forest(spark, tiny, ou
     assert_same_rows(*(queries.forest_baseline(spark, folder.root).where("not is_test") for folder in (tiny, out)))
 
 
-def test_regions_bound_the_rows_of_a_task_and_lose_none(table, fold, regional):
-    leaves = regional.regions.per_node > 0
-    assert leaves.sum() > 2
-    assert regional.regions.trunk.cover[leaves].max() <= 150
-    assert regional.regions.trunk.cover[leaves].sum() == fold.train.count()
-    assert regional.trees.count() == 10 * leaves.sum()
-    held_out = fold.held_out.toPandas()
-    assert rmse(held_out.label, predictions(regional, table, held_out.inputs)) < 0.85 * held_out.label.std()
+def test_no_task_size_changes_the_forest(table, fold, finely_cut):
+    tops = trees_from_arrow(finely_cut.tops.toArrow())
+    assert max(top.cover[top.feature == LEAF].max() for top in tops) <= 120
+    assert len({tuple(top.threshold) for top in tops}) == 6
+    assert finely_cut.tops.select("wave").distinct().count() == 2
+
+    coarse = forest.Forest.fit(fold.preparation, fold.train.repartition(3), finely_cut.settings)
+    assert coarse.parts.count() == 2 * 6
+    assert_same_rows(finely_cut.nodes(), coarse.nodes())
+    rows = table("kept int, inputs array<double>", enumerate(fold.held_out.toPandas().inputs))
+    grid = [forest.ForestSettings(6), forest.ForestSettings(4, 1), forest.ForestSettings(6, None, 200)]
+    fine, plain = (sorted(model.predict_under(rows, grid).collect()) for model in (finely_cut, coarse))
+    np.testing.assert_allclose([row.result for row in fine], [row.result for row in plain], rtol=1e-14)
 
 
-def test_identical_rows_are_dealt_into_several_regions(table, fold):
+def test_the_node_table_alone_predicts_like_the_forest(features, finely_cut, out):
+    whole, plain = out.subfolder("whole"), out.subfolder("plain")
+    save_model(whole, FOREST, SavedModel(finely_cut, 0.5))
+    for name in ("saved_models", "saved_inputs", "saved_numerics", "saved_categories", "saved_trees"):
+        plain.write(name, whole.read(name))
+    models = {"from_parts": load_model(whole, FOREST).model, "from_nodes": load_model(plain, FOREST).model}
+    predicted = with_predictions(features.holdout, models, LISTING_KEY).toPandas()
+    np.testing.assert_allclose(predicted.from_nodes, predicted.from_parts)
+
+
+def test_identical_rows_stay_one_leaf_however_many_they_are(table, fold):
     copies = table("draw bigint, label double, inputs array<double>", [(n, n % 7, [1.0] * 5) for n in range(300)])
-    model = forest.RegionalForest.fit(fold.preparation, copies, forest.ForestSettings(2), region_rows=100)
-    assert model.trees.select("region").distinct().count() == 3
-    assert predictions(model, table, [[1.0] * 5, [9.0] * 5]) == pytest.approx(3, abs=0.6)
+    model = forest.Forest.fit(fold.preparation, copies, forest.ForestSettings(2), sizes=TaskSizes(node_rows=100))
+    assert model.nodes().count() == 2
+    assert predictions(model, table, [[1.0] * 5, [9.0] * 5]) == pytest.approx(3, abs=0.3)
 
 
-def test_swaps_that_change_the_region_are_followed(table, fold, regional):
+def test_swaps_that_lead_to_other_packs_are_followed(table, fold, finely_cut):
     held_out = fold.held_out.toPandas()
     x = np.stack(held_out.inputs)
     donors = np.roll(x, 1, axis=0)
     variants = np.vstack([x, *(np.where(np.arange(5) == swapped, donors, x) for swapped in range(5))])
-    expected = (predictions(regional, table, variants).reshape(6, -1) - held_out.label.to_numpy()) ** 2
+    expected = (predictions(finely_cut, table, variants).reshape(6, -1) - held_out.label.to_numpy()) ** 2
     schema = "repeat int, label double, inputs array<double>, donor array<double>"
-    found = regional.swap_errors(table(schema, zip(range(len(x)), held_out.label, x, donors, strict=True)))
+    found = finely_cut.swap_errors(table(schema, zip(range(len(x)), held_out.label, x, donors, strict=True)))
     np.testing.assert_allclose(np.stack(found.toPandas().errors).sum(axis=0), expected.sum(axis=1))
 
 
-def test_impurity_decreases_add_up_to_the_variance_of_the_labels(fold):
-    model = forest.RegionalForest.fit(fold.preparation, fold.train, forest.ForestSettings(20))
+def test_impurity_decreases_add_up_to_the_variance_of_the_labels(fold, finely_cut):
+    unpruned = replace(finely_cut, settings=forest.ForestSettings(6))
     total = fold.train.agg(F.var_pop("label") * F.count("*")).first()[0]
-    # A bootstrap sample holds 63% of the rows.
-    assert model.impurity_decreases().agg(F.sum("decrease")).first()[0] / 20 == pytest.approx(0.632 * total, rel=0.15)
+    assert unpruned.impurity_decreases().agg(F.sum("decrease")).first()[0] / 6 == pytest.approx(total, rel=0.1)
+    from_nodes = saved_impurity_decreases(finely_cut.nodes())
+    assert_same_rows(impurity_importance(finely_cut.impurity_decreases()), impurity_importance(from_nodes))
 
 
 def test_one_forest_scores_a_smaller_setting_like_its_own_fit(table, fold):
     small = forest.ForestSettings(5, 3, 10)
     held_out = fold.held_out.toPandas()
-    own = forest.RegionalForest.fit(fold.preparation, fold.train.repartition(3), small)
+    own = forest.Forest.fit(fold.preparation, fold.train.repartition(3), small)
     expected = rmse(held_out.label, predictions(own, table, held_out.inputs))
     assert forest.cross_validate([fold], [forest.ForestSettings(12), small])[1] == pytest.approx(expected)
 
@@ -128,7 +162,7 @@ def test_boosting_across_partitions_gives_the_same_trees_as_in_one_task(fold, mo
 def test_no_threshold_lies_on_a_value_even_if_many_rows_share_it(table):
     values = [0.5] * 100 + [*range(40)] + [99.0] * 100
     examples = table("draw bigint, inputs array<double>", [(draw, [value, 1.0]) for draw, value in enumerate(values)])
-    tied, constant = Bins.fit(examples, ["pca_amenity_0", "beds"]).edges
+    tied, constant = Bins.fit(examples, ["pca_amenity_0", "beds"], BinLimits(component=8)).edges
     assert (list(tied), list(constant)) == ([0.75, 19.5, 69], [])
 
 
@@ -142,10 +176,12 @@ def test_each_fold_is_prepared_without_its_own_rows(table):
 
 
 def assert_saved_and_accurate(name, tuned, features, out):
-    trials = out.read("trials").toPandas()
-    assert tuned.cv_rmse == trials.cv_rmse.min()
-    assert out.read("metrics").first().test_r2 > 0.4
+    trials, metrics = out.read("trials").toPandas(), out.read("metrics").drop("model").first()
+    assert tuned.cv_rmse == trials.cv_rmse.min() == trials.cv_rmse[trials.is_best].item()
+    assert metrics.test_r2 > 0.4
     saved = load_model(out.subfolder("model"), name)
+    assert saved.parameters == asdict(tuned.settings)
+    assert saved.metrics == {"cv_rmse": tuned.cv_rmse, **metrics.asDict()}
     again = with_predictions(features.holdout.drop("components"), {"predicted": saved.model}, LISTING_KEY)
     assert_same_rows(again, tuned.residuals.select(again.columns))
 
@@ -158,9 +194,11 @@ def test_forest_training(features, out):
     assert "room_type" in importances.importance.nlargest(5)
     assert "room_type" in out.read("impurity_importance").where("importance_rank <= 5").toPandas().feature.values
     assert importances.base_rmse.to_numpy() == pytest.approx(out.read("metrics").first().test_rmse)
+    from_saved = serving.forest_impurity_importance(out.spark, out.subfolder("model").root)
+    assert_same_rows(from_saved, out.read("impurity_importance"))
 
 
-def test_boosted_training(features, out):
+def test_boosted_training(spark, tiny, features, out):
     space = {**training.BOOSTING_SPACE, "n_trees": Range(20, 30, whole=True)}
     tuned = training.train_boosted(features, out, space, n_trials=13)
     assert out.read("trials").count() == 13
@@ -169,3 +207,10 @@ def test_boosted_training(features, out):
     explained = out.read("attributions").groupBy(*LISTING_KEY).agg(total)
     assert_same_rows(explained, tuned.residuals.select(explained.columns))
     assert out.read("attribution_summary").count() == 20
+
+    served = out.subfolder("model")
+    for name in ("listings", "listings_raw", "score_cache", "quote_requests"):
+        served.write(name, tiny.read(name))
+    scored = serving.score_new_snapshot(spark, served.root).toPandas()
+    assert scored.predicted.corr(np.log(scored.price_usd)) > 0.5
+    assert serving.price_quotes(spark, served.root).toPandas().price_boosted.between(10, 2000).all()
