@@ -41,9 +41,19 @@ def code(name: str) -> str:
     return entry(name, "tree_code", UNSEEN_CODE)
 
 
+def codes(names: Sequence[str]) -> Column:
+    """The ordinal codes of the row's categories, as an array."""
+    return F.expr(f"array({', '.join(map(code, names))})")
+
+
+def sizes(dictionary: DataFrame, names: Sequence[str]) -> list[int]:
+    """How many values the dictionary lists for each named column."""
+    counts = dict(dictionary.groupBy("feature").count().collect())
+    return [counts.get(name, 0) for name in names]
+
+
 def one_hot_layout(dictionary: DataFrame, names: Sequence[str]) -> tuple[Column, int]:
     """The row's one-hot columns that are 1, and the number of such columns. An unseen category adds none."""
-    sizes = dict(dictionary.groupBy("feature").count().collect())
-    *starts, width = accumulate((sizes.get(name, 0) for name in names), initial=0)
+    *starts, width = accumulate(sizes(dictionary, names), initial=0)
     slots = (f"{start} + _{name}_entry.tree_code" for name, start in zip(names, starts, strict=True))
     return F.expr(f"array_compact(array({', '.join(slots)}))"), width

@@ -74,7 +74,7 @@ class AmenitySpectrum:
         self._spark = train.sparkSession
         train = pack_amenities(train)
         self._indicators = names = packed_names(train, PACKED_INDICATORS)
-        products = cross_products(train, elements(train, PACKED_INDICATORS, names), np.zeros(len(names)))[0]
+        products = cross_products(train, elements(train, PACKED_INDICATORS, names), len(names))
         means = products / max(products[0, 0], 1)
         self._center = means[0, 1:]
         covariance = means[1:, 1:] - np.outer(self._center, self._center)

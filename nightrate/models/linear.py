@@ -8,21 +8,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.columns import LABEL
-from nightrate.functions.arrays import map_vectors
+from nightrate.functions.expressions import double_literal
 from nightrate.models import categories
 from nightrate.models.components import AmenityComponents
-from nightrate.models.least_squares import RIDGE, IterativeSolver, NormalEquations
+from nightrate.models.least_squares import RIDGE, LeastSquares
 from nightrate.models.preparation import SKEWED_FEATURES, Preparation, fit_preparation, with_skewed_logged
-from nightrate.operators.sizing import fetch_bounded
 from nightrate.sources.tables import local_table
 
-# The cross products of this many columns take 134 MB per fold.
-MAX_NORMAL_EQUATIONS = 4_096
-MAX_CATEGORIES = 5_000_000
 ZERO_WEIGHT = 1e-8
 REPORTED_COEFFICIENTS = 15
 SCORES_SCHEMA = (
@@ -70,15 +66,20 @@ class LinearModel:
     terms: dict[str, Term]
 
     def predict(self, prepared: DataFrame, name: str, keep: Sequence[str]) -> DataFrame:
-        """See `Model.predict`."""
-        preparation = self.preparation
-        take_log, center, spread, weight = np.array([self.terms[feature] for feature in preparation.linear_inputs]).T
-
-        def sum_terms(x: np.ndarray) -> np.ndarray:
-            return ((np.log1p(x, out=x.copy(), where=take_log > 0) - center) * (weight / spread)).sum(axis=1)
-
+        """See `Model.predict`. A value whose logarithm is undefined counts as missing."""
+        preparation, constants = self.preparation, []
+        for feature in preparation.linear_inputs:
+            take_log, center, spread, weight = self.terms[feature]
+            usual = math.log1p(preparation.fills[feature]) if take_log else 0
+            slope, center, usual = map(double_literal, (weight / spread, center, usual))
+            constants.append(f"struct({take_log} as take_log, {slope} as slope, {center} as center, {usual} as usual)")
+
+        def contribution(x: Column, term: Column) -> Column:
+            return term.slope * (F.when(term.take_log, F.coalesce(F.log1p(x), term.usual)).otherwise(x) - term.center)
+
+        terms = F.zip_with(preparation.linear_vector(prepared), F.expr(f"array({', '.join(constants)})"), contribution)
+        numeric_part = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         category_part = sum(F.expr(categories.entry(feature, "weight", 0)) for feature in preparation.categoricals)
-        numeric_part = map_vectors(sum_terms, "double", preparation.linear_vector(prepared))
         return prepared.select(*keep, (self.intercept + category_part + numeric_part).alias(name))
 
     def coefficients(self) -> DataFrame:
@@ -117,18 +118,14 @@ class LinearTrainer:
     Numeric inputs are logged if skewed, filled with their median and standardised; categories are one-hot.
     """
 
-    def __init__(
-        self, train: DataFrame, amenities: AmenityComponents | None = None, max_equations: int = MAX_NORMAL_EQUATIONS
-    ):
+    def __init__(self, train: DataFrame, amenities: AmenityComponents | None = None):
         logged = with_skewed_logged(train)
         self._preparation = preparation = fit_preparation(logged, amenities, with_indicators=True)
         prepared = preparation.apply(logged)
-        slots, n_slots = categories.one_hot_layout(preparation.dictionary, preparation.categoricals)
-        dense = preparation.linear_vector(prepared).alias("dense")
-        rows = prepared.select("fold", F.col(LABEL).alias("label"), dense, slots.alias("slots"))
-        medians = np.array(list(preparation.fills.values()))
-        solver = NormalEquations if len(medians) + n_slots <= max_equations else IterativeSolver
-        self._solver = solver(rows, medians, n_slots)
+        dense, codes = preparation.linear_vector(prepared), categories.codes(preparation.categoricals)
+        rows = prepared.select("fold", F.col(LABEL).alias("label"), dense.alias("dense"), codes.alias("codes"))
+        sizes = categories.sizes(preparation.dictionary, preparation.categoricals)
+        self._solver = LeastSquares(rows, np.array(list(preparation.fills.values())), sizes)
 
     def search(self, grid: PenaltyGrid) -> DataFrame:
         """(alpha_no, ratio_no, alpha, l1_ratio, cv_mse, cv_r2, is_best), averaged over the held-out folds.
@@ -163,7 +160,8 @@ class LinearTrainer:
             terms[name] = Term(take_log, solver.center[place], solver.spread[place], weights[place])
 
         place = F.array_position(F.lit(list(preparation.categoricals)), F.col("feature")).alias("place")
-        entries = fetch_bounded(preparation.dictionary.select("*", place), MAX_CATEGORIES, "categories")
+        # The solver has checked how many entries there are.
+        entries = preparation.dictionary.select("*", place).toArrow()
         entries = entries.sort_by([("place", "ascending"), ("tree_code", "ascending")]).drop_columns("place")
         weighted = entries.append_column("weight", pa.array(weights[len(terms) :]))
         dictionary = preparation.dictionary.sparkSession.createDataFrame(weighted)

@@ -82,7 +82,7 @@ class Preparation:
 
     def tree_vector(self, prepared: DataFrame) -> Column:
         """The `tree_inputs` of a result of `apply`, as one array of doubles."""
-        codes = F.expr(f"array({', '.join(map(categories.code, self.categoricals))})")
+        codes = categories.codes(self.categoricals)
         return F.concat("_measures", elements(prepared, PACKED_COMPONENTS, components(self.fills)), codes)
 
     def examples(self, listings: DataFrame, *keep: str | Column) -> DataFrame:

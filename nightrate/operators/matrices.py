@@ -1,9 +1,10 @@
 """Sums of fixed-size arrays over a table: the sufficient statistics that models are fitted from."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ SLICE_LENGTH = 32_768
 TASKS_PER_CORE = 4
 BYTES_PER_TASK = 2 * 1024**3
 MAX_FETCHED_BYTES = 64 * 1024 * 1024
+MAX_PENDING_BYTES = 32 * 1024 * 1024
+
+# Integer keys, and a matrix with one row for each.
+KeyedRows = tuple[np.ndarray, np.ndarray]
 
 
 def sum_arrays(
@@ -52,40 +57,41 @@ def sum_arrays(
     return result.reshape(shape)
 
 
-def cross_products(
-    frame: DataFrame,
-    dense: Column,
-    origin: np.ndarray,
-    slots: Column | None = None,
-    n_slots: int = 0,
-    group: Column | None = None,
-    n_groups: int = 1,
-) -> np.ndarray:
-    """Z'Z for each group, where a row of Z is a 1, the `dense` array less `origin`, and `n_slots` one-hot columns.
+def sum_by_key(frame: DataFrame, shape: tuple[int, int], terms: Callable[[pa.RecordBatch], KeyedRows]) -> np.ndarray:
+    """A matrix of `shape` whose row k is the sum of all rows that `terms(batch)` gives the key k.
 
-    An `origin` of typical values keeps the sums small, and makes a constant column exactly 0.
-    `slots` lists the row's one-hot columns that are 1, equally many in every row; they are never expanded.
-    `group` numbers the groups from 0.
+    Unlike with `sum_arrays`, a task holds only the keys that it meets, and passes them on when they grow too many.
     """
-    split = 1 + len(origin)
+
+    def add_up(parts: Iterable[KeyedRows]) -> Iterator[pa.RecordBatch]:
+        keys, rows = np.empty(0, np.int64), np.empty((0, shape[1]))
+        for more_keys, more_rows in parts:
+            if rows.nbytes > MAX_PENDING_BYTES:
+                yield pa.record_batch({"key": keys, "row": to_lists(rows)})
+                keys, rows = keys[:0], rows[:0]
+            sums = pd.DataFrame(np.vstack([rows, more_rows])).groupby(np.concatenate([keys, more_keys])).sum()
+            keys, rows = sums.index.to_numpy(), sums.to_numpy()
+        if len(keys):
+            yield pa.record_batch({"key": keys, "row": to_lists(rows)})
+
+    def unpacked(batch: pa.RecordBatch) -> KeyedRows:
+        return batch["key"].to_numpy(), to_matrix(batch["row"])
+
+    schema = "key bigint, row array<double>"
+    partial = frame.mapInArrow(lambda batches: add_up(map(terms, batches)), schema)
+    ordered = partial.repartition("key").sortWithinPartitions("key")
+    result = np.zeros(shape)
+    for batch in ordered.mapInArrow(lambda batches: add_up(map(unpacked, batches)), schema).toArrow().to_batches():
+        keys, rows = unpacked(batch)
+        result[keys] += rows
+    return result
+
+
+def cross_products(frame: DataFrame, values: Column, width: int) -> np.ndarray:
+    """Z'Z, where a row of Z is a 1 followed by the array `values` of `width` numbers."""
 
     def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        groups, all_hot = batch["group"].to_numpy(), to_matrix(batch["slots"])
-        all_values = np.column_stack([np.ones(len(batch)), to_matrix(batch["dense"]) - origin])
-        for number in np.unique(groups):
-            values, hot = all_values[groups == number], all_hot[groups == number] + split
-            total[number, :split, :split] += values.T @ values
-            for column in hot.T:
-                order = np.argsort(column)
-                used, starts = np.unique(column[order], return_index=True)
-                total[number, used, :split] += np.add.reduceat(values[order], starts)
-                np.add.at(total[number], (column[:, None], hot), 1.0)
-
-    rows = frame.select(
-        dense.alias("dense"),
-        (F.array().cast("array<int>") if slots is None else slots).alias("slots"),
-        (F.lit(0) if group is None else group).alias("group"),
-    )
-    products = sum_arrays(rows, (n_groups, split + n_slots, split + n_slots), add_batch)
-    products[:, :split, split:] = products[:, split:, :split].transpose(0, 2, 1)
-    return products
+        rows = np.column_stack([np.ones(len(batch)), to_matrix(batch["values"])])
+        total += rows.T @ rows
+
+    return sum_arrays(frame.select(values.alias("values")), (1 + width, 1 + width), add_batch)

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nightrate.functions.arrays import to_matrix
 from nightrate.operators import sizing
 from nightrate.operators.bands import count_in_bands, sample_in_bands
 from nightrate.operators.joins import lookup_join, salted_join
-from nightrate.operators.matrices import cross_products
+from nightrate.operators.matrices import cross_products, sum_by_key
 from nightrate.operators.packing import elements, pack, unpack
 from nightrate.operators.quantiles import quantiles
 from nightrate.operators.ranking import first_rows, running_total, top_k_per_group
@@ -149,15 +150,21 @@ def test_every_pair_of_items_is_as_likely_a_sample_and_no_python_draws_it(spark,
 @pytest.mark.parametrize("fetched_bytes", [0, 2**40])
 def test_cross_products_match_the_expanded_matrix(table, monkeypatch, fetched_bytes):
     monkeypatch.setattr("nightrate.operators.matrices.MAX_FETCHED_BYTES", fetched_bytes)
+    values = np.random.default_rng(2).normal(size=(300, 200))
+    found = cross_products(table("x array<double>", zip(values)), F.col("x"), 200)
+    expanded = np.column_stack([np.ones(300), values])
+    np.testing.assert_allclose(found, expanded.T @ expanded, atol=1e-10)
+
+
+@pytest.mark.parametrize("pending_bytes", [0, 2**40])
+def test_sums_by_key_are_whole_however_often_tasks_pass_them_on(spark, table, monkeypatch, pending_bytes):
+    monkeypatch.setattr("nightrate.operators.matrices.MAX_PENDING_BYTES", pending_bytes)
     random = np.random.default_rng(2)
-    dense, groups = random.normal(size=(300, 3)), random.integers(0, 2, 300)
-    slots = np.column_stack([random.integers(0, 2, 300), random.integers(2, 200, 300)])
-    rows = table("dense array<double>, slots array<int>, part int", zip(dense, slots.tolist(), groups, strict=True))
-    found = cross_products(rows, F.col("dense"), np.ones(3), F.col("slots"), 200, F.col("part"), 3)
-    expanded = np.column_stack([np.ones(300), dense - 1, np.eye(200)[slots].sum(axis=1)])
-    np.testing.assert_allclose(
-        found, [expanded[groups == part].T @ expanded[groups == part] for part in range(3)], atol=1e-10
-    )
+    keys, values = random.integers(0, 40, 300), random.normal(size=(300, 3))
+    rows = table("key bigint, x array<double>", zip(keys, values, strict=True))
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        found = sum_by_key(rows, (50, 3), lambda batch: (batch["key"].to_numpy(), to_matrix(batch["x"])))
+    np.testing.assert_allclose(found, np.eye(50)[keys].T @ values, atol=1e-12)
 
 
 def test_packed_columns_are_found_by_name(table):
