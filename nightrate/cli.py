@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.listings.mobility import BUDGET
 from nightrate.models.store import BOOSTED, SavedModel, load_model, load_models
+from nightrate.plans import backtest as backtest_job
 from nightrate.plans import clean as clean_job
 from nightrate.plans import collect_scores as collector
 from nightrate.plans import ingest as ingest_job
@@ -114,6 +115,12 @@ def compare(spark: SparkSession, data: str, models: list[str], out: str) -> None
     serving.compare_models(listings, cache, _saved(spark, models), TableFolder(spark, out))
 
 
+def backtest(spark: SparkSession, data: str, raw: str, out: str) -> None:
+    """Train a ridge model on the stored listings and test it on a new raw snapshot."""
+    listings, cache = inputs.listings(spark, data), inputs.score_cache(spark, data)
+    backtest_job.backtest(listings, clean_job.read_raw(spark, raw), cache, TableFolder(spark, out))
+
+
 def quote(spark: SparkSession, data: str, models: list[str], out: str) -> None:
     """Answer the logged quote requests."""
     requests, listings = inputs.table(spark, data, "quote_requests"), inputs.listings(spark, data)
@@ -178,6 +185,7 @@ COMMANDS = (
     train,
     score,
     compare,
+    backtest,
     quote,
     ingest_and_clean,
     raw_to_model,

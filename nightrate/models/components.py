@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.columns import COMPONENT_PREFIX, PACKED_COMPONENTS, PACKED_INDICATORS
 from nightrate.functions.arrays import map_vectors
+from nightrate.listings.amenities import indicator_tags
 from nightrate.listings.features import pack_amenities
 from nightrate.operators.matrices import cross_products
 from nightrate.operators.packing import elements, named_array, packed_names
@@ -18,16 +19,17 @@ KEPT_VARIANCE = 0.8
 # Sums of multiples of this are exact, so equal amenities get equal components in whatever batch they are.
 WEIGHT_RESOLUTION = 2.0**-43
 MAX_LOADINGS = 25_000_000
-LOADINGS_SCHEMA = "component int, column_name string, center double, spread double, loading double"
+LOADINGS_SCHEMA = "component int, column_name string, center double, spread double, tag string, loading double"
 
 
 @dataclass(frozen=True, eq=False)
 class AmenityComponents:
-    """The standardisation of the indicators, and `loadings` with one column per kept component."""
+    """The indicators' standardisation, their tags where known, and `loadings` with one column per kept component."""
 
     indicators: list[str]
     center: np.ndarray
     spread: np.ndarray
+    tags: list[str | None]
     loadings: np.ndarray
 
     @property
@@ -50,7 +52,7 @@ class AmenityComponents:
         rows = [
             (component, *indicator)
             for component, loadings in enumerate(self.loadings.T)
-            for indicator in zip(self.indicators, self.center, self.spread, loadings, strict=True)
+            for indicator in zip(self.indicators, self.center, self.spread, self.tags, loadings, strict=True)
         ]
         return local_table(spark, rows, LOADINGS_SCHEMA)
 
@@ -58,9 +60,9 @@ class AmenityComponents:
     def from_table(cls, table: DataFrame) -> "AmenityComponents":
         """The inverse of `to_table`."""
         rows = fetch_bounded(table, MAX_LOADINGS, "component loadings").to_pandas()
-        scaling = rows.groupby("column_name")[["center", "spread"]].first()
-        loadings = rows.pivot(index="column_name", columns="component", values="loading")
-        return cls(list(scaling.index), scaling["center"].to_numpy(), scaling["spread"].to_numpy(), loadings.to_numpy())
+        listed = rows.groupby("column_name")[["center", "spread", "tag"]].first()
+        loadings = rows.pivot(index="column_name", columns="component", values="loading").to_numpy()
+        return cls(list(listed.index), listed.center.to_numpy(), listed.spread.to_numpy(), list(listed.tag), loadings)
 
 
 class AmenitySpectrum:
@@ -71,7 +73,7 @@ class AmenitySpectrum:
     """
 
     def __init__(self, train: DataFrame):
-        self._spark = train.sparkSession
+        self._spark, self._tags = train.sparkSession, indicator_tags(train)
         train = pack_amenities(train)
         self._indicators = names = packed_names(train, PACKED_INDICATORS)
         products = cross_products(train, elements(train, PACKED_INDICATORS, names), len(names))
@@ -93,7 +95,8 @@ class AmenitySpectrum:
         """The components that explain `variance`, each signed so that its largest loading is positive."""
         axes = self._axes[:, : self.count_for(variance)]
         signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T]
-        return AmenityComponents(self._indicators, self._center, self._spread, axes * signs)
+        tags = list(map(self._tags.get, self._indicators))
+        return AmenityComponents(self._indicators, self._center, self._spread, tags, axes * signs)
 
     def to_table(self) -> DataFrame:
         """(component, variance_share, cumulative_share) for every component."""

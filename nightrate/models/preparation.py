@@ -61,6 +61,12 @@ class Preparation:
         """The inputs of tree models, which see amenities through components and not one by one."""
         return [*self.measures, *components(self.fills), *self.categoricals]
 
+    @property
+    def indicator_tags(self) -> dict[str, str | None]:
+        """The indicators that the model reads, directly or through components, with their tags where known."""
+        projected = zip(self.amenities.indicators, self.amenities.tags, strict=True) if self.amenities else ()
+        return dict.fromkeys(indicators(self.fills)) | dict(projected)
+
     def apply(self, frame: DataFrame) -> DataFrame:
         """`frame` with everything that the vectors read.
 

@@ -80,7 +80,7 @@ def amenity_pca_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amenity_pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaling and loadings of the components that keep 80% of the variance."""
-    loadings = _spectrum(spark, data_dir).leading().to_table(spark)
+    loadings = _spectrum(spark, data_dir).leading().to_table(spark).drop("tag")
     return loadings.withColumn("loading", zero_below(F.col("loading"), 1e-9))
 
 
