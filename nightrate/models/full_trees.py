@@ -32,12 +32,12 @@ def split_once(sums: np.ndarray, layout: Layout) -> Tree:
         listed[: len(used)] = used - start << ROW_BITS | used
     (is_split,), (winner,), (cut,) = _best_cuts(entries, np.append(sums[1] + 1j * sums[0], 0), np.array([0]))
 
-    threshold, per_bin = _threshold(entries, winner, cut), sums[:, own_cells[winner]]
-    nodes = [per_bin, *np.split(per_bin, [threshold + 1], axis=1)] if is_split else [per_bin]
-    weight, total, squares = np.array([node.sum(axis=1) for node in nodes]).T
+    per_bin = sums[:, own_cells[winner]]
+    sides = np.split(per_bin, [_threshold(entries, winner, cut) + 1], axis=1) if is_split else []
+    weight, total, squares = np.array([node.sum(axis=1) for node in (per_bin, *sides)]).T
     tree = _leaves(total / weight, weight, np.maximum(squares / weight - (total / weight) ** 2, 0))
     if is_split:
-        tree.feature[0], tree.threshold[0] = layout.columns[winner], threshold
+        tree.feature[0], tree.threshold[0] = layout.columns[winner], _threshold(entries, winner, cut)
     return tree
 
 
