@@ -100,14 +100,3 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values = np.sort(values)
     runs = run_offsets(values)
     return values[runs[:-1]], np.diff(runs)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of 64-bit integers: the finaliser of SplitMix64."""
-    values = values.astype(np.uint64)
-    values ^= values >> 30
-    values *= 0xBF58476D1CE4E5B9
-    values ^= values >> 27
-    values *= 0x94D049BB133111EB
-    values ^= values >> 31
-    return values

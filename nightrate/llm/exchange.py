@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from nightrate.llm.arrays import Ragged, mix, ranges, run_offsets
+from nightrate.functions.arrays import mix
+from nightrate.llm.arrays import Ragged, ranges, run_offsets
 
 PARCELS = "bucket int, parcel binary"
 # A bucket gets the records of about this much text, and a task packs the records of this much text at a time.

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nightrate.functions.arrays import to_blobs
-from nightrate.llm.arrays import Ragged, mix, ranges
+from nightrate.functions.arrays import mix, to_blobs
+from nightrate.llm.arrays import Ragged, ranges
 from nightrate.llm.corpus import map_texts
 
 LOOK_BACK = 4

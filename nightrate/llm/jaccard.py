@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightrate.functions.arrays import mix
 from nightrate.llm import exchange
-from nightrate.llm.arrays import Ragged, mix, offsets_of, ranges, run_offsets, whole
+from nightrate.llm.arrays import Ragged, offsets_of, ranges, run_offsets, whole
 from nightrate.llm.components import connected_components
 from nightrate.llm.corpus import identified_texts, stored
 from nightrate.llm.shingles import ENTRY, shared_shingles

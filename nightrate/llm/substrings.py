@@ -16,8 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from nightrate.functions.arrays import mix
 from nightrate.llm import exchange
-from nightrate.llm.arrays import Ragged, mix, run_offsets, structs
+from nightrate.llm.arrays import Ragged, run_offsets, structs
 from nightrate.llm.corpus import identified_texts, map_chunks, parts_for, stored
 from nightrate.llm.words import split_words, window_hashes, window_starts
 

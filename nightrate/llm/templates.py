@@ -7,7 +7,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nightrate.llm.arrays import Ragged, mix, offsets_of
+from nightrate.functions.arrays import mix
+from nightrate.llm.arrays import Ragged, offsets_of
 from nightrate.llm.words import span_hashes, split_terms, window_hashes, window_starts
 
 LITERAL, NUMBER, UNIT, NAME = range(4)

@@ -28,7 +28,7 @@ VISIBLE = bytes(0x20 < byte < 0x7F or byte > 0xC2 and not 0xE1 <= byte <= 0xE3 f
 LETTER = bytes(byte < 128 and chr(byte).isalpha() for byte in range(256))
 PUNCTUATION = bytes(byte in b'!"#$%&()*,.:;?' for byte in range(256))
 # A tokenizer is given fragments only if that leaves its ids for this text unchanged.
-TRIAL_TEXT = "The U.S. it's 12,500.75 (or so)!  Why?\n\nNo: état,\n  x=f(y); \"a&b\" 50% #1 ...\r\nÉté  \n日本 語.\n"
+TRIAL_TEXT = "The U.S. it's 1,250.75 (or so)!  Why?\n\nNo: état,\n  x=f(y); \"a&b\" 50% #1 ...\r\nÉté  \n日本 語.\n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

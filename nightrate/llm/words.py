@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nightrate.llm.arrays import Ragged, mix, offsets_of, ranges
+from nightrate.functions.arrays import mix
+from nightrate.llm.arrays import Ragged, offsets_of, ranges
 
 # For each byte value, whether it belongs to a word.
 NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))

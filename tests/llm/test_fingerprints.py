@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 
-from nightrate.llm.arrays import mix
+from nightrate.functions.arrays import mix
 from nightrate.llm.fingerprints import MAX_DIFFERENCE, difference, fingerprint, likeness
 from tests.llm.texts import ODD_ROWS, prose
 

@@ -22,7 +22,8 @@ from nightrate.llm.tokens import Encoder, tokenizer_path
 from tests.llm.texts import ODD_ROWS, by_id, prose
 from tests.support import rows_of
 
-FRAGMENTS = [*" \n\t\r.,!'\"#|<1éİΣ\u00a0\u0085\u2003\u3000\u0301日😀\x00\x1c", "  ", "word", "s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!'\"#|<1éİΣ\u00a0\u0085\u2003\u3000\u0301日😀\x00\x1c"]
+FRAGMENTS += ["  ", "word", "s", "<|endoftext|>"]
 
 
 @cache
