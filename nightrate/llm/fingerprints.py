@@ -5,7 +5,7 @@ triplets are counted in 128 buckets. A digest is 36 bytes, written as lower-case
 
     checksum | length, on a logarithmic scale | first quartile / third | median / third | two bits per bucket
 
-The two bits name the quartile that the bucket's count lies in. Both functions are column expressions, so they work
+The two bits name the quartile that the bucket's count lies in. All functions are column expressions, so they work
 row by row on any table, with no shuffle.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nightrate.functions.arrays import mix, to_blobs
+from nightrate.functions.parsing import clip
 from nightrate.llm.arrays import Ragged, ranges
 from nightrate.llm.corpus import map_texts
 
@@ -27,10 +28,10 @@ N_BUCKETS = 1 << BUCKET_BITS
 HEADER_BYTES = 4
 DIGEST_BYTES = HEADER_BYTES + N_BUCKETS // 4
 PAIR_SHIFTS = np.uint8([6, 4, 2, 0])
+LOW_BITS = 0x5555_5555
 LENGTH_STEP = 1.5
 RATIO_STEPS = 16
-# What a gap of 0 to 3 quartiles in one bucket costs, and what each step after the first costs in a header field.
-QUARTILE_GAP_COSTS = np.array([0, 1, 2, 6])
+# What each step after the first costs by which a field of the header differs.
 HEADER_STEP_COST = 12
 # Texts whose digests differ this much have nothing in common that a digest can show.
 MAX_DIFFERENCE = 300
@@ -44,7 +45,15 @@ def fingerprint(text: Column | str) -> Column:
 
 def difference(one: Column | str, other: Column | str) -> Column:
     """How far two digests are apart, from 0 if they are equal up to MAX_DIFFERENCE; null if either is null."""
-    return F.arrow_udf(_differences, "int")(F.unhex(one), F.unhex(other))
+
+    def numbers(first_byte: int, n_bytes: int) -> list[Column]:
+        digits = (F.substring(digest, 2 * first_byte + 1, 2 * n_bytes) for digest in (one, other))
+        return [F.conv(field, 16, 10).cast("long") for field in digits]
+
+    checksum, *header = (F.abs(a - b) for a, b in (numbers(place, 1) for place in range(HEADER_BYTES)))
+    header_costs = (F.when(gap > 1, (gap - 1) * HEADER_STEP_COST).otherwise(gap) for gap in header)
+    body_costs = (_quartile_gap_costs(*numbers(place, 4)) for place in range(HEADER_BYTES, DIGEST_BYTES, 4))
+    return clip((checksum > 0).cast("long") + sum(header_costs) + sum(body_costs), high=MAX_DIFFERENCE)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -52,6 +61,14 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return 1 - difference(one, other) / MAX_DIFFERENCE
 
 
+def _quartile_gap_costs(one: Column, other: Column) -> Column:
+    """The cost of 16 buckets at once: 1, 2 or 6 for each whose quartiles are one, two or three apart."""
+    differing, is_outer = one.bitwiseXOR(other), F.bitwise_not(one.bitwiseXOR(F.shiftright(one, 1)))
+    low, high = differing.bitwiseAND(LOW_BITS), F.shiftright(differing, 1).bitwiseAND(LOW_BITS)
+    two_apart, three_apart = high.bitwiseAND(F.bitwise_not(low)), high.bitwiseAND(low).bitwiseAND(is_outer)
+    return F.bit_count(low) + 2 * F.bit_count(two_apart) + 5 * F.bit_count(three_apart)
+
+
 def _bucket_counts(texts: Ragged) -> np.ndarray:
     """Each text is preceded by zero bytes, so that even a text of one byte has triplets."""
     lengths = texts.lengths()
@@ -82,16 +99,3 @@ def _digests(texts: pa.Array) -> pa.Array:
     ratios = RATIO_STEPS * quartiles[:, :2] // np.maximum(quartiles[:, 2:], 1)
     body = (levels.reshape(len(texts), -1, 4) << PAIR_SHIFTS).sum(axis=2)
     return to_blobs(np.column_stack([checksums, lengths, ratios, body]).astype(np.uint8))
-
-
-def _differences(ones: pa.Array, others: pa.Array) -> pa.Array:
-    def fields(digests: pa.Array) -> np.ndarray:
-        digests = Ragged.from_bytes(digests.fill_null(bytes(DIGEST_BYTES))).values.reshape(len(digests), DIGEST_BYTES)
-        levels = digests[:, HEADER_BYTES:, None] >> PAIR_SHIFTS & 3
-        return np.hstack([digests[:, :HEADER_BYTES], levels.reshape(-1, N_BUCKETS)]).astype(np.int16)
-
-    checksum, header, body = np.split(np.abs(fields(ones) - fields(others)), [1, HEADER_BYTES], axis=1)
-    header_costs = np.where(header > 1, (header - 1) * HEADER_STEP_COST, header)
-    total = checksum.any(axis=1) + header_costs.sum(axis=1) + QUARTILE_GAP_COSTS[body].sum(axis=1)
-    is_unknown = ones.is_null().to_numpy(zero_copy_only=False) | others.is_null().to_numpy(zero_copy_only=False)
-    return pa.array(np.minimum(total, MAX_DIFFERENCE).astype(np.int32), mask=is_unknown)

@@ -2,7 +2,7 @@
 
 import math
 import zlib
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
@@ -48,3 +48,10 @@ def test_differences_are_symmetric_bounded_and_null_for_null(table):
     digests = table("one string, other string", [(zeros, other) for other in others])
     found = digests.select(difference("one", "other"), difference("other", "one")).collect()
     assert found == [(expected, expected) for expected in others.values()]
+
+
+def test_every_gap_between_two_quartiles_has_its_cost(table):
+    levels = list(product(range(4), repeat=2))
+    digests = table("one string, other string", [[f"{level << 62 | level:072x}" for level in pair] for pair in levels])
+    found = [cost for (cost,) in digests.select(difference("one", "other")).collect()]
+    assert found == [2 * (0, 1, 2, 6)[abs(one - other)] for one, other in levels]
