@@ -129,5 +129,11 @@ def city_price_tukey(listings: DataFrame) -> DataFrame:
     return _entire_homes_by_city(listings).tukey(only_if_significant=True)
 
 
+def city_price_tests(listings: DataFrame) -> list[DataFrame]:
+    """`city_price_anova` and `city_price_tukey` from one pass."""
+    cities = _entire_homes_by_city(listings)
+    return [cities.anova(), cities.tukey(only_if_significant=True)]
+
+
 def _entire_homes_by_city(listings: DataFrame) -> GroupComparison:
     return GroupComparison(listings.where(F.col("room_type") == ENTIRE_HOME), LABEL, "city")

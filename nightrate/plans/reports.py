@@ -1,6 +1,7 @@
 """The stored tables behind the market analysis and the market explorer."""
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,12 @@ from nightrate.session import map_concurrently
 from nightrate.sources.storage import scratch_scope
 from nightrate.sources.tables import TableFolder, local_table
 
-# A section is stored as a table under the name of its function.
-Section = Callable[[DataFrame], DataFrame]
+# A section is stored as a table under the name of its function, unless it is listed here as giving several.
+Section = Callable[[DataFrame], DataFrame | list[DataFrame]]
+SEVERAL_TABLES = {
+    prices.city_price_tests: ["city_price_anova", "city_price_tukey"],
+    walkability.walkability_tier_tests: ["walkability_tier_anova", "walkability_tier_tukey"],
+}
 
 LISTING_SECTIONS = (
     profiles.amenity_price_correlations,
@@ -30,8 +35,7 @@ LISTING_SECTIONS = (
     prices.superhost_premium,
     prices.superhost_welch_test,
     prices.superhost_review_trends,
-    prices.city_price_anova,
-    prices.city_price_tukey,
+    prices.city_price_tests,
     places.geo_price_density,
     places.map_sample_per_city,
     places.neighbourhood_price_extremes,
@@ -51,8 +55,7 @@ SCORE_SECTIONS = (
     walkability.score_trend_lines,
     walkability.score_boxes,
     walkability.city_score_correlations,
-    walkability.walkability_tier_anova,
-    walkability.walkability_tier_tukey,
+    walkability.walkability_tier_tests,
     walkability.bedroom_walkability_pivot,
 )
 EXPLORER_SECTIONS = (
@@ -74,7 +77,7 @@ def market_analysis(listings: DataFrame, cache: DataFrame | None, out: TableFold
     sections = LISTING_SECTIONS + MIXED_SECTIONS
     if cache is None:
         log.warning("No score cache is stored, so the sections about mobility scores are skipped.")
-        for name in filter(out.has, (section.__name__ for section in SCORE_SECTIONS)):
+        for name in filter(out.has, chain.from_iterable(map(_table_names, SCORE_SECTIONS))):
             out.write(name, local_table(out.spark, [], out.read(name).schema))
     else:
         sections += SCORE_SECTIONS
@@ -101,8 +104,13 @@ def _store_sections(
     else:
         linked = materialize(mobility.link_scores(narrow, cache))
 
-    def store(section: Section) -> tuple[str, DataFrame]:
-        source = linked if section in MIXED_SECTIONS + SCORE_SECTIONS else listings
-        return section.__name__, out.write(section.__name__, section(source))
+    def store(section: Section) -> list[tuple[str, DataFrame]]:
+        result = section(linked if section in MIXED_SECTIONS + SCORE_SECTIONS else listings)
+        tables = zip(_table_names(section), result if section in SEVERAL_TABLES else [result], strict=True)
+        return [(name, out.write(name, table)) for name, table in tables]
 
-    return dict(map_concurrently(out.spark, store, sections))
+    return dict(chain.from_iterable(map_concurrently(out.spark, store, sections)))
+
+
+def _table_names(section: Section) -> list[str]:
+    return SEVERAL_TABLES.get(section, [section.__name__])
