@@ -1,7 +1,8 @@
-"""Every query that has SQL beside it must return what DuckDB computes from that SQL."""
+"""Every query that has SQL beside it must return what DuckDB computes, under the plans for any size of table."""
 
 import importlib
 import pkgutil
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ import pytest
 from nightrate import queries
 from nightrate.columns import SNAPSHOT_TYPES
 from nightrate.listings.requests import FORM
+from nightrate.operators.sizing import SMALL_TABLE_SETTING
+from nightrate.queries import cleaning, features, ingest, market, serving, statistics
+from nightrate.session import map_concurrently, session_setting
 from tests.support import assert_same_rows, data_dir, sql_result
 
 NULLABLE = {
@@ -19,6 +23,7 @@ NULLABLE = {
     "score_cache": ["walkscore", "transit_score", "bike_score", "status"],
     "score_responses": ["http_status", "body"],
     "quote_requests": [*FORM, "neighbourhood"],
+    "snapshot_files": [],
     "saved_models": [],
     "saved_numerics": [],
     "saved_categories": [],
@@ -44,6 +49,38 @@ def stated_queries() -> dict:
 
 
 STATED = stated_queries()
+# The other batch queries that train nothing and whose results are exact.
+UNSTATED = {
+    query.__name__: query
+    for query in (
+        ingest.ingest_snapshots,
+        ingest.snapshot_schema_audit,
+        cleaning.snapshots_to_clean_table,
+        market.market_analysis_report,
+        market.refresh_explorer_tables,
+        market.listing_sample,
+        market.map_sample_per_city,
+        market.walkscore_price_scatter,
+        statistics.price_correlation_tests,
+        statistics.superhost_welch_test,
+        statistics.walkability_tier_anova,
+        statistics.walkability_tier_tukey,
+        statistics.city_price_anova,
+        statistics.city_price_tukey,
+        features.build_feature_table,
+        features.amenity_pca_spectrum,
+        features.amenity_pca_loadings,
+        serving.forest_permutation_importance,
+        serving.boosted_attributions,
+        serving.attribution_summary,
+        serving.comparable_listings,
+    )
+}
+
+
+@cache
+def expected(folder, name):
+    return sql_result(folder, STATED[name][1])
 
 
 @pytest.fixture(scope="module")
@@ -72,13 +109,40 @@ def test_the_statements_are_found():
     assert len(STATED) >= 70
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_tables):
+    """By plan and name, what each query returns or raises. The queries run side by side, which saves minutes."""
+    functions = {name: query for name, (query, _) in STATED.items()} | UNSTATED
+
+    def attempt(name):
+        try:
+            return functions[name](spark, odd_tables).toArrow()
+        except Exception as error:
+            return error
+
+    found = {"direct": dict(zip(functions, map_concurrently(spark, attempt, functions), strict=True))}
+    with session_setting(spark, SMALL_TABLE_SETTING, "0"):
+        found["distributed"] = dict(zip(functions, map_concurrently(spark, attempt, functions), strict=True))
+    return found
+
+
+def result_of(results, plan, name):
+    if isinstance(results[plan][name], Exception):
+        raise results[plan][name]
+    return results[plan][name]
+
+
+@pytest.mark.parametrize("plan", ["direct", "distributed"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, odd_tables, name):
-    query, sql = STATED[name]
-    assert_same_rows(query(spark, odd_tables), sql_result(odd_tables, sql))
+def test_query_matches_its_sql(results, odd_tables, name, plan):
+    assert_same_rows(result_of(results, plan, name), expected(odd_tables, name))
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_a_query_without_sql_gives_the_same_under_both_plans(results, name):
+    assert_same_rows(result_of(results, "distributed", name), result_of(results, "direct", name))
 
 
 @pytest.mark.parametrize("name", ["price_fences", "link_mobility_scores", "backfill_score_cache", "category_counts"])
-def test_distributed_plan_matches_its_sql(spark, distributed_plans, small, name):
-    query, sql = STATED[name]
-    assert_same_rows(query(spark, small.root), sql_result(small.root, sql))
+def test_distributed_plan_matches_its_sql_on_larger_tables(spark, distributed_plans, small, name):
+    assert_same_rows(STATED[name][0](spark, small.root), expected(small.root, name))
