@@ -82,8 +82,7 @@ def sum_by_key(frame: DataFrame, shape: tuple[int, int], terms: Callable[[pa.Rec
     ordered = partial.repartition("key").sortWithinPartitions("key")
     result = np.zeros(shape)
     for batch in ordered.mapInArrow(lambda batches: add_up(map(unpacked, batches)), schema).toArrow().to_batches():
-        keys, rows = unpacked(batch)
-        result[keys] += rows
+        np.add.at(result, *unpacked(batch))
     return result
 
 

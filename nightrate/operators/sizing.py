@@ -44,10 +44,10 @@ def measured(frame: DataFrame) -> DataFrame:
 
 def settle(summary: DataFrame) -> DataFrame:
     """Compute an aggregate once for repeated use: as literal rows if it has few, else on shared storage."""
-    summary = measured(summary)
-    head = summary.limit(LOCAL_ROWS + 1).toArrow()
+    computed = measured(summary)
+    head = computed.limit(LOCAL_ROWS + 1).toArrow()
     if len(head) > LOCAL_ROWS:
-        return summary
+        return materialize(summary) if computed is summary else computed
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 

@@ -28,7 +28,8 @@ def test_the_backtest_matches_a_ridge_model_in_pandas(tiny, out):
     found = backtest(tiny.read("listings"), raw, cache, out).orderBy("ingest_seq").toPandas()
 
     train = unpack_amenities(with_model_features(tiny.read("listings"), cache)).where("not is_test").toPandas()
-    new = with_model_features(cleaning.clean(raw).firsts, cache).orderBy("ingest_seq").toPandas()
+    cleaned = cleaning.clean(raw).firsts.withColumn("amenity_count", F.size("amenities"))
+    new = with_model_features(cleaned, cache).orderBy("ingest_seq").toPandas()
     names = indicators(train.columns)
     flags = np.array([np.isin(names, [column_name(tag) for tag in tags]) for tags in new.amenities])
     both, is_train = pd.concat([train, new], ignore_index=True), np.arange(len(train) + len(new)) < len(train)
@@ -61,7 +62,7 @@ def test_a_snapshot_is_encoded_by_the_tags_that_the_model_was_trained_on(spark,
     def raw(lists):
         rows = table("ingest_seq bigint, amenities string", enumerate(map(json.dumps, lists)))
         constants = {"city": "la", "price": "$90", "accommodates": 2, "room_type": "", "latitude": 0, "longitude": 0}
-        return rows.withColumns({name: F.lit(value) for name, value in constants.items()})
+        return rows.withColumns({"id": rows.ingest_seq} | {name: F.lit(value) for name, value in constants.items()})
 
     trained_on = out.write("listings", cleaning.clean(raw([["wi fi"], ["wi-fi", "pool"], []])).with_indicators())
     components = AmenityComponents.from_table(AmenitySpectrum(trained_on).leading().to_table(spark))

@@ -92,7 +92,7 @@ def test_the_stored_table_has_indicators_and_reports_but_no_raw_text(tiny, out):
     assert sum(figures["city", city] for city in CITIES) == figures["table", "rows"] == len(listings)
     assert figures["price_usd", "max"] == max(row.price_usd for row in listings)
     assert figures["nulls", "latitude"] == sum(row.latitude is None for row in listings)
-    assert figures["table", "columns"] == len(stored.drop("ingest_seq", "common_amenities").columns)
+    assert figures["table", "columns"] == len(stored.drop("ingest_seq", "scraped_at", "common_amenities").columns)
     assert amenities.indicator_tags(out.read("listings")) == {name: tag for tag, name in names.items()}
 
 
