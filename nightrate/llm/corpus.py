@@ -21,6 +21,7 @@ Value = TypeVar("Value")
 # Tasks work on this much text at a time, which bounds their memory. A longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 256
+SPARE_ROWS = 100
 # With less input than this for each core, the files give too few splits to keep the cluster busy.
 SPLIT_BYTES = 4 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -76,8 +77,12 @@ def parts_for(texts: DataFrame, part_bytes: int) -> int:
 
 
 def sample_by_id(frame: DataFrame, limit: int) -> DataFrame:
-    """A repeatable sample of at most `limit` rows. Keep `frame` narrow, and broadcast the sample to the texts."""
-    return frame.orderBy(F.xxhash64("doc_id"), *frame.columns).limit(limit)
+    """A repeatable sample of at most `limit` rows. Keep `frame` narrow, and broadcast the sample to the texts.
+
+    It holds the rows whose ids hash lowest. Only about twice as many are passed on to the task that picks them.
+    """
+    draw, share = F.xxhash64("doc_id"), (2 * limit + SPARE_ROWS) / max(frame.count(), 1)
+    return frame.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *frame.columns).limit(limit)
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
