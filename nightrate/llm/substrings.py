@@ -107,7 +107,8 @@ def _repeated(
         hits = records[np.concatenate([found, np.flatnonzero(is_settled)])]
         return exchange.pack(PLACE, hits["doc_id"], n_buckets, doc_id=hits["doc_id"], place=hits["place"])
 
-    sent = map_chunks(texts, send, exchange.PARCELS, exchange.SEGMENT_BYTES)
+    # A task that is run again after a loss has to settle the same occurrences, so its chunks must be the same.
+    sent = map_chunks(texts.sortWithinPartitions("doc_id"), send, exchange.PARCELS, exchange.SEGMENT_BYTES)
     hits = exchange.per_bucket(sent, layout, probe, exchange.PARCELS)
     return stored(exchange.per_bucket(hits, PLACE, _runs, RUNS))
 
