@@ -190,14 +190,16 @@ def _labelled_batch(rows: list[tuple[str, list[Span]]]) -> pa.RecordBatch:
 
 def _training_windows(text: str, labels: list[dict]) -> Iterator[tuple[str, list[Span]]]:
     """A window around each span, one at a place that the text's hash picks, and one around a digit from there on."""
-    spans = [Span(label["kind"], label["start"], label["end"]) for label in labels]
+    spans = sorted((Span(label["kind"], label["start"], label["end"]) for label in labels), key=lambda span: span.start)
+    starts, longest = [span.start for span in spans], max((span.end - span.start for span in spans), default=0)
     draw = zlib.crc32(text.encode())
     anywhere = draw % (len(text) + 1)
     digit = re.compile("[0-9]").search(text, anywhere)
     for start, end in [span[1:] for span in spans] + [(anywhere, anywhere)] + ([digit.span()] if digit else []):
         first = max(start - (draw + start) % max(TRAINING_WINDOW - (end - start), 1), 0)
         last = first + TRAINING_WINDOW
-        inside = [span for span in spans if span.start < last and span.end > first]
+        nearby = spans[bisect_right(starts, first - longest) : bisect_right(starts, last - 1)]
+        inside = [span for span in nearby if span.end > first]
         yield text[first:last], [Span(span.kind, span.start - first, span.end - first) for span in inside]
 
 
