@@ -208,7 +208,7 @@ def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray)
     for _ in range(50):
         fitted = _logistic(design @ parameters)
         curvature = design.T @ (design * (weights * fitted * (1 - fitted))[:, None]) + 1e-3 * np.eye(2)
-        parameters += np.linalg.solve(curvature, design.T @ (weights * (targets - fitted)))
+        parameters += np.linalg.pinv(curvature, hermitian=True) @ design.T @ (weights * (targets - fitted))
     if parameters[0] < 0:
         return _fit_logistic(np.zeros_like(inputs), targets, weights)
     return float(parameters[0]), float(parameters[1])
