@@ -11,9 +11,17 @@ from nightrate.models.linear import PENALTY_GRIDS
 from nightrate.plans import collect_scores, rebuild, reports, training
 from nightrate.plans.ingest import land
 from nightrate.queries import cleaning, cleaning_sql, market, market_sql
+from nightrate.queries.training import full_rebuild_run, raw_to_price_model
+from nightrate.sources.tables import TableFolder
 from tests.support import assert_same_rows, rows_of, sql_result
 
 
+@pytest.fixture
+def queries_write_to_out(out, monkeypatch):
+    """Makes the ready-made queries use the test's output folder, so that a second call resumes the first."""
+    monkeypatch.setattr(TableFolder, "fresh", lambda *_: out)
+
+
 def stop(*_):
     raise InterruptedError
 
@@ -49,36 +57,37 @@ def test_snapshots_are_cleaned_in_their_input_order(spark, small, out):
     assert_same_rows(found, sql_result(out.root, sql))
 
 
-def test_a_stopped_run_resumes_and_spends_its_score_budget_once(tiny, out, monkeypatch):
+def test_a_stopped_run_resumes_and_spends_its_score_budget_once(spark, tiny, out, monkeypatch, queries_write_to_out):
     refresh = partial(collect_scores.refresh, budget=5)
     monkeypatch.setattr(collect_scores, "refresh", lambda *given, **named: stop(refresh(*given, **named)))
     with pytest.raises(InterruptedError):
-        rebuild.raw_to_ridge_model(tiny, out)
+        raw_to_price_model(spark, tiny.root)
 
     monkeypatch.setattr(collect_scores, "refresh", refresh)
     monkeypatch.setattr(rebuild, "clean", stop)
-    predicted = rebuild.raw_to_ridge_model(tiny, out).toPandas()
+    predicted = raw_to_price_model(spark, tiny.root).toPandas()
     assert out.read("score_cache").count() == tiny.read("score_cache").count() + 5
     assert len(predicted) == out.read("features").where("is_test").count()
     assert predicted.alpha[0] in PENALTY_GRIDS["ridge"].alphas
     assert (predicted.log_price - predicted.predicted).std() < 0.9 * predicted.log_price.std()
 
 
-def test_everything_is_rebuilt_from_the_snapshot_files_once(small, out):
+def test_everything_is_rebuilt_from_the_snapshot_files_once(spark, small, out, monkeypatch, queries_write_to_out):
     trainers = {
         "linear": partial(training.train_linear, grids={"ridge": PENALTY_GRIDS["ridge"]}),
         "forest": partial(training.train_forest, grid=[ForestSettings(8)]),
         "boosted": partial(training.train_boosted, n_trials=2),
     }
-    landing = land(small.read("snapshot_files"), out)
-    scorecard = rows_of(rebuild.rebuild_everything(landing, small, out, trainers), "model", "rmse", "r2")
+    for family, trainer in trainers.items():
+        monkeypatch.setitem(rebuild.TRAINERS, family, trainer)
+    scorecard = rows_of(full_rebuild_run(spark, small.root), "model", "rmse", "r2")
     assert [model for model, _, r2 in scorecard if r2 > 0.2] == ["boosted", "forest", "ridge"]
     assert scorecard[1][1] == pytest.approx(out.subfolder("forest").read("metrics").first().test_rmse)
 
     quotes = out.read("quotes").dropna()
     assert {"price_ridge", "price_forest", "price_boosted"} <= set(quotes.columns)
     assert quotes.count() + out.read("rejected_requests").count() == small.read("quote_requests").distinct().count()
-    again = rebuild.rebuild_everything(landing, small, out, dict.fromkeys(trainers, stop))
+    again = rebuild.rebuild_everything(out.subfolder("landing").root, small, out, dict.fromkeys(trainers, stop))
     assert rows_of(again, "model", "rmse", "r2") == scorecard
 
 
