@@ -5,7 +5,7 @@ one Spark job: every shard of the examples continues from the same state, and th
 (McDonald, Hall and Mann, 2010). A temperature, fitted on examples set aside, turns the scores into probabilities.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.functions.arrays import to_lists, to_matrix
-from nightrate.llm.arrays import offsets_of, structs, tally
+from nightrate.llm.arrays import offsets_of, structs, tally, whole
 from nightrate.llm.corpus import (
     Shared,
+    chunk_rows,
     map_chunks,
     map_texts,
     one_row_per_id,
@@ -25,7 +26,7 @@ from nightrate.llm.corpus import (
     spread_texts,
     stored,
 )
-from nightrate.llm.sparse import VECTOR, SparseRows, document_frequencies, inverse_frequencies
+from nightrate.llm.sparse import SparseRows, document_frequencies, inverse_frequencies
 from nightrate.operators.sizing import deal_groups
 
 UNDETERMINED = "und"
@@ -105,7 +106,7 @@ class LanguageModel:
     languages: list[str]
     features: GramFeatures
     weights: np.ndarray
-    temperature: float
+    temperature: float = 1.0
 
     @classmethod
     def fit(
@@ -119,14 +120,18 @@ class LanguageModel:
         labelled = spread_texts(one_row_per_id(documents.select("doc_id", "text", "lang").dropna()))
         labelled = labelled.withColumn("text", readable("text"))
         features = GramFeatures.fit(labelled, max_features)
-        examples = _examples(labelled, features, max_examples)
+        examples = _examples(labelled, max_examples)
         languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
         state = np.zeros((2, len(features.idf), len(languages)))
+        model = cls(languages, features, optimizer.weights(state))
         for _ in range(optimizer.epochs):
-            state = _epoch(examples.where(F.col("shard") < TRAINING_SHARDS), languages, optimizer, state)
-        weights = optimizer.weights(state)
-        temperature = _fit_temperature(examples.where(F.col("shard") == TRAINING_SHARDS), languages, weights)
-        return cls(languages, features, weights, temperature)
+            state = _epoch(examples.where(F.col("shard") < TRAINING_SHARDS), model, optimizer, state)
+        model = replace(model, weights=optimizer.weights(state))
+        return replace(model, temperature=_fit_temperature(examples.where(F.col("shard") == TRAINING_SHARDS), model))
+
+    def logits(self, texts: pa.Array) -> np.ndarray:
+        """The score of each language for some texts."""
+        return self.features.vectors(texts).dot(self.weights) / self.temperature
 
     def prediction(self, text: Column | str) -> Column:
         """A struct of the likeliest language `lang_pred` of a whole text, and its probability `score`.
@@ -143,8 +148,7 @@ class LanguageModel:
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        logits = self.features.vectors(texts).dot(self.weights) / self.temperature
-        probabilities = np.pad(np.exp(_log_softmax(logits)) * has_letter[:, None], [(0, 0), (1, 0)])
+        probabilities = np.pad(np.exp(_log_softmax(self.logits(texts))) * has_letter[:, None], [(0, 0), (1, 0)])
         names = pa.array([UNDETERMINED, *self.languages]).take(probabilities.argmax(axis=1))
         return structs(lang_pred=names, score=probabilities.max(axis=1))
 
@@ -166,29 +170,26 @@ def _gram_counts(texts: pa.Array) -> SparseRows:
     return SparseRows((cells[: offsets[-1]] % (1 << HASH_BITS)).astype(np.intp), counts[: offsets[-1]], offsets)
 
 
-def _examples(labelled: DataFrame, features: GramFeatures, max_examples: int) -> DataFrame:
-    """(lang, turn, shard) and the VECTOR of each sampled document. Its text decides its shard and its turn there."""
-    shared = Shared(features)
-
-    def vectorize(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        vectors = shared.get().vectors(chunk["text"])
-        return pa.record_batch({"lang": chunk["lang"], "turn": chunk["turn"], **vectors.to_columns()})
-
+def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
+    """(text, lang, turn, shard) of the sampled documents. Texts are far smaller than their vectors."""
     sample = labelled.join(F.broadcast(sample_by_id(labelled.select("doc_id"), max_examples)), "doc_id")
-    vectors = map_chunks(sample.withColumn("turn", F.xxhash64("text")), vectorize, f"lang string, turn long, {VECTOR}")
-    return stored(vectors.withColumn("shard", F.pmod("turn", F.lit(TRAINING_SHARDS + 1)).cast("int")))
+    turn = F.xxhash64("text").alias("turn")
+    shard = F.pmod(turn, F.lit(TRAINING_SHARDS + 1)).cast("int").alias("shard")
+    return stored(sample.select("text", "lang", turn, shard))
 
 
 def _labels(examples: pa.Table | pa.RecordBatch, languages: list[str]) -> np.ndarray:
     return pc.index_in(examples["lang"], pa.array(languages)).to_numpy()
 
 
-def _epoch(examples: DataFrame, languages: list[str], optimizer: Ftrl, state: np.ndarray) -> np.ndarray:
-    shared = Shared(state)
+def _epoch(examples: DataFrame, model: LanguageModel, optimizer: Ftrl, state: np.ndarray) -> np.ndarray:
+    shared = Shared((model, state))
 
     def learn(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("turn", "ascending"), ("lang", "ascending")])
-        learned = optimizer.learn(shared.get(), SparseRows.from_table(shard), _labels(shard, languages))
+        shard, (untrained, learned) = shard.sort_by([("turn", "ascending"), ("lang", "ascending")]), shared.get()
+        texts, labels = whole(shard["text"]), _labels(shard, untrained.languages)
+        for rows in chunk_rows(texts):
+            learned = optimizer.learn(learned, untrained.features.vectors(texts[rows]), labels[rows])
         return pa.table({"shard": shard["shard"][:1], "state": [learned.tobytes()]})
 
     shards = deal_groups(examples, "shard", TRAINING_SHARDS).applyInArrow(learn, "shard int, state binary")
@@ -196,19 +197,19 @@ def _epoch(examples: DataFrame, languages: list[str], optimizer: Ftrl, state: np
     return np.mean(states or [state], axis=0)
 
 
-def _fit_temperature(examples: DataFrame, languages: list[str], weights: np.ndarray) -> float:
+def _fit_temperature(examples: DataFrame, model: LanguageModel) -> float:
     """The temperature with the lowest log loss. Targets are smoothed, as flawless examples would drive it to zero."""
-    shared = Shared(weights)
+    shared, n_languages = Shared(model), len(model.languages)
 
-    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        logits = SparseRows.from_table(batch).dot(shared.get())
-        return pa.record_batch({"label": _labels(batch, languages), "logits": to_lists(logits)})
+    def score(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        logits = shared.get().logits(chunk["text"])
+        return pa.record_batch({"label": _labels(chunk, shared.get().languages), "logits": to_lists(logits)})
 
-    scored = examples.mapInArrow(lambda batches: map(score, batches), "label int, logits array<double>").toArrow()
+    scored = map_chunks(examples, score, "label int, logits array<double>").toArrow()
     if not len(scored):
         return 1.0
     logits, doubt = to_matrix(scored["logits"]), 1 / (len(scored) + 2)
-    targets = np.eye(len(languages))[scored["label"].to_numpy()] * (1 - doubt) + doubt / len(languages)
+    targets = np.eye(n_languages)[scored["label"].to_numpy()] * (1 - doubt) + doubt / n_languages
     return float(max(TEMPERATURES, key=lambda temperature: (targets * _log_softmax(logits / temperature)).sum()))
 
 

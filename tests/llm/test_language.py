@@ -42,7 +42,7 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(corpus):
     asked = [(1, f"{prose(1, 100)} {prose(2, 20_000).translate(CYRILLIC)}"), (2, "12 + 3 = ?"), *ODD_ROWS]
     found = model.identify(corpus(asked)).collect()
     assert len(found) == len(asked)
-    assert {row.doc_id for row in found if row[1:] == ("und", 0)} == {2, -5, 9001, 9002}
+    assert {row.doc_id for row in found if row[1:] == ("und", 0)} == {2, -5, 9001, 9002, 9007}
     assert {row.doc_id: row.lang_pred for row in found}.items() >= {1: "cyr", 2**62: "lat", None: "lat"}.items()
 
 
