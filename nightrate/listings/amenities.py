@@ -6,7 +6,7 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType
 
 from nightrate.columns import NUMERIC_FEATURES, indicators
 from nightrate.functions.expressions import quoted, text_literal
@@ -59,26 +59,26 @@ def indicator_names(common: DataFrame) -> dict[str, str]:
 
 
 def with_common_amenities(raw: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Replace `amenities` by `amenity_count`, which counts every item, and the sorted `common_amenities`."""
+    """Replace `amenities` by `amenity_count`, which counts every item, and the sorted `common_amenities`.
+
+    The metadata of that list records the tag behind each indicator column, so a stored table says what it encodes.
+    """
     is_common = f"tag in ({', '.join(map(text_literal, names))})" if names else "false"
-    encoded = {
-        "amenity_count": F.size("amenities"),
-        "common_amenities": F.sort_array(F.array_distinct(F.expr(f"filter(amenities, tag -> {is_common})"))),
-    }
-    return with_tags(raw).withColumns(encoded).drop("amenities")
+    common = F.sort_array(F.array_distinct(F.expr(f"filter(amenities, tag -> {is_common})")))
+    described = common.alias("common_amenities", metadata={"tags": {name: tag for tag, name in names.items()}})
+    counted = with_tags(raw).drop("common_amenities").withColumn("amenity_count", F.size("amenities"))
+    return counted.select("*", described).drop("amenities")
 
 
 def with_indicators(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Add one 0/1 column for each tag of `names`, from `common_amenities`. Each names its tag in its metadata."""
-    tags = {name: tag for tag, name in names.items()}
-    flagged = _with_flags(frame, F.col("common_amenities"), tags)
-    described = [StructField(name, IntegerType(), metadata={"tag": tag}) for name, tag in tags.items()]
-    return flagged.to(StructType([*frame.schema, *described]))
+    """Add one 0/1 column for each tag of `names`, from `common_amenities`."""
+    return _with_flags(frame, F.col("common_amenities"), {name: tag for tag, name in names.items()})
 
 
 def indicator_tags(listings: DataFrame) -> dict[str, str | None]:
     """The tag behind each indicator column, or None where the table doesn't say."""
-    return {name: listings.schema[name].metadata.get("tag") for name in indicators(listings.columns)}
+    metadata = listings.schema["common_amenities"].metadata if "common_amenities" in listings.columns else {}
+    return {name: metadata.get("tags", {}).get(name) for name in indicators(listings.columns)}
 
 
 def with_given_indicators(raw: DataFrame, tags: Mapping[str, str | None]) -> DataFrame:

@@ -64,8 +64,8 @@ def test_a_snapshot_is_encoded_by_the_tags_that_the_model_was_trained_on(spark,
         constants = {"city": "la", "price": "$90", "accommodates": 2, "room_type": "", "latitude": 0, "longitude": 0}
         return rows.withColumns({"id": rows.ingest_seq} | {name: F.lit(value) for name, value in constants.items()})
 
-    trained_on = out.write("listings", cleaning.clean(raw([["wi fi"], ["wi-fi", "pool"], []])).with_indicators())
-    components = AmenityComponents.from_table(AmenitySpectrum(trained_on).leading().to_table(spark))
+    out.write("listings", cleaning.clean(raw([["wi fi"], ["wi-fi", "pool"], []])).with_indicators())
+    components = AmenityComponents.from_table(AmenitySpectrum(out.read("listings")).leading().to_table(spark))
     snapshot = raw([["Wi-Fi", "sauna"], ["pool"], *[["sauna"]] * 300])
     preparation = Preparation({}, [], table("feature string", []), components)
     encoded = unpack_amenities(snapshot_features(snapshot, tiny.read("score_cache"), preparation))
