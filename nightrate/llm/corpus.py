@@ -1,6 +1,6 @@
 """What all text operators share: the form of their input, bounded samples and tables, and work on chunks of text."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import Generic, TypeVar
 
@@ -17,6 +17,7 @@ from nightrate.operators.sizing import is_small, materialize, source_bytes, usef
 from nightrate.session import session_setting
 
 Value = TypeVar("Value")
+Batches = Iterator[pa.RecordBatch]
 
 # Tasks work on this much text at a time, which bounds their memory. A longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 20
@@ -24,6 +25,8 @@ ROW_OVERHEAD_BYTES = 256
 SPARE_ROWS = 100
 # With less input than this for each core, the files give too few splits to keep the cluster busy.
 SPLIT_BYTES = 4 << 20
+# Spark's own limit is 64 MB, and it holds several copies of a batch outside its heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -110,21 +113,30 @@ def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def chunk_rows(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
-    """Consecutive stretches of rows with about `size` bytes of text each."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_OVERHEAD_BYTES)[:-1]
-    return [slice(first, last) for first, last in pairwise(run_offsets(starts // size))]
+    """Consecutive stretches of rows with equal shares of the text, of about `size` bytes at most."""
+    offsets = offsets_of(pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_OVERHEAD_BYTES)
+    numbers = offsets[:-1] * (offsets[-1] // size + 1) // max(offsets[-1], 1)
+    return [slice(first, last) for first, last in pairwise(run_offsets(numbers))]
 
 
-def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about `size` bytes of `text`, none of them empty."""
-    return (batch[rows] for batch in batches for rows in chunk_rows(batch["text"], size))
+def stream_chunks(
+    texts: DataFrame, function: Callable[[Batches], Batches], schema: str, size: int = CHUNK_BYTES
+) -> DataFrame:
+    """Apply `function` to all chunks of each task, of a table whose `text` is never null. No chunk is empty."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batch[rows] for batch in batches for rows in chunk_rows(batch["text"], size))
+        release_memory()
+
+    _keep_batches_small(texts.sparkSession)
+    return texts.mapInArrow(apply, schema)
 
 
 def map_chunks(
     texts: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, size: int = CHUNK_BYTES
 ) -> DataFrame:
-    """Apply `function` to each chunk of a table whose `text` is never null."""
-    return texts.mapInArrow(lambda batches: map(function, chunks(batches, size)), schema)
+    """`stream_chunks` for a function of one chunk at a time."""
+    return stream_chunks(texts, lambda chunks: map(function, chunks), schema, size)
 
 
 def map_texts(
@@ -135,4 +147,17 @@ def map_texts(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in chunk_rows(texts, size)])
 
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(apply, kind)(readable(text))
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Set a limit for the session unless it has its own. Results are lazy, so the limit has to stay."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

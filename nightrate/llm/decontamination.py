@@ -5,7 +5,8 @@ between one item and one place in a document are an alignment. It counts only if
 what is one value in the item must be one value in the document, and different names must stay different.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.llm.arrays import Ragged, offsets_of, structs
-from nightrate.llm.corpus import Shared, chunks, identified_texts, readable, stored
-from nightrate.llm.templates import LITERAL, NAME, read_templates
+from nightrate.llm.corpus import Batches, Shared, identified_texts, readable, stored, stream_chunks
+from nightrate.llm.templates import LITERAL, NAME, Templates, read_templates
 from nightrate.operators.joins import lookup_join
 
 WINDOWS = (
@@ -72,32 +73,34 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: in
 def _windows(texts: DataFrame, widths: Sequence[int], passes: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """The WINDOWS of (id, text), in both readings, whose hashes pass a test."""
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            for reading, templates in enumerate(read_templates(chunk["text"])):
-                tokens = templates.values
-                for width in widths:
-                    starts, hashes = templates.windows(width)
-                    kept = passes(hashes)
-                    starts, hashes = starts[kept], hashes[kept]
-                    rows = np.searchsorted(tokens.offsets, starts, side="right") - 1
-                    inside = starts[:, None] + np.arange(width)
-                    is_slot = templates.kinds[inside] != LITERAL
-                    slots = inside[is_slot]
-                    filled = structs(kind=templates.kinds[slots].astype("i4"), value=tokens.values[slots].view("i8"))
-                    yield pa.record_batch(
-                        {
-                            "id": chunk["id"].take(rows),
-                            "reading": np.full(len(rows), reading, np.int32),
-                            "window": hashes.view(np.int64),
-                            "place": starts - tokens.offsets[rows],
-                            "width": np.full(len(rows), width),
-                            "n_tokens": tokens.lengths()[rows],
-                            "slots": Ragged(filled, offsets_of(is_slot.sum(axis=1))).to_lists(),
-                        }
-                    )
-
-    return texts.mapInArrow(cut, WINDOWS)
+    def cut(chunks: Batches) -> Batches:
+        for chunk in chunks:
+            for (reading, templates), width in product(enumerate(read_templates(chunk["text"])), widths):
+                starts, hashes = templates.windows(width)
+                kept = passes(hashes)
+                yield _window_rows(chunk["id"], reading, templates, starts[kept], hashes[kept], width)
+
+    return stream_chunks(texts, cut, WINDOWS)
+
+
+def _window_rows(
+    ids: pa.Array, reading: int, templates: Templates, starts: np.ndarray, hashes: np.ndarray, width: int
+) -> pa.RecordBatch:
+    tokens, inside = templates.values, starts[:, None] + np.arange(width)
+    rows, is_slot = np.searchsorted(tokens.offsets, starts, side="right") - 1, templates.kinds[inside] != LITERAL
+    slots = inside[is_slot]
+    filled = structs(kind=templates.kinds[slots].astype(np.int32), value=tokens.values[slots].view(np.int64))
+    return pa.record_batch(
+        {
+            "id": ids.take(rows),
+            "reading": np.full(len(rows), reading, np.int32),
+            "window": hashes.view(np.int64),
+            "place": starts - tokens.offsets[rows],
+            "width": np.full(len(rows), width),
+            "n_tokens": tokens.lengths()[rows],
+            "slots": Ragged(filled, offsets_of(is_slot.sum(axis=1))).to_lists(),
+        }
+    )
 
 
 def _screen(wanted: DataFrame) -> Callable[[np.ndarray], np.ndarray]:

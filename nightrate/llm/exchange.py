@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from nightrate.functions.arrays import mix
 from nightrate.llm.arrays import Ragged, ranges, run_offsets
+from nightrate.llm.corpus import release_memory
 
 PARCELS = "bucket int, parcel binary"
 # A bucket gets the records of about this much text, and a task packs the records of this much text at a time.
@@ -39,7 +40,9 @@ def per_bucket(
     """Shuffle `parcels`, and apply `function` to the records of each bucket, which come in no particular order."""
 
     def apply(bucket: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([function(_unpack(Ragged.from_bytes(bucket["parcel"]), layout))])
+        result = function(_unpack(Ragged.from_bytes(bucket["parcel"]), layout))
+        release_memory()
+        return pa.Table.from_batches([result])
 
     return parcels.groupBy("bucket").applyInArrow(apply, schema)
 

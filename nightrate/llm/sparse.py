@@ -1,6 +1,6 @@
 """Sparse feature vectors of texts, and the document frequencies that weight them."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.llm.arrays import Ragged, offsets_of, ranges
-from nightrate.llm.corpus import chunks
+from nightrate.llm.corpus import Batches, stream_chunks
 
 VECTOR = "columns binary, weights binary"
 
@@ -70,13 +70,13 @@ def document_frequencies(
 ) -> tuple[np.ndarray, int]:
     """In how many of all `texts` each feature occurs, and how many texts there are. Each task sends its sums once."""
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(chunks: Batches) -> Batches:
         totals = np.zeros(n_features + 1, np.int64)
-        for chunk in chunks(batches):
+        for chunk in chunks:
             totals += np.append(np.bincount(count(chunk["text"]).columns, minlength=n_features), len(chunk))
         yield pa.record_batch({"feature": np.arange(len(totals)), "total": totals}).filter(totals > 0)
 
-    found = texts.select("text").mapInArrow(add_up, "feature long, total long")
+    found = stream_chunks(texts.select("text"), add_up, "feature long, total long")
     found = found.groupBy("feature").agg(F.sum("total").alias("total")).toArrow()
     totals = np.zeros(n_features + 1, np.int64)
     totals[found["feature"].to_numpy()] = found["total"].to_numpy()

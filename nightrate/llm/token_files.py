@@ -12,7 +12,6 @@ so what a lost executor leaves behind is never read.
 import struct
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.llm.arrays import Ragged, offsets_of
-from nightrate.llm.corpus import chunks, identified_texts, parts_for, stored
+from nightrate.llm.corpus import Batches, identified_texts, parts_for, stored, stream_chunks
 from nightrate.llm.range_coder import MAX_BLOCK_IDS, CorruptData, decode_blocks, encode_blocks
 from nightrate.llm.tokens import ID_TYPE, TOKENIZING_CHUNK_BYTES, Encoder, shared_encoder
 from nightrate.operators.ranking import running_total
@@ -52,14 +51,13 @@ def write_token_files(
     storage.make_folder(spark, folder)
     target = storage.qualified(spark, folder)
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remaining = chunks(batches, TOKENIZING_CHUNK_BYTES)
-        while listed := _write_shard(target, remaining, encoder.get(), shard_ids):
+    def write(chunks: Batches) -> Batches:
+        while listed := _write_shard(target, chunks, encoder.get(), shard_ids):
             yield pa.RecordBatch.from_pylist([listed])
 
     ordered = texts.repartitionByRange(min(parts_for(texts, TASK_TEXT_BYTES), MAX_TASKS), "doc_id")
     schema = "file string, first_doc_id long, n_docs long, n_tokens long, n_bytes long"
-    shards = stored(ordered.sortWithinPartitions("doc_id").mapInArrow(write, schema))
+    shards = stored(stream_chunks(ordered.sortWithinPartitions("doc_id"), write, schema, TOKENIZING_CHUNK_BYTES))
     shards = running_total(shards, [], ["first_doc_id"], F.col("n_tokens"), "start")
     return TableFolder(spark, folder).write("manifest", shards.withColumn("start", F.col("start") - F.col("n_tokens")))
 
@@ -71,7 +69,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     manifest, source = TableFolder(spark, folder).read("manifest"), storage.qualified(spark, folder)
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         for shard in (shard for batch in batches for shard in batch.to_pylist()):
             filesystem, location = storage.task_filesystem(storage.join_path(source, shard["file"]))
             with filesystem.open_input_stream(location) as file:
@@ -113,7 +111,7 @@ def _checksum(header: bytes) -> bytes:
     return zlib.crc32(header).to_bytes(CHECKSUM_BYTES, "little")
 
 
-def _write_shard(folder: str, remaining: Iterator[pa.RecordBatch], encoder: Encoder, shard_ids: int) -> dict | None:
+def _write_shard(folder: str, remaining: Batches, encoder: Encoder, shard_ids: int) -> dict | None:
     """Write the next chunks of documents as one shard, and return its row of the manifest; None if none are left."""
     doc_ids, lengths, values = [], [], bytearray()
     for chunk in remaining:

@@ -39,7 +39,7 @@ def test_chunks_are_bounded_in_bytes_and_in_rows():
     texts = pa.array([""] * 100 + ["x" * 10_000] + ["y" * 100] * 30)
     parts = chunk_rows(texts, 1024)
     assert [row for part in parts for row in range(part.start, part.stop)] == list(range(len(texts)))
-    assert max(part.stop - part.start for part in parts) == 4
+    assert max(part.stop - part.start for part in parts) <= 4
 
 
 def test_parcels_bring_each_record_to_the_bucket_of_its_route(spark):
