@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 
 from nightrate.llm import lstm_crf
 from nightrate.llm.arrays import Ragged, offsets_of, ranges
-from nightrate.llm.corpus import Shared, identified_texts, map_chunks, map_texts, readable, sample_by_id, spread_texts
+from nightrate.llm.corpus import (
+    Shared,
+    identified_texts,
+    map_chunks,
+    map_texts,
+    readable,
+    sample_by_id,
+    spread_texts,
+    stored,
+)
 from nightrate.llm.lstm_crf import OUTSIDE, PADDING, Network, symbols_of
 from nightrate.llm.pii_patterns import ANY_PATTERN, PLAUSIBLE, RESPELLINGS, RULES, Span, pattern_spans, respell
 from nightrate.operators.ranking import top_k_per_group
@@ -52,7 +61,8 @@ def label_by_patterns(documents: DataFrame, max_documents: int = 20_000) -> Data
 
     texts = identified_texts(documents)
     sample = texts.join(F.broadcast(sample_by_id(texts.select("doc_id"), max_documents)), "doc_id")
-    return map_chunks(sample, label, f"text string, spans {LABELS}")
+    # Storing the sample spares each task a second Python worker when the next step is in Python too.
+    return stored(map_chunks(sample, label, f"text string, spans {LABELS}"))
 
 
 @dataclass(frozen=True)
