@@ -26,7 +26,7 @@ from nightrate.llm.components import connected_components
 from nightrate.llm.corpus import identified_texts, stored
 from nightrate.llm.shingles import ENTRY, shared_shingles
 from nightrate.operators.joins import lookup_join
-from nightrate.operators.ranking import running_total
+from nightrate.operators.ranking import running_total_by_ranges
 
 SETS = "doc_id long, n_shingles long, prefix array<long>, shingles binary, sketch array<long>"
 # A tile holds about this many shingles. Each member counts as at least 128, which bounds its members too.
@@ -112,8 +112,10 @@ def _tiled_members(sets: DataFrame, tile_shingles: int) -> DataFrame:
     candidates = sets.where(F.size("prefix") > 0)
     members = candidates.groupBy("set_key", "sketch", F.xxhash64("prefix").alias("prefix_hash"), weight)
     members = members.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    placed = running_total(members, [], ["sketch", "prefix_hash", "doc_id"], F.col("weight"), "through")
-    return placed.select("set_key", "doc_id", "copies", F.floor(F.col("through") / tile_shingles).alias("tile"))
+    placed = running_total_by_ranges(members, [], ["sketch", "prefix_hash", "doc_id"], F.col("weight"), "through")
+    # Going by its middle gives a very large set a tile of its own.
+    tile = F.floor((F.col("through") - F.col("weight") / 2) / tile_shingles)
+    return placed.select("set_key", "doc_id", "copies", tile.alias("tile"))
 
 
 def _groups(sets: DataFrame, members: DataFrame) -> DataFrame:
