@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from nightrate.functions.arrays import to_lists, to_matrix
 from nightrate.operators.sizing import MAX_TASKS, source_bytes
