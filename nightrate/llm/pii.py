@@ -35,7 +35,7 @@ from nightrate.llm.corpus import (
 )
 from nightrate.llm.lstm_crf import OUTSIDE, PADDING, Network, symbols_of
 from nightrate.llm.pii_patterns import ANY_PATTERN, PLAUSIBLE, RESPELLINGS, RULES, Span, pattern_spans, respell
-from nightrate.operators.ranking import top_k_per_group
+from nightrate.operators.sampling import sample_rows
 
 LABELS = "array<struct<kind: string, start: long, end: long>>"
 FINDINGS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
@@ -88,7 +88,7 @@ class PiiTagger:
 
         labelled = labelled.select(readable("text").alias("text"), "spans")
         windows = map_chunks(labelled, cut, f"text string, spans {LABELS}").withColumn("kind", F.get("spans.kind", 0))
-        drawn = top_k_per_group(windows.distinct(), ["kind"], [F.xxhash64("text"), "spans"], windows_per_kind, "draw")
+        drawn = sample_rows(stored(windows.distinct()), ["text", "spans"], windows_per_kind, by=["kind"])
         drawn = sorted((row.text, row.spans) for row in drawn.collect())
 
         kinds = sorted({span.kind for _, spans in drawn for span in spans})
