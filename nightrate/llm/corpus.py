@@ -26,7 +26,7 @@ SPARE_ROWS = 100
 # With less input than this for each core, the files give too few splits to keep the cluster busy.
 SPLIT_BYTES = 4 << 20
 # Spark's own limit is 64 MB, and it holds several copies of a batch outside its heap.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -17,7 +17,7 @@ from nightrate.llm.corpus import release_memory
 
 PARCELS = "bucket int, parcel binary"
 # A bucket gets the records of about this much text, and a task packs the records of this much text at a time.
-BUCKET_TEXT_BYTES = 6 << 20
+BUCKET_TEXT_BYTES = 4 << 20
 SEGMENT_BYTES = 3 << 20
 
 

@@ -17,7 +17,7 @@ from nightrate.llm.tokens import TOKENIZING_CHUNK_BYTES, shared_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 OPEN_SEQUENCES = 1024
-WAVES_PER_STREAM = 8
+WAVES_PER_STREAM = 4
 
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
@@ -64,9 +64,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, open_sequences: int = OPEN_SEQ
         rows = pa.Table.from_struct_array(stream["row"])
         doc_ids, numbers, lengths = (rows[name].to_numpy() for name in ("doc_id", "piece", "length"))
         order = np.lexsort((numbers, doc_ids, -lengths, stream["wave"].to_numpy()))
-        sequences, offsets = np.array(list(best_fit(lengths[order].tolist(), capacity, open_sequences))).T
+        placed = np.array(list(best_fit(lengths[order].tolist(), capacity, open_sequences)))
+        sequences, offsets = placed[np.argsort(order)].T
         sequence_ids = (stream["stream"][0].as_py() << 32) + sequences
-        return rows.take(order).append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        return rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
     return dealt.groupBy("stream").applyInArrow(pack, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
 
