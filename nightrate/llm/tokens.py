@@ -5,7 +5,6 @@ therefore cut at places that no token spans, and each worker tokenizes only the
 """
 
 import os
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -13,7 +12,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from nightrate.llm.arrays import Ragged, offsets_of
-from nightrate.llm.corpus import Shared
+from nightrate.llm.corpus import Shared, release_memory
 from nightrate.llm.words import Words, classify
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -67,6 +66,7 @@ class Encoder:
         self._tokenizer.no_padding()
         in_fragments, at_once = self._by_fragment(pa.array([TRIAL_TEXT])), self._tokenize([TRIAL_TEXT])
         self._takes_fragments = np.array_equal(in_fragments.values, at_once.values)
+        release_memory()
 
     def _forget(self) -> None:
         """`_hashes` is sorted, and `_rows` holds for each hash the row of `_ids` with the fragment's ids."""
@@ -74,11 +74,14 @@ class Encoder:
         self._ids = Ragged(np.empty(0, ID_TYPE), np.zeros(1, np.int64))
 
     def _tokenize(self, texts: list[str]) -> Ragged:
-        rows = []
+        """Passing many texts as the words of one sequence keeps them apart, and spares an object for each."""
+        ids, rows = [], [np.empty(0, int)]
         for first in range(0, len(texts), FRAGMENTS_PER_CALL):
-            batch = texts[first : first + FRAGMENTS_PER_CALL]
-            rows += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-        return Ragged(np.fromiter(chain.from_iterable(rows), ID_TYPE), offsets_of(np.fromiter(map(len, rows), int)))
+            words = texts[first : first + FRAGMENTS_PER_CALL]
+            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            rows.append(first + np.array(encoding.word_ids, int))
+        return Ragged.from_rows(np.array(ids, ID_TYPE), np.concatenate(rows), len(texts))
 
     def _by_fragment(self, texts: pa.Array) -> Ragged:
         if len(self._ids.values) + len(self._ids) > MAX_REMEMBERED_IDS:
