@@ -5,13 +5,12 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.llm.arrays import Ragged
+from nightrate.llm.arrays import Ragged, tally
 from nightrate.llm.corpus import Shared, map_chunks, most_frequent, stored
-from nightrate.operators.joins import lookup_join
+from nightrate.operators.joins import salted_join
 
 # The 64-bit keys of each of some texts. Every text has at least one.
 KeysOf = Callable[[pa.Array], Ragged]
@@ -23,7 +22,7 @@ def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
     """(key, count) over all texts. Each task counts its own before the shuffle, so common keys cost nothing extra."""
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch(pc.value_counts(keys_of(chunk["text"]).values).flatten(), ["key", "count"])
+        return pa.record_batch(list(tally(keys_of(chunk["text"]).values)), ["key", "count"])
 
     counts = map_chunks(texts, count, "key long, count long", COUNTING_CHUNK_BYTES)
     return stored(counts.groupBy("key").agg(F.sum("count").alias("count")))
@@ -54,6 +53,6 @@ def sum_over_keys(
     schema = ", ".join(["doc_id long, n_keys long, rare array<long>", *(f"{name} double" for name in names)])
     partial_sums = stored(map_chunks(texts, look_up, schema))
     rare = partial_sums.select("doc_id", F.explode("rare").alias("key"))
-    priced = lookup_join(rare, stored(price(rare.select("key").distinct())), ["key"], "inner")
+    priced = salted_join(rare, stored(price(rare.select("key").distinct())), ["key"], "inner")
     terms = partial_sums.drop("rare").unionByName(priced.drop("key"), allowMissingColumns=True)
     return terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ["n_keys", *names]))
