@@ -53,6 +53,6 @@ def sum_over_keys(
     schema = ", ".join(["doc_id long, n_keys long, rare array<long>", *(f"{name} double" for name in names)])
     partial_sums = stored(map_chunks(texts, look_up, schema))
     rare = partial_sums.select("doc_id", F.explode("rare").alias("key"))
-    priced = salted_join(rare, stored(price(rare.select("key").distinct())), ["key"], "inner")
+    priced = salted_join(rare, price(rare.select("key").distinct()), ["key"], "inner")
     terms = partial_sums.drop("rare").unionByName(priced.drop("key"), allowMissingColumns=True)
     return terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ["n_keys", *names]))
