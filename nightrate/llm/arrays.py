@@ -33,6 +33,14 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
         return cls(values, (bounds - bounds[0]) // values.itemsize)
 
+    @classmethod
+    def stacked(cls, first: "Ragged", *rest: "Ragged") -> "Ragged":
+        """The rows of all parts, one part after the other."""
+        offsets = [first.offsets]
+        for part in filter(len, rest):
+            offsets.append(offsets[-1][-1] + part.offsets[1:])
+        return cls(np.concatenate([part.values for part in (first, *rest)]), np.concatenate(offsets))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -53,8 +61,9 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """The given rows, in the given order."""
-        lengths = self.offsets[rows + 1] - self.offsets[rows]
-        return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+        starts = self.offsets[rows]
+        lengths = self.offsets[rows + 1] - starts
+        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
     def to_lists(self) -> pa.ListArray:
         """A column with one list per row."""

@@ -9,6 +9,7 @@ import os
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from nightrate.llm.arrays import Ragged, offsets_of
@@ -20,6 +21,10 @@ ID_TYPE = np.dtype("<u4")
 TOKENIZING_CHUNK_BYTES = 2 << 20
 MAX_REMEMBERED_IDS = 1 << 23
 FRAGMENTS_PER_CALL = 1024
+WORDS_PER_LINE = 128
+PLAIN_WORD = r"\A \pL+\z"
+# How byte-level vocabularies spell a space.
+SPACE_IN_TOKENS = "Ġ"
 
 # For each byte value, whether it is of a kind. White space outside ASCII starts with 0xC2 or 0xE1 to 0xE3.
 GAP = bytes(byte in b" \n" for byte in range(256))
@@ -47,7 +52,8 @@ class Encoder:
     def __init__(self, definition: str, end_id: int):
         self._definition, self._end_id = definition, end_id
         self._tokenizer: Tokenizer | None = None
-        self._takes_fragments = False
+        self._takes_fragments = self._marks_word_ends = False
+        self._is_word_edge = np.empty(0, bool)
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -64,6 +70,10 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._marks_word_ends, self._is_word_edge = bool(suffix), np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            self._is_word_edge[number] = token.endswith(suffix) if suffix else token.startswith(SPACE_IN_TOKENS)
         in_fragments, at_once = self._by_fragment(pa.array([TRIAL_TEXT])), self._tokenize([TRIAL_TEXT])
         self._takes_fragments = np.array_equal(in_fragments.values, at_once.values)
         release_memory()
@@ -83,6 +93,26 @@ class Encoder:
             rows.append(first + np.array(encoding.word_ids, int))
         return Ragged.from_rows(np.array(ids, ID_TYPE), np.concatenate(rows), len(texts))
 
+    def _tokenize_plain_words(self, words: pa.Array) -> Ragged:
+        """Words cost half as much when run together. The token that starts or ends each one tells them apart again."""
+        spelled = Ragged.from_bytes(words)
+        lines = Ragged(spelled.values, np.append(spelled.offsets[::WORDS_PER_LINE], spelled.offsets[-1])).to_bytes()
+        encodings = self._tokenizer.encode_batch_fast(lines.view(pa.string()).to_pylist(), add_special_tokens=False)
+        ids = np.concatenate([np.array(encoding.ids, ID_TYPE) for encoding in encodings])
+        edges = np.flatnonzero(self._is_word_edge[ids])
+        if len(edges) != len(words):
+            return self._tokenize(words.to_pylist())
+        return Ragged(ids, np.append(0, edges + 1) if self._marks_word_ends else np.append(edges, len(ids)))
+
+    def _remember(self, fragments: pa.Array) -> np.ndarray:
+        """Tokenize new fragments, and return the row of `_ids` that each one gets."""
+        is_plain = pc.match_substring_regex(fragments, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = self._tokenize_plain_words(fragments.filter(is_plain))
+        others = self._tokenize(fragments.filter(~is_plain).to_pylist())
+        rows = len(self._ids) - 1 + np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum())
+        self._ids = Ragged.stacked(self._ids, plain, others)
+        return rows
+
     def _by_fragment(self, texts: pa.Array) -> Ragged:
         if len(self._ids.values) + len(self._ids) > MAX_REMEMBERED_IDS:
             self._forget()
@@ -94,13 +124,10 @@ class Encoder:
         new = np.flatnonzero(~is_known)
 
         rows, example = np.empty(len(hashes), np.int32), np.empty(len(hashes), np.int64)
-        rows[is_known], rows[new] = self._rows[slots[is_known]], len(self._ids) + np.arange(len(new))
         example[codes] = np.arange(len(codes))
-        learned = self._tokenize(fragments.strings(example[new]).to_numpy(zero_copy_only=False).tolist())
+        rows[is_known], rows[new] = self._rows[slots[is_known]], self._remember(fragments.strings(example[new]))
         self._hashes = np.insert(self._hashes, slots[new], hashes[new])
         self._rows = np.insert(self._rows, slots[new], rows[new])
-        offsets = np.concatenate([self._ids.offsets, self._ids.offsets[-1] + learned.offsets[1:]])
-        self._ids = Ragged(np.concatenate([self._ids.values, learned.values]), offsets)
 
         ids = self._ids.take(rows).take(codes)
         return Ragged(ids.values, ids.offsets[fragments.offsets])

@@ -3,7 +3,7 @@
 import random
 import zlib
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, islice, product
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,7 @@ from nightrate.llm.arrays import Ragged
 from nightrate.llm.packing import assemble_sequences, best_fit, cut_pieces, pack_pieces
 from nightrate.llm.range_coder import MAX_BLOCK_IDS, CorruptData, decode_blocks, encode_blocks
 from nightrate.llm.token_files import decode_shard, encode_shard, read_token_files, write_token_files
-from nightrate.llm.tokens import Encoder, tokenizer_path
+from nightrate.llm.tokens import WORDS_PER_LINE, Encoder, tokenizer_path
 from tests.llm.texts import ODD_ROWS, by_id, prose
 from tests.support import rows_of
 
@@ -45,6 +45,14 @@ def test_remembered_fragments_give_the_ids_of_whole_texts(name, texts):
     assert loaded(name)[1].encode(pa.array(texts)).to_bytes().to_pylist() == [ids_of(name, text, 7) for text in texts]
 
 
+@pytest.mark.parametrize("name", [queries.PACKING_VOCABULARY, queries.FILE_VOCABULARY])
+@pytest.mark.parametrize("n_words", [1, WORDS_PER_LINE, 3 * WORDS_PER_LINE + 1])
+@pytest.mark.parametrize("letters", ["etaS", "aéΣ日", "aİbc"])
+def test_words_that_are_tokenized_together_keep_their_own_ids(name, n_words, letters):
+    words = [" " + "".join(word) for word in islice(product(letters, repeat=5), n_words)]
+    assert loaded(name)[1].encode(pa.array(words)).to_bytes().to_pylist() == [ids_of(name, word, 7) for word in words]
+
+
 def test_a_tokenizer_that_reads_fragments_differently_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_path(queries.FILE_VOCABULARY))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
