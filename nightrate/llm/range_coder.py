@@ -13,15 +13,16 @@ from collections.abc import Sequence
 import numpy as np
 import zstandard
 
-from nightrate.llm.arrays import Ragged, offsets_of
+from nightrate.llm.arrays import Ragged, offsets_of, tally
 
 BLOCK_HEADER = "<II"
 BLOCK_HEADER_BYTES = struct.calcsize(BLOCK_HEADER)
 MAX_BLOCK_IDS = 4096
+SYMBOL = np.int16
 ORDER_2_SLOTS = 2048
 ORDER_2_MULTIPLIER = 1237
 # Order-0 counts are brought up to date after so many ids of a block.
-RECOUNT_AFTER = frozenset({64, 192, 512, 1024, 2048})
+RECOUNT_AFTER = (64, 192, 512, 1024, 2048)
 # A weight moves 1/32 of the way to its target with each id, and stays below the limit.
 ADAPTATION_SHIFT = 5
 MAX_WEIGHT = 1 << 18
@@ -35,88 +36,96 @@ class CorruptData(ValueError):
 
 
 class _Mixture:
-    """The prediction of the next symbol of each block. Symbols number the blocks' alphabets one after the other.
+    """The prediction of the next symbol of each block. A symbol is the place of an id in its block's alphabet.
 
     Order 0 gives each symbol a frequency of one plus its count. Orders 1 and 2 each add a weight to the symbol that
     last followed the same context. A weight tracks how often its order was right, separately for four situations:
     whether the two orders agree, and whether order 2 was right last time.
+
+    Most of the time goes into fetching from memory, so the tables hold 16-bit numbers, and one entry has all that is
+    known of a symbol: the frequencies below it, and what last followed it. An extra entry closes each alphabet.
     """
 
-    def __init__(self, alphabet_offsets: np.ndarray):
-        self._bounds = alphabet_offsets
-        firsts, blocks = alphabet_offsets[:-1].astype(np.int32), np.arange(len(alphabet_offsets) - 1)
-        self._after_one = np.repeat(firsts, np.diff(alphabet_offsets))
-        self._after_two, self._slot_origins = np.repeat(firsts, ORDER_2_SLOTS), blocks * ORDER_2_SLOTS
+    def __init__(self, alphabet_sizes: np.ndarray):
+        self._bounds, blocks = offsets_of(alphabet_sizes + 1), np.arange(len(alphabet_sizes))
+        entries, self._origins = np.zeros(2 * self._bounds[-1], SYMBOL), 2 * self._bounds[:-1]
+        self._below, self._after_one, self._through = entries, entries[1:], entries[2:]
+        self._after_two, self._slot_origins = np.zeros(len(blocks) * ORDER_2_SLOTS, SYMBOL), blocks * ORDER_2_SLOTS
         self._weights_1, self._weights_2 = np.zeros((2, 4 * len(blocks)), np.int32)
-        self._situation_origins = self._last_outcome = 4 * blocks
-        self._last = self._last_but_one = alphabet_offsets[:-1]
-        self._counts, self._uncounted = np.ones(alphabet_offsets[-1], np.int32), []
-        self._n_seen = 0
+        self._situation_origins, self._last_outcome = 4 * blocks, np.zeros(len(blocks), np.uint8)
+        self._last = self._last_but_one = np.zeros(len(blocks), SYMBOL)
+        self._last_entries = self._origins
+        self._counts, self._n_seen = np.ones(self._bounds[-1], SYMBOL), 0
+        self._counts[self._bounds[1:] - 1] = 0
         self._tabulate()
 
     def predict(self) -> np.ndarray:
         """Look up the contexts, and return the total of all frequencies."""
         self._slots = self._slot_origins + (self._last_but_one * ORDER_2_MULTIPLIER + self._last & ORDER_2_SLOTS - 1)
-        self._guess_1, self._guess_2 = self._after_one[self._last], self._after_two[self._slots]
-        self._situations = self._last_outcome + (self._guess_1 == self._guess_2)
-        self._weight_1, self._weight_2 = self._weights_1[self._situations], self._weights_2[self._situations]
+        self._guess_1, self._guess_2 = _fetch(self._after_one, self._last_entries), _fetch(self._after_two, self._slots)
+        self._situations = self._situation_origins + (self._last_outcome + (self._guess_1 == self._guess_2))
+        self._weight_1 = _fetch(self._weights_1, self._situations)
+        self._weight_2 = _fetch(self._weights_2, self._situations)
         self._total = self._count_totals + self._weight_1 + self._weight_2
-        return self._total
+        return self._total.astype(np.uint64)
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the given cumulative frequencies."""
-        lower_weight = np.where(self._guess_1 < self._guess_2, self._weight_1, self._weight_2)
+        lower_weight = self._weight_2 + (self._weight_1 - self._weight_2) * (self._guess_1 < self._guess_2)
         lower, upper = np.minimum(self._guess_1, self._guess_2), np.maximum(self._guess_1, self._guess_2)
-        ranks = targets.astype(np.int32) + self._count_origins
+        ranks = targets.astype(np.int32)
         for guess, weight in ((lower, lower_weight), (upper, self._weight_1 + self._weight_2 - lower_weight)):
-            ranks = np.minimum(ranks, np.maximum(self._below.take(guess), ranks - weight))
+            ranks = np.minimum(ranks, np.maximum(_fetch(self._below, self._origins + 2 * guess), ranks - weight))
         if self._by_rank is None:
-            self._by_rank = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._counts)
-        return self._by_rank.take(ranks, mode="clip")
+            symbols = np.arange(MAX_BLOCK_IDS + 1, dtype=SYMBOL)
+            rows = [symbols[: len(counts)].repeat(counts) for counts in np.split(self._counts, self._bounds[1:-1])]
+            self._by_rank = Ragged(np.concatenate(rows), offsets_of(self._count_totals))
+        return _fetch(self._by_rank.values, self._by_rank.offsets[:-1] + ranks)
 
     def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return where each symbol's interval starts and how wide it is, and learn from the symbols."""
-        places, weight_1, weight_2 = symbols.astype(np.intp), self._weight_1, self._weight_2
+        entries, weight_1, weight_2 = self._origins + 2 * symbols, self._weight_1, self._weight_2
         right_1, right_2 = self._guess_1 == symbols, self._guess_2 == symbols
-        below = self._below[places]
-        widths = self._below[1:][places] - below + weight_1 * right_1 + weight_2 * right_2
-        starts = below - self._count_origins
-        starts += weight_1 * (self._guess_1 < symbols) + weight_2 * (self._guess_2 < symbols)
+        below = _fetch(self._below, entries)
+        widths = weight_1 * right_1 + weight_2 * right_2 + (_fetch(self._through, entries) - below)
+        starts = weight_1 * (self._guess_1 < symbols) + weight_2 * (self._guess_2 < symbols) + below
 
         self._weights_1[self._situations] = self._adapted(weight_1, right_1 > right_2)
         self._weights_2[self._situations] = self._adapted(weight_2, right_2)
-        self._after_one[self._last] = self._after_two[self._slots] = symbols
-        self._last_outcome = self._situation_origins + 2 * right_2.view(np.uint8)
-        self._last_but_one, self._last = self._last, places
-        self._uncounted.append(symbols)
+        self._after_one[self._last_entries] = self._after_two[self._slots] = symbols
+        self._last_outcome = 2 * right_2.view(np.uint8)
+        self._last_but_one, self._last, self._last_entries = self._last, symbols, entries
         self._n_seen += 1
+        if self._n_seen <= RECOUNT_AFTER[-1]:
+            np.add.at(self._counts, entries >> 1, SYMBOL(1))
         if self._n_seen in RECOUNT_AFTER:
             self._tabulate()
-        return starts, widths
+        return starts.astype(np.uint64), widths.astype(np.uint64)
 
     def _adapted(self, weights: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.minimum(weights + (self._total * right - weights >> ADAPTATION_SHIFT), MAX_WEIGHT)
 
     def _tabulate(self) -> None:
-        while self._uncounted:
-            np.add.at(self._counts, self._uncounted.pop(), np.int32(1))
-        self._below = np.cumulative_sum(self._counts, dtype=np.int32, include_initial=True)
-        self._count_origins, self._count_totals = self._below[self._bounds[:-1]], np.diff(self._below[self._bounds])
+        self._count_totals = (np.diff(self._bounds) - 1 + self._n_seen).astype(np.int32)
+        # Subtracting its total at the end of each alphabet restarts the running sum.
+        steps = self._counts.copy()
+        steps[self._bounds[1:] - 1] = -self._count_totals
+        self._through[::2] = steps[:-1].cumsum(dtype=SYMBOL)
         self._by_rank = None
 
 
 def encode_blocks(blocks: np.ndarray) -> list[bytes]:
     """Compress each row of a matrix of unsigned 32-bit ids, which has at most MAX_BLOCK_IDS columns."""
     alphabets, symbols = _to_symbols(blocks)
-    model = _Mixture(alphabets.offsets)
-    low, span = np.zeros(len(blocks), np.int64), np.full(len(blocks), 1 << RANGE_BITS)
+    model = _Mixture(alphabets.lengths())
+    low, span = np.zeros(len(blocks), np.uint64), np.full(len(blocks), 1 << RANGE_BITS, np.uint64)
     owners, digits = [], []
     for step in symbols:
         unit = span // model.predict()
         starts, widths = model.observe(step)
         low += unit * starts
         span = unit * widths
-        narrow = np.flatnonzero(span <= LEAST_RANGE)
+        (narrow,) = (span <= LEAST_RANGE).nonzero()
         settled = low[narrow]
         owners.append(narrow.astype(np.min_scalar_type(len(blocks))))
         digits.append(settled >> RANGE_BITS - DIGIT_BITS)
@@ -137,51 +146,57 @@ def encode_blocks(blocks: np.ndarray) -> list[bytes]:
 
 def decode_blocks(encoded: Sequence[bytes], length: int) -> np.ndarray:
     """The inverse of `encode_blocks`, for any of its blocks. Raises CorruptData unless all checksums match."""
+    blocks = np.empty((len(encoded), length), "<u4")
     try:
         checksums, alphabets, outputs = zip(*map(_parse, encoded))
-    except (struct.error, zstandard.ZstdError, ValueError) as error:
-        raise CorruptData("The header of a block of ids is damaged.") from error
-    model = _Mixture(offsets_of([len(alphabet) for alphabet in alphabets]))
-    digits, read = np.concatenate(outputs, dtype=np.uint32), offsets_of([len(output) for output in outputs])[:-1] + 2
-    code = digits[read - 2].astype(np.int64) << DIGIT_BITS | digits[read - 1]
-    span, symbols = np.full(len(encoded), 1 << RANGE_BITS), np.empty((length, len(encoded)), np.int32)
-    # Damaged output leads the arithmetic astray, which the checksums then show.
-    with np.errstate(divide="ignore", over="ignore"):
-        for step in symbols:
-            unit = span // model.predict()
-            step[:] = model.find(code // unit)
-            starts, widths = model.observe(step)
-            code -= unit * starts
-            span = unit * widths
-            narrow = np.flatnonzero(span <= LEAST_RANGE)
-            code[narrow] = code[narrow] << DIGIT_BITS | digits.take(read[narrow], mode="clip")
-            span[narrow] <<= DIGIT_BITS
-            read[narrow] += 1
-    del model
-
-    blocks = np.empty((len(encoded), length), "<u4")
-    ids_by_symbol = np.concatenate(alphabets)
+        # Damaged output leads the arithmetic astray, which the checksums show unless it leaves the tables first.
+        with np.errstate(divide="ignore", over="ignore"):
+            symbols = _decode_symbols(np.array([len(alphabet) for alphabet in alphabets]), outputs, length)
+    except (struct.error, zstandard.ZstdError, ValueError, IndexError) as error:
+        raise CorruptData("A block of ids is damaged.") from error
     for block, checksum in enumerate(checksums):
-        blocks[block] = ids_by_symbol[symbols[:, block]]
+        blocks[block] = _fetch(alphabets[block], symbols[:, block])
         if zlib.crc32(blocks[block]) != checksum:
             raise CorruptData("A block of ids doesn't match its checksum.")
     return blocks
 
 
+def _decode_symbols(alphabet_sizes: np.ndarray, outputs: Sequence[np.ndarray], length: int) -> np.ndarray:
+    """The symbols that the coder's outputs stand for, with one row per step and one column per block."""
+    model = _Mixture(alphabet_sizes)
+    digits, read = np.concatenate(outputs, dtype=np.uint32), offsets_of([len(output) for output in outputs])[:-1] + 2
+    code = digits[read - 2].astype(np.uint64) << DIGIT_BITS | digits[read - 1]
+    span, symbols = np.full(len(outputs), 1 << RANGE_BITS, np.uint64), np.empty((length, len(outputs)), SYMBOL)
+    for step in symbols:
+        unit = span // model.predict()
+        step[:] = model.find(code // unit)
+        starts, widths = model.observe(step)
+        code -= unit * starts
+        span = unit * widths
+        (narrow,) = (span <= LEAST_RANGE).nonzero()
+        places = _fetch(read, narrow)
+        code[narrow] = _fetch(code, narrow) << DIGIT_BITS | _fetch(digits, places)
+        span[narrow] <<= DIGIT_BITS
+        read[narrow] = places + 1
+    return symbols
+
+
+def _fetch(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`table[places]`, without the time that it takes to check the places."""
+    return table.take(places, mode="clip")
+
+
 def _to_symbols(blocks: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """Each block's distinct ids, and the ids as symbols with one row per step and one column per block."""
-    symbols, alphabets, n_symbols = np.empty(blocks.shape[::-1], np.int32), [], 0
-    symbol_by_id = np.empty(int(blocks.max()) + 1, np.int32)
+    symbols, alphabets = np.empty(blocks.shape, SYMBOL), []
+    symbol_by_id, numbers = np.empty(int(blocks.max()) + 1, SYMBOL), np.arange(MAX_BLOCK_IDS, dtype=SYMBOL)
     for block, ids in enumerate(blocks):
-        ids = ids.astype(np.intp)
-        is_used = np.zeros(len(symbol_by_id), bool)
-        is_used[ids] = True
-        alphabet = np.flatnonzero(is_used)
-        symbol_by_id[alphabet] = np.arange(n_symbols, n_symbols + len(alphabet))
-        symbols[:, block] = symbol_by_id[ids]
-        alphabets.append(alphabet.astype("<u4"))
-        n_symbols += len(alphabet)
-    return Ragged(np.concatenate(alphabets), offsets_of([len(alphabet) for alphabet in alphabets])), symbols
+        alphabet, _ = tally(ids)
+        symbol_by_id[alphabet] = numbers[: len(alphabet)]
+        symbols[block] = _fetch(symbol_by_id, ids)
+        alphabets.append(alphabet)
+    sizes = [len(alphabet) for alphabet in alphabets]
+    return Ragged(np.concatenate(alphabets), offsets_of(sizes)), np.ascontiguousarray(symbols.T)
 
 
 def _number_of(digits: np.ndarray, low: int) -> bytes:
