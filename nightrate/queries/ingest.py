@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nightrate.columns import CELL, LISTING_KEY, RAW_TYPES
 from nightrate.functions.grid import cell_of
+from nightrate.listings import deliveries
 from nightrate.operators.profiling import null_profile
 from nightrate.operators.sizing import spread
 from nightrate.operators.sketches import approx_distinct
@@ -30,6 +31,12 @@ def snapshot_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the full-size deliveries, and count the new, repeated and repriced listings of each delivery and city."""
+    out = TableFolder.fresh(spark, "ingest")
+    return deliveries.delivery_changes(ingest(land(inputs.table(spark, data_dir, "bulk_files"), out), out))
+
+
 def export_city_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw listings as a folder of CSV per city, and return what reading the files back gives."""
     raw = spread(inputs.raw_listings(spark, data_dir).select(*RAW_TYPES))

@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import os
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,8 +12,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from nightrate.columns import CITIES, SNAPSHOT_TYPES
+from nightrate.listings import deliveries
 from nightrate.plans.ingest import ingest
-from nightrate.queries.ingest import ingest_snapshots, snapshot_schema_audit
+from nightrate.queries.ingest import delivery_changes, ingest_snapshots, snapshot_schema_audit
 from nightrate.sources import snapshots, storage
 from nightrate.sources.tables import export_csv, read_or_empty, read_table
 from tests.support import rows_of
@@ -91,6 +93,36 @@ def test_ingest_and_audit_match_a_plain_csv_reader(spark, small):
         assert row.n_records == len(list(reader))
 
 
+def test_repeats_are_judged_against_the_first_record_of_their_listing(table, both_plans):
+    records = [
+        (1, "a", "nyc", 7, "$1,000.00"),
+        (2, "a", "nyc", 7, "$90.00"),
+        (3, "a", "nyc", 8, None),
+        (4, "a", "nyc", None, "$5.00"),
+        (5, "b", "nyc", 7, "$1000"),
+        (6, "b", "nyc", 8, "n/a"),
+        (7, "b", "nyc", 8, "$5.00"),
+        (8, "b", "nyc", None, "$5.00"),
+        (9, "b", "la", 7, "$90.00"),
+    ]
+    ingested = table("ingest_seq long, delivery string, city string, id long, price string", reversed(records))
+    expected = [("a", "nyc", 4, 2, 0, 1, 1), ("b", "la", 1, 1, 0, 0, 0), ("b", "nyc", 4, 0, 2, 1, 1)]
+    assert rows_of(deliveries.delivery_changes(ingested)) == expected
+    assert rows_of(deliveries.delivery_changes(ingested.limit(0))) == []
+
+
+def test_full_size_deliveries_bring_the_listings_that_a_plain_csv_reader_finds(spark, small):
+    files = dict(small.read("bulk_files").select("file_path", "file_bytes").collect())
+    seen, expected = {city: set() for city in CITIES}, []
+    for delivery, city in product(sorted({path.split("/")[0] for path in files}), sorted(CITIES)):
+        for path in [path for kind in snapshots.FILE_KINDS if (path := f"{delivery}/{city}_{kind}") in files][:1]:
+            ids = [typed(record.get("id", ""), "bigint") for record in parse(path, files[path])]
+            expected.append((delivery, city, len(ids), len(set(ids) - seen[city] - {None})))
+            seen[city].update(ids)
+    assert expected
+    assert rows_of(delivery_changes(spark, small.root), "delivery", "city", "n_records", "n_new") == expected
+
+
 def test_odd_files_are_read_by_column_name_and_the_same_from_the_cache(landing, out):
     records = [[text, "x", 2**53 + place, "two"] for place, text in enumerate(ODD_TEXTS)]
     folder = landing(
