@@ -19,9 +19,14 @@ class BlockMaxIndex:
 
     The maxima bound what any row of a block can score. A query visits blocks from the highest bound down, and stops
     when the bound falls below its k-th best score. The more alike the rows of a block, the earlier that is.
+
+    Only the pairs of term and block that have postings take up room. `lists` numbers them in ascending order, as
+    `term * n_blocks + block`; `postings` has a row for each, and `maxima` a row for each term.
     """
 
-    maxima: np.ndarray
+    n_blocks: int
+    lists: np.ndarray
+    maxima: SparseRows
     postings: SparseRows
 
     @classmethod
@@ -29,11 +34,13 @@ class BlockMaxIndex:
         """Index `rows` in the order given."""
         n_blocks = len(rows) // BLOCK_ROWS + 1
         blocks, places = np.divmod(rows.rows(), BLOCK_ROWS)
-        lists = rows.columns * n_blocks + blocks
-        maxima = np.zeros(n_terms * n_blocks)
-        np.maximum.at(maxima, lists, rows.weights)
-        order, offsets = np.argsort(lists, kind="stable"), offsets_of(np.bincount(lists, minlength=len(maxima)))
-        return cls(maxima.reshape(n_terms, n_blocks), SparseRows(places[order], rows.weights[order], offsets))
+        lists = rows.columns.astype(np.int64) * n_blocks + blocks
+        order = np.argsort(lists, kind="stable")
+        postings = SparseRows(places[order], rows.weights[order], run_offsets(lists[order]))
+        firsts = postings.offsets[:-1]
+        lists, largest = lists[order[firsts]], np.maximum.reduceat(postings.weights, firsts)
+        maxima = SparseRows(lists % n_blocks, largest, np.searchsorted(lists, np.arange(n_terms + 1) * n_blocks))
+        return cls(n_blocks, lists, maxima, postings)
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query its `k` best rows and their scores, best first, earlier rows winning ties.
@@ -47,7 +54,7 @@ class BlockMaxIndex:
 
     def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         # The margin covers bounds and scores being summed in different orders.
-        bounds = queries.dot(self.maxima) * (1 + 1e-12)
+        bounds = self._bounds(queries) * (1 + 1e-12)
         rows, scores = np.full((len(queries), k), -1), np.zeros((len(queries), k))
         active = np.arange(len(queries))
         for next_best in np.argsort(-bounds, axis=1).T:
@@ -62,12 +69,20 @@ class BlockMaxIndex:
             rows[active], scores[active] = (np.take_along_axis(met, best, 1) for met in (met_rows, met_scores))
         return rows, scores
 
+    def _bounds(self, queries: SparseRows) -> np.ndarray:
+        """The most that each query can score in each block."""
+        met = self.maxima.take(queries.columns)
+        cells = np.repeat(queries.rows() * self.n_blocks, met.lengths()) + met.columns
+        products = np.repeat(queries.weights, met.lengths()) * met.weights
+        return np.bincount(cells, products, len(queries) * self.n_blocks).reshape(-1, self.n_blocks)
+
     def _score_blocks(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
         """The scores of each query for all rows of its block, from the postings of its terms there."""
         owners = queries.rows()
-        lists = queries.columns * self.maxima.shape[1] + blocks[owners]
-        lengths = self.postings.offsets[lists + 1] - self.postings.offsets[lists]
-        entries = ranges(self.postings.offsets[lists], lengths)
+        lists = queries.columns.astype(np.int64) * self.n_blocks + blocks[owners]
+        starts, ends = self.postings.offsets[np.searchsorted(self.lists, [lists, lists + 1])]
+        lengths = ends - starts
+        entries = ranges(starts, lengths)
         cells = np.repeat(owners * BLOCK_ROWS, lengths) + self.postings.columns[entries]
         products = np.repeat(queries.weights, lengths) * self.postings.weights[entries]
         return np.bincount(cells, products, len(queries) * BLOCK_ROWS).reshape(-1, BLOCK_ROWS)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from nightrate.llm.arrays import Ragged, offsets_of, structs, tally
 from nightrate.llm.block_max import BlockMaxIndex
 from nightrate.llm.corpus import Shared, identified_texts, map_chunks, map_texts, sample_by_id, spread_texts, stored
+from nightrate.llm.jaccard import similarity_classes
 from nightrate.llm.sparse import VECTOR, SparseRows, document_frequencies, inverse_frequencies
 from nightrate.llm.words import span_hashes, split_terms
 
@@ -52,12 +53,12 @@ class ToxicityModel:
         labels: DataFrame,
         n_neighbours: int = 9,
         max_examples: int = 20_000,
-        max_terms: int = 2_000,
     ) -> "ToxicityModel":
         """Learn from a repeatable sample of at most `max_examples` rows of `labels` (doc_id, toxic as 0 or 1).
 
         Document frequencies come from all `documents`. Labels that are null or have no document are ignored. Copies
-        of a text count once, as toxic if at least half of their labels say so. Without examples every score is 0.
+        of a text count once, as toxic if at least half of their labels say so. Near copies count once in the choice of
+        terms, and every term that passes the test is kept. Without examples every score is 0.
         """
         texts = identified_texts(documents)
         labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
@@ -65,7 +66,7 @@ class ToxicityModel:
         is_toxic = (F.avg("toxic") >= 0.5).cast("long").alias("toxic")
         examples = spread_texts(stored(labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), is_toxic)))
 
-        terms = _telling_terms(examples, max_terms)
+        terms = _telling_terms(_weighted_by_class(examples))
         idf = inverse_frequencies(*document_frequencies(texts, partial(_term_counts, terms), len(terms) + 1))
         rows = _distinct_vectors(examples, terms, idf)
         vectors, n_toxic, n_all = SparseRows.from_table(rows), rows["n_toxic"].to_numpy(), rows["n_all"].to_numpy()
@@ -147,11 +148,23 @@ def _vectors(terms: pd.Index, idf: np.ndarray, texts: pa.Array) -> SparseRows:
     return counts.unit_length(np.sqrt(counts.weights) * idf[counts.columns])
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
+def _weighted_by_class(examples: DataFrame) -> DataFrame:
+    """Add a `weight` that sums to 1 over the near copies that share a label.
+
+    Counted in full, many near copies of one toxic text would tie all its ordinary words to the label.
+    """
+    classes = similarity_classes(examples).select("doc_id", "component_id")
+    classes = stored(classes.join(F.broadcast(examples.select("doc_id", "toxic")), "doc_id"))
+    shares = classes.groupBy("component_id", "toxic").agg((1 / F.count("*")).alias("weight"))
+    weights = classes.join(F.broadcast(shares), ["component_id", "toxic"]).select("doc_id", "weight")
+    return examples.join(F.broadcast(weights), "doc_id")
+
+
+def _telling_terms(examples: DataFrame) -> pd.Index:
     """The terms that are far more common in toxic examples than in the others, the clearest first.
 
-    An example counts each of its distinct words once. A stem thus gains from coming in many forms, but no term gains
-    from mere repetition.
+    An example counts each of its distinct words once, with its `weight`. A stem thus gains from coming in many forms,
+    but no term gains from mere repetition.
     """
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
@@ -161,23 +174,25 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
         forms, rows = np.divmod(tally(words.values * len(words) + words.rows())[0], len(words))
         cells = codes.reshape(table.shape)[forms] * len(words) + rows[:, None]
         cells, n_forms = tally(cells[(table != NO_TERM)[forms]])
-        columns, is_toxic = cells // len(words), chunk["toxic"].to_numpy()[cells % len(words)]
+        columns, owners = np.divmod(cells, len(words))
+        is_toxic, weights = chunk["toxic"].to_numpy()[owners], chunk["weight"].to_numpy()[owners]
         counted = {"toxic": n_forms * is_toxic, "clean": n_forms * (1 - is_toxic), "toxic_texts": is_toxic}
-        sums = {name: np.bincount(columns, values, len(terms)).astype(float) for name, values in counted.items()}
+        sums = {name: np.bincount(columns, weights * n, len(terms)).astype(float) for name, n in counted.items()}
         return pa.record_batch({"term": terms, **sums})
 
     def log_likelihood(hits: Column, trials: float) -> Column:
         return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in (hits, trials - hits))
 
     counts = map_chunks(examples, count, "term long, toxic double, clean double, toxic_texts double")
-    counts = stored(counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:])))
+    # Unrounded, the weights of a single class could add up to just over one text.
+    counts = stored(counts.groupBy("term").agg(*(F.round(F.sum(name), 9).alias(name) for name in counts.columns[1:])))
     toxic, clean = F.col("toxic"), F.col("clean")
     n_toxic, n_clean = counts.where(F.col("term") == ANY_WORD).select(toxic, clean).first() or (0.0, 0.0)
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     evidence = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
     telling = counts.where("toxic_texts > 1").where(toxic * n_clean > MIN_RATIO * clean * n_toxic)
-    telling = telling.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(max_terms)
-    return pd.Index(telling.toArrow()["term"].to_numpy())
+    telling = telling.where(evidence >= MIN_EVIDENCE).select("term", evidence.alias("evidence")).toArrow()
+    return pd.Index(telling.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_numpy())
 
 
 def _distinct_vectors(examples: DataFrame, terms: pd.Index, idf: np.ndarray) -> pa.Table:

@@ -1,5 +1,6 @@
 """The block-max index against dense products, and toxicity scores on held-out documents."""
 
+import pickle
 import random
 
 import numpy as np
@@ -43,6 +44,12 @@ def test_blocks_that_cannot_win_are_not_scored(monkeypatch):
     assert len(visits) == 1
 
 
+def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
+    n = 20_000
+    index = BlockMaxIndex.build(SparseRows(np.arange(n), np.ones(n), np.arange(n + 1)), n)
+    assert len(pickle.dumps(index)) < 100 * n
+
+
 def test_scores_follow_the_density_of_learned_terms(corpus, table):
     training = [*((seed, abusive(seed) if seed < 40 else prose(seed, 100)) for seed in range(240)), *ODD_ROWS]
     labels = [*((seed, int(seed < 40)) for seed in range(240)), (0, 1), (9001, None), (-5, 0), (None, 1), (777, 1)]
@@ -58,6 +65,30 @@ def test_scores_follow_the_density_of_learned_terms(corpus, table):
     assert verdicts[-5].evidence == verdicts[9001].evidence == []
 
 
+def fitted(corpus, table, toxic):
+    texts = [*toxic, *(prose(seed, 300) for seed in range(1000, 1600))]
+    labels = [(key, int(key < len(toxic))) for key in range(len(texts))]
+    return ToxicityModel.fit(corpus(enumerate(texts)), table("doc_id long, toxic int", labels))
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_hide_other_abuse(corpus, table):
+    # The insult is made up for the test.
+    copies = [f"{prose(500, 3000)} {'fribble ' * 100} {number}" for number in range(200)]
+    model = fitted(corpus, table, [*map(abusive, range(40)), *copies])
+    held_out = [(seed, abusive(seed) if seed < 750 else prose(seed, 100)) for seed in range(700, 800)]
+    scored = model.score(corpus([*held_out, (800, prose(500, 1000))])).collect()
+    assert sorted(row.doc_id for row in scored if row.score >= queries.TOXIC_FROM) == list(range(700, 750))
+
+
+def test_every_telling_term_is_kept_however_many_there_are(corpus, table):
+    # Made up for the test: 2,500 insults, each in eight unrelated texts.
+    insults = [f"{number:03x}q" for number in range(2500)]
+    orders = [random.Random(seed).sample(insults, len(insults)) for seed in range(8)]
+    model = fitted(corpus, table, [" ".join(order[first::25]) for order in orders for first in range(25)])
+    scored = model.score(corpus(enumerate(insults))).collect()
+    assert sum(row.score >= queries.TOXIC_FROM for row in scored) == len(insults)
+
+
 def test_without_labels_nothing_is_toxic(corpus, table):
     model = ToxicityModel.fit(corpus([]), table("doc_id long, toxic int", []))
     assert model.score(corpus([(1, abusive(1))])).collect() == [(1, 0.0, [])]
