@@ -19,7 +19,7 @@ from nightrate.llm.templates import LITERAL, NAME, Templates, read_templates
 from nightrate.operators.joins import lookup_join
 
 WINDOWS = (
-    "id long, reading int, window long, place long, width long, n_tokens long, "
+    "id long, reading int, window long, place long, width long, n_tokens long, n_covered long, "
     "slots array<struct<kind: int, value: long>>"
 )
 # Tasks screen their windows with a bitmap of the benchmark's: one 64-bit word per window, up to 32 MB.
@@ -34,6 +34,9 @@ def find_leaks(
     Returns `matched_tokens`, their share of the item as `coverage`, and whether the item was `reparameterised`. Tokens
     count only in runs of `window` or more; a shorter item must match as a whole. Case and punctuation are ignored.
 
+    A word-for-word copy is found whatever its tokens are. With other values, only windows in which at least half are
+    literal words can match; where those cover fewer than `min_tokens` of an item, all that they cover must match.
+
     Null and empty texts match nothing, nor do items of fewer than `shortest_item` tokens, which any text may hold by
     chance. Items with the same text are reported once, under their lowest id. Documents without an id are left out,
     and rows that share one are a single document. If either table is empty there are no rows.
@@ -48,10 +51,10 @@ def find_leaks(
     found = found.select(F.col("id").alias("doc_id"), "reading", "window", F.struct("place", "slots").alias("found"))
     matches = lookup_join(stored(found), wanted.withColumnRenamed("id", "item_id"), ["reading", "window"], "inner")
 
-    readings = _consistent_alignments(matches).groupBy("doc_id", "item_id", "reading", "n_tokens")
+    readings = _consistent_alignments(matches).groupBy("doc_id", "item_id", "reading", "n_tokens", "n_covered")
     n_matched = F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).cast("long")
     readings = readings.agg(n_matched.alias("matched_tokens"), F.bool_or("changed").alias("reparameterised"))
-    readings = readings.where(F.col("matched_tokens") >= F.least("n_tokens", F.lit(min_tokens)))
+    readings = readings.where(F.col("matched_tokens") >= F.least("n_covered", F.lit(min_tokens)))
     coverage = (F.col("matched_tokens") / F.col("n_tokens")).alias("coverage")
     outcome = F.struct(coverage, "matched_tokens", "reparameterised")
     best = readings.groupBy("doc_id", "item_id").agg(F.max(outcome).alias("best"))
@@ -71,7 +74,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: in
 
 
 def _windows(texts: DataFrame, widths: Sequence[int], passes: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The WINDOWS of (id, text), in both readings, whose hashes pass a test."""
+    """The WINDOWS of (id, text), in all readings, whose hashes pass a test. Together they cover `n_covered` tokens."""
 
     def cut(chunks: Batches) -> Batches:
         for chunk in chunks:
@@ -88,7 +91,7 @@ def _window_rows(
 ) -> pa.RecordBatch:
     tokens, inside = templates.values, starts[:, None] + np.arange(width)
     rows, is_slot = np.searchsorted(tokens.offsets, starts, side="right") - 1, templates.kinds[inside] != LITERAL
-    slots = inside[is_slot]
+    slots, newly_covered = inside[is_slot], np.minimum(np.diff(starts, prepend=-width), width)
     filled = structs(kind=templates.kinds[slots].astype(np.int32), value=tokens.values[slots].view(np.int64))
     return pa.record_batch(
         {
@@ -98,6 +101,7 @@ def _window_rows(
             "place": starts - tokens.offsets[rows],
             "width": np.full(len(rows), width),
             "n_tokens": tokens.lengths()[rows],
+            "n_covered": np.bincount(rows, newly_covered).astype(np.int64)[rows],
             "slots": Ragged(filled, offsets_of(is_slot.sum(axis=1))).to_lists(),
         }
     )
@@ -134,7 +138,7 @@ def _consistent_alignments(matches: DataFrame) -> DataFrame:
     pairs = F.zip_with("slots", "found.slots", lambda old, new: F.struct(old.alias("given"), new.alias("found")))
     covered = F.sequence("place", F.col("place") + F.col("width") - 1)
     shift = (F.col("found.place") - F.col("place")).alias("shift")
-    alignments = matches.groupBy("doc_id", "item_id", "reading", "n_tokens", shift)
+    alignments = matches.groupBy("doc_id", "item_id", "reading", "n_tokens", "n_covered", shift)
     alignments = alignments.agg(union(pairs).alias("pairs"), union(covered).alias("covered"))
     names = F.filter("pairs.found", lambda slot: slot["kind"] == NAME)
     consistent = alignments.where(has_no_repeats(F.col("pairs.given")) & has_no_repeats(names))

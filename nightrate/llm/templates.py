@@ -53,10 +53,11 @@ class Templates:
         return starts, mix(window_hashes(symbols, width)[starts])
 
 
-def read_templates(texts: pa.Array) -> tuple[Templates, Templates]:
-    """Two readings of the texts: with names as slots, and with names as literal words.
+def read_templates(texts: pa.Array) -> tuple[Templates, Templates, Templates]:
+    """Three readings of the texts: with names as slots, with names as literal words, and with every token literal.
 
-    Names are known by their capitals, so it takes the second reading to find a copy whose case was changed.
+    Names are known by their capitals, so it takes the second reading to find a copy whose case was changed. The third
+    joins no runs and has all its windows, so it finds a word-for-word copy however many numbers or names that holds.
     """
     words = split_terms(texts)
     codes, distinct = pd.factorize(words.hashes().values)
@@ -75,7 +76,8 @@ def read_templates(texts: pa.Array) -> tuple[Templates, Templates]:
     values = Ragged(span_hashes(folded.values, folded.offsets[:-1], folded.lengths())[codes], words.offsets)
     kinds = kinds.astype(np.uint8)[codes]
     kinds[(kinds == UNIT) & (_previous(kinds, words.offsets) != NUMBER)] = LITERAL
-    return _join_runs(values, kinds), _join_runs(values, np.where(kinds == NAME, np.uint8(LITERAL), kinds))
+    nameless = np.where(kinds == NAME, np.uint8(LITERAL), kinds)
+    return _join_runs(values, kinds), _join_runs(values, nameless), Templates(values, np.full_like(kinds, LITERAL))
 
 
 def _previous(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -39,6 +39,33 @@ def test_items_are_found_by_their_templates(corpus, table, both_plans):
     ]
 
 
+def test_items_made_mostly_of_numbers_units_or_names_are_found(corpus, table, both_plans):
+    time = "Add {} hours {} minutes to {} hours {} minutes. What is the total time?"
+    items = {
+        1: time.format(3, 45, 2, 30),
+        2: "What is 12 + 7 * (3 - 5) / 2 - 48 / 6?",
+        3: "1 a Bob 2 m Eve 3 km Ida 4 kg Max 5 g Zoe 6",
+        4: "2, 3, 5, 7, 11, 13",
+    }
+    passages = {
+        **items,
+        5: time.format(6, 10, 1, 55),
+        6: items[3].upper(),
+        7: "What is 13 + 8 * (4 - 6) / 3 - 49 / 7?",
+        8: "2, 3, 5, 7, 11, 14",
+        9: "30 minutes. What is the total time?",
+    }
+    rows = [(key, f"{prose(100 + key, 50)} 17 {passage} 18 {prose(200 + key, 9)}") for key, passage in passages.items()]
+    assert rows_of(find_leaks(corpus(rows), table("item_id long, text string", items.items()))) == [
+        (1, 1, 15, 1.0, False),
+        (2, 2, 9, 1.0, False),
+        (3, 3, 16, 1.0, False),
+        (4, 4, 6, 1.0, False),
+        (5, 1, 10, 10 / 15, True),
+        (6, 3, 16, 1.0, False),
+    ]
+
+
 def test_empty_tables_leave_everything_clean(corpus, table):
     flagged = flag_contaminated(corpus(ODD_ROWS), table("item_id long, text string", []))
     assert rows_of(flagged) == [(doc_id, False, 0, 0, 0.0) for doc_id in sorted(by_id(ODD_ROWS))]
