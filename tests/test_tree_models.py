@@ -1,5 +1,7 @@
 """Forests and boosted trees on Spark: held-out accuracy, their large-table plans, and saving them."""
 
+import os
+import time
 from dataclasses import asdict, replace
 
 import numpy as np
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from nightrate.columns import LISTING_KEY
 from nightrate.listings.features import with_split
 from nightrate.models import boosting, forest
-from nightrate.models.bagging import TaskSizes
+from nightrate.models.bagging import TaskSizes, grow_bagged
 from nightrate.models.bins import BinLimits, Bins
 from nightrate.models.folds import Fold, prepare_folds
 from nightrate.models.importance import impurity_importance, saved_impurity_decreases
@@ -21,7 +23,7 @@ from nightrate.operators.sizing import materialize
 from nightrate.plans import training
 from nightrate.queries import serving
 from nightrate.queries import training as queries
-from nightrate.session import map_concurrently
+from nightrate.session import SHUFFLE_CLEANUP_SETTING, map_concurrently
 from tests.support import assert_same_rows
 
 
@@ -98,6 +100,33 @@ def test_no_task_size_changes_the_forest(table, fold, finely_cut):
     np.testing.assert_allclose([row.result for row in fine], [row.result for row in plain], rtol=1e-14)
 
 
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {name for folder in folders for *_, names in os.walk(folder) for name in names if name.endswith(".data")}
+
+
+def test_a_forest_grows_in_waves_that_leave_no_shuffle_files(spark, fold):
+    bins, before = Bins.fit(fold.train, fold.preparation.tree_inputs), shuffle_files(spark)
+    tops, _ = grow_bagged(fold.train, bins, 3, TaskSizes(wave_rows=1))
+    # Only the mean label's few bytes remain. Spark removes the others in the background.
+    allowed, deadline = fold.train.rdd.getNumPartitions(), time.monotonic() + 10
+    while len(shuffle_files(spark) - before) > allowed and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert len(shuffle_files(spark) - before) <= allowed
+    assert sorted(row.wave for row in tops.collect()) == [0, 1, 2]
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_rows_sent_as_bins_reach_the_same_leaves_as_their_values(table, fold, finely_cut):
+    random, parts = np.random.default_rng(4), trees_from_arrow(finely_cut.parts.toArrow())
+    choices = ([*edges, *np.nextafter(edges, np.inf), np.nan, np.inf, -np.inf] for edges in finely_cut.bins.edges)
+    x = np.column_stack([random.choice(values, 4_000) for values in choices])
+    expected = sum(finely_cut.settings.prune(part).predict(x) for part in parts) / 6
+    for model in (finely_cut, replace(finely_cut, bins=None)):
+        np.testing.assert_allclose(predictions(model, table, x), expected, rtol=1e-14)
+    assert len(predictions(finely_cut, table, [])) == 0
+
+
 def test_the_node_table_alone_predicts_like_the_forest(features, finely_cut, out):
     whole, plain = out.subfolder("whole"), out.subfolder("plain")
     save_model(whole, FOREST, SavedModel(finely_cut, 0.5))
