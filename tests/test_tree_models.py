@@ -3,6 +3,7 @@
 import os
 import time
 from dataclasses import asdict, replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from nightrate.columns import LISTING_KEY
 from nightrate.listings.features import with_split
-from nightrate.models import boosting, forest
+from nightrate.models import boosting, forest, importance
 from nightrate.models.bagging import TaskSizes, grow_bagged
 from nightrate.models.bins import BinLimits, Bins
+from nightrate.models.ensemble import TreeEnsemble
 from nightrate.models.folds import Fold, prepare_folds
 from nightrate.models.importance import impurity_importance, saved_impurity_decreases
 from nightrate.models.preparation import fit_preparation, with_predictions
@@ -171,6 +173,30 @@ def test_one_forest_scores_a_smaller_setting_like_its_own_fit(table, fold):
     assert forest.cross_validate([fold], [forest.ForestSettings(12), small])[1] == pytest.approx(expected)
 
 
+def test_large_folds_keep_one_forest_at_a_time(table, fold, distributed_plans, monkeypatch):
+    events = []
+
+    def fit(*_):
+        events.append("grown")
+        time.sleep(0.5)
+        return SimpleNamespace(predict_under=predict_under)
+
+    def predict_under(*_):
+        events.append("scored")
+        return table("kept double, result array<double>", [(1.0, [3.0])])
+
+    monkeypatch.setattr(forest.Forest, "fit", fit)
+    assert forest.cross_validate([fold] * 3, [forest.ForestSettings()]) == [2.0]
+    assert events == ["grown", "scored"] * 3
+
+
+def test_repeats_scored_in_rounds_give_the_same_importances(features, fold, finely_cut, monkeypatch):
+    model = TreeEnsemble(fold.preparation, 0.0, trees_from_arrow(finely_cut.parts.where("tree = 0").toArrow()))
+    together = importance.permutation_importance(model, features.holdout, repeats=2)
+    monkeypatch.setattr(importance, "ROUND_ROWS", 1)
+    assert_same_rows(importance.permutation_importance(model, features.holdout, repeats=2), together)
+
+
 def test_boosting_across_partitions_gives_the_same_trees_as_in_one_task(fold, monkeypatch):
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
     settings = boosting.BoostSettings(0.3, 3, 5, row_share=0.7, column_share=0.8, leaf_l1=0.1, leaf_l2=2)
