@@ -47,6 +47,11 @@ def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
 
 
+def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to CHUNK_ROWS, without copying them."""
+    return (batch.slice(start, CHUNK_ROWS) for batch in batches for start in range(0, len(batch), CHUNK_ROWS))
+
+
 def map_vectors(function: Callable[..., np.ndarray], kind: str, *vectors: Column) -> Column:
     """Apply `function` to array columns a batch at a time.
 

@@ -4,11 +4,10 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from nightrate.functions.arrays import to_lists, to_matrix
+from nightrate.functions.arrays import in_chunks, to_lists, to_matrix
 from nightrate.operators.sizing import MAX_TASKS, source_bytes
 
 SLICE_LENGTH = 32_768
@@ -60,6 +59,7 @@ def sum_by_key(frame: DataFrame, shape: tuple[int, int], terms: Callable[[pa.Rec
     """A matrix of `shape` whose row k is the sum of all rows that `terms(batch)` gives the key k.
 
     Unlike with `sum_arrays`, a task holds only the keys that it meets, and passes them on when they grow too many.
+    `terms` gets a chunk of rows at a time, so a task's memory depends neither on its rows nor on the batch size.
     """
 
     def add_up(parts: Iterable[KeyedRows]) -> Iterator[pa.RecordBatch]:
@@ -68,8 +68,12 @@ def sum_by_key(frame: DataFrame, shape: tuple[int, int], terms: Callable[[pa.Rec
             if rows.nbytes > MAX_PENDING_BYTES:
                 yield pa.record_batch({"key": keys, "row": to_lists(rows)})
                 keys, rows = keys[:0], rows[:0]
-            sums = pd.DataFrame(np.vstack([rows, more_rows])).groupby(np.concatenate([keys, more_keys])).sum()
-            keys, rows = sums.index.to_numpy(), sums.to_numpy()
+            if len(known := np.union1d(keys, more_keys)) > len(keys):
+                grown = np.zeros((len(known), shape[1]))
+                grown[known.searchsorted(keys)] = rows
+                keys, rows = known, grown
+            cells = keys.searchsorted(more_keys)[:, None] * shape[1] + np.arange(shape[1])
+            np.add.at(rows.reshape(-1), cells.ravel(), more_rows.ravel())
         if len(keys):
             yield pa.record_batch({"key": keys, "row": to_lists(rows)})
 
@@ -77,10 +81,11 @@ def sum_by_key(frame: DataFrame, shape: tuple[int, int], terms: Callable[[pa.Rec
         return batch["key"].to_numpy(), to_matrix(batch["row"])
 
     schema = "key bigint, row array<double>"
-    partial = frame.mapInArrow(lambda batches: add_up(map(terms, batches)), schema)
+    partial = frame.mapInArrow(lambda batches: add_up(map(terms, in_chunks(batches))), schema)
     ordered = partial.repartition("key").sortWithinPartitions("key")
+    totals = ordered.mapInArrow(lambda batches: add_up(map(unpacked, in_chunks(batches))), schema)
     result = np.zeros(shape)
-    for batch in ordered.mapInArrow(lambda batches: add_up(map(unpacked, batches)), schema).toArrow().to_batches():
+    for batch in totals.toArrow().to_batches():
         np.add.at(result, *unpacked(batch))
     return result
 

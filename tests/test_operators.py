@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nightrate.functions.arrays import to_matrix
+from nightrate.functions.arrays import CHUNK_ROWS, to_matrix
 from nightrate.operators import sizing
 from nightrate.operators.bands import count_in_bands, sample_in_bands
 from nightrate.operators.joins import lookup_join, salted_join
@@ -167,6 +167,13 @@ def test_sums_by_key_are_whole_however_often_tasks_pass_them_on(spark, table, mo
     np.testing.assert_allclose(found, np.eye(50)[keys].T @ values, atol=1e-12)
 
 
+def test_keyed_sums_expand_only_a_chunk_of_a_batch_at_a_time(spark):
+    def terms(batch):
+        return batch["id"].to_numpy() % 3, np.tile([1.0, len(batch) > CHUNK_ROWS], (len(batch), 1))
+
+    assert sum_by_key(spark.range(9_000, numPartitions=1), (3, 2), terms).tolist() == [[3_000, 0]] * 3
+
+
 def test_packed_columns_are_found_by_name(table):
     packed = pack(table("id int, a int, b int", [(1, 5, None)]), ["a", "b"], "both", "int")
     assert packed.select(elements(packed, "both", ["absent", "b", "a"])).first()[0] == [0, 0, 5]
