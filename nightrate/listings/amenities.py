@@ -4,11 +4,15 @@ import math
 from collections.abc import Mapping
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from nightrate.columns import NUMERIC_FEATURES, indicators
+from nightrate.functions.arrays import to_lists
 from nightrate.functions.expressions import quoted, text_literal
 from nightrate.functions.tags import parse_tags, tag_column_name
 from nightrate.operators.sizing import fetch_bounded, spread
@@ -94,10 +98,22 @@ def with_given_indicators(raw: DataFrame, tags: Mapping[str, str | None]) -> Dat
 
 def _with_flags(frame: DataFrame, items: Column, wanted: Mapping[str, str]) -> DataFrame:
     """Add for each column name whether the list `items` holds its text."""
-    # Each row's list is searched once per column, and hashes compare many times faster than text.
-    hashed = frame.withColumn("_hashes", F.transform(items, lambda item: F.xxhash64(item)))
+    if not wanted:
+        return frame
+    places = {text: place for place, text in enumerate(dict.fromkeys(wanted.values()))}
+    n_words = math.ceil(len(places) / 64)
+
+    def bits(lists: pa.Array) -> pa.Array:
+        """One bit per text, so that each item is looked up once, and not compared with every text."""
+        found = pc.index_in(lists.flatten(), pa.array(list(places))).fill_null(-1).to_numpy()
+        rows = np.arange(len(lists)).repeat(lists.value_lengths().fill_null(0).to_numpy())
+        flags = np.zeros((len(lists), 64 * n_words), bool)
+        flags[rows[found >= 0], found[found >= 0]] = True
+        words = to_lists(np.packbits(flags, axis=1, bitorder="little").view("<i8"))
+        return pa.ListArray.from_arrays(words.offsets, words.values, mask=lists.is_null())
+
     flags = (
-        f"int(array_contains(_hashes, xxhash64({text_literal(text)}))) as {quoted(name)}"
+        f"int(shiftright(_bits[{places[text] // 64}], {places[text] % 64}) & 1) as {quoted(name)}"
         for name, text in wanted.items()
     )
-    return hashed.selectExpr("* except (_hashes)", *flags)
+    return frame.withColumn("_bits", F.arrow_udf(bits, "array<bigint>")(items)).selectExpr("* except (_bits)", *flags)

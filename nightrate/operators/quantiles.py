@@ -7,13 +7,16 @@ single value, as with prices and scores; if not, only its rows are counted again
 steps at most, all bits of a double are settled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightrate.functions.expressions import quoted
 from nightrate.operators.joins import lookup_join
 from nightrate.operators.reshape import long_form, stack
 from nightrate.operators.sizing import is_small, materialize
@@ -24,6 +27,8 @@ QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 IGNORED_BITS = (35, 17)
 # A block with up to this many rows is counted value by value straight away.
 EXACT_BLOCK_ROWS = 500_000
+# From this many columns on, counting each batch's values first costs less than a row for every cell.
+MANY_COLUMNS = 8
 
 
 def value_counts(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -63,8 +68,25 @@ def medians(frame: DataFrame, value: str, by: Sequence[str], name: str) -> DataF
 
 def column_medians(frame: DataFrame, names: Sequence[str]) -> dict[str, float]:
     """The exact median of each named column that has a value."""
-    found = medians(long_form(frame, names), "value", ["feature"], "median")
-    return {row.feature: row.median for row in found.collect()}
+    if len(names) < MANY_COLUMNS or is_small(frame):
+        found = medians(long_form(frame, names), "value", ["feature"], "median")
+        return {row.feature: row.median for row in found.collect()}
+    found = quantiles_of_counts(_batch_counts(frame, names), ["place"], {"median": 0.5})
+    return {names[row.place]: row.median for row in found.collect()}
+
+
+def _batch_counts(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    """(place, value, n) for each batch. Most columns repeat a few values, so these are far fewer than their cells."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (np.unique(column.drop_null().to_numpy(), return_counts=True) for column in batch.columns)
+            values, counts = zip(*found, strict=True)
+            places = np.arange(len(values)).repeat(list(map(len, values)))
+            yield pa.record_batch({"place": places, "value": np.concatenate(values), "n": np.concatenate(counts)})
+
+    numbers = frame.selectExpr(*(f"double({quoted(name)}) as _{place}" for place, name in enumerate(names)))
+    return numbers.mapInArrow(count, "place bigint, value double, n bigint")
 
 
 def _single_counts(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
