@@ -32,8 +32,9 @@ def strip_space(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A decimal number, unless it is too large for a double."""
-    number = F.regexp_substr(strip_space(text), F.lit(DECIMAL_SHAPE)).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    number = F.regexp_extract(strip_space(text), DECIMAL_SHAPE, 0).try_cast("double")
+    # In a filter, each `nullif` or `regexp_substr` would double the times that the text is parsed.
+    return F.get(F.array_remove(F.array_remove(F.array(number), math.inf), -math.inf), 0)
 
 
 def parse_integer(text: Column) -> Column:
