@@ -14,7 +14,7 @@ from tests.support import plan_of, rows_of
 
 def test_indicators_take_one_look_at_each_tag(table):
     tags = {f"amenity_t{number}": f"t{number}" if number % 2 else None for number in range(140)}
-    lists = [["t126", "T0", "t127", "t127", "t139", "other"], [], None, [f"t{number}" for number in range(140)]]
+    lists = [["t126", "(t0)", "t127", "t127", "t139", "other"], [], None, [f"t{number}" for number in range(140)]]
     encoded = with_given_indicators(table("id int, amenities array<string>", enumerate(lists)).repartition(1), tags)
     some = [int(number in (0, 126, 127, 139)) for number in range(140)]
     assert [list(row[1:]) for row in rows_of(encoded, "id", *tags)] == [some, [0] * 140, [None] * 140, [1] * 140]
