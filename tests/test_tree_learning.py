@@ -8,7 +8,7 @@ import pytest
 from nightrate.models.bagging import bootstrap_copies
 from nightrate.models.bins import Bins
 from nightrate.models.full_trees import grow, histogram, split_once
-from nightrate.models.histograms import BinnedRows, GrowingTree
+from nightrate.models.histograms import BinnedColumns, BinnedRows, GrowingTree
 from nightrate.models.search import Range, bayesian_search
 from nightrate.models.trees import LEAF, swapped_sums
 from tests.support import bagged_tree
@@ -102,6 +102,21 @@ def test_a_histogram_tree_takes_the_best_penalised_split(rows, l1, l2):
             assert score(*parts) == pytest.approx(best, abs=1e-3)
 
 
+@pytest.mark.parametrize("inputs", [[4, 0, 7, 2, 6, 1, 5, 3], [1, 5, 3], [7]])
+def test_columns_give_the_same_histograms_and_leaves_as_rows(inputs):
+    random, sizes = np.random.default_rng(8), [16, 16, 1, 17, 2, 9, 16, 256]
+    x, y = random.integers(sizes, size=(6_000, 8)).astype(np.uint8), random.normal(size=6_000) / 9
+    y += (x / sizes).sum(axis=1)
+    layout = Bins([np.arange(size - 1) + 0.5 for size in sizes]).layout(np.array(inputs))
+    chosen, growing = random.random(len(x)) < 0.7, GrowingTree(layout, max_depth=11, l2=0)
+    columns, by_row = BinnedColumns(x), BinnedRows(x[chosen], y[chosen], layout)
+    while frontier := growing.frontier:
+        np.testing.assert_array_equal(columns.histograms(frontier, y, chosen), by_row.histograms(frontier))
+        np.testing.assert_array_equal(columns.histograms(frontier, y, chosen & False), np.zeros(frontier.shape))
+        growing.extend(by_row.histograms(frontier))
+        np.testing.assert_array_equal(columns.look_up(growing.tree, growing.tree.value), growing.tree.predict(x))
+
+
 def test_swap_errors_equal_predicting_each_swap(rows):
     x, y = rows
     trees = [bagged_tree(x, y, number) for number in range(3)]

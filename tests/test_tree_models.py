@@ -26,6 +26,7 @@ from nightrate.plans import training
 from nightrate.queries import serving
 from nightrate.queries import training as queries
 from nightrate.session import SHUFFLE_CLEANUP_SETTING, map_concurrently
+from nightrate.sources.storage import matching
 from tests.support import assert_same_rows
 
 
@@ -214,6 +215,54 @@ def test_boosting_across_partitions_gives_the_same_trees_as_in_one_task(fold, mo
     assert in_tasks[1] < in_tasks[0]
 
 
+@pytest.fixture
+def copied_fold(table):
+    """A fold of five inputs in which half of the rows are copies of one."""
+    random = np.random.default_rng(5)
+    x, draws = random.integers([2, 9, 16, 30, 90], size=(500, 5)).astype(float), random.integers(2**60, size=500)
+    x[:250], draws[:250] = x[0], draws[0]
+    rows = list(zip(draws.tolist(), np.sin(x).sum(axis=1).tolist(), x.tolist(), strict=True))
+    sides = (table("draw bigint, label double, inputs array<double>", side) for side in (rows[:400], rows[400:]))
+    return Fold(SimpleNamespace(tree_inputs=list("abcde")), *sides)
+
+
+@pytest.mark.parametrize(("limit", "value"), [("BLOCK_ROWS", 17), ("MAX_FETCHED_BYTES", 0)])
+def test_neither_block_size_nor_shuffled_sums_change_the_boosted_trees(copied_fold, monkeypatch, limit, value):
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(boosting, limit, value)
+    settings = boosting.BoostSettings(0.3, 3, 3, row_share=0.7, column_share=0.8, leaf_l1=0.1)
+    in_task, across = (boosting.fit(copied_fold.preparation, copied_fold.train, settings, rows) for rows in (400, 0))
+    for one, other in zip(in_task.trees, across.trees, strict=True):
+        np.testing.assert_array_equal(one.arrays(), other.arrays())
+
+
+def test_a_task_boosts_the_same_trees_from_columns_as_from_rows(copied_fold, monkeypatch):
+    binned = boosting._BinnedFold.of(copied_fold, BinLimits())
+    fit = binned.rows.toArrow(), binned.bins, boosting.BoostSettings(0.3, 8, 20, row_share=0.7, column_share=0.8)
+    from_rows = boosting._boost_in_task(*fit)
+    monkeypatch.setattr(boosting, "COLUMN_ROWS", 0)
+    for one, other in zip(from_rows, boosting._boost_in_task(*fit), strict=True):
+        np.testing.assert_array_equal(one.arrays(), other.arrays())
+
+
+def test_a_tree_level_reads_whole_blocks_and_none_is_left_behind(spark, copied_fold, monkeypatch):
+    context, extend_all, records_read = spark.sparkContext, boosting._extend_all, []
+
+    def count_and_extend(records, *others):
+        records_read.append(records.count())
+        extend_all(records, *others)
+
+    monkeypatch.setattr(boosting, "_extend_all", count_and_extend)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
+    folds = [copied_fold, replace(copied_fold, train=copied_fold.held_out, held_out=copied_fold.train)]
+    trials, cached = [boosting.BoostSettings(0.3, 2, 2)], set(context._jsc.getPersistentRDDs())
+    in_tasks, across = (boosting.CrossValidation(folds, task_rows).rmse(trials) for task_rows in (400, 0))
+    assert across == pytest.approx(in_tasks, rel=1e-12)
+    assert max(records_read) <= max(2, context.defaultParallelism)
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+    assert matching(spark, f"{context.getCheckpointDir()}/rdd-*") == []
+
+
 def test_no_threshold_lies_on_a_value_even_if_many_rows_share_it(table):
     values = [0.5] * 100 + [*range(40)] + [99.0] * 100
     examples = table("draw bigint, inputs array<double>", [(draw, [value, 1.0]) for draw, value in enumerate(values)])
