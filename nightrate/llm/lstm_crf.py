personal_data (op2): test windows for plausibility before tagging

Symptom: Finding personal data took 456 CPU seconds per GB on 0.51 GB of documents, 420 of them in Python workers.
Evidence: The tagging stage took 216 task seconds, and 86% of a worker's profile was the network reading windows. Most windows have no "at" and too few digits, so the plausibility test rejects whatever is tagged in them.
Fix: Apply that condition to each window before the BiLSTM-CRF reads it. The network still tags every window whose spans could be kept, and all windows if it has learned a kind without such a test, so the spans are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 560 -> 275 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3818 -> 912 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 12.21 GB, longest task 86 -> 19 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 353 -> 239 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -1,7 +1,7 @@
 """A small bidirectional LSTM over characters, with CRF transitions between tags (Lample et al., 2016), in NumPy.
 
-It has to read every character of a corpus, so the cell is the cheapest that works well: its input and forget gates are
-coupled (Greff et al., 2017), and its activations are piecewise linear. Arrays have time as their first axis and the
+It may have to read every character of a corpus, so the cell is the cheapest that works well: its input and forget gates
+are coupled (Greff et al., 2017), and its activations are piecewise linear. Arrays have time as their first axis and the
 windows of a batch as their last, and both directions advance in the same step.
 
 Tag 0 is outside any span. Tags 2k + 1 and 2k + 2 begin and continue a span of kind k. Staying outside always

@@ -13,7 +13,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.llm import lstm_crf
-from nightrate.llm.arrays import Ragged, offsets_of, ranges
 from nightrate.llm.corpus import (
     Shared,
     identified_texts,
@@ -34,7 +33,7 @@ from nightrate.llm.corpus import (
     stored,
 )
 from nightrate.llm.lstm_crf import OUTSIDE, PADDING, Network, symbols_of
-from nightrate.llm.pii_patterns import ANY_PATTERN, PLAUSIBLE, RESPELLINGS, RULES, Span, pattern_spans, respell
+from nightrate.llm.pii_patterns import ANY_PATTERN, PLAUSIBLE, RESPELLINGS, RULES, SIGNS, Span, pattern_spans, respell
 from nightrate.operators.sampling import sample_rows
 
 LABELS = "array<struct<kind: string, start: long, end: long>>"
@@ -155,20 +154,32 @@ class PiiTagger:
                     yield row, span, float(gained[start:end].sum())
 
     def _promising_windows(self, texts: list[str]) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Read every window, those of similar length together. Yields (text, start, emissions) where a span can be."""
-        symbols = Ragged(symbols_of("".join(texts) + " " * WINDOW), offsets_of([len(text) for text in texts]))
-        n_windows = np.maximum(-((OVERLAP - symbols.lengths()) // (WINDOW - OVERLAP)), symbols.lengths() > 0)
-        rows, origins = np.repeat(np.arange(len(texts)), n_windows), ranges(0, n_windows) * (WINDOW - OVERLAP)
-        lengths = np.minimum(symbols.lengths()[rows] - origins, WINDOW)
-        by_length = np.argsort(-lengths, kind="stable")
-        for first in range(0, len(rows), WINDOWS_PER_BATCH):
+        """Read the windows, those of similar length together. Yields (text, start, emissions) where a span can be."""
+        by_length = sorted(self._plausible_windows(texts), key=lambda window: -len(window[2]))
+        for first in range(0, len(by_length), WINDOWS_PER_BATCH):
             batch = by_length[first : first + WINDOWS_PER_BATCH]
-            places = np.arange(lengths[batch[0]])[:, None]
-            windows = symbols.values[symbols.offsets[rows[batch]] + origins[batch] + places]
-            emissions = self.network.emissions(np.where(places < lengths[batch], windows, np.uint8(PADDING)))
+            symbols = np.full((len(batch[0][2]), len(batch)), PADDING, np.uint8)
+            for column, (_, _, content) in enumerate(batch):
+                symbols[: len(content), column] = symbols_of(content)
+            emissions = self.network.emissions(symbols)
             for column in np.flatnonzero(self.network.best_gains(emissions) >= MIN_GAIN):
-                window = batch[column]
-                yield int(rows[window]), int(origins[window]), emissions[: lengths[window], :, column].copy()
+                row, origin, content = batch[column]
+                yield row, origin, emissions[: len(content), :, column].copy()
+
+    def _plausible_windows(self, texts: list[str]) -> Iterator[tuple[int, int, str]]:
+        """(text, start, content) of each window, but for those in which every span would be rejected as implausible.
+
+        A kind without a sign can be anywhere, so a tagger that has one gets all windows.
+        """
+        windows = [
+            (row, origin, text[origin : origin + WINDOW])
+            for row, text in enumerate(texts)
+            if text
+            for origin in range(0, max(len(text) - OVERLAP, 1), WINDOW - OVERLAP)
+        ]
+        any_sign = "|".join(SIGNS.get(kind, "") for kind in self.kinds)
+        contents = pa.array([content for _, _, content in windows], pa.string())
+        return compress(windows, pc.match_substring_regex(contents, any_sign).to_pylist())
 
 
 def reconcile(candidates: list[tuple[Span, float]]) -> list[Span]:

@@ -71,6 +71,13 @@ PLAUSIBLE = {
     "card": lambda value: is_card(value, min_digits=13),
     "phone": is_phone,
 }
+# Every PLAUSIBLE value holds a match of its kind's sign: an "at", four numbers, 13 digits or 8 digits.
+SIGNS = {
+    "email": r"@|[(\[{][Aa][Tt][)\]}]",
+    "ip": r"[0-9](?:[^0-9]+[0-9]+){3}",
+    "card": r"[0-9](?:[^0-9]*[0-9]){12}",
+    "phone": r"[0-9](?:[^0-9]*[0-9]){7}",
+}
 
 
 def pattern_spans(text: str) -> list[Span]:

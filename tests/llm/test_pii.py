@@ -9,14 +9,16 @@ import re
 from itertools import combinations, pairwise, product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
-from nightrate.llm import queries
+from nightrate.llm import pii, queries
 from nightrate.llm.lstm_crf import PADDING, Network
 from nightrate.llm.pii import LABELS, PiiTagger, label_by_patterns, reconcile
-from nightrate.llm.pii_patterns import RULES, Span, pattern_spans
+from nightrate.llm.pii_patterns import PLAUSIBLE, RULES, SIGNS, Span, pattern_spans
 from tests.llm.texts import ODD_ROWS, prose
 
 
@@ -41,6 +43,16 @@ def test_skipping_failed_runs_changes_no_match(text):
     assert pattern_spans(text) == [(kind, *match.span()) for kind, match in plain if RULES[kind].accepts(match[0])]
 
 
+@given(st.lists(st.sampled_from(["a", "@", "[aT)", "0", "25", "4242", ".", "\n", "é", "٣", "b.c"])).map("".join))
+@example("é{AT}b.c")
+@example("1\n2é3😀4")
+@example("4222222222222")
+@example("1234\n5678")
+def test_every_plausible_value_holds_the_sign_of_its_kind(value):
+    for kind, sign in SIGNS.items():
+        assert pc.match_substring_regex(value, sign).as_py() or not PLAUSIBLE[kind](value)
+
+
 @pytest.fixture(scope="module")
 def network():
     chance = np.random.default_rng(0)
@@ -87,8 +99,36 @@ def test_reconciling_keeps_the_best_spans_that_do_not_overlap(drawn):
     assert sum(map(gains.get, chosen)) == max(sum(map(gains.get, subset)) for subset in disjoint)
 
 
-def test_the_network_finds_spellings_that_patterns_miss_across_window_edges(small, corpus):
-    tagger = PiiTagger.fit(label_by_patterns(small.read("documents")))
+@pytest.fixture(scope="module")
+def tagger(small):
+    return PiiTagger.fit(label_by_patterns(small.read("documents")))
+
+
+@pytest.mark.parametrize(("kinds", "lengths"), [(["email", "ip"], [65]), (["badge", "ip"], [512, 512, 65, 9, 1])])
+def test_the_network_reads_just_the_windows_whose_spans_could_be_kept(network, monkeypatch, kinds, lengths):
+    emissions, read = Network.emissions, []
+
+    def recorded(self, symbols):
+        read.extend((symbols != PADDING).sum(axis=0))
+        return emissions(self, symbols)
+
+    monkeypatch.setattr(Network, "emissions", recorded)
+    PiiTagger(kinds, network)._find(pa.array(["", "a", "é" * 512, "é" * 512 + "@", "1, 2 or 3"]))
+    assert read == lengths
+
+
+def test_skipping_windows_changes_no_span(tagger, corpus, monkeypatch):
+    values = ["(202) 555-0143", "lena.07(AT)example.com", "1[.]2[.]3[.]4", "4111/1111/1111/1111", "1[.]2[.]3", "😀"]
+    texts = [f"{prose(1, 300)[:at]} {value} {prose(2, 200)}" for value, at in product(values, range(420, 520, 3))]
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1]), *ODD_ROWS]
+    found = corpus(rows).select("text", tagger.spans("text").alias("spans")).collect()
+    monkeypatch.setattr(pii, "SIGNS", {})
+    assert len(found) == len(rows)
+    assert [row.spans for row in found] == tagger._find(pa.array([row.text or "" for row in found]))
+    assert any(not span.by_pattern for row in found for span in row.spans)
+
+
+def test_the_network_finds_spellings_that_patterns_miss_across_window_edges(tagger, corpus):
     values = {"(202) 555-0143": "<PHONE>", "lena.07 [at] mail2.example.com": "<EMAIL>", "10[.]20[.]130[.]40": "<IP>"}
     lead, end = prose(1, 300), f" {prose(2, 40)} 4111111111111112 version 2.0, a@example.org"
     expected = {
