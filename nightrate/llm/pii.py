personal_data (op2): search each pattern only where it can match

Symptom: Python workers still took 79 CPU seconds per GB, and matching patterns was 38% of a worker's profile.
Evidence: Any two-digit number sent a text through all four patterns. The card and phone patterns also had a branch that never matches, which made Python try them at every character.
Fix: Let Arrow pick the patterns that can match each candidate text, and drop the empty branch. The spans are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 560 -> 275 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3818 -> 912 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 12.21 GB, longest task 86 -> 19 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 353 -> 239 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -199,9 +199,13 @@ def reconcile(candidates: list[tuple[Span, float]]) -> list[Span]:
 
 
 def _pattern_spans(texts: pa.Array) -> list[list[Span]]:
-    """Arrow's automaton rules out most texts at a fraction of the cost of matching them."""
-    may_match = pc.match_substring_regex(texts, ANY_PATTERN).to_pylist()
-    return [pattern_spans(text.as_py()) if is_candidate else [] for text, is_candidate in zip(texts, may_match)]
+    """Arrow's automaton rules out texts, and then rules for each text, at a fraction of the cost of matching them."""
+    rows = pc.indices_nonzero(pc.match_substring_regex(texts, ANY_PATTERN))
+    candidates, found = texts.take(rows), [[] for _ in range(len(texts))]
+    by_rule = [pc.match_substring_regex(candidates, rule.pattern).to_pylist() for rule in RULES.values()]
+    for row, text, *may_match in zip(rows.to_pylist(), candidates, *by_rule):
+        found[row] = pattern_spans(text.as_py(), compress(RULES, may_match))
+    return found
 
 
 def _labelled_batch(rows: list[tuple[str, list[Span]]]) -> pa.RecordBatch:

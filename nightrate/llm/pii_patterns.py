@@ -1,7 +1,7 @@
 """Personal data that patterns and checksums can find: e-mail addresses, IP addresses, card and phone numbers."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 
@@ -22,7 +22,13 @@ class Rule(NamedTuple):
 
     pattern: str
     accepts: Callable[[str], bool]
-    lead: str = "(?!)"
+    lead: str | None = None
+
+    def matches(self, text: str) -> Iterator[re.Match]:
+        """The leftmost, non-overlapping matches that pass the test."""
+        # A second branch makes `re` try every place, where it would else jump to those at which a match can start.
+        skip = f"|{self.lead}+" if self.lead else ""
+        return (match for match in re.finditer(f"({self.pattern}){skip}", text) if match[1] and self.accepts(match[1]))
 
 
 def digits_of(value: str) -> str:
@@ -80,14 +86,9 @@ SIGNS = {
 }
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """The leftmost, non-overlapping matches of each rule that pass its test, ordered by rule and then by start."""
-    return [
-        Span(kind, *match.span())
-        for kind, rule in RULES.items()
-        for match in re.finditer(f"({rule.pattern})|{rule.lead}+", text)
-        if match[1] and rule.accepts(match[1])
-    ]
+def pattern_spans(text: str, kinds: Iterable[str] = tuple(RULES)) -> list[Span]:
+    """What the rule of each kind matches, ordered by kind and then by start."""
+    return [Span(kind, *match.span()) for kind in kinds for match in RULES[kind].matches(text)]
 
 
 def respell(text: str, spans: list[Span], variant: int) -> tuple[str, list[Span]]:

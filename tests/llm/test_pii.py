@@ -43,6 +43,21 @@ def test_skipping_failed_runs_changes_no_match(text):
     assert pattern_spans(text) == [(kind, *match.span()) for kind, match in plain if RULES[kind].accepts(match[0])]
 
 
+def test_a_text_is_searched_only_with_the_rules_that_can_match_it(monkeypatch):
+    texts = ["room 12", "é a@example.org", "+10.20.30.40@example.org", *(text or "" for _, text in ODD_ROWS)]
+    expected, finditer, searched = list(map(pattern_spans, texts)), re.finditer, []
+
+    def recorded(pattern, text):
+        searched.append((pattern, text))
+        return finditer(pattern, text)
+
+    monkeypatch.setattr(re, "finditer", recorded)
+    assert pii._pattern_spans(pa.array(texts)) == expected
+    assert [text for _, text in searched] == [texts[0], texts[1], *[texts[2]] * len(RULES)]
+    assert searched[0][0] == f"({RULES['card'].pattern})"
+    assert pii._pattern_spans(pa.array(["", "x"])) == [[], []]
+
+
 @given(st.lists(st.sampled_from(["a", "@", "[aT)", "0", "25", "4242", ".", "\n", "é", "٣", "b.c"])).map("".join))
 @example("é{AT}b.c")
 @example("1\n2é3😀4")
